@@ -1,0 +1 @@
+"""Queries about claims, submissions and denials."""

@@ -1,0 +1 @@
+"""Queries that build datasets from landed files."""

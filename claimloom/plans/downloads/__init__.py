@@ -1,0 +1 @@
+"""Queries over the logs of polls and uploads."""

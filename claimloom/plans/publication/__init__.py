@@ -1,0 +1 @@
+"""Queries that run the daily refresh and publish datasets."""

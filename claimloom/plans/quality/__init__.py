@@ -1,0 +1 @@
+"""Queries that check the content of the exports."""

@@ -1,0 +1 @@
+"""Queries that run the streaming jobs over replayed tables."""
