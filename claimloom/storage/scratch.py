@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.storage.hadoop import HadoopFiles, literal_path
 
+_current_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
@@ -23,10 +27,24 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders and intermediate tables made inside the block when it ends.
+
+    Outside such a block they stay, since a returned DataFrame may still need them.
+    """
+    with HadoopFiles(spark).temporary_folder(scratch_root(spark), "scratch") as folder:
+        token = _current_space.set(folder)
+        try:
+            yield
+        finally:
+            _current_space.reset(token)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder that no other call uses."""
     files = HadoopFiles(spark)
-    path = files.qualify(f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}")
+    path = files.qualify(_unused_path(spark, label))
     files.make_folder(path)
     return path
 
@@ -38,6 +56,10 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     and Spark knows its true size when it decides whether to broadcast it.
     """
     spark = frame.sparkSession
-    path = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    path = _unused_path(spark, label)
     frame.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{_current_space.get() or scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
