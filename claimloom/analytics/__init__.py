@@ -1,5 +1,4 @@
-"""Reports on the exports, their delivery and the billing data in them. Each maps DataFrames to a DataFrame.
+"""Reports on the exports, their delivery and the billing data in them. Each returns a DataFrame and publishes nothing.
 
-A parameter called ``reports`` has one row per routed file with its ``columns`` and ``records``, as
-``claimloom.sources.reports.scan_reports`` returns them.
+A parameter called ``reports`` takes what ``claimloom.sources.reports.inspect_reports`` returns.
 """

@@ -7,20 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.config import FILE_KEY, RUN_KEY
+from claimloom.config import CLAIMS, FILE_KEY, RUN_KEY
 from claimloom.functions.values import parse_date
-from claimloom.operators.runs import files_of_runs, link_runs
-from claimloom.operators.typed import rows_by_claim
-from claimloom.operators.union import keep_columns
-from claimloom.storage.scratch import materialize
+from claimloom.operators.clean import cleaned_rows, cleaned_values
+from claimloom.operators.runs import link_runs, reports_of_runs
+from claimloom.operators.typed import with_claim_ids
+from claimloom.operators.union import Layout
+from claimloom.sources.reports import Reports
 
-_LINKED_RUN = (*RUN_KEY, "previous_run", "next_run")
 
-
-def conflicting_claim_rows(reports: DataFrame) -> DataFrame:
+def conflicting_claim_rows(reports: Reports) -> DataFrame:
     """The claims that one run reports with more than one pair of status and charge."""
-    rows = rows_by_claim(reports, ["status", "total_charge"], FILE_KEY)
-    claims = rows.groupBy(*RUN_KEY, "claim_id").agg(
+    rows = cleaned_rows(reports.routed(CLAIMS).blocks(), Layout(("claim_id", "status", "total_charge"), FILE_KEY))
+    claims = with_claim_ids(rows).groupBy(*RUN_KEY, "claim_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_name").alias("n_files"),
         F.count_distinct(F.struct("status", "total_charge")).alias("n_versions"),
@@ -29,7 +28,7 @@ def conflicting_claim_rows(reports: DataFrame) -> DataFrame:
     return claims.where(F.col("n_versions") > 1)
 
 
-def diff_consecutive_runs(reports: DataFrame) -> DataFrame:
+def diff_consecutive_runs(reports: Reports) -> DataFrame:
     """The claims that each run added, removed or changed, compared with its site's run before.
 
     Each row stands once as the new side of its own run and once as the old side of the next, so one
@@ -66,10 +65,10 @@ def diff_consecutive_runs(reports: DataFrame) -> DataFrame:
     )
 
 
-def claim_status_history(reports: DataFrame) -> DataFrame:
+def claim_status_history(reports: Reports) -> DataFrame:
     """Per claim, each stretch of runs with one status. A run that lacks the claim does not end a stretch."""
     daily = (
-        rows_by_claim(reports, ["status"], (*RUN_KEY, "modified_at"))
+        _claims_rows(reports, ["status"])
         .groupBy("claim_id", *RUN_KEY)
         .agg(F.max(F.struct("modified_at", "status")).status.alias("status"))
     )
@@ -94,7 +93,7 @@ def claim_status_history(reports: DataFrame) -> DataFrame:
     )
 
 
-def late_claims(reports: DataFrame) -> DataFrame:
+def late_claims(reports: Reports) -> DataFrame:
     """The claims that first show up after a run that, by their creation date, should have held them."""
     created = parse_date(F.col("claim_created_date"))
     rows = _rows_of_linked_runs(reports, ["claim_created_date"]).withColumn("created", created)
@@ -111,8 +110,12 @@ def late_claims(reports: DataFrame) -> DataFrame:
     )
 
 
-def _rows_of_linked_runs(reports: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Claims rows with their run's neighbours, which are joined per file, before the rows are laid out."""
-    narrow = keep_columns(reports, ["claim_id", *names]).select(*FILE_KEY, "modified_at", "columns", "records")
-    files = materialize(narrow, "claims-files")
-    return rows_by_claim(files_of_runs(files, link_runs(files)), names, (*_LINKED_RUN, "modified_at"))
+def _claims_rows(reports: Reports, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    layout = Layout(("claim_id", *names), (*RUN_KEY, "modified_at", *keys))
+    return with_claim_ids(cleaned_values(reports.routed(CLAIMS).blocks(), layout))
+
+
+def _rows_of_linked_runs(reports: Reports, names: Sequence[str]) -> DataFrame:
+    """Claims rows with the site's runs before and after theirs that have a claims file."""
+    claims = reports.routed(CLAIMS).stored()
+    return _claims_rows(reports_of_runs(claims, link_runs(claims.manifest)), names, ["previous_run", "next_run"])

@@ -8,22 +8,26 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.config import DEFAULT_KINDS, HISTORY_START, RUN_KEY, ReportKind
+from claimloom.config import CLAIMS, DEFAULT_KINDS, FILE_KEY, HISTORY_START, RUN_KEY, ReportKind
 from claimloom.functions.columns import evaluate_once
-from claimloom.functions.records import count_where
-from claimloom.functions.values import parse_amount, parse_date, parse_id
-from claimloom.operators.clean import count_cleaned_rows, dedup_within_file, null_missing_cells
-from claimloom.operators.runs import kind_names
+from claimloom.functions.values import parse_amount, parse_date
+from claimloom.operators.clean import cleaned_rows, cleaned_values, count_cleaned_rows
+from claimloom.operators.runs import kind_names, newest_runs, reports_of_runs
 from claimloom.operators.skew import spread_join
-from claimloom.operators.typed import parsed_column, rows_by_claim
+from claimloom.operators.typed import with_claim_ids
+from claimloom.operators.union import Layout
 from claimloom.operators.windows import WindowRule
+from claimloom.sources.digests import file_digests
+from claimloom.sources.files import FileSource
+from claimloom.sources.naming import file_label, is_report_file, list_report_files, with_run_date
+from claimloom.sources.reports import Reports
 from claimloom.storage.scratch import materialize
 
 
-def identical_downloads(files: DataFrame) -> DataFrame:
-    """The files whose bytes equal those of an earlier file of their site. Only SHA-256 digests are shuffled."""
-    digest = F.unhex(F.sha2("raw_content", 256)).alias("digest")
-    hashed = files.where(F.col("size_bytes") > 0).select("file_id", *RUN_KEY, "modified_at", "size_bytes", digest)
+def identical_downloads(source: FileSource) -> DataFrame:
+    """The report files whose bytes equal those of an earlier one of their site. Only digests are shuffled."""
+    digests = with_run_date(file_digests(source.where(is_report_file() & (F.col("size_bytes") > 0))))
+    hashed = digests.select(file_label(digests).alias("file_id"), *RUN_KEY, "modified_at", "size_bytes", "digest")
     hashed, content = materialize(hashed, "digests"), ["site_id", "digest"]
     groups = (
         hashed.groupBy(*content)
@@ -40,66 +44,60 @@ def identical_downloads(files: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_files(reports: DataFrame) -> DataFrame:
+def overlapping_files(reports: Reports) -> DataFrame:
     """The pairs of one run's claims files that share claim ids, with the share of ids they have in common.
 
-    Claims are not paired with each other. They are counted by the set of files that they occur in,
-    and only the different sets are spelled out; every pair made that way is a row of the result.
+    Rows are not paired with each other. Claims are counted by the set of files that they occur in,
+    and only the different sets are spelled out; every pair of files found that way is in the result.
     """
-    ids = F.array_distinct(F.array_compact(parsed_column("claim_id", parse_id)))
-    files = evaluate_once(reports.select("file_id", *RUN_KEY, "columns", "records"), ids=ids)
-    member = F.struct("file_id", F.size("ids").alias("n_ids")).alias("file")
+    blocks = reports.routed(CLAIMS).blocks()
+    rows = cleaned_values(blocks.withColumn("file", file_label(blocks)), Layout(("claim_id",), (*RUN_KEY, "file")))
     file_sets = (
-        files.select(*RUN_KEY, member, "ids")
-        .select(*RUN_KEY, "file", F.explode("ids").alias("claim_id"))
+        with_claim_ids(rows)
         .groupBy("claim_id", *RUN_KEY)
-        .agg(F.collect_list("file").alias("files"))
-        .where(F.size("files") > 1)
-        .groupBy(*RUN_KEY, F.sort_array("files").alias("files"))
-        .agg(F.count("*").alias("n_claims"))
+        .agg(F.sort_array(F.collect_set("file")).alias("files"))
+        .groupBy(*RUN_KEY, "files")
+        .count()
     )
-    a, b = F.col("a"), F.col("b")
+    a, b = F.col("file_a"), F.col("file_b")
     pairs = (
-        file_sets.withColumn("a", F.explode("files"))
+        file_sets.withColumn("file_a", F.explode("files"))
         .repartition(a)
-        .withColumn("b", F.explode(F.filter("files", lambda other: other.file_id > a.file_id)))
+        .withColumn("file_b", F.explode(F.filter("files", lambda other: other >= a)))
         .groupBy(a, b, *RUN_KEY)
-        .agg(F.sum("n_claims").alias("n_shared"))
-    )
-    overlap = F.col("n_shared") / (a.n_ids - F.col("n_shared") + b.n_ids)
-    return pairs.select(
-        a.file_id.alias("file_a"), b.file_id.alias("file_b"), *RUN_KEY, "n_shared", overlap.alias("overlap")
+        .agg(F.sum("count").alias("n_shared"))
     )
+    # A file shares all its ids with itself, and no more than that with any other.
+    n_in_a, n_in_b = (F.max("n_shared").over(Window.partitionBy(file)) for file in (a, b))
+    return pairs.withColumn("overlap", F.col("n_shared") / (n_in_a + n_in_b - F.col("n_shared"))).where(a < b)
 
 
-def claim_window_coverage(listing: DataFrame, reports: DataFrame, rule: WindowRule = WindowRule()) -> DataFrame:
-    """For every listed run and window, the cleaned claims rows in it and whether they come from exactly one file."""
-    kept = dedup_within_file(null_missing_cells(reports)).select(*RUN_KEY, "columns", "records")
-    days = F.filter(parsed_column("claim_created_date", parse_date), lambda day: day < F.col("run_date"))
-    every_window = F.explode(F.lit(rule.starts)).alias("window_start")
+def claim_window_coverage(reports: Reports, rule: WindowRule = WindowRule()) -> DataFrame:
+    """For every run and window, the cleaned claims rows in it and whether they come from exactly one file."""
+    rows = cleaned_rows(reports.routed(CLAIMS).blocks(), Layout(("claim_created_date",), FILE_KEY))
+    day = F.col("day")
     per_file = (
-        evaluate_once(kept, windows=F.transform(days, lambda day: rule.window_start(day)))
-        .select(*RUN_KEY, "windows", every_window)
-        .withColumn("n_rows", count_where(F.col("windows"), lambda start: start == F.col("window_start")))
-        .drop("windows")
+        evaluate_once(rows, day=parse_date(F.col("claim_created_date")))
+        .where((day >= F.lit(rule.start)) & (day < F.col("run_date")))
+        .groupBy(*FILE_KEY, rule.window_start(day).alias("window_start"))
+        .count()
     )
+    expected = reports.runs().withColumn("window_start", F.explode(F.lit(rule.starts)))
     windows = (
-        per_file.union(listing.select(*RUN_KEY, every_window, F.lit(0)))
+        per_file.unionByName(expected, allowMissingColumns=True)
         .groupBy(*RUN_KEY, "window_start")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count_if(F.col("n_rows") > 0).alias("n_files"))
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"), F.count("file_name").alias("n_files"))
     )
     verdict = F.when(F.col("n_files") == 0, "empty").when(F.col("n_files") == 1, "ok").otherwise("repeated")
     return windows.withColumn("verdict", verdict)
 
 
-def run_volume_change(
-    listing: DataFrame, reports: DataFrame, min_percent: int = 90, kinds: Sequence[ReportKind] = DEFAULT_KINDS
-) -> DataFrame:
-    """For every listed run and kind, its cleaned rows against the site's run before, and whether they ``shrunk``."""
+def run_volume_change(reports: Reports, min_percent: int = 90, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
+    """For every run and kind, its cleaned rows against the site's run before, and whether they ``shrunk``."""
     counts = (
-        count_cleaned_rows(reports)
+        count_cleaned_rows(reports.routed().blocks())
         .select(*RUN_KEY, "kind", "n_rows")
-        .union(listing.select(*RUN_KEY, F.explode(kind_names(kinds)), F.lit(0)))
+        .union(reports.runs().select(*RUN_KEY, F.explode(kind_names(kinds)), F.lit(0)))
         .groupBy(*RUN_KEY, "kind")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
@@ -111,9 +109,9 @@ def run_volume_change(
     )
 
 
-def missed_runs(listing: DataFrame) -> DataFrame:
+def missed_runs(source: FileSource) -> DataFrame:
     """Each site's stretches of days without a report file, from its first run to the newest run of any site."""
-    days = listing.select(*RUN_KEY).distinct()
+    days = list_report_files(source.listing()).select(*RUN_KEY).distinct()
     following = F.lead("run_date").over(Window.partitionBy("site_id").orderBy("run_date"))
     last_day = days.agg(F.max("run_date")).scalar()
     gaps = days.withColumn("following", following).select(
@@ -124,11 +122,12 @@ def missed_runs(listing: DataFrame) -> DataFrame:
     return gaps.withColumn("n_days", F.datediff("gap_end", "gap_start") + 1).where(F.col("n_days") > 0)
 
 
-def reconcile_export_to_source(
-    reports: DataFrame, runs: DataFrame, claims: DataFrame, start: date = HISTORY_START
-) -> DataFrame:
-    """The claims on which the claims files of ``runs``, one run per site, disagree with the portal's table."""
-    exported = rows_by_claim(reports, ["total_charge"]).select(
+def reconcile_export_to_source(reports: Reports, claims: DataFrame, start: date = HISTORY_START) -> DataFrame:
+    """The claims on which each site's newest claims export disagrees with the portal's table."""
+    exports = reports.routed(CLAIMS).stored()
+    runs = newest_runs(exports.manifest)
+    rows = cleaned_values(reports_of_runs(exports, runs).blocks(), Layout(("claim_id", "total_charge")))
+    exported = with_claim_ids(rows).select(
         *RUN_KEY, "claim_id", F.lit(True).alias("exported"), parse_amount(F.col("total_charge")).alias("export_charge")
     )
     created = F.col("claim_created_date")

@@ -1,7 +1,4 @@
-"""The files' headers: the schema they add up to, how it drifts, and what it says about a file's kind.
-
-``files`` are inspected files (``claimloom.sources.reports.inspect_reports``); no record is parsed for them.
-"""
+"""The files' headers: the schema they add up to, how it drifts, and what it says about a file's kind."""
 
 from __future__ import annotations
 
@@ -14,18 +11,19 @@ from claimloom.config import DEFAULT_KINDS, FILE_KEY, RUN_KEY, ReportKind
 from claimloom.operators.clean import count_cleaned_rows
 from claimloom.operators.runs import kind_names
 from claimloom.operators.skew import spread_join
-from claimloom.sources.reports import file_identity, is_readable, is_routed
+from claimloom.sources.naming import file_identity
+from claimloom.sources.reports import Reports
 from claimloom.storage.scratch import materialize
 
 
-def union_column_order(reports: DataFrame) -> DataFrame:
+def union_column_order(reports: Reports) -> DataFrame:
     """Per run and kind, the columns of the union in order, and the cleaned rows of the files that lack each."""
-    headers = count_cleaned_rows(reports).select(
-        *FILE_KEY, "kind", "n_rows", F.posexplode("columns").alias("place", "column_name")
+    headers = count_cleaned_rows(reports.routed().blocks()).select(
+        *FILE_KEY, "kind", "block_no", "n_rows", F.posexplode("columns").alias("place", "column_name")
     )
     columns = headers.groupBy(*RUN_KEY, "kind", "column_name").agg(
         F.min(F.struct("file_name", "place")).alias("first_seen"),
-        F.count("*").alias("n_files"),
+        F.count_if(F.col("block_no") == 0).alias("n_files"),
         F.sum("n_rows").alias("rows_with"),
         F.sum(F.when(F.col("place") == 0, F.col("n_rows"))).alias("rows_led"),
     )
@@ -41,11 +39,11 @@ def union_column_order(reports: DataFrame) -> DataFrame:
     )
 
 
-def header_drift(files: DataFrame) -> DataFrame:
+def header_drift(reports: Reports) -> DataFrame:
     """The columns that a site's reports of one kind gained or lost since its previous run with that kind."""
     runs = (
-        files.where(is_routed())
-        .select(*RUN_KEY, "kind", F.explode("columns").alias("name"))
+        reports.routed()
+        .manifest.select(*RUN_KEY, "kind", F.explode("columns").alias("name"))
         .groupBy(*RUN_KEY, "kind")
         .agg(F.collect_set("name").alias("now"))
     )
@@ -60,15 +58,15 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def route_by_header(
-    files: DataFrame, min_similarity: float = 0.5, kinds: Sequence[ReportKind] = DEFAULT_KINDS
+    reports: Reports, min_similarity: float = 0.5, kinds: Sequence[ReportKind] = DEFAULT_KINDS
 ) -> DataFrame:
     """For each readable file of no kind, the kind of the routed file with the most similar set of column names.
 
     Similarity is Jaccard's; ties go to the earlier kind. Files are never compared with each other,
     only their different headers, and only those that share a name.
     """
-    identity = file_identity(files)
-    readable = files.where(is_readable()).select(*identity, "title", "kind", F.sort_array("columns").alias("names"))
+    identity = file_identity(reports.manifest)
+    readable = reports.readable().manifest.select(*identity, "title", "kind", F.sort_array("columns").alias("names"))
     readable = materialize(readable, "headers")
     shapes = materialize(_header_shapes(readable.select("kind", "names").distinct()), "header-shapes")
 

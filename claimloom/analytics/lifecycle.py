@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from claimloom.config import CLAIMS, DENIALS, RUN_KEY, SUBMISSIONS, ReportKind
 from claimloom.functions.values import MONEY_TOTAL, money_total, parse_amount, parse_date
-from claimloom.operators.typed import rows_by_claim
+from claimloom.operators.clean import cleaned_values
+from claimloom.operators.typed import with_claim_ids
+from claimloom.operators.union import Layout
 from claimloom.operators.windows import DateRange
+from claimloom.sources.reports import Reports
 
 
-def claim_lifecycle(reports: DataFrame) -> DataFrame:
+def claim_lifecycle(reports: Reports) -> DataFrame:
     """One fact row per run and claim. Rows of all three kinds meet in an aggregation, so none is multiplied."""
 
     def of(kind: ReportKind, value: Column) -> Column:
         return F.when(F.col("kind") == kind.name, value)
 
-    events = rows_by_claim(reports, ["total_charge", "submission_date", "denial_day"], (*RUN_KEY, "kind")).select(
+    layout = Layout(("claim_id", "total_charge", "submission_date", "denial_day"), (*RUN_KEY, "kind"))
+    events = with_claim_ids(cleaned_values(reports.routed().blocks(), layout)).select(
         *RUN_KEY,
         "claim_id",
         (F.col("kind") == CLAIMS.name).alias("is_claim"),

@@ -1,6 +1,6 @@
 """What the cells of the exports look like, and what cleaning does to them.
 
-Each report reduces a file to its counts or its distinct values before anything is shuffled.
+Each report reduces a block of records to its counts or its distinct values before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -12,44 +12,47 @@ from claimloom.functions import records
 from claimloom.functions.columns import evaluate_once, unnest
 from claimloom.functions.records import count_where
 from claimloom.functions.text import is_null_token, strip
-from claimloom.operators.clean import clean_reports
+from claimloom.operators.clean import cleaned_blocks, kept_records
 from claimloom.operators.union import Layout, by_column
+from claimloom.sources.naming import file_identity
+from claimloom.sources.reports import Reports
 
 # A frequent-items sketch of this many entries miscounts by less than 0.2% of a column's cells.
 TRACKED_VALUES = 1500
 
 
-def cleaning_ledger(reports: DataFrame) -> DataFrame:
-    """Add to each file its records read, short records, cells nulled, repeats dropped, rows kept and cells stripped."""
-    read, kept = F.col("records"), F.col("kept")
-    parsed = evaluate_once(reports, records=read)
-    files = evaluate_once(parsed, kept=records.distinct(records.nulled(read, F.col("columns"))))
-    counts = {
-        "n_records": F.size(read),
-        "n_short": count_where(read, lambda record: F.size(record) < F.size("columns")),
-        "n_nulled": count_where(F.flatten(read), is_null_token),
-        "n_dropped": F.size(read) - F.size(kept),
-        "n_rows": F.size(kept),
-        "n_trimmed": count_where(F.flatten(kept), lambda cell: strip(cell) != cell),
+def cleaning_ledger(reports: Reports) -> DataFrame:
+    """Per routed file: records read, short records, cells nulled, repeats dropped, rows kept and cells stripped."""
+    present = F.col("records")
+    as_read = {
+        "n_records": F.size(present),
+        "n_short": count_where(present, lambda record: F.size(record) < F.size("columns")),
+        "n_nulled": count_where(F.flatten(present), is_null_token),
     }
-    return files.withColumns({name: count.cast("bigint") for name, count in counts.items()}).drop("records", "kept")
+    kept = kept_records(reports.routed().blocks().withColumns(as_read))
+    return kept.groupBy(*file_identity(kept), "kind").agg(
+        *(F.sum(name).alias(name) for name in as_read),
+        F.sum(F.col("n_records") - F.size(present)).alias("n_dropped"),
+        F.sum(F.size(present)).alias("n_rows"),
+        F.sum(count_where(F.flatten(present), lambda cell: strip(cell) != cell)).alias("n_trimmed"),
+    )
 
 
-def null_token_census(reports: DataFrame) -> DataFrame:
+def null_token_census(reports: Reports) -> DataFrame:
     """Per kind, column and spelling of a missing value: the cells nulled, and the padded ones that stay text."""
     spellings = F.filter("cells", lambda cell: is_null_token(strip(cell))).alias("cells")
-    found = unnest(by_column(reports).select("kind", "column_name", spellings), "cells", "cell")
+    found = unnest(by_column(reports.routed().blocks()).select("kind", "column_name", spellings), "cells", "cell")
     exact = is_null_token(F.col("cell"))
     return found.groupBy("kind", "column_name", strip(F.col("cell")).alias("token")).agg(
         F.count_if(exact).alias("n_nulled"), F.count_if(~exact).alias("n_survived")
     )
 
 
-def column_profile(reports: DataFrame) -> DataFrame:
+def column_profile(reports: Reports) -> DataFrame:
     """Per kind and column of the cleaned rows: nulls, empty strings, and the count and range of distinct values."""
     cells, value = F.col("cells"), F.col("value")
     per_file = evaluate_once(
-        by_column(clean_reports(reports)).select("kind", "column_name", "position", cells),
+        by_column(cleaned_blocks(reports.routed().blocks())).select("kind", "column_name", "position", cells),
         n_rows=F.when(F.col("position") == 1, F.size(cells)).otherwise(0),
         n_present=count_where(cells, F.isnotnull),
         n_empty=count_where(cells, lambda cell: cell == ""),
@@ -82,13 +85,13 @@ def column_profile(reports: DataFrame) -> DataFrame:
     )
 
 
-def approx_frequent_values(reports: DataFrame, min_share: float = 0.015) -> DataFrame:
+def approx_frequent_values(reports: Reports, min_share: float = 0.015) -> DataFrame:
     """The values that fill about ``min_share`` or more of a column's non-null cells.
 
     One pass fills a mergeable sketch per column, so only sketches are shuffled. At the default,
     every value with 2% is found and none with less than 1%.
     """
-    columns = by_column(clean_reports(reports)).select("kind", "column_name", "cells")
+    columns = by_column(cleaned_blocks(reports.routed().blocks())).select("kind", "column_name", "cells")
     most = F.lit(min(int(1 / min_share) + 1, TRACKED_VALUES))
     sketched = (
         unnest(columns, "cells", "cell")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.config import CLAIMS, DEFAULT_KINDS, HISTORY_START, RUN_KEY, ReportKind
 from claimloom.functions.values import parse_compact_date
 from claimloom.operators.windows import WindowRule, window_bounds
-from claimloom.sources.reports import with_run_date
+from claimloom.sources.naming import with_run_date
 
 
 def _parsed(requests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
-from claimloom.sources.reports import with_run_date
+from claimloom.sources.naming import with_run_date
 
 
 def attempt_result() -> Column:

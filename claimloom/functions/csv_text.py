@@ -21,6 +21,8 @@ UTF8_MARK = b"\xef\xbb\xbf"
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
 _QUOTED_OR_UNFINISHED = rf'"{_INSIDE_QUOTES}"?+'
 _FINISHED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,\r\n]*)'
+_FINISHED_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_INSIDE_QUOTES}"|(?<=[^,\r\n])")*+(?![^\r\n])'
+_LINE = r"(?>[^\r\n]*)"
 _NOT_BLANK = r"(?![ \t]*+(?:[\r\n]|\z))"
 _RECORD = rf'{_NOT_BLANK}(?:[^"\r\n]+|(?<![^,\r\n]){_QUOTED_OR_UNFINISHED}|")++'
 
@@ -60,6 +62,11 @@ def first_record(text: Column, has_banner: bool) -> Column:
     return F.regexp_extract(text, _record_pattern(has_banner), 0)
 
 
+def whole_records(text: Column, has_banner: bool) -> Column:
+    """The text up to the line end before a record whose quote does not close; all of it if there is none."""
+    return F.regexp_extract(text, rf"\A{_LINE if has_banner else ''}(?:[\r\n]*+{_FINISHED_RECORD})*+", 0)
+
+
 def split_cells(record: Column) -> Column:
     """The cells of one record, with quoting undone."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1)
@@ -80,7 +87,7 @@ def leading_cell(line: Column) -> Column:
 
 def records_are_sound(text: Column, has_banner: bool, max_cells: Column | None = None) -> Column:
     """Whether every quoted cell closes and, if ``max_cells`` is given, no record has more cells than that."""
-    banner = r"(?>[^\r\n]*)" if has_banner else ""
+    banner = _LINE if has_banner else ""
     most_commas = F.lit("") if max_cells is None else (max_cells - 1).cast("string")
     pattern = F.concat(
         F.lit(rf"\A{banner}(?:(?:[\r\n]++|\A){_FINISHED_CELL}(?:,{_FINISHED_CELL}){{0,"),

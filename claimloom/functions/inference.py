@@ -21,7 +21,7 @@ NUMBER = rf"\A{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 BOOLEAN = r"\A(?i:true|false)\z"
 
 
-def inferred_type(cells: Column) -> Column:
+def type_of_array(cells: Column) -> Column:
     """``integer``, ``float``, ``boolean`` or ``string`` for an array of cells in which missing ones are null.
 
     Whole numbers with gaps are floats, as is a column of nothing but gaps. Dates stay strings.
@@ -29,8 +29,13 @@ def inferred_type(cells: Column) -> Column:
     return _narrowest_type(F.size(cells) == 0, lambda test: F.forall(cells, test))
 
 
-def aggregate_type(cell: Column) -> Column:
-    """Aggregate: what ``inferred_type`` gives for all cells of a table's column."""
+def type_of_arrays(cells: Column) -> Column:
+    """Aggregate: the one type for the cells of all arrays."""
+    return _narrowest_type(F.max(F.size(cells)) == 0, lambda test: F.bool_and(F.forall(cells, test)))
+
+
+def type_of_column(cell: Column) -> Column:
+    """Aggregate: the one type for all cells of a table's column."""
     return _narrowest_type(F.count("*") == 0, lambda test: F.bool_and(test(cell)))
 
 

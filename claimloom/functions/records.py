@@ -1,4 +1,4 @@
-"""Expressions over all records of one file, held as an array of arrays of cells."""
+"""Expressions over the records of one block, held as an array of arrays of cells."""
 
 from __future__ import annotations
 
@@ -46,8 +46,3 @@ def values_at(records: Column, position: Column) -> Column:
 def count_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     """How many elements of an array meet the condition."""
     return F.size(F.filter(items, condition)).cast("bigint")
-
-
-def without_first(items: Column) -> Column:
-    """The array from its second element on."""
-    return F.filter(items, lambda _, position: position > 0)

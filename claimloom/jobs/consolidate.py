@@ -14,21 +14,14 @@ from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
 from claimloom.functions.values import as_date, compact_date
 from claimloom.operators.clean import cleaned_rows
 from claimloom.operators.runs import missing_kinds
-from claimloom.operators.union import Layout, stack_kinds, union_names
-from claimloom.session import run_together
+from claimloom.operators.union import Layout, stack_kinds, union_names_by_kind
+from claimloom.session import map_together
 from claimloom.sinks.formats import write_dataset
 from claimloom.sinks.publish import Dataset, publish_datasets
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.snapshots import write_run_snapshot
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import (
-    count_records,
-    inspect_reports,
-    is_routed,
-    read_records,
-    skipped_files,
-    store_manifest,
-)
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.reports import Reports, inspect_reports, skipped_files
 from claimloom.storage.hadoop import HadoopFiles
 
 log = logging.getLogger(__name__)
@@ -48,23 +41,23 @@ class Consolidation:
 
 
 def cleaned_datasets(
-    source: FileSource, manifest: DataFrame, kinds: Sequence[ReportKind], keys: tuple[str, ...] = RUN_KEY
+    reports: Reports, kinds: Sequence[ReportKind], keys: tuple[str, ...] = RUN_KEY, together: Sequence[str] = ()
 ) -> dict[ReportKind, DataFrame]:
-    """For each kind with a routed file in the manifest, its cleaned rows in all columns that the files bring."""
-    routed = manifest.where(is_routed())
-    names = union_names(routed)
-    present = [kind for kind in kinds if kind.name in names]
+    """For each kind with a routed file, its cleaned rows in all columns that the files bring.
 
-    def clean(kind: ReportKind) -> DataFrame:
-        files = source.fetch(routed.where(F.col("kind") == kind.name))
-        return cleaned_rows(read_records(files), Layout(names[kind.name], keys))
-
-    return dict(zip(present, run_together(manifest.sparkSession, clean, present)))
+    ``together`` names the keys by which the rows will be written into folders.
+    """
+    names = union_names_by_kind(reports.routed().manifest)
+    return {
+        kind: cleaned_rows(reports.routed(kind).blocks(together), Layout(names[kind.name], keys))
+        for kind in kinds
+        if kind.name in names
+    }
 
 
-def write_skipped_files(inspected: DataFrame, output: str) -> DataFrame:
+def write_skipped_files(reports: Reports, output: str) -> DataFrame:
     """Replace ``output/skipped_files``, the list of files that go into no dataset, and return it."""
-    return write_dataset(skipped_files(inspected), f"{output}/skipped_files", "parquet")
+    return write_dataset(skipped_files(reports.manifest), f"{output}/skipped_files", "parquet")
 
 
 def consolidate_reports(
@@ -74,35 +67,33 @@ def consolidate_reports(
     kinds: Sequence[ReportKind] = DEFAULT_KINDS,
     *,
     only: Sequence[ReportKind] | None = None,
+    run_date: date | str | None = None,
     keep_snapshots: bool = True,
     require_all_kinds: bool = False,
     retry: RetryPolicy = RetryPolicy(),
 ) -> Consolidation:
-    """Route, clean and merge the report files of all runs, and publish one dataset per kind.
+    """Route, clean and merge the report files of all runs, or of one ``run_date``, and publish a dataset per kind.
 
     ``kinds`` are the title rules; ``only`` limits the output to some of them. Under ``output`` the
     job writes ``skipped_files``, ``snapshots/<dataset>/run_date=<day>`` and ``published/<dataset>``.
     A kind of which there is no file at all keeps its earlier publication.
     """
-    source, wanted = as_source(spark, landing), list(only or kinds)
-    inspected = inspect_reports(source, kinds)
-    manifest = store_manifest(inspected.where(F.col("kind").isNull() | F.col("kind").isin(*(k.name for k in wanted))))
-    missing = missing_kinds(manifest, wanted)
+    wanted = list(only or kinds)
+    is_wanted = F.col("kind").isNull() | F.col("kind").isin(*(kind.name for kind in wanted))
+    reports = inspect_reports(open_files(spark, landing, run_date), kinds).where(is_wanted).stored()
+    missing = missing_kinds(reports, wanted)
     _report_missing(missing, require_all_kinds)
 
-    skipped = write_skipped_files(manifest, output)
-    cleaned = cleaned_datasets(source, manifest, wanted)
-
-    def keep(kind: ReportKind) -> Dataset:
-        rows = cleaned[kind]
-        if keep_snapshots:
-            rows = write_run_snapshot(rows, f"{output}/snapshots/{kind.dataset}")
-        return Dataset(rows, kind.object_name, kind.file_format)
+    skipped = write_skipped_files(reports, output)
+    rows = cleaned_datasets(reports, wanted, together=["run_date"] if keep_snapshots else [])
+    if keep_snapshots:
+        rows = map_together(spark, lambda kind: write_run_snapshot(rows[kind], f"{output}/snapshots/{kind.dataset}"), rows)
 
     HadoopFiles(spark).make_folder(f"{output}/published")
-    published = publish_datasets(spark, run_together(spark, keep, cleaned), f"{output}/published", retry)
-    nothing = dict.fromkeys(wanted, manifest.select(*RUN_KEY).limit(0))
-    return Consolidation(nothing | dict(zip(cleaned, published)), skipped, missing)
+    datasets = [Dataset(rows[kind], kind.object_name, kind.file_format) for kind in rows]
+    published = dict(zip(rows, publish_datasets(spark, datasets, f"{output}/published", retry), strict=True))
+    nothing = dict.fromkeys(wanted, reports.manifest.select(*RUN_KEY).limit(0))
+    return Consolidation(nothing | published, skipped, missing)
 
 
 def _report_missing(missing: DataFrame, fail: bool) -> None:
@@ -125,20 +116,22 @@ def consolidate_one_day(
 
     Returns, per site and kind, its routed files, their data records and the rows written.
     """
-    folder = compact_date(as_date(run_date))
-    source = as_source(spark, landing).only_folder(folder)
-    manifest = store_manifest(inspect_reports(source, kinds).withColumn("n_records", count_records()))
-    write_skipped_files(manifest, f"{output}/{folder}")
-    cleaned = cleaned_datasets(source, manifest, kinds)
+    day_folder = f"{output}/{compact_date(as_date(run_date))}"
+    reports = inspect_reports(open_files(spark, landing, run_date), kinds).stored()
+    write_skipped_files(reports, day_folder)
+    cleaned = cleaned_datasets(reports, kinds)
 
     def write(kind: ReportKind) -> DataFrame:
-        stored = write_dataset(cleaned[kind], f"{output}/{folder}/cleaned/{kind.object_name}", kind.file_format)
-        return stored.select("site_id", F.lit(1).alias("n_rows"))
+        stored = write_dataset(cleaned[kind], f"{day_folder}/cleaned/{kind.object_name}", kind.file_format)
+        return stored.select("site_id", F.lit(True).alias("written"))
 
-    tallies = manifest.where(is_routed()).select("site_id", "kind", "n_records", F.lit(0).alias("n_rows"))
+    tallies = reports.routed().record_texts().select(
+        "site_id", "kind", "block_no", F.size("texts").alias("n_records"), F.lit(False).alias("written")
+    )
     if cleaned:
-        written = stack_kinds(dict(zip(cleaned, run_together(spark, write, cleaned))))
-        tallies = tallies.unionByName(written, allowMissingColumns=True)
+        tallies = tallies.unionByName(stack_kinds(map_together(spark, write, cleaned)), allowMissingColumns=True)
     return tallies.groupBy("site_id", "kind").agg(
-        F.count("n_records").alias("n_files"), F.sum("n_records").alias("n_records"), F.sum("n_rows").alias("n_rows")
+        F.count_if(F.col("block_no") == 0).alias("n_files"),
+        F.sum("n_records").alias("n_records"),
+        F.count_if("written").alias("n_rows"),
     )

@@ -9,23 +9,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.config import CLAIMS, DEFAULT_KINDS, DENIALS, EXPECTED_FILES, FILE_KEY, RUN_KEY, SUBMISSIONS, ReportKind
-from claimloom.functions.values import as_date, compact_date
-from claimloom.jobs.consolidate import cleaned_datasets
+from claimloom.functions.values import as_date
+from claimloom.jobs.consolidate import cleaned_datasets, write_skipped_files
 from claimloom.operators.clean import clean_table
 from claimloom.operators.extract import extract_claims, extract_denials, extract_submissions
 from claimloom.operators.polls import stable_files
-from claimloom.operators.runs import files_of_runs, lacking_kinds
+from claimloom.operators.runs import lacking_kinds, reports_of_runs
 from claimloom.operators.windows import WindowRule
 from claimloom.session import run_together
-from claimloom.sinks.publish import Dataset, OwnedDataset, publish_datasets, publish_per_owner
+from claimloom.sinks.publish import (
+    Dataset,
+    OwnedDataset,
+    partition_path,
+    publish_datasets,
+    publish_per_owner,
+    upload_folders,
+)
 from claimloom.sinks.retry import RetryPolicy
-from claimloom.sinks.snapshots import replace_partitions, write_run_snapshot
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import inspect_reports, store_manifest
+from claimloom.sinks.snapshots import write_run_snapshot
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.reports import inspect_reports
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
 
-SNAPSHOT_FOLDER = "_snapshots"
+SNAPSHOT_FOLDER = "snapshots"
 
 
 def check_runs(
@@ -50,31 +57,31 @@ def daily_refresh_landed(
 ) -> DataFrame:
     """Replace each site's datasets in ``target/site_id=<id>/`` by its newest run that passes ``check_runs``.
 
+    The run is cleaned into ``target/snapshots/run_date=<day>/site_id=<id>/`` and uploaded from there.
     A site without such a run keeps what it has. With ``run_date``, only that day is looked at.
     Returns, per site, the published run, its rows per kind and the number of newer runs held back.
     """
-    target = HadoopFiles(spark).require(target)
-    source = as_source(spark, landing)
-    if run_date is not None:
-        source = source.only_folder(compact_date(as_date(run_date)))
-    manifest = store_manifest(inspect_reports(source, kinds))
-    sites = materialize(_newest_passing(check_runs(manifest, polls, expected, kinds)), "sites")
-    runs = sites.where(F.col("run_date").isNotNull()).select(*RUN_KEY)
-    cleaned = cleaned_datasets(source, materialize(files_of_runs(manifest, runs), "chosen-files"), kinds)
-
-    def keep(kind: ReportKind) -> OwnedDataset:
-        # Divided by site as well: a site that lags a day behind must not replace the others' snapshot of that day.
-        replace_partitions(
-            cleaned[kind].hint("rebalance", "site_id"),
-            f"{target}/{SNAPSHOT_FOLDER}/{kind.dataset}",
-            ["run_date", "site_id"],
-        )
-        return OwnedDataset(cleaned[kind], kind.object_name, kind.file_format, runs.select("site_id"))
-
-    receipts = dict(zip(cleaned, publish_per_owner(spark, run_together(spark, keep, cleaned), target, retry)))
-    no_receipts = runs.select("site_id", F.lit(None).cast("bigint").alias("n_rows"))
+    files = HadoopFiles(spark)
+    target = files.require(target)
+    reports = inspect_reports(open_files(spark, landing, run_date), kinds).stored()
+    sites = materialize(_newest_passing(check_runs(reports.manifest, polls, expected, kinds)), "sites")
+    runs = sites.select("run_date", "site_id").dropna()
+    write_skipped_files(reports, target)
+
+    snapshots = f"{target}/{SNAPSHOT_FOLDER}"
+    files.make_folder(snapshots)
+    cleaned = cleaned_datasets(reports_of_runs(reports, runs).stored(), kinds, together=["site_id"])
+    datasets = [OwnedDataset(rows, kind.object_name, kind.file_format, runs) for kind, rows in cleaned.items()]
+    receipts = dict(zip(cleaned, publish_per_owner(spark, datasets, snapshots, retry), strict=True))
+
+    objects = runs.withColumn("object_name", F.explode(F.lit([kind.object_name for kind in kinds])))
+    name = F.concat_ws("/", partition_path("site_id"), "object_name")
+    source = F.concat_ws("/", F.lit(snapshots), partition_path("run_date"), name)
+    upload_folders(objects.select(source.alias("source"), name.alias("name")), target, retry)
+
+    no_receipts = runs.withColumn("n_rows", F.lit(None).cast("bigint"))
     for kind in kinds:
-        counts = receipts.get(kind, no_receipts).withColumnRenamed("n_rows", f"{kind.name}_rows")
+        counts = receipts.get(kind, no_receipts).select("site_id", F.col("n_rows").alias(f"{kind.name}_rows"))
         sites = sites.join(counts, "site_id", "left")
     return sites.select(*RUN_KEY, *(f"{kind.name}_rows" for kind in kinds), "held_runs")
 
@@ -114,4 +121,5 @@ def daily_refresh_source(
         stored = write_run_snapshot(rows, f"{target}/{SNAPSHOT_FOLDER}/{kind.dataset}", as_of)
         return Dataset(stored.drop("run_date"), kind.object_name, kind.file_format)
 
-    return dict(zip(extracts, publish_datasets(spark, run_together(spark, keep, extracts), target, retry)))
+    published = publish_datasets(spark, run_together(spark, keep, extracts), target, retry)
+    return dict(zip(extracts, published, strict=True))

@@ -18,16 +18,9 @@ from claimloom.sinks.files import publish_single_csv
 from claimloom.sinks.publish import OwnedDataset, publish_per_owner
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.steps import StepTable
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import (
-    inspect_files,
-    inspect_reports,
-    is_routed,
-    list_report_files,
-    route_reports,
-    store_manifest,
-    with_run_date,
-)
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.naming import list_report_files, with_run_date
+from claimloom.sources.reports import Reports, inspect_reports, is_routed
 from claimloom.sources.tables import empty_table
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
@@ -35,20 +28,17 @@ from claimloom.storage.scratch import materialize
 PUBLICATION_LOG_SCHEMA = "site_id bigint, run_date date, object_name string, n_rows bigint"
 
 
-def publish_site_datasets(
-    source: FileSource, manifest: DataFrame, target: str, kinds: Sequence[ReportKind], retry: RetryPolicy
-) -> DataFrame:
-    """Replace the dataset of every site and kind that has a routed file in the manifest; returns their ``n_rows``."""
-    spark = manifest.sparkSession
-    cleaned = cleaned_datasets(source, manifest, kinds)
+def publish_site_datasets(reports: Reports, target: str, kinds: Sequence[ReportKind], retry: RetryPolicy) -> DataFrame:
+    """Replace the dataset of every site and kind that has a routed file among the reports; returns their ``n_rows``."""
+    spark = reports.manifest.sparkSession
+    cleaned = cleaned_datasets(reports, kinds, together=["site_id"])
     if not cleaned:
         return empty_table(spark, "site_id bigint, n_rows bigint, kind string")
-
-    def sites(kind: ReportKind) -> DataFrame:
-        return manifest.where(is_routed() & (F.col("kind") == kind.name)).select("site_id")
-
-    datasets = [OwnedDataset(rows, kind.object_name, kind.file_format, sites(kind)) for kind, rows in cleaned.items()]
-    return stack_kinds(dict(zip(cleaned, publish_per_owner(spark, datasets, target, retry))))
+    datasets = [
+        OwnedDataset(rows, kind.object_name, kind.file_format, reports.routed(kind).manifest.select("site_id"))
+        for kind, rows in cleaned.items()
+    ]
+    return stack_kinds(dict(zip(cleaned, publish_per_owner(spark, datasets, target, retry), strict=True)))
 
 
 def resume_publication(
@@ -61,31 +51,32 @@ def resume_publication(
 ) -> DataFrame:
     """Publish those datasets of each site's newest run that have no verified upload yet.
 
-    Uploads count if they are in ``attempts`` or in this job's own log, ``target/_publication_log``.
+    Uploads count if they are in ``attempts`` or in this job's own log, ``target/publication_log``.
     Returns, per site and object, the ``action`` taken (kept, no_input or published) and the rows published.
     """
     target = HadoopFiles(spark).require(target)
-    source, log = as_source(spark, landing), StepTable(spark, f"{target}/_publication_log")
-    newest = source.fetch(files_of_newest_runs(list_report_files(source.listing())))
-    manifest = store_manifest(inspect_files(route_reports(newest, kinds)))
+    source, log = open_files(spark, landing), StepTable(spark, f"{target}/publication_log")
+    newest = files_of_newest_runs(list_report_files(source.listing().select(source.path_columns)))
+    reports = inspect_reports(source.only(materialize(newest, "newest-files")), kinds).stored()
 
     key = [*RUN_KEY, "object_name"]
-    done = with_run_date(attempts).where(is_verified()).select(*key).union(log.read(PUBLICATION_LOG_SCHEMA).select(*key))
+    uploaded = with_run_date(attempts).where(is_verified()).select(*key)
+    done = uploaded.union(log.read(PUBLICATION_LOG_SCHEMA).select(*key)).distinct().withColumn("done", F.lit(True))
     action = (
         F.when(F.col("done"), "kept").when(F.array_contains("routed", F.col("kind")), "published").otherwise("no_input")
     )
     plan = (
-        manifest.groupBy(*RUN_KEY)
+        reports.manifest.groupBy(*RUN_KEY)
         .agg(F.collect_set(F.when(is_routed(), F.col("kind"))).alias("routed"))
         .withColumn("kind", F.explode(kind_names(kinds)))
         .withColumn("object_name", object_name_of(kinds))
-        .join(done.distinct().withColumn("done", F.lit(True)), key, "left")
+        .join(done, key, "left")
     )
     plan = materialize(plan.select(*key, "kind", action.alias("action")), "publication-plan")
 
     due = plan.where(F.col("action") == "published").select("site_id", "kind")
-    files = materialize(spread_join(manifest, due, ["site_id", "kind"], ["file_name"]), "chosen-files")
-    outcome = plan.join(publish_site_datasets(source, files, target, kinds, retry), ["site_id", "kind"], "left")
+    chosen = reports.choose(spread_join(reports.manifest, due, ["site_id", "kind"], ["file_name"])).stored()
+    outcome = plan.join(publish_site_datasets(chosen, target, kinds, retry), ["site_id", "kind"], "left")
     log.write(len(log.finished()), outcome.where(F.col("action") == "published").select(*key, "n_rows"))
     return outcome.select(*key, "action", "n_rows")
 
@@ -100,25 +91,24 @@ def publish_by_practice(
     """Publish to ``target/practice_id=<id>/`` the cleaned claims of each site's newest run that has any claims file.
 
     An archive may name each file's ``practice_id``; otherwise ``site_practices`` gives one per
-    ``site_id``. Returns the ``practice_id``, site and run of every published row.
+    ``site_id``. Returns the ``practice_id``, site and run of every row that the target now holds.
     """
     target = HadoopFiles(spark).require(target)
-    source = as_source(spark, landing)
-    manifest = store_manifest(inspect_reports(source).where(is_routed() & (F.col("kind") == CLAIMS.name)))
-    files = files_of_newest_runs(manifest)
+    reports = inspect_reports(open_files(spark, landing)).routed(CLAIMS).stored()
+    files = files_of_newest_runs(reports.manifest)
     if site_practices is not None:
         files = spread_join(files, site_practices, ["site_id"], ["file_name"])
-    files, keys = materialize(files, "chosen-files"), ("practice_id", *RUN_KEY)
-    cleaned = cleaned_datasets(source, files, [CLAIMS], keys)
+    chosen, keys = reports.choose(files).stored(), ("practice_id", *RUN_KEY)
+    cleaned = cleaned_datasets(chosen, [CLAIMS], keys, together=["practice_id"])
     if not cleaned:
         return files.select(*keys)
-    dataset = OwnedDataset(cleaned[CLAIMS], CLAIMS.object_name, CLAIMS.file_format, files.select("practice_id"))
-    [receipts] = publish_per_owner(spark, [dataset], target, retry)
-    published = dataset.read(target, f"practice_id=*/{dataset.name}")
-    return published.select(*keys).join(receipts, "practice_id", "left_semi")
+    practices = chosen.manifest.select("practice_id")
+    dataset = OwnedDataset(cleaned[CLAIMS], CLAIMS.object_name, CLAIMS.file_format, practices)
+    publish_per_owner(spark, [dataset], target, retry)
+    return dataset.read(target, f"practice_id=*/{dataset.name}").select(*keys)
 
 
-def publish_denials_files(denials: DataFrame, target: str, retry: RetryPolicy = RetryPolicy()) -> int:
+def publish_denials_files(denials: DataFrame, target: str, retry: RetryPolicy = RetryPolicy()) -> None:
     """Publish each site's denials as the single file ``target/<site_id>/denials_report.csv``."""
     rows = denials.select(
         "site_id",
@@ -128,4 +118,4 @@ def publish_denials_files(denials: DataFrame, target: str, retry: RetryPolicy =
         F.col("total_charge").cast(MONEY),
         "reason",
     )
-    return publish_single_csv(rows, target, DENIALS.object_name, "site_id", retry)
+    publish_single_csv(rows, target, DENIALS.object_name, "site_id", retry)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.values import as_date, compact_date
-from claimloom.operators.skew import spread_join
+from claimloom.operators.skew import cluster_for_write, spread_join
 from claimloom.operators.windows import WindowRule, split_by_date_window
 from claimloom.sinks.formats import read_dataset, write_dataset, write_parquet
 from claimloom.sinks.snapshots import replace_partitions
@@ -36,11 +36,11 @@ def refresh_changed_windows(
 ) -> DataFrame:
     """Bring ``store/claims`` to what a full load as of that day holds, rewriting only what gained rows.
 
-    A load holds each claim once that was entered and created before its day. It is divided by window
-    and site. ``store/loads`` records the days reached; the first call writes everything. Returns the
+    A load holds each claim once that was entered and created before its day. It is divided by site
+    and window. ``store/loads`` records the days reached; the first call writes everything. Returns the
     stored claims.
     """
-    spark, as_of, parts = claims.sparkSession, as_date(as_of), ["window_start", "site_id"]
+    spark, as_of, parts = claims.sparkSession, as_date(as_of), ["site_id", "window_start"]
     loads = StepTable(spark, f"{store}/loads")
     finished = loads.finished()
     reached = max(map(as_date, finished.values()), default=None)
@@ -50,7 +50,7 @@ def refresh_changed_windows(
     load = split_by_date_window(claims.where(_known_before(as_of)), "claim_created_date", as_of, rule)
     gained = (load if reached is None else load.where(~_known_before(reached))).select(*parts).distinct()
     changed = load if reached is None else spread_join(load, gained, parts, ["claim_id"])
-    replace_partitions(changed.distinct().hint("rebalance", *parts), f"{store}/claims", parts)
+    replace_partitions(cluster_for_write(changed.distinct(), parts, claims.count()), f"{store}/claims", parts)
     loads.write(len(finished), gained, compact_date(as_of))
     return read_dataset(spark, f"{store}/claims", "parquet", load.schema)
 

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.analytics.changes import claim_status_history
 from claimloom.analytics.lifecycle import claim_lifecycle
-from claimloom.config import CLAIMS
-from claimloom.operators.runs import files_of_runs, newest_runs, runs_with_all_kinds
+from claimloom.operators.runs import newest_runs, reports_of_runs, runs_with_all_kinds
 from claimloom.sinks.formats import write_dataset
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import inspect_reports, is_routed, read_records, scan_kind, store_manifest
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.reports import inspect_reports
 
 
 def build_claim_lifecycle(spark: SparkSession, landing: str | FileSource, output: str) -> DataFrame:
     """Replace ``output/claim_lifecycle`` from each site's newest run with all three kinds. Only these are parsed."""
-    source = as_source(spark, landing)
-    manifest = store_manifest(inspect_reports(source).where(is_routed()))
-    files = files_of_runs(manifest, newest_runs(runs_with_all_kinds(manifest)))
-    return write_dataset(claim_lifecycle(read_records(source.fetch(files))), f"{output}/claim_lifecycle", "parquet")
+    reports = inspect_reports(open_files(spark, landing)).routed().stored()
+    newest = reports_of_runs(reports, newest_runs(runs_with_all_kinds(reports.manifest)))
+    return write_dataset(claim_lifecycle(newest), f"{output}/claim_lifecycle", "parquet")
 
 
 def build_status_history(spark: SparkSession, landing: str | FileSource, output: str) -> DataFrame:
     """Replace ``output/claim_status_history`` from the claims files of all runs."""
-    history = claim_status_history(scan_kind(as_source(spark, landing), CLAIMS))
+    history = claim_status_history(inspect_reports(open_files(spark, landing)))
     return write_dataset(history, f"{output}/claim_status_history", "parquet")

@@ -8,19 +8,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.config import CLAIM_COLUMNS, CLAIMS, DEFAULT_KINDS, DENIAL_DETAILS, DENIALS, FILE_KEY, RUN_KEY, ReportKind
+from claimloom.config import (
+    CLAIM_COLUMNS,
+    CLAIMS,
+    DEFAULT_KINDS,
+    DENIAL_DETAILS,
+    DENIALS,
+    FILE_KEY,
+    RUN_KEY,
+    ReportKind,
+)
 from claimloom.functions.values import as_date, compact_date, parse_id
 from claimloom.jobs.consolidate import cleaned_datasets
 from claimloom.operators.clean import cleaned_values
 from claimloom.operators.runs import newest_runs
 from claimloom.operators.skew import spread_join
-from claimloom.operators.union import Layout, keep_columns
-from claimloom.session import run_together
+from claimloom.operators.union import Layout
+from claimloom.session import map_together, run_together
 from claimloom.sinks.formats import read_dataset
 from claimloom.sinks.snapshots import replace_partitions, write_run_snapshot
 from claimloom.sinks.steps import StepTable
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import inspect_reports, scan_kind, store_manifest
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.naming import list_report_files
+from claimloom.sources.reports import inspect_reports
 from claimloom.storage.scratch import materialize
 
 CURRENT_CLAIMS_SCHEMA = (
@@ -41,18 +51,16 @@ def store_run_snapshots(
     Rows keep their file's ``modified_at``. Returns, per kind, that time and the run of every row
     that the store now holds, also of days that this call did not touch.
     """
-    source, keys = as_source(spark, landing), (*RUN_KEY, "modified_at")
-    day = None if run_date is None else as_date(run_date)
-    if day is not None:
-        source = source.only_folder(compact_date(day))
-    manifest = store_manifest(inspect_reports(source, kinds))
-    cleaned, no_rows = cleaned_datasets(source, manifest, kinds, keys), manifest.select(*keys).limit(0)
+    day, keys = None if run_date is None else as_date(run_date), (*RUN_KEY, "modified_at")
+    reports = inspect_reports(open_files(spark, landing, day), kinds).routed().stored()
+    cleaned = cleaned_datasets(reports, kinds, keys, together=["run_date"] if day is None else [])
+    no_rows = reports.manifest.select(*keys).limit(0)
 
     def write(kind: ReportKind) -> DataFrame:
         write_run_snapshot(cleaned.get(kind, no_rows), f"{store}/{kind.dataset}", day)
         return read_dataset(spark, f"{store}/{kind.dataset}", "parquet", no_rows.schema)
 
-    return dict(zip(kinds, run_together(spark, write, kinds)))
+    return map_together(spark, write, kinds)
 
 
 class DailyLoads:
@@ -73,8 +81,8 @@ class DailyLoads:
         self.finished[step] = compact_date(day)
 
 
-def _days_of(staged: DataFrame) -> list[date]:
-    return sorted(staged.agg(F.collect_set("run_date")).first()[0])
+def _run_dates(source: FileSource) -> list[date]:
+    return sorted(list_report_files(source.listing()).agg(F.collect_set("run_date")).first()[0])
 
 
 def upsert_current_claims(
@@ -87,20 +95,22 @@ def upsert_current_claims(
     ``redo`` are merged again, for example after late files, and never overwrite a newer day.
     """
     loads = DailyLoads(spark, f"{table}/versions")
-    reports = scan_kind(loads.pending(as_source(spark, landing), redo), CLAIMS)
-    files = keep_columns(reports, CLAIM_COLUMNS).select(*FILE_KEY, "modified_at", "columns", "records")
-    files = materialize(files, "claims-files", ["run_date"])
-    rows = cleaned_values(files, Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")))
-    claim_id = parse_id(F.col("claim_id"))
-
-    side_tables = {"set_aside": rows.where(claim_id.isNull()).distinct(), "runs": files.select(*RUN_KEY).distinct()}
+    source = loads.pending(open_files(spark, landing), redo)
+    reports = inspect_reports(source).routed(CLAIMS).stored()
+    rows = cleaned_values(reports.blocks(together=["run_date"]), Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")))
+    staged = materialize(rows.withColumn("usable_id", parse_id(F.col("claim_id"))), "claims", ["run_date"])
+
+    side_tables = {
+        "set_aside": staged.where(F.col("usable_id").isNull()).drop("usable_id").distinct(),
+        "runs": reports.manifest.select(*RUN_KEY).distinct(),
+    }
     run_together(spark, lambda name: replace_partitions(side_tables[name], f"{table}/{name}", ["run_date"]), side_tables)
 
     def current() -> DataFrame:
         return loads.steps.read(CURRENT_CLAIMS_SCHEMA, list(loads.finished)[-1:]).drop("step")
 
-    usable = rows.withColumn("claim_id", claim_id).where(F.col("claim_id").isNotNull())
-    for day in _days_of(files):
+    usable = staged.dropna(subset="usable_id").withColumn("claim_id", F.col("usable_id"))
+    for day in _run_dates(source):
         loads.add(day, _merge_claims(current(), usable.where(F.col("run_date") == day)))
 
     runs = read_dataset(spark, f"{table}/runs", "parquet", side_tables["runs"].schema)
@@ -112,7 +122,7 @@ def _merge_claims(current: DataFrame, day_rows: DataFrame) -> DataFrame:
     """One aggregation both picks the day's row for a claim and lets the newer of that and the stored row win."""
     incoming = day_rows.withColumns({"first_run": F.col("run_date"), "last_run": F.col("run_date")})
     versions = current.unionByName(incoming.select(*current.columns, "modified_at"), allowMissingColumns=True)
-    merged = versions.groupBy("site_id", "claim_id").agg(
+    merged = versions.groupBy("claim_id", "site_id").agg(
         F.max(F.struct("last_run", "modified_at", "status", "total_charge")).alias("newest"),
         F.min("first_run").alias("first_run"),
     )
@@ -127,15 +137,17 @@ def append_new_denials(
     Denials have no id, so one is known by its site and the text of its type and details.
     """
     loads = DailyLoads(spark, table)
-    reports = scan_kind(loads.pending(as_source(spark, landing), redo), DENIALS)
+    source = loads.pending(open_files(spark, landing), redo)
     identity = ["site_id", *DENIAL_IDENTITY]
+    rows = cleaned_values(inspect_reports(source).routed(DENIALS).blocks(), Layout(DENIAL_IDENTITY))
     # Every export repeats the whole history, so keeping each denial's first day alone shrinks the loads many times.
-    sightings = cleaned_values(reports, Layout(DENIAL_IDENTITY)).groupBy(*identity)
-    staged = materialize(sightings.agg(F.min("run_date").alias("run_date")), "denials", ["run_date"])
-    schema = staged.withColumnRenamed("run_date", "first_run").schema
-
-    for day in _days_of(staged):
-        known = loads.steps.read(schema, loads.finished).select(*identity)
-        new = staged.where(F.col("run_date") == day).select(*identity).subtract(known)
-        loads.add(day, new.withColumn("first_run", F.lit(day)))
-    return loads.steps.read(schema, loads.finished).drop("step")
+    sightings = rows.groupBy(*identity).agg(F.min("run_date").alias("first_run"))
+    staged = materialize(sightings, "denials", ["first_run"])
+
+    def stored() -> DataFrame:
+        return loads.steps.read(staged.schema, loads.finished).drop("step")
+
+    for day in _run_dates(source):
+        seen, known = staged.where(F.col("first_run") == day), stored()
+        loads.add(day, seen.join(known, [seen[name].eqNullSafe(known[name]) for name in identity], "left_anti"))
+    return stored()

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.config import CLAIMS, RUN_KEY
+from claimloom.functions import banners
 from claimloom.operators.clean import merged_rows
 from claimloom.operators.skew import spread_join
 from claimloom.operators.union import Layout, union_names
@@ -17,17 +17,9 @@ from claimloom.sinks.formats import write_dataset
 from claimloom.sinks.publish import publish_dataset
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.verify import validate_parquet
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import (
-    inspect_files,
-    is_readable,
-    read_records,
-    read_report_files,
-    route_reports,
-    store_manifest,
-)
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.reports import Reports, inspect_files, inspect_reports, is_readable
 from claimloom.storage.hadoop import HadoopFiles
-from claimloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,34 +37,29 @@ def merge_plain_files(
     spark: SparkSession, folder: str | FileSource, target: str, retry: RetryPolicy = RetryPolicy()
 ) -> Merge:
     """Merge the banner-less files at ``folder/<site_id>/``. A site with an unreadable file is left out whole."""
-    source = as_source(spark, folder, run_folders=False)
-    files = source.read().withColumn("kind", F.lit(CLAIMS.name))
-    return _merge_complete_groups(source, files, ["site_id"], False, target, retry)
+    reports = inspect_files(open_files(spark, folder, run_folders=False), has_banner=False)
+    return _merge_complete_groups(reports, ("site_id",), target, retry)
 
 
 def publish_claims_only(
     spark: SparkSession, landing: str | FileSource, target: str, retry: RetryPolicy = RetryPolicy()
 ) -> Merge:
     """Merge the files whose banner is exactly the claims title. A run with an unreadable one is left out whole."""
-    source = as_source(spark, landing)
-    files = route_reports(read_report_files(source, any_case=True), [CLAIMS], by="csv_cell", exact=True)
-    return _merge_complete_groups(source, files.where(F.col("kind").isNotNull()), RUN_KEY, True, target, retry)
+    reports = inspect_reports(open_files(spark, landing), [CLAIMS], reading=banners.csv_cell, exact=True, any_case=True)
+    return _merge_complete_groups(reports.where(F.col("kind").isNotNull()), RUN_KEY, target, retry)
 
 
-def _merge_complete_groups(
-    source: FileSource, files: DataFrame, group: Sequence[str], has_banner: bool, target: str, retry: RetryPolicy
-) -> Merge:
-    spark = files.sparkSession
+def _merge_complete_groups(reports: Reports, group: tuple[str, ...], target: str, retry: RetryPolicy) -> Merge:
+    spark = reports.manifest.sparkSession
     target = HadoopFiles(spark).require(target)
-    manifest = store_manifest(inspect_files(files, has_banner))
+    manifest = reports.stored().manifest
     unreadable = manifest.where(~is_readable()).select(*group, "file_name", F.col("fault").alias("reason"))
     failed = write_dataset(unreadable, f"{target}/failed_files", "parquet")
 
     complete = manifest.groupBy(*group).agg(F.bool_and(is_readable()).alias("complete")).where("complete")
-    chosen = materialize(spread_join(manifest, complete, group, ["file_name"]), "chosen-files")
-    layout = Layout(union_names(chosen, [*group, "file_name"]).get(CLAIMS.name, ()), tuple(group))
-    rows = merged_rows(read_records(source.fetch(chosen), has_banner), layout)
-    published = publish_dataset(rows, target, CLAIMS.object_name, "parquet", retry)
+    chosen = reports.choose(spread_join(manifest, complete, group, ["file_name"])).stored()
+    layout = Layout(union_names(chosen.manifest, [*group, "file_name"]), group)
+    published = publish_dataset(merged_rows(chosen.blocks(), layout), target, CLAIMS.object_name, "parquet", retry)
     validation = validate_parquet(spark, f"{target}/{CLAIMS.object_name}", skip=group)
     log.info("%s reads back with the schema %s", CLAIMS.object_name, published.schema.simpleString())
     return Merge(published, failed, validation)

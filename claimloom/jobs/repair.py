@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.config import DEFAULT_KINDS, FILE_KEY, RUN_KEY, ReportKind
-from claimloom.functions import banners, csv_text, encodings
-from claimloom.functions.columns import evaluate_once
-from claimloom.functions.records import without_first
-from claimloom.operators.clean import clean_reports, dedup_within_file
-from claimloom.operators.union import Layout, stack_kinds, union_names, union_reports
-from claimloom.session import run_together
+from claimloom.functions import csv_text
+from claimloom.functions.columns import evaluate_once, named
+from claimloom.functions.records import pad
+from claimloom.jobs.consolidate import cleaned_datasets
+from claimloom.operators.union import stack_kinds
+from claimloom.session import map_together, run_together
 from claimloom.sinks.formats import write_dataset, write_parquet
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import file_identity, inspect_files, is_readable, read_report_files, scan_reports
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.naming import file_identity
+from claimloom.sources.recoding import as_utf8
+from claimloom.sources.reports import Reports, inspect_reports, is_readable
 from claimloom.storage.scratch import materialize
 
 
@@ -28,45 +31,51 @@ def salvage_damaged_files(
     Records that are too long or unfinished go to ``output/lost_records`` with their file. Returns,
     per file that has a kind and a complete header, its encoding and both counts.
     """
-    damaged = inspect_files(read_report_files(as_source(spark, landing))).where(~is_readable())
-    identity = [*file_identity(damaged), "kind"]
-    files = materialize(_split_damaged(damaged, kinds).select(*identity, "encoding", "columns", "records"), "salvage")
-
-    records = files.select(*identity, "columns", F.inline("records"))
-    cells = F.map_from_arrays("columns", F.transform("columns", lambda _, position: F.get("cells", position)))
-    saved = records.where(F.col("fault").isNull()).select(*identity, "row_no", cells.alias("cells"))
-    lost = records.where(F.col("fault").isNotNull()).select(*identity, "row_no", "fault", "text")
-    outputs = {f"{output}/saved_records": saved, f"{output}/lost_records": lost}
-    run_together(spark, lambda path: write_parquet(outputs[path], path), outputs)
-
-    n_lost = F.size(F.array_compact("records.fault")).cast("bigint")
-    return files.select(*identity, "encoding", (F.size("records") - n_lost).alias("n_saved"), n_lost.alias("n_lost"))
-
-
-def _split_damaged(damaged: DataFrame, kinds: Sequence[ReportKind]) -> DataFrame:
-    content, text, lines = F.col("raw_content"), F.col("text"), F.col("lines")
-    files = evaluate_once(damaged, encoding=encodings.detect_encoding(content))
-    files = evaluate_once(files, text=encodings.decode_as(content, F.col("encoding")))
-    files = evaluate_once(
-        files,
-        kind=banners.kind_of(banners.title(csv_text.first_line(text)), kinds),
-        lines=csv_text.split_records(text, has_banner=True),
-        unfinished=~csv_text.records_are_sound(text, has_banner=True),
-    )
-    has_header = F.size(lines) > F.col("unfinished").cast("int")
-    files = evaluate_once(
-        files.where(F.col("kind").isNotNull() & has_header),
-        columns=csv_text.column_names(csv_text.split_cells(F.get(lines, 0))),
-        table=F.transform(lines, csv_text.split_cells),
-    )
+    damaged = inspect_reports(open_files(spark, landing), kinds).where(~is_readable())
+    identity = [*file_identity(damaged.manifest), "kind", "encoding"]
+    sorted_out = (_sort_out_records(inspect_reports(copies, kinds), identity) for copies in as_utf8(damaged))
+    records = materialize(reduce(DataFrame.unionByName, sorted_out), "salvage")
+
+    outputs = {
+        "saved_records": records.dropna(subset="cells").select(*identity, "row_no", "cells"),
+        "lost_records": records.dropna(subset="loss").select(*identity, "row_no", F.col("loss").alias("reason"), "text"),
+    }
+    run_together(spark, lambda name: write_parquet(outputs[name], f"{output}/{name}"), outputs)
 
-    def judged(cells: Column, row_no: Column) -> Column:
-        is_unfinished = F.col("unfinished") & (row_no == F.size(lines) - 1)
-        fault = F.when(is_unfinished, "open_quote").when(F.size(cells) > F.size("columns"), "long_row")
-        lost_text = F.when(fault.isNotNull(), F.get(lines, row_no))
-        return F.struct(row_no.alias("row_no"), cells.alias("cells"), fault.alias("fault"), lost_text.alias("text"))
+    files = records.groupBy(*identity, "fault").agg(F.count("cells").alias("n_saved"), F.count("loss").alias("n_lost"))
+    header_is_unfinished = F.col("fault").eqNullSafe("open_quote") & (F.col("n_lost") == 0)
+    return files.where(~header_is_unfinished).drop("fault")
 
-    return files.withColumn("records", without_first(F.transform("table", judged)))
+
+def _sort_out_records(reports: Reports, identity: Sequence[str]) -> DataFrame:
+    """Each record with its ``cells`` by name, or else with its ``text`` and the reason for its ``loss``.
+
+    A block without records gives one row that has neither.
+    """
+    blocks = reports.where(F.col("kind").isNotNull() & F.col("columns").isNotNull()).record_texts()
+    records = blocks.select(
+        *identity,
+        "fault",
+        "columns",
+        "first_row",
+        F.col("texts").isNull().alias("is_unread"),
+        F.posexplode_outer("texts").alias("position", "text"),
+    )
+    text, cells, columns = F.col("text"), F.col("cells"), F.col("columns")
+    loss = (
+        F.when(F.col("is_unread"), "oversized_record")
+        .when(~csv_text.records_are_sound(text, has_banner=False), "open_quote")
+        .when(F.array_size(cells) > F.array_size(columns), "long_row")
+    )
+    is_saved = text.isNotNull() & F.col("loss").isNull()
+    return evaluate_once(evaluate_once(records, cells=csv_text.split_cells(text)), loss=loss).select(
+        *identity,
+        "fault",
+        (F.col("first_row") + F.col("position")).cast("bigint").alias("row_no"),
+        F.when(is_saved, F.map_from_arrays(columns, pad(cells, columns))).alias("cells"),
+        F.when(~is_saved, text).alias("text"),
+        "loss",
+    )
 
 
 def remove_surviving_duplicates(
@@ -77,25 +86,24 @@ def remove_surviving_duplicates(
     Returns, per run and kind, its cleaned rows, how many of them stripping made equal within a file,
     how many repeat a row of another file, and how many were written.
     """
-    cleaned = _counted(clean_reports(scan_reports(as_source(spark, landing), kinds)), "n_rows")
-    unique = _counted(dedup_within_file(cleaned), "n_unique")
-    files = materialize(unique.select(*FILE_KEY, "kind", "columns", "records", "n_rows", "n_unique"), "cleaned-files")
-    names = union_names(files)
+    reports = inspect_reports(open_files(spark, landing), kinds).routed().stored()
+    cleaned = cleaned_datasets(reports, kinds, FILE_KEY)
 
     def write(kind: ReportKind) -> DataFrame:
-        rows = union_reports(files.where(F.col("kind") == kind.name), Layout(names.get(kind.name, ())))
-        stored = write_dataset(rows.distinct(), f"{output}/{kind.object_name}", kind.file_format)
-        return stored.select(*RUN_KEY, F.lit(1).alias("written"))
-
-    written = stack_kinds(dict(zip(kinds, run_together(spark, write, kinds))))
-    tallies = files.select(*RUN_KEY, "kind", "n_rows", "n_unique").unionByName(written, allowMissingColumns=True)
+        row = F.struct(*map(named, cleaned[kind].drop("file_name").columns)).alias("row")
+        in_files = cleaned[kind].groupBy(row, "file_name").count()
+        distinct = in_files.groupBy("row").agg(F.sum("count").alias("n_copies"), F.count("*").alias("n_files"))
+        distinct = materialize(distinct, "distinct-rows")
+        write_dataset(distinct.select("row.*"), f"{output}/{kind.object_name}", kind.file_format)
+        return distinct.select("row.site_id", "row.run_date", "n_copies", "n_files")
+
+    tallies = reports.manifest.select(*RUN_KEY, "kind", F.lit(0).alias("n_copies"), F.lit(0).alias("n_files"))
+    if cleaned:
+        tallies = tallies.unionByName(stack_kinds(map_together(spark, write, cleaned)))
+    n_rows, n_once_per_file, n_distinct = F.sum("n_copies"), F.sum("n_files"), F.count_if(F.col("n_copies") > 0)
     return tallies.groupBy(*RUN_KEY, "kind").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum(F.col("n_rows") - F.col("n_unique")).alias("by_trimming"),
-        (F.sum("n_unique") - F.count("written")).alias("across_files"),
-        F.count("written").alias("n_distinct"),
+        n_rows.alias("n_rows"),
+        (n_rows - n_once_per_file).alias("by_trimming"),
+        (n_once_per_file - n_distinct).alias("across_files"),
+        n_distinct.alias("n_distinct"),
     )
-
-
-def _counted(reports: DataFrame, name: str) -> DataFrame:
-    return evaluate_once(reports, records=F.col("records")).withColumn(name, F.size("records"))

@@ -8,25 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimloom.config import CLAIM_COLUMNS, CLAIMS, DENIALS, FILE_KEY, RUN_KEY, SUBMISSIONS, ReportKind
+from claimloom.functions import banners
 from claimloom.functions.columns import unnest
 from claimloom.jobs.consolidate import write_skipped_files
-from claimloom.operators.clean import clean_reports
+from claimloom.operators.clean import cleaned_blocks
 from claimloom.operators.runs import object_name_of
 from claimloom.operators.typed import print_by_inferred_type, typed_claim_columns
 from claimloom.operators.union import cell_positions
-from claimloom.sinks.files import csv_file_text, write_files
+from claimloom.sinks.files import publish_blocks
 from claimloom.sinks.formats import write_dataset
 from claimloom.sinks.retry import RetryPolicy
-from claimloom.sources.files import FileSource, as_source
-from claimloom.sources.reports import (
-    inspect_files,
-    is_readable,
-    read_records,
-    read_report_files,
-    route_reports,
-    scan_kind,
-    store_manifest,
-)
+from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.reports import inspect_reports
 from claimloom.storage.hadoop import HadoopFiles
 
 
@@ -43,21 +36,15 @@ def rewrite_typed_reports(
     chosen files, each with the ``object_name`` it was published under.
     """
     target = HadoopFiles(spark).require(target)
-    source = as_source(spark, landing)
-    titled = route_reports(read_report_files(source), kinds, by="first_cell").where(F.col("kind").isNotNull())
-    manifest = store_manifest(inspect_files(titled))
-    write_skipped_files(manifest, target)
+    titled = inspect_reports(open_files(spark, landing), kinds, reading=banners.first_cell)
+    reports = titled.where(F.col("kind").isNotNull()).stored()
+    write_skipped_files(reports, target)
 
+    # Spark keeps only each task's best candidate before it shuffles for this ranking.
     newest_first = Window.partitionBy(*RUN_KEY, "kind").orderBy(F.desc("modified_at"), F.desc("file_name"))
-    ranked = manifest.where(is_readable()).withColumn("place", F.row_number().over(newest_first))
+    ranked = reports.readable().manifest.withColumn("place", F.row_number().over(newest_first))
     winners = ranked.where(F.col("place") == 1).drop("place").withColumn("object_name", object_name_of(kinds))
-    copies = print_by_inferred_type(read_records(source.fetch(winners))).select(
-        "site_id",
-        "folder",
-        "object_name",
-        csv_file_text(F.col("columns"), F.col("records")).cast("binary").alias("raw_content"),
-    )
-    retry.run(lambda: write_files(copies, target, ["site_id", "folder", "object_name"]), "publishing typed reports")
+    publish_blocks(print_by_inferred_type(reports.choose(winners)), target, ["site_id", "folder", "object_name"], retry)
     return winners
 
 
@@ -67,8 +54,8 @@ def load_typed_claims(spark: SparkSession, landing: str | FileSource, output: st
     The partition ``verdict=sound`` is the typed table. ``verdict=quarantined`` holds the rows with a
     malformed id, date or amount, each with its file and with the text of all its cells in ``original``.
     """
-    reports = clean_reports(scan_kind(as_source(spark, landing), CLAIMS))
-    located = reports.select(*FILE_KEY, "columns", cell_positions(CLAIM_COLUMNS).alias("positions"), "records")
+    blocks = cleaned_blocks(inspect_reports(open_files(spark, landing)).routed(CLAIMS).blocks())
+    located = blocks.select(*FILE_KEY, "columns", cell_positions(CLAIM_COLUMNS).alias("positions"), "records")
     text = {name: F.get("cells", F.col("positions")[index]) for index, name in enumerate(CLAIM_COLUMNS)}
     typed = unnest(located, "records", "cells").withColumns(text).withColumns(typed_claim_columns())
     is_bad = F.size("bad_columns") > 0

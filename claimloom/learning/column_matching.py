@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.config import FILE_KEY
-from claimloom.functions.columns import evaluate_once, let, unnest
-from claimloom.functions.records import count_where
+from claimloom.functions.columns import unnest
+from claimloom.functions.records import count_where, values_at
 from claimloom.operators.clean import null_missing_cells
 from claimloom.operators.skew import spread_join
 from claimloom.operators.union import by_column
-from claimloom.sources.reports import file_identity
+from claimloom.sources.naming import file_identity
+from claimloom.sources.reports import Reports
 from claimloom.storage.scratch import materialize
 
 KNOWN_SHARE = 0.5
@@ -21,7 +22,7 @@ MIN_VALUE_SIMILARITY = 0.5
 TOKEN_BUCKETS = 4096
 
 
-def match_renamed_columns(reports: DataFrame) -> DataFrame:
+def match_renamed_columns(reports: Reports) -> DataFrame:
     """One row per file and unusual column, with the ``known_column`` that it is and how (``relation``).
 
     A column is known if at least half of its kind's files have it. Another column is
@@ -30,12 +31,13 @@ def match_renamed_columns(reports: DataFrame) -> DataFrame:
     - a ``copy`` if it repeats, record by record, a known column that the file has;
     - otherwise ``new``.
     """
-    files = null_missing_cells(reports).withColumn("known", _known_columns(reports))
-    odd = materialize(_odd_columns(files), "odd-columns")
+    reports = reports.routed().stored()
+    reports = reports.choose(reports.manifest.withColumn("known", _known_columns(reports.manifest)))
+    odd = materialize(_odd_columns(reports), "odd-columns")
     identity, column = file_identity(odd), ["kind", "column_name", "known_column"]
 
     options = odd.withColumn("known_column", F.explode("absent"))
-    options = spread_join(options, _value_similarity(files), column, FILE_KEY, "left").withColumn(
+    options = spread_join(options, _value_similarity(reports), column, FILE_KEY, "left").withColumn(
         "name_similarity", _name_similarity(F.col("column_name"), F.col("known_column"))
     )
     by_name = F.col("name_similarity") >= MIN_NAME_SIMILARITY
@@ -49,6 +51,7 @@ def match_renamed_columns(reports: DataFrame) -> DataFrame:
     renames = renames.select(*FILE_KEY, "column_name", "known_column", "value_similarity")
     is_renamed = F.col("known_column").isNotNull()
     known_column = F.coalesce("known_column", "twin.name")
+    value_similarity = F.when(is_renamed, F.col("value_similarity")).otherwise(F.col("twin.agreement"))
     return odd.join(renames, [*FILE_KEY, "column_name"], "left").select(
         *identity,
         "kind",
@@ -56,24 +59,25 @@ def match_renamed_columns(reports: DataFrame) -> DataFrame:
         known_column.alias("known_column"),
         F.when(is_renamed, "renamed").when(F.col("twin").isNotNull(), "copy").otherwise("new").alias("relation"),
         F.round(_name_similarity(F.col("column_name"), known_column), 6).alias("name_similarity"),
-        F.round(F.when(is_renamed, F.col("value_similarity")).otherwise(F.col("twin.agreement")), 6).alias("value_similarity"),
+        F.round(value_similarity, 6).alias("value_similarity"),
     )
 
 
-def apply_renames(files: DataFrame, matches: DataFrame) -> DataFrame:
-    """Give the ``renamed`` columns of inspected files their known names."""
+def apply_renames(reports: Reports, matches: DataFrame) -> Reports:
+    """The same files, with the columns that ``match_renamed_columns`` found ``renamed`` under their known names."""
     renames = (
         matches.where(F.col("relation") == "renamed")
         .groupBy(*FILE_KEY)
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "known_column"))).alias("renames"))
     )
     renamed = F.transform("columns", lambda name: F.coalesce(F.try_element_at("renames", name), name))
-    return files.join(renames, list(FILE_KEY), "left").withColumn("columns", renamed).drop("renames")
+    files = reports.manifest.join(renames, list(FILE_KEY), "left")
+    return reports.choose(files.withColumn("columns", renamed).drop("renames"))
 
 
-def _known_columns(reports: DataFrame) -> Column:
+def _known_columns(manifest: DataFrame) -> Column:
     """The known names of a row's kind. There are at most twice as many as an average header has."""
-    uses = reports.select("kind", F.posexplode("columns").alias("position", "name"))
+    uses = manifest.select("kind", F.posexplode("columns").alias("position", "name"))
     counts = uses.groupBy("kind", "name").agg(F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("n_led"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n_led").over(Window.partitionBy("kind")))
     kinds = shares.where(F.col("share") >= KNOWN_SHARE).groupBy("kind").agg(F.collect_list("name")).collect()
@@ -81,37 +85,45 @@ def _known_columns(reports: DataFrame) -> Column:
     return F.coalesce(*choices, F.array().cast("array<string>"))
 
 
-def _odd_columns(files: DataFrame) -> DataFrame:
-    """Each column that is not known, with the known ones ``absent`` from its file and its ``twin`` among those present."""
+def _odd_columns(reports: Reports) -> DataFrame:
+    """Each column that is not known, with the known ones ``absent`` from its file and its ``twin`` among the others."""
 
-    def position_of(name: Column) -> Column:
-        return (F.array_position("columns", name) - 1).cast("int")
+    def known_column(name: Column) -> Column:
+        position = (F.array_position("columns", name) - 1).cast("int")
+        return F.struct(name.alias("name"), values_at(F.col("records"), position).alias("cells"))
 
-    def twin(own: Column) -> Column:
-        def agreement(other: Column) -> Column:
-            n_equal = count_where(F.col("records"), lambda record: F.get(record, own) == F.get(record, other))
-            return F.try_divide(n_equal, count_where(F.col("records"), lambda record: F.get(record, own).isNotNull()))
+    def compared_with(other: Column) -> Column:
+        is_equal = F.zip_with("cells", other.cells, lambda own, theirs: own == theirs)
+        return F.struct(other["name"].alias("name"), count_where(is_equal, lambda equal: equal).alias("n_equal"))
 
-        present = F.transform(
-            F.array_intersect("columns", "known"),
-            lambda name: F.struct(let(position_of(name), agreement).alias("agreement"), name.alias("name")),
-        )
-        return F.array_max(F.filter(present, lambda option: option.agreement >= COPY_AGREEMENT))
-
-    odd_names = F.array_except("columns", "known")
-    odd = F.transform(odd_names, lambda name: F.struct(name.alias("column_name"), let(position_of(name), twin).alias("twin")))
-    affected = evaluate_once(files.where(F.size(odd_names) > 0), records=F.col("records"))
-    return affected.select(*file_identity(files), "kind", F.array_except("known", "columns").alias("absent"), F.inline(odd))
+    blocks = null_missing_cells(reports.where(F.size(F.array_except("columns", "known")) > 0).blocks())
+    blocks = blocks.withColumns(
+        {
+            "absent": F.array_except("known", "columns"),
+            "present": F.transform(F.array_intersect("columns", "known"), known_column),
+        }
+    )
+    column = [*file_identity(blocks), "kind", "absent", "column_name"]
+    agreements = (
+        by_column(blocks)
+        .where(~F.array_contains("known", F.col("column_name")))
+        .withColumn("n_filled", count_where(F.col("cells"), F.isnotnull))
+        .select(*column, "n_filled", F.inline_outer(F.transform("present", compared_with)))
+        .groupBy(*column, "name")
+        .agg(F.try_divide(F.sum("n_equal"), F.sum("n_filled")).alias("agreement"))
+    )
+    twin = F.when(F.col("agreement") >= COPY_AGREEMENT, F.struct("agreement", "name"))
+    return agreements.groupBy(*column).agg(F.max(twin).alias("twin"))
 
 
-def _value_similarity(files: DataFrame) -> DataFrame:
+def _value_similarity(reports: Reports) -> DataFrame:
     """How alike the values of each unusual and each known column of a kind are, from 0 to 1.
 
     Values are cut into words, with every digit read as 9 so that ids, dates and amounts show their
     shape. The measure is the Bhattacharyya coefficient of the hashed words' frequencies.
     """
     text = F.translate(F.lower(F.array_join("cells", " ")), "012345678", "9" * 9)
-    columns = by_column(files).select(
+    columns = by_column(null_missing_cells(reports.blocks())).select(
         "kind",
         "column_name",
         F.array_contains("known", F.col("column_name")).alias("is_known"),

@@ -1,58 +1,94 @@
 """Cleaning: missing values become null, equal records become one, cells are stripped.
 
 The order matters. A padded ``N/A`` ends as the text ``N/A``, and records that differ only in
-padding both stay. Repeats are judged within one file, where its records lie together, so
-cleaning any number of files takes no shuffle.
+padding both stay. Repeats count only within one file. A small file is a single block (see
+``claimloom.sources.reports``), so only the records of large files are ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from claimloom.config import FILE_KEY
 from claimloom.functions import records
 from claimloom.functions.columns import named
 from claimloom.functions.text import null_if_token, strip
 from claimloom.operators.union import Layout, union_reports
 
+# So many blocks of a large file go to one task, which keeps the files written from them from being tiny.
+BLOCKS_PER_SHARE = 16
 
-def null_missing_cells(reports: DataFrame) -> DataFrame:
-    """In each file, make the cells null that spell a missing value or that a short record lacks."""
-    return reports.withColumn("records", records.nulled(F.col("records"), F.col("columns")))
 
+def null_missing_cells(blocks: DataFrame) -> DataFrame:
+    """Make the cells null that spell a missing value or that a short record lacks."""
+    return blocks.withColumn("records", _nulled_records())
 
-def dedup_within_file(reports: DataFrame) -> DataFrame:
-    """In each file, keep one of the records that are equal in all cells."""
-    return reports.withColumn("records", records.distinct(F.col("records")))
 
+def dedup_within_file(blocks: DataFrame) -> DataFrame:
+    """In each file, keep one of the records that are equal in all cells.
 
-def clean_reports(reports: DataFrame) -> DataFrame:
-    """Clean each file's records, still with one row per file."""
-    return dedup_within_file(null_missing_cells(reports)).withColumn("records", records.stripped(F.col("records")))
+    Every block stays, with its other columns; but a record may end up in another block of its file.
+    """
+    thinned = blocks.withColumn("records", _distinct_records())
+    return thinned.where("NOT is_split").unionByName(_dedup_across_blocks(thinned.where("is_split")))
 
 
-def count_cleaned_rows(reports: DataFrame) -> DataFrame:
-    """Replace each file's records by ``n_rows``, the number that cleaning keeps."""
-    kept = dedup_within_file(null_missing_cells(reports))
-    return kept.withColumn("n_rows", F.size("records").cast("bigint")).drop("records")
+def _dedup_across_blocks(blocks: DataFrame) -> DataFrame:
+    """Deal a file's records out to its blocks by their hash, so equal ones meet and blocks stay as large as they were.
+
+    A block's other columns travel once, on an extra entry that has no record.
+    """
+    block_key, record = [*FILE_KEY, "block_no"], F.col("_record")
+    others = F.struct(*(name for name in blocks.columns if name not in (*block_key, "records")))
+    dealt_to = F.pmod(F.hash(record), F.col("n_blocks"))
+    entries = blocks.withColumn("_record", F.explode(F.concat("records", F.array(F.lit(None))))).select(
+        *FILE_KEY,
+        F.when(record.isNull(), F.col("block_no")).otherwise(dealt_to).alias("block_no"),
+        F.when(record.isNull(), others).alias("_others"),
+        record,
+    )
+    return (
+        entries.withColumn("_share", F.floor(F.col("block_no") / BLOCKS_PER_SHARE))
+        .repartition(*FILE_KEY, "_share")
+        .groupBy(*block_key, "_share")
+        .agg(F.first("_others", ignorenulls=True).alias("_others"), F.collect_set(record).alias("records"))
+        .select(*block_key, "_others.*", "records")
+    )
+
+
+def kept_records(blocks: DataFrame) -> DataFrame:
+    """The records that cleaning keeps, not yet stripped."""
+    return dedup_within_file(null_missing_cells(blocks))
+
+
+def cleaned_blocks(blocks: DataFrame) -> DataFrame:
+    """The cleaned records, still in blocks."""
+    return kept_records(blocks).withColumn("records", records.stripped(F.col("records")))
 
 
-def cleaned_rows(reports: DataFrame, layout: Layout) -> DataFrame:
-    """The cleaned rows of all files as one table. Repeats are judged on all cells, also those not in the layout."""
-    return strip_cells(union_reports(dedup_within_file(null_missing_cells(reports)), layout), skip=layout.keys)
+def count_cleaned_rows(blocks: DataFrame) -> DataFrame:
+    """Replace each block's records by ``n_rows``. A file's blocks add up to the rows that cleaning keeps of it."""
+    return kept_records(blocks).withColumn("n_rows", F.size("records").cast("bigint")).drop("records")
 
 
-def merged_rows(reports: DataFrame, layout: Layout) -> DataFrame:
+def cleaned_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """The cleaned rows of all files as one table. All cells decide what a repeat is, also those not in the layout."""
+    return union_reports(kept_records(blocks), layout, strip)
+
+
+def merged_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
     """The records of all files as one table, with missing values as null and nothing else changed."""
-    return normalize_null_tokens(union_reports(reports, layout), skip=layout.keys)
+    return union_reports(null_missing_cells(blocks), layout)
 
 
-def cleaned_values(reports: DataFrame, layout: Layout) -> DataFrame:
+def cleaned_values(blocks: DataFrame, layout: Layout) -> DataFrame:
     """``cleaned_rows`` with the repeats left in: cheaper, for work that repeats do not affect."""
-    return strip_cells(merged_rows(reports, layout), skip=layout.keys)
+    return union_reports(blocks, layout, lambda cell: strip(null_if_token(cell)))
 
 
 def normalize_null_tokens(table: DataFrame, skip: Collection[str] = ()) -> DataFrame:
@@ -79,3 +115,13 @@ def _map_strings(table: DataFrame, change: Callable[[Column], Column], skip: Col
             for field in table.schema
         )
     )
+
+
+@cache
+def _nulled_records() -> Column:
+    return records.nulled(F.col("records"), F.col("columns"))
+
+
+@cache
+def _distinct_records() -> Column:
+    return records.distinct(F.col("records"))

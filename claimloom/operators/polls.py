@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimloom.config import EXPECTED_FILES, FILE_KEY, PARTIAL_SUFFIX, RUN_KEY
 from claimloom.functions.columns import let
 from claimloom.operators.skew import spread_join
-from claimloom.sources.reports import has_csv_suffix, with_run_date
+from claimloom.sources.naming import has_csv_suffix, with_run_date
 
 # How many equal sizes in a row show that a file has stopped growing, and how long to wait for that.
 QUICK_SAMPLES = 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
 from claimloom.operators.skew import spread_join
-from claimloom.sources.reports import is_routed
+from claimloom.sources.reports import Reports, is_routed
 
 
 def newest_runs(rows: DataFrame) -> DataFrame:
@@ -34,6 +34,11 @@ def files_of_newest_runs(files: DataFrame) -> DataFrame:
     return files_of_runs(files, newest_runs(files))
 
 
+def reports_of_runs(reports: Reports, runs: DataFrame) -> Reports:
+    """The stored reports of the given runs. The runs' other columns are joined per file, before any is parsed."""
+    return reports.choose(files_of_runs(reports.manifest, runs))
+
+
 def kind_names(kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> Column:
     return F.array(*(F.lit(kind.name) for kind in kinds))
 
@@ -44,13 +49,14 @@ def object_name_of(kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> Column:
 
 
 def lacking_kinds(kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> Column:
-    """Aggregate over inspected files: the kinds of which none is routed."""
+    """Aggregate over a manifest: the kinds of which none is routed."""
     return F.array_except(kind_names(kinds), F.collect_set(F.when(is_routed(), F.col("kind"))))
 
 
-def missing_kinds(manifest: DataFrame, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
+def missing_kinds(reports: Reports, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
     """One row per run and ``kind`` of which the run has no routed file."""
-    runs = manifest.groupBy(*RUN_KEY).agg(lacking_kinds(kinds).alias("lacking"))
+    files = reports.manifest.unionByName(reports.runs(), allowMissingColumns=True)
+    runs = files.groupBy(*RUN_KEY).agg(lacking_kinds(kinds).alias("lacking"))
     return runs.select(*RUN_KEY, F.explode("lacking").alias("kind"))
 
 

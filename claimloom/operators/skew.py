@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when one key holds much of the data."""
+"""Joins and writes that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.session import spread
+
 SHARDS_PER_PARTITION = 4
+ROWS_PER_TASK = 1_000_000
 
 
 def spread_join(
@@ -24,3 +27,12 @@ def spread_join(
     sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*spread_by), F.lit(n_shards)))
     copies = sharded.select(*keys, "_shard").distinct().join(lookup, list(keys))
     return sharded.join(copies, [*keys, "_shard"], how).drop("_shard")
+
+
+def cluster_for_write(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """Prepare a write partitioned by ``keys``: a small key gets one file, a large key is divided among many tasks.
+
+    Rebalancing sizes tasks by bytes alone, and would leave a table of ``max_rows`` that fit in one
+    task to create all its files one after another. Such a table has no large key and is simply spread.
+    """
+    return spread(rows, *keys) if max_rows <= ROWS_PER_TASK else rows.hint("rebalance", *keys)

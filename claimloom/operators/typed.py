@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.config import RUN_KEY
+from claimloom.config import FILE_KEY
 from claimloom.functions import inference
 from claimloom.functions.columns import evaluate_once, let
 from claimloom.functions.records import count_where, values_at
-from claimloom.functions.text import strip
 from claimloom.functions.values import parse_amount, parse_date, parse_id
-from claimloom.operators.clean import cleaned_rows, null_missing_cells
-from claimloom.operators.union import Layout, by_column, cell_positions
+from claimloom.operators.clean import merged_rows, null_missing_cells
+from claimloom.operators.union import Layout, by_column, union_names
+from claimloom.sources.naming import file_identity
+from claimloom.sources.reports import Reports
 
 CLAIM_PARSERS = {
     "claim_id": parse_id,
@@ -25,33 +24,44 @@ CLAIM_PARSERS = {
 }
 
 
-def infer_column_types(reports: DataFrame) -> DataFrame:
+def infer_column_types(blocks: DataFrame) -> DataFrame:
     """One row per file and column, with its ``column_type`` and its number of ``non_null`` cells."""
     cells = F.col("cells")
-    facts = {"column_type": inference.inferred_type(cells), "non_null": count_where(cells, F.isnotnull)}
-    return by_column(null_missing_cells(reports)).withColumns(facts).drop("cells")
+    columns = by_column(null_missing_cells(blocks)).groupBy(*file_identity(blocks), "position", "column_name")
+    return columns.agg(
+        inference.type_of_arrays(cells).alias("column_type"), F.sum(count_where(cells, F.isnotnull)).alias("non_null")
+    )
 
 
-def print_by_inferred_type(reports: DataFrame) -> DataFrame:
-    """Rewrite each file's cells as the type inferred for their column in that file prints them."""
+def print_by_inferred_type(reports: Reports) -> DataFrame:
+    """The blocks of readable files, with each cell as the type inferred for its column in that file prints it.
+
+    A small file's types are found in the same pass. Only large files are read twice.
+    """
     records = F.col("records")
-    nulled = evaluate_once(null_missing_cells(reports), records=records)
-    types = F.transform("columns", lambda _, position: let(values_at(records, position), inference.inferred_type))
-    printed = F.transform(records, lambda record: F.zip_with(record, F.col("_types"), inference.print_typed))
-    return evaluate_once(nulled, _types=types).withColumn("records", printed).drop("_types")
+    ordered_types = F.sort_array(F.collect_list(F.struct("position", "column_type"))).column_type
+    of_large = infer_column_types(reports.blocks().where("is_split")).groupBy(*FILE_KEY).agg(ordered_types.alias("types"))
+    blocks = reports.choose(reports.manifest.join(of_large, list(FILE_KEY), "left")).blocks()
 
+    own_types = F.transform("columns", lambda _, position: let(values_at(records, position), inference.type_of_array))
+    nulled = evaluate_once(null_missing_cells(blocks), records=records)
+    printed = F.transform(records, lambda record: F.zip_with(record, F.col("types"), inference.print_typed))
+    return evaluate_once(nulled, types=F.coalesce("types", own_types)).withColumn("records", printed).drop("types")
 
-def cast_to_inferred_types(dataset: DataFrame) -> DataFrame:
-    """Cast each report column of a dataset to the type that all its cells fit, found in one pass over them."""
-    layout = Layout.of(dataset.schema)
+
+def scan_typed_csv(reports: Reports) -> DataFrame:
+    """The uncleaned rows of the readable files as one table, each column in the type that all its cells fit."""
+    readable = reports.readable().stored()
+    layout = Layout(union_names(readable.manifest))
+    rows = merged_rows(readable.blocks(), layout)
     if not layout.names:
-        return dataset
-    types = dataset.agg(*(inference.aggregate_type(layout.column(name)) for name in layout.names)).first()
+        return rows
+    types = rows.agg(*(inference.type_of_column(layout.column(name)) for name in layout.names)).first()
     typed = {
         stored: layout.column(name).cast(inference.SPARK_TYPES[column_type])
-        for (name, stored), column_type in zip(layout.stored_names.items(), types)
+        for (name, stored), column_type in zip(layout.stored_names.items(), types, strict=True)
     }
-    return dataset.withColumns(typed)
+    return rows.withColumns(typed)
 
 
 def typed_claim_columns() -> dict[str, Column]:
@@ -65,15 +75,6 @@ def typed_claim_columns() -> dict[str, Column]:
     return typed | {"bad_columns": bad}
 
 
-def rows_by_claim(reports: DataFrame, names: Sequence[str], keys: tuple[str, ...] = RUN_KEY) -> DataFrame:
-    """The cleaned rows that have a well-formed ``claim_id``, with that as a number and the named columns as text."""
-    rows = cleaned_rows(reports, Layout(("claim_id", *names), keys))
+def with_claim_ids(rows: DataFrame) -> DataFrame:
+    """The report rows that have a well-formed ``claim_id``, with that as a number."""
     return evaluate_once(rows, claim_id=parse_id(F.col("claim_id"))).where(F.col("claim_id").isNotNull())
-
-
-def parsed_column(name: str, parse: Callable[[Column], Column]) -> Column:
-    """Over one file's row: the stripped cells of the named column, each read by ``parse``."""
-    return let(
-        cell_positions([name])[0],
-        lambda position: F.transform(F.transform("records", lambda record: strip(F.get(record, position))), parse),
-    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import count
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from claimloom.config import FILE_KEY, RUN_KEY, ReportKind
-from claimloom.functions.columns import evaluate_once, named, unnest
+from claimloom.functions.columns import named, unnest
 from claimloom.functions.records import values_at
 
 # More columns than this mean that data rows were taken for headers; no table should be built on them.
@@ -69,8 +69,13 @@ def header_name(field: StructField) -> str:
     return field.metadata.get(_HEADER_NAME, field.name)
 
 
-def union_names(manifest: DataFrame, file_order: Sequence[str] = FILE_KEY) -> dict[str, tuple[str, ...]]:
-    """Per kind, the column names of its files in order of first appearance."""
+def union_names(manifest: DataFrame, file_order: Sequence[str] = FILE_KEY) -> tuple[str, ...]:
+    """The column names of all files in order of first appearance."""
+    return union_names_by_kind(manifest.withColumn("kind", F.lit("")), file_order).get("", ())
+
+
+def union_names_by_kind(manifest: DataFrame, file_order: Sequence[str] = FILE_KEY) -> dict[str, tuple[str, ...]]:
+    """``union_names`` for each kind that has a file. Only the different names are fetched, ``MAX_COLUMNS`` at most."""
     headers = manifest.select("kind", *file_order, F.posexplode("columns").alias("position", "name"))
     first_seen = headers.groupBy("kind", "name").agg(F.min(F.struct(*file_order, "position")).alias("first"))
     found = first_seen.orderBy("first").select("kind", "name").limit(MAX_COLUMNS + 1).collect()
@@ -79,15 +84,15 @@ def union_names(manifest: DataFrame, file_order: Sequence[str] = FILE_KEY) -> di
     return {kind: tuple(row.name for row in found if row.kind == kind) for kind in {row.kind for row in found}}
 
 
-def union_reports(reports: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record of all files, in the layout's columns; null where a file lacks a column.
+def union_reports(blocks: DataFrame, layout: Layout, finish: Callable[[Column], Column] = lambda cell: cell) -> DataFrame:
+    """One row per record, with ``finish`` of each cell in the layout's columns; null where a file lacks a column.
 
-    Names are looked up once per file, so the plan is the same size for any number of headers.
+    Names are looked up once per block, so the plan is the same size for any number of headers.
     """
-    located = reports.select(*layout.keys, cell_positions(layout.names).alias("_positions"), "records")
+    located = blocks.select(*layout.keys, cell_positions(layout.names).alias("_positions"), "records")
     record, positions = F.col("_record"), F.col("_positions")
     cells = (
-        F.get(record, positions[index]).alias(stored, metadata={_HEADER_NAME: name})
+        finish(F.get(record, positions[index])).alias(stored, metadata={_HEADER_NAME: name})
         for index, (name, stored) in enumerate(layout.stored_names.items())
     )
     return unnest(located, "records", "_record").select(*layout.keys, *cells)
@@ -99,25 +104,18 @@ def stack_kinds(tables: Mapping[ReportKind, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def keep_columns(reports: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Narrow every file's records to the given columns, still with one row per file."""
-    located = evaluate_once(reports, _positions=cell_positions(names))
-    narrowed = F.transform("records", lambda record: F.transform("_positions", lambda at: F.get(record, at)))
-    return located.withColumns({"records": narrowed, "columns": F.lit(list(names))}).drop("_positions")
-
-
-def by_column(reports: DataFrame) -> DataFrame:
-    """One row per file and column, with its ``position`` (from 1), ``column_name`` and all its ``cells``."""
+def by_column(blocks: DataFrame) -> DataFrame:
+    """One row per block and column, with its ``position`` (from 1), ``column_name`` and ``cells``."""
     columns = F.transform(
         "columns",
         lambda name, i: F.struct(
             (i + 1).alias("position"), name.alias("column_name"), values_at(F.col("records"), i).alias("cells")
         ),
     )
-    parsed = evaluate_once(reports, records=F.col("records"))
-    return parsed.select("*", F.inline_outer(columns)).drop("columns", "records")
+    return blocks.select("*", F.inline_outer(columns)).drop("columns", "records")
 
 
 def cell_positions(names: Sequence[str]) -> Column:
     """Where a file has each of the named columns, counted from 0; -1 for one that it lacks."""
-    return F.array(*(F.array_position("columns", name) - 1 for name in names)).cast("array<int>")
+    wanted = F.lit(list(names)).cast("array<string>")
+    return F.transform(wanted, lambda name: (F.array_position("columns", name) - 1).cast("int"))

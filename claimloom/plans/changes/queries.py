@@ -3,26 +3,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.analytics import changes
-from claimloom.config import CLAIMS
 from claimloom.jobs import facts, incremental
-from claimloom.plans.inputs import archive
-from claimloom.sources.reports import scan_kind
+from claimloom.plans.inputs import archive, landed_reports
 from claimloom.storage.scratch import new_folder
 
 
 def conflicting_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that one run reports in contradicting versions."""
-    return changes.conflicting_claim_rows(scan_kind(archive(spark, data_dir), CLAIMS))
+    return changes.conflicting_claim_rows(landed_reports(spark, data_dir))
 
 
 def diff_consecutive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily full reloads as a feed of added, removed and changed claims."""
-    return changes.diff_consecutive_runs(scan_kind(archive(spark, data_dir), CLAIMS))
+    return changes.diff_consecutive_runs(landed_reports(spark, data_dir))
 
 
 def late_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that only a full reload catches."""
-    return changes.late_claims(scan_kind(archive(spark, data_dir), CLAIMS))
+    return changes.late_claims(landed_reports(spark, data_dir))
 
 
 def claim_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

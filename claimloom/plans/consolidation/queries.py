@@ -20,8 +20,9 @@ from claimloom.operators.clean import null_missing_cells
 from claimloom.operators.typed import CLAIM_PARSERS
 from claimloom.operators.union import report_columns, stack_kinds
 from claimloom.plans.inputs import SINGLE_DAY, archive, restored_folder
-from claimloom.sources.files import LandingFolder
-from claimloom.sources.reports import folder_date, inspect_files, read_records
+from claimloom.sources.files import ListedFiles, open_files
+from claimloom.sources.naming import folder_date
+from claimloom.sources.reports import inspect_files
 from claimloom.storage.scratch import new_folder
 
 
@@ -91,10 +92,9 @@ def rewrite_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_folder(spark, "target")
     winners = typed.rewrite_typed_reports(spark, archive(spark, data_dir), target)
     origins = winners.select(*RUN_KEY, "folder", F.col("object_name").alias("file_name"), "kind", "file_id")
-    published = LandingFolder(spark, target)
-    files = published.fetch(published.listing().join(origins, ["site_id", "folder", "file_name"]))
-    reports = null_missing_cells(read_records(inspect_files(files, has_banner=False), has_banner=False))
-    return unnest(reports.select(*RUN_KEY, "kind", "file_id", "records"), "records", "cells")
+    published = ListedFiles(open_files(spark, target).listing().join(origins, ["site_id", "folder", "file_name"]))
+    blocks = null_missing_cells(inspect_files(published, has_banner=False).blocks())
+    return unnest(blocks.select(*RUN_KEY, "kind", "file_id", "records"), "records", "cells")
 
 
 def load_typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,51 +1,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.analytics import headers
-from claimloom.config import FILE_KEY
-from claimloom.functions.records import pad
 from claimloom.jobs import repair
 from claimloom.jobs.consolidate import write_skipped_files
 from claimloom.learning import column_matching
 from claimloom.operators import typed
-from claimloom.plans.inputs import archive, restored_folder, with_file_ids
-from claimloom.sources.reports import (
-    has_csv_suffix,
-    inspect_reports,
-    read_report_files,
-    route_reports,
-    scan_banner_csv,
-    scan_reports,
-)
+from claimloom.plans.inputs import archive, landed_reports, restored_folder, with_file_ids
+from claimloom.sources import reports
+from claimloom.sources.files import open_files
 from claimloom.storage.scratch import new_folder
 
 
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file of a run in the landing folder, with its size, the three readings of its title and its kind."""
-    files = route_reports(read_report_files(restored_folder(spark, data_dir), any_case=True)).select(
-        *FILE_KEY, has_csv_suffix().alias("exact_suffix"), "size_bytes", "title", "first_cell", "csv_cell", "kind"
-    )
+    files = reports.report_manifest(open_files(spark, restored_folder(spark, data_dir)))
     return with_file_ids(files, archive(spark, data_dir))
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored list of report files that consolidation skips, with the reason for each."""
-    return write_skipped_files(inspect_reports(archive(spark, data_dir)), new_folder(spark, "output"))
+    return write_skipped_files(landed_reports(spark, data_dir), new_folder(spark, "output"))
 
 
 def parse_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable report file, uncleaned and numbered; row 0 holds the column names."""
-    columns = F.col("columns")
-    records = F.concat(F.array(columns), F.transform("records", lambda record: pad(record, columns)))
-    rows = scan_banner_csv(archive(spark, data_dir)).select("file_id", F.posexplode(records).alias("row_no", "cells"))
-    return rows.withColumn("row_no", F.col("row_no").cast("bigint"))
+    return reports.numbered_records(landed_reports(spark, data_dir)).select("file_id", "row_no", "cells")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of each column of each readable report file."""
-    columns = typed.infer_column_types(scan_banner_csv(archive(spark, data_dir)))
+    columns = typed.infer_column_types(landed_reports(spark, data_dir).readable().blocks())
     return columns.select("file_id", "position", "column_name", "column_type", "non_null")
 
 
@@ -57,20 +43,20 @@ def salvage_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested kind for each readable file whose title names none."""
-    suggestions = headers.route_by_header(inspect_reports(archive(spark, data_dir)))
+    suggestions = headers.route_by_header(landed_reports(spark, data_dir))
     return suggestions.select("file_id", "title", "suggested_kind", "similarity")
 
 
 def union_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that a union by name gives each run's datasets."""
-    return headers.union_column_order(scan_reports(archive(spark, data_dir)))
+    return headers.union_column_order(landed_reports(spark, data_dir))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that appear in or vanish from a site's reports between runs."""
-    return headers.header_drift(inspect_reports(archive(spark, data_dir)))
+    return headers.header_drift(landed_reports(spark, data_dir))
 
 
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's unusual columns, and the known column that each is a renaming or a copy of."""
-    return column_matching.match_renamed_columns(scan_reports(archive(spark, data_dir)))
+    return column_matching.match_renamed_columns(landed_reports(spark, data_dir))

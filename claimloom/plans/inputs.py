@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.config import FILE_KEY
 from claimloom.operators.windows import WindowRule
 from claimloom.sinks.files import restore_archive
-from claimloom.sources.files import FileArchive, LandingFolder
-from claimloom.sources.reports import with_run_date
+from claimloom.sources.files import FileArchive
+from claimloom.sources.naming import with_run_date
+from claimloom.sources.reports import Reports, inspect_reports
 from claimloom.sources.tables import read_table
 from claimloom.storage.scratch import new_folder
 
@@ -28,9 +29,16 @@ def archive(spark: SparkSession, data_dir: str, table: str = "landed_files") ->
     return FileArchive(read_table(spark, data_dir, table))
 
 
-def restored_folder(spark: SparkSession, data_dir: str, table: str = "landed_files") -> LandingFolder:
-    """The same files at their paths in a new working folder."""
-    return restore_archive(archive(spark, data_dir, table), new_folder(spark, "landing"))
+def landed_reports(spark: SparkSession, data_dir: str) -> Reports:
+    """The report files among the landed files, inspected."""
+    return inspect_reports(archive(spark, data_dir))
+
+
+def restored_folder(spark: SparkSession, data_dir: str, table: str = "landed_files") -> str:
+    """A new working folder in which the table's files lie at their paths."""
+    folder = new_folder(spark, "landing")
+    restore_archive(archive(spark, data_dir, table), folder)
+    return folder
 
 
 def with_file_ids(rows: DataFrame, files: FileArchive) -> DataFrame:

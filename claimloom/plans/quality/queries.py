@@ -1,77 +1,59 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.analytics import deliveries, quality
-from claimloom.config import CLAIMS
-from claimloom.operators.runs import files_of_runs, newest_runs
-from claimloom.plans.inputs import HISTORY, WINDOWS, archive
-from claimloom.sources.reports import (
-    inspect_reports,
-    is_routed,
-    list_report_files,
-    read_records,
-    read_report_files,
-    scan_kind,
-    scan_reports,
-    store_manifest,
-)
+from claimloom.plans.inputs import HISTORY, WINDOWS, archive, landed_reports
 from claimloom.sources.tables import read_table
 
 
 def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to each routed file."""
-    ledger = quality.cleaning_ledger(scan_reports(archive(spark, data_dir)))
+    ledger = quality.cleaning_ledger(landed_reports(spark, data_dir))
     return ledger.select("file_id", "kind", "n_records", "n_short", "n_nulled", "n_dropped", "n_rows", "n_trimmed")
 
 
 def null_token_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which spellings of a missing value occur where, and which slip through because they are padded."""
-    return quality.null_token_census(scan_reports(archive(spark, data_dir)))
+    return quality.null_token_census(landed_reports(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the three cleaned datasets."""
-    return quality.column_profile(scan_reports(archive(spark, data_dir)))
+    return quality.column_profile(landed_reports(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant values of every column of the cleaned datasets."""
-    return quality.approx_frequent_values(scan_reports(archive(spark, data_dir)))
+    return quality.approx_frequent_values(landed_reports(spark, data_dir))
 
 
 def identical_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports that were downloaded twice."""
-    return deliveries.identical_downloads(read_report_files(archive(spark, data_dir)))
+    return deliveries.identical_downloads(archive(spark, data_dir))
 
 
 def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims exports of one run that cover the same claims."""
-    return deliveries.overlapping_files(scan_kind(archive(spark, data_dir), CLAIMS))
+    return deliveries.overlapping_files(landed_reports(spark, data_dir))
 
 
 def claim_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run holds every half-year of claims exactly once."""
-    files = archive(spark, data_dir)
-    return deliveries.claim_window_coverage(list_report_files(files.listing()), scan_kind(files, CLAIMS), WINDOWS)
+    return deliveries.claim_window_coverage(landed_reports(spark, data_dir), WINDOWS)
 
 
 def run_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rows against those of the run before."""
-    files = archive(spark, data_dir)
-    return deliveries.run_volume_change(list_report_files(files.listing()), scan_reports(files))
+    return deliveries.run_volume_change(landed_reports(spark, data_dir))
 
 
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a site's export did not land."""
-    return deliveries.missed_runs(list_report_files(archive(spark, data_dir).listing()))
+    return deliveries.missed_runs(archive(spark, data_dir))
 
 
 def reconcile_export_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each site's newest claims export differs from the portal's own table."""
-    files = archive(spark, data_dir)
-    manifest = store_manifest(inspect_reports(files).where(is_routed() & (F.col("kind") == CLAIMS.name)))
-    runs = newest_runs(manifest)
-    reports = read_records(files.fetch(files_of_runs(manifest, runs)))
-    return deliveries.reconcile_export_to_source(reports, runs, read_table(spark, data_dir, "claims"), HISTORY.start)
+    claims = read_table(spark, data_dir, "claims")
+    return deliveries.reconcile_export_to_source(landed_reports(spark, data_dir), claims, HISTORY.start)

@@ -23,8 +23,9 @@ def stream_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a landing folder while it fills; per file, the rows and text that reached the datasets."""
     files, landing = archive(spark, data_dir), new_folder(spark, "landing")
     job = ReportFileStream(spark, new_folder(spark, "output"))
-    for delivery in deliveries(files.table, "modified_at"):
-        job.catch_up(watch_folder(restore_archive(FileArchive(delivery), landing)))
+    for delivery in deliveries(files.files, "modified_at"):
+        restore_archive(FileArchive(delivery), landing)
+        job.catch_up(watch_folder(spark, landing))
     rows = stack_kinds({kind: _text_per_row(job.dataset(kind)) for kind in DEFAULT_KINDS})
     totals = rows.groupBy(*FILE_KEY, "kind").agg(F.count("*").alias("n_rows"), F.sum("n_chars").alias("n_chars"))
     return with_file_ids(totals, files).drop("file_name")
@@ -46,7 +47,7 @@ def stream_latest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's files as they arrive; the final count and when the run was complete."""
     job = BatchGateStream(spark, new_folder(spark, "output"))
-    for files in replay(archive(spark, data_dir).listing(), "modified_at"):
+    for files in replay(read_table(spark, data_dir, "landed_files").drop("raw_content"), "modified_at"):
         job.catch_up(files)
     return job.status()
 

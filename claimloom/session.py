@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only make the jobs cheaper or quieter.
 SESSION_DEFAULTS = {
@@ -30,6 +30,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Divide rows among all cores. Spark would leave few rows in one task, however much work each stands for."""
+    return rows.repartition(task_slots(rows.sparkSession), *by)
+
+
 def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the Spark jobs of ``action`` for a few items at once, so that one's tail overlaps the others.
 
@@ -38,3 +43,8 @@ def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Ite
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def map_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> dict[T, R]:
+    """``run_together``, with each result under its item."""
+    return dict(zip(items, run_together(spark, action, items), strict=True))

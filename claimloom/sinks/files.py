@@ -1,84 +1,95 @@
-"""Writing single files under exact names, which Spark's own writers cannot do."""
+"""Writing single files under exact names, which Spark's own writers cannot do.
+
+A file appears, or replaces an earlier one, only when it is complete. Records are always printed in
+parallel, a large file's by many tasks. Only the final copying of their bytes into one file is
+sequential, and it holds no more than a buffer.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.columns import named
 from claimloom.functions.csv_text import print_record
-from claimloom.session import task_slots
+from claimloom.operators.skew import cluster_for_write
+from claimloom.session import spread
 from claimloom.sinks.retry import RetryPolicy
-from claimloom.sources.files import FileArchive, LandingFolder
-from claimloom.storage import tasks
+from claimloom.sources.files import FileArchive
+from claimloom.storage.distributed import for_each, with_result
 from claimloom.storage.hadoop import HadoopFiles
+from claimloom.storage.tasks import TaskFiles
 
 
-def run_file_tasks(work: DataFrame, operation: Callable[[tasks.Batches], tasks.Batches]) -> int:
-    """Spread rows of paths over all cores, apply one of the ``tasks`` operations, and count the rows done."""
-    return _count_done(work.repartition(task_slots(work.sparkSession), work.columns[0]), operation)
-
-
-def _count_done(work: DataFrame, operation: Callable[[tasks.Batches], tasks.Batches]) -> int:
-    return work.mapInArrow(operation, tasks.DONE_SCHEMA).agg(F.sum("n_done")).first()[0] or 0
-
-
-def write_files(files: DataFrame, root: str, path_columns: Sequence[str]) -> int:
-    """Write each row's ``raw_content`` to the path under ``root`` that its ``path_columns`` spell.
-
-    A file appears, or replaces an earlier one, only when it is complete.
-    """
-    root = HadoopFiles(files.sparkSession).require(root)
-    relative = F.concat_ws("/", *(F.col(name).cast("string") for name in path_columns))
-    refusal = F.raise_error(F.concat(F.lit("path leaves its folder: "), relative))
-    path = F.when(relative.rlike(r"(\A|/)\.\.(/|\z)"), refusal).otherwise(F.concat(F.lit(f"{root}/"), relative))
-    columns = [path.alias("path"), F.col("raw_content")]
-    if "modified_at" in files.columns:
+def restore_archive(archive: FileArchive, root: str) -> None:
+    """Lay archived files out at their paths under an existing folder, with their modification times."""
+    path = _path_under(HadoopFiles(archive.spark).require(root), archive.path_columns)
+    arguments = [path, F.col("raw_content")]
+    if "modified_at" in archive.files.columns:
         since_epoch = F.col("modified_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-        columns.append((since_epoch.cast("decimal(20,6)") * 1_000_000).cast("bigint").alias("modified_micros"))
-    return _count_done(files.select(*columns), tasks.write_contents)
+        arguments.append((since_epoch.cast("decimal(20,6)") * 1_000_000).cast("bigint"))
+    for_each(archive.on_all_cores(archive.files), TaskFiles.write, *arguments)
 
 
-def restore_archive(archive: FileArchive, root: str) -> LandingFolder:
-    """Lay archived files out at their paths under an existing folder, and return that folder as a source."""
-    write_files(archive.read(), root, archive.path_columns)
-    return LandingFolder(archive.table.sparkSession, root, run_folders="folder" in archive.path_columns)
-
+def publish_blocks(
+    blocks: DataFrame, target: str, path_columns: Sequence[str], retry: RetryPolicy = RetryPolicy()
+) -> None:
+    """Publish each file's blocks, in order and under its header, as CSV at the path that ``path_columns`` spell."""
+    files = HadoopFiles(blocks.sparkSession)
+    target = files.require(target)
+    header = F.when(F.col("block_no") == 0, print_record(F.col("columns")))
+    text = F.concat_ws("\n", header, F.transform("records", print_record), F.lit("")).cast("binary")
 
-def csv_file_text(header: Column, records: Column) -> Column:
-    """The whole text of a CSV file with the given header and records."""
-    lines = F.concat(F.array(print_record(header)), F.transform(records, print_record), F.array(F.lit("")))
-    return F.array_join(lines, "\n")
+    def attempt() -> None:
+        with files.temporary_folder(target, "_staging") as staging:
+            parts = F.concat(F.lit(f"{staging}/"), F.sha2("destination", 256))
+            part = F.concat(parts, F.format_string("/part-%010d", "block_no"))
+            written = with_result(
+                blocks.withColumn("destination", _path_under(target, path_columns)),
+                pa.field("result", pa.string()),
+                TaskFiles.write,
+                F.when(F.col("is_split"), part).otherwise(F.col("destination")),
+                text,
+                keep=["destination", "is_split"],
+            )
+            in_parts = written.where("is_split").select("destination").distinct()
+            for_each(spread(in_parts, "destination"), TaskFiles.join_parts, parts, "destination")
+
+    retry.run(attempt, f"publishing to {target}")
 
 
 def publish_single_csv(
     rows: DataFrame, target: str, file_name: str, owner: str | None = None, retry: RetryPolicy = RetryPolicy()
-) -> int:
-    """Publish the rows as exactly one CSV file, or as one in ``target/<id>/`` per value of the id column ``owner``.
-
-    Records are printed and staged in parallel, a large owner's by many tasks. Only the final copying
-    of bytes into one file is sequential, and it holds no more than a buffer. Returns the number of files.
-    """
+) -> None:
+    """Publish the rows as exactly one CSV file, or as one in ``target/<id>/`` per value of the id column ``owner``."""
     files = HadoopFiles(rows.sparkSession)
     target = files.require(target)
     names = [name for name in rows.columns if name != owner]
     record = print_record(F.array(*(named(name).cast("string") for name in names))).alias("record")
-    header = F.concat(print_record(F.lit(names)), F.lit("\n")).alias("header")
+    header = F.concat(print_record(F.lit(names)), F.lit("\n"))
 
-    def attempt() -> int:
+    def attempt() -> None:
         with files.temporary_folder(target, "_staging") as staging:
             parts = f"{staging}/parts"
             if owner is None:
                 rows.select(record).write.text(parts, compression="none")
-                owners, folder, path = rows.sparkSession.range(1), F.lit(parts), F.lit(f"{target}/{file_name}")
+                owners = rows.sparkSession.range(1, numPartitions=1)
+                folder, destination = F.lit(parts), F.lit(f"{target}/{file_name}")
             else:
-                records = rows.select(owner, record).hint("rebalance", owner)
+                records = cluster_for_write(rows.select(owner, record), [owner], rows.count())
                 records.write.partitionBy(owner).text(parts, compression="none")
-                owners, owner_id = rows.select(owner).distinct(), F.col(owner).cast("string")
+                owners, owner_id = spread(rows.select(owner).distinct(), owner), F.col(owner).cast("string")
                 folder = F.concat(F.lit(f"{parts}/{owner}="), owner_id)
-                path = F.concat(F.lit(f"{target}/"), owner_id, F.lit(f"/{file_name}"))
-            return run_file_tasks(owners.select(path.alias("path"), folder.alias("parts"), header), tasks.join_parts)
+                destination = F.concat(F.lit(f"{target}/"), owner_id, F.lit(f"/{file_name}"))
+            for_each(owners, TaskFiles.join_parts, folder, destination, header)
 
-    return retry.run(attempt, f"publishing {file_name}")
+    retry.run(attempt, f"publishing {file_name}")
+
+
+def _path_under(root: str, path_columns: Sequence[str]) -> Column:
+    relative = F.concat_ws("/", *(F.col(name).cast("string") for name in path_columns))
+    refusal = F.raise_error(F.concat(F.lit("path leaves its folder: "), relative))
+    return F.when(relative.rlike(r"(\A|/)\.\.(/|\z)"), refusal).otherwise(F.concat(F.lit(f"{root}/"), relative))

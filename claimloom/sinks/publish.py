@@ -3,7 +3,7 @@
 Each dataset is written to a staging folder inside the target, read back in full and compared with
 what was written. Only when all datasets of a call have passed are they renamed into place, so a
 failed or stopped write leaves the earlier publication as it was. That publication is never
-deleted: it moves to ``_replaced/`` in the target, where the storage's own retention rule applies.
+deleted: it is kept under ``_replaced/`` in the target, from where it can be put back.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.session import run_together
-from claimloom.sinks.files import run_file_tasks
+from claimloom.session import run_together, spread
 from claimloom.sinks.formats import read_dataset, write_dataset
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.verify import VerificationError, fingerprint
-from claimloom.storage import tasks
+from claimloom.storage.distributed import for_each
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
+from claimloom.storage.tasks import TaskFiles, swap_in
 
 
 @dataclass(frozen=True)
@@ -47,20 +47,22 @@ class Dataset:
 
 @dataclass(frozen=True)
 class OwnedDataset(Dataset):
-    """Rows to divide among folders by an id column, such as ``site_id``.
+    """Rows to divide among folders by an id column, such as ``site_id``. An owner's rows should lie together.
 
-    ``owners`` has just that column and lists every folder to replace, also those that get no rows.
+    ``owners`` lists every folder to replace, also those that get no rows. Its last column is the
+    id; any before that name the folders above.
     """
 
     owners: DataFrame
 
     @property
     def owner(self) -> str:
-        return self.owners.columns[0]
+        return self.owners.columns[-1]
 
-    def folder_in(self, root: str, *below: str) -> Column:
-        folder = F.concat(F.lit(f"{self.owner}="), F.col(self.owner).cast("string"))
-        return F.concat_ws("/", F.lit(root), folder, *map(F.lit, below))
+
+def partition_path(*names: str) -> Column:
+    """``name=value/...`` for a row's ids or dates."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in names))
 
 
 def publish_dataset(
@@ -79,14 +81,12 @@ def publish_datasets(
     retired = _retirement_folder(target)
     with files.temporary_folder(target, "_staging") as staging:
 
-        def stage(dataset: Dataset) -> tuple[str, dict]:
-            return retry.run(lambda: _stage_whole(dataset, staging), f"publishing {dataset.name}")
+        def stage(dataset: Dataset) -> str | None:
+            return retry.run(lambda: _stage_whole(dataset, staging, target), f"publishing {dataset.name}")
 
-        for dataset, (staged, written) in zip(datasets, run_together(spark, stage, datasets)):
-            live, marker = f"{target}/{dataset.name}", _content_marker(dataset, written)
-            if not (files.exists(f"{live}/{marker}") and _still_holds(dataset, live, written)):
-                files.touch(f"{staged}/{marker}")
-                tasks.swap_in(files, staged, live, f"{retired}/{dataset.name}")
+        for dataset, staged in zip(datasets, run_together(spark, stage, datasets), strict=True):
+            if staged is not None:
+                swap_in(files, staged, f"{target}/{dataset.name}", f"{retired}/{dataset.name}")
     return [dataset.read(f"{target}/{dataset.name}") for dataset in datasets]
 
 
@@ -95,61 +95,79 @@ def publish_per_owner(
 ) -> list[DataFrame]:
     """Replace ``target/<owner>=<id>/<name>`` for each listed owner, and leave all other folders alone.
 
-    Returns, per dataset, each owner's ``n_rows`` as counted in the written copy. Tasks do the
-    renaming, so the number of owners is not limited by a loop.
+    Returns, per dataset, its owners with their ``n_rows`` as counted in the written copy.
     """
     files = HadoopFiles(spark)
     target = files.require(target)
-    retired = _retirement_folder(target)
     with files.temporary_folder(target, "_staging") as staging:
 
-        def stage(dataset: OwnedDataset) -> tuple[DataFrame, DataFrame]:
-            staged, receipts = retry.run(lambda: _stage_per_owner(dataset, staging), f"publishing {dataset.name}")
-            swaps = receipts.select(
-                dataset.folder_in(staged).alias("staged"),
-                dataset.folder_in(target, dataset.name).alias("live"),
-                dataset.folder_in(retired, dataset.name).alias("retired"),
-            )
-            return receipts, swaps
-
-        ready = run_together(spark, stage, datasets)
-        if ready:
-            run_file_tasks(reduce(DataFrame.union, (swaps for _, swaps in ready)), tasks.swap_folders)
-    return [receipts for receipts, _ in ready]
-
-
-def _write_observed(dataset: Dataset, staging: str, partition_by: Sequence[str] = ()) -> tuple[str, dict, DataFrame]:
-    """Write into a new folder. Returns it, the fingerprint of the rows that reached the writer, and the copy."""
-    path, observation = f"{staging}/{uuid.uuid4().hex}", Observation()
-    # Rebalancing gives a small owner one file and divides a large owner among many tasks.
-    rows = dataset.rows.hint("rebalance", *partition_by) if partition_by else dataset.rows
-    copy = write_dataset(rows.observe(observation, *dataset.fingerprint()), path, dataset.file_format, partition_by)
-    return path, observation.get, copy
-
+        def stage(dataset: OwnedDataset) -> DataFrame:
+            return retry.run(lambda: _stage_per_owner(dataset, staging), f"publishing {dataset.name}")
 
-def _stage_whole(dataset: Dataset, staging: str) -> tuple[str, dict]:
-    path, written, copy = _write_observed(dataset, staging)
-    _require_equal(dataset, written, copy.agg(*dataset.fingerprint()).first().asDict())
-    return path, written
+        receipts = run_together(spark, stage, datasets)
+        if receipts:
+            _swap_in_all(reduce(DataFrame.union, (each.select("staged", "name") for each in receipts)), target, retry)
+    return [each.drop("staged", "name") for each in receipts]
 
 
-def _stage_per_owner(dataset: OwnedDataset, staging: str) -> tuple[str, DataFrame]:
-    owner = dataset.owner
-    path, written, copy = _write_observed(dataset, staging, [owner])
-    found = copy.groupBy(owner).agg(*dataset.fingerprint()).join(dataset.owners.distinct(), owner, "full")
+def upload_folders(folders: DataFrame, target: str, retry: RetryPolicy = RetryPolicy()) -> None:
+    """Replace each ``target/<name>`` by a verified copy of the part files in the folder ``source``."""
+    files = HadoopFiles(folders.sparkSession)
+    target = files.require(target)
+    with files.temporary_folder(target, "_staging") as staging:
+        copies = folders.withColumn("staged", _inside(staging, F.sha2("name", 256)))
+        retry.run(lambda: for_each(spread(copies, "name"), TaskFiles.copy_parts, "source", "staged"), "uploading")
+        _swap_in_all(copies, target, retry)
+
+
+def _swap_in_all(folders: DataFrame, target: str, retry: RetryPolicy) -> None:
+    """Tasks do the renaming, so the number of folders is not limited by a loop."""
+    live, retired = _inside(target, F.col("name")), _inside(_retirement_folder(target), F.col("name"))
+    retry.run(lambda: for_each(spread(folders, "name"), TaskFiles.swap_in, "staged", live, retired), "renaming")
+
+
+def _stage_whole(dataset: Dataset, staging: str, target: str) -> str | None:
+    """The folder of a verified copy; None if the published dataset already holds just these rows."""
+    files, live = HadoopFiles(dataset.rows.sparkSession), f"{target}/{dataset.name}"
+    aggregates = dataset.fingerprint()
+    path, written, copy = _write_observed(dataset, aggregates, staging)
+    marker = _content_marker(dataset, written)
+    if files.exists(f"{live}/{marker}") and _still_holds(dataset, live, written):
+        return None
+    _require_equal(dataset, written, copy.agg(*aggregates).first().asDict())
+    files.touch(f"{path}/{marker}")
+    return path
+
+
+def _stage_per_owner(dataset: OwnedDataset, staging: str) -> DataFrame:
+    """Each owner with its ``n_rows``, the folder in which they are ``staged`` and verified, and their final ``name``."""
+    owner, aggregates = dataset.owner, dataset.fingerprint()
+    path, written, copy = _write_observed(dataset, aggregates, staging, [owner])
+    found = dataset.owners.distinct().join(copy.groupBy(owner).agg(*aggregates), owner, "full")
     observation = Observation()
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in written]
-    observed = found.observe(observation, *totals, F.count_if(F.col("n_rows").isNull()).alias("n_empty"))
-    receipts = materialize(observed.select(owner, F.coalesce("n_rows", F.lit(0)).alias("n_rows")), "receipts")
-    measured = observation.get
+    receipts = found.observe(observation, *totals, F.count_if(F.col("n_rows").isNull()).alias("n_empty")).select(
+        *dataset.owners.columns,
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        _inside(path, partition_path(owner)).alias("staged"),
+        F.concat(partition_path(*dataset.owners.columns), F.lit(f"/{dataset.name}")).alias("name"),
+    )
+    receipts, measured = materialize(receipts, "receipts"), observation.get
     _require_equal(dataset, written, {name: measured[name] for name in written})
     if measured["n_empty"]:
         template = f"{path}-empty"
-        write_dataset(dataset.rows.drop(owner).limit(0), template, dataset.file_format)
-        empty = receipts.where(F.col("n_rows") == 0)
-        copies = empty.select(dataset.folder_in(path).alias("path"), F.lit(template).alias("source"))
-        run_file_tasks(copies, tasks.copy_parts)
-    return path, receipts
+        write_dataset(copy.drop(owner).limit(0), template, dataset.file_format)
+        for_each(receipts.where(F.col("n_rows") == 0), TaskFiles.copy_parts, F.lit(template), "staged")
+    return receipts
+
+
+def _write_observed(
+    dataset: Dataset, aggregates: Sequence[Column], staging: str, partition_by: Sequence[str] = ()
+) -> tuple[str, dict, DataFrame]:
+    """Write into a new folder. Returns it, the aggregates of the rows that reached the writer, and the copy."""
+    path, observation = f"{staging}/{uuid.uuid4().hex}", Observation()
+    copy = write_dataset(dataset.rows.observe(observation, *aggregates), path, dataset.file_format, partition_by)
+    return path, observation.get, copy
 
 
 def _require_equal(dataset: Dataset, written: dict, found: dict) -> None:
@@ -170,5 +188,9 @@ def _still_holds(dataset: Dataset, live: str, written: dict) -> bool:
         return False
 
 
+def _inside(folder: str, relative: Column) -> Column:
+    return F.concat(F.lit(f"{folder}/"), relative)
+
+
 def _retirement_folder(target: str) -> str:
     return f"{target}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

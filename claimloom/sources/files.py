@@ -1,163 +1,201 @@
 """Exported files as rows of a DataFrame, from a folder tree or from a table that archives them.
 
-A file's row has ``site_id``, ``file_name``, ``size_bytes`` and ``raw_content``. Files of daily
-runs also have ``folder`` and ``modified_at``. Further columns of an archive are passed along.
+A file's row has ``site_id``, ``file_name`` and ``size_bytes``. Files of daily runs also have
+``folder`` and ``modified_at``. Further columns of an archive are passed along.
+
+A small file is read whole, into ``raw_content``. A large one never is: ``claimloom.sources.splits``
+divides it among many tasks.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from collections.abc import Sequence
+from datetime import date
+from functools import cached_property
+from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from claimloom.session import task_slots
-from claimloom.storage import tasks
+from claimloom.functions.values import as_date, compact_date
+from claimloom.operators.skew import spread_join
+from claimloom.session import spread, task_slots
+from claimloom.storage.distributed import for_each, list_entries, read_bytes, with_result
 from claimloom.storage.hadoop import HadoopFiles
-from claimloom.storage.scratch import materialize
+from claimloom.storage.scratch import materialize, new_folder
+from claimloom.storage.tasks import TaskFiles
+
+SMALL_FILE_SETTING = "spark.claimloom.smallFileBytes"
+DEFAULT_SMALL_FILE_BYTES = 4 << 20
+
+# No task holds more of one file at a time. A file with a longer record is refused, and reported so.
+MAX_BLOCK_BYTES = 64 << 20
 
 BYTES_PER_TASK = 128 << 20
+# Files that are to stay together are divided among tasks only in shares of about this size.
+BYTES_PER_SHARE = 32 << 20
+
+
+def small_file_bytes(spark: SparkSession) -> int:
+    """The size up to which a file is read whole."""
+    return int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE_BYTES)))
+
+
+class Sizes(NamedTuple):
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Sizes:
+        return cls(*(n_bytes or 0 for n_bytes in files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()))
 
 
 class FileSource(ABC):
-    """A collection of exported files."""
+    """A fixed collection of exported files."""
 
-    @abstractmethod
-    def listing(self) -> DataFrame:
-        """Every file, without opening any."""
+    def __init__(self, files: DataFrame) -> None:
+        self.files = files
+        self.spark = files.sparkSession
+        self.path_columns = [name for name in ("site_id", "folder", "file_name") if name in files.columns]
 
-    @abstractmethod
-    def fetch(self, manifest: DataFrame) -> DataFrame:
-        """Add ``raw_content`` to rows that came from ``listing``, or from ``read`` and went on without it."""
+    def listing(self) -> DataFrame:
+        """Every file, without its bytes."""
+        return self.files.drop("raw_content")
 
-    @abstractmethod
-    def where(self, wanted: Column) -> FileSource:
+    def where(self, wanted: Column) -> Self:
         """The files whose listing meets a condition. The others are never opened."""
+        return type(self)(self.files.where(wanted))
 
-    def only_folder(self, folder: str) -> FileSource:
-        """The files in every site's folder of exactly this name."""
-        return self.where(F.col("folder") == folder)
+    def only(self, chosen: DataFrame) -> Self:
+        """The files that have a row in ``chosen``. The others are never opened."""
+        return type(self)(self.files.join(chosen.select(self.path_columns), self.path_columns, "left_semi"))
 
-    def read(self) -> DataFrame:
-        """Every file with its bytes."""
-        return self.fetch(self.listing())
+    @cached_property
+    def sizes(self) -> Sizes:
+        return Sizes.of(self.files)
 
+    @cached_property
+    def large_files(self) -> DataFrame | None:
+        """The listing of the large files, each with a ``path`` at which tasks can read it; None if all are small."""
+        limit = small_file_bytes(self.spark)
+        return self._with_paths(self.files.where(F.col("size_bytes") > limit)) if self.sizes.largest > limit else None
 
-@dataclass(frozen=True, eq=False)
-class ListedFiles(FileSource):
-    """Files on a file system, named by rows with ``path`` and ``size_bytes``."""
+    @abstractmethod
+    def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
+        """The small files with their ``raw_content``: all, or those in ``chosen`` with the columns they have there.
 
-    files: DataFrame
+        Files that agree in the columns ``together`` go to as few tasks as balance allows, so a
+        write that is partitioned by these columns makes few files without shuffling any record.
+        """
 
-    def listing(self) -> DataFrame:
-        return self.files
+    @abstractmethod
+    def read_first_lines(self) -> DataFrame:
+        """Every file, of any size, with a ``raw_content`` that reaches at least to the end of line 1."""
 
-    def fetch(self, manifest: DataFrame) -> DataFrame:
-        return _read_contents(manifest)
+    @abstractmethod
+    def _with_paths(self, files: DataFrame) -> DataFrame: ...
 
-    def where(self, wanted: Column) -> ListedFiles:
-        return ListedFiles(self.files.where(wanted))
+    def task_count(self, n_bytes: int) -> int:
+        """How many tasks should share this many bytes."""
+        return max(task_slots(self.spark), math.ceil(n_bytes / BYTES_PER_TASK))
 
+    def _small(self, files: DataFrame) -> DataFrame:
+        return files.where(F.col("size_bytes") <= small_file_bytes(self.spark))
 
-@dataclass(frozen=True, eq=False)
-class LandingFolder(FileSource):
-    """Files at ``root/<site_id>/<folder>/<name>``, or at ``root/<site_id>/<name>`` without ``run_folders``.
 
-    Tasks list one level of the tree at a time and share out what they found, so neither the
-    number of sites nor one very large site is a bottleneck.
-    """
+class ListedFiles(FileSource):
+    """Files on a file system, named by rows with ``path`` and ``size_bytes``. Bytes added since are not read."""
 
-    spark: SparkSession
-    root: str
-    run_folders: bool = True
-    folder: str | None = None
-    conditions: tuple[Column, ...] = ()
+    def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
+        files = self._small(self.files if chosen is None else chosen)
+        if self.sizes.total <= BYTES_PER_SHARE:
+            return read_bytes(spread(files, "site_id" if together else "path"), F.lit(0), "size_bytes")
+        n_tasks = self.task_count((self.sizes if chosen is None else Sizes.of(files)).total)
+        files = _in_shares(files, together, n_tasks) if together else files.repartition(n_tasks, "path")
+        return read_bytes(files, F.lit(0), "size_bytes")
 
-    def listing(self) -> DataFrame:
-        # Stored, so that every later step and retried task sees the same files while more are landing.
-        return materialize(self.poll(self.spark.range(1, numPartitions=1)), "listing")
-
-    def fetch(self, manifest: DataFrame) -> DataFrame:
-        return _read_contents(manifest)
-
-    def where(self, wanted: Column) -> LandingFolder:
-        return replace(self, conditions=(*self.conditions, wanted))
-
-    def only_folder(self, folder: str) -> LandingFolder:
-        return replace(self.where(F.col("folder") == folder), folder=folder)
-
-    def poll(self, ticks: DataFrame) -> DataFrame:
-        """The files present when a row of ``ticks``, which may be a stream, is processed."""
-        root = HadoopFiles(self.spark).require(self.root)
-        name = _path_part(-1)
-        is_site = name.try_cast("bigint").cast("string") == name
-        folders = _children(ticks.select(F.lit(root).alias("path"))).where(F.col("is_folder") & is_site)
-        location = [_path_part(-2).try_cast("bigint").alias("site_id")]
-        if self.run_folders:
-            folders = _children(self._shared_out(folders)).where("is_folder")
-            folders = folders if self.folder is None else folders.where(name == self.folder)
-            location = [_path_part(-3).try_cast("bigint").alias("site_id"), _path_part(-2).alias("folder")]
-        entries = _children(self._shared_out(folders)).where(~F.col("is_folder"))
-        files = entries.select(*location, name.alias("file_name"), "modified_at", "size_bytes", "path")
-        return reduce(lambda kept, wanted: kept.where(wanted), self.conditions, files)
-
-    def _shared_out(self, folders: DataFrame) -> DataFrame:
-        return folders.repartition(task_slots(self.spark), "path")
-
-
-@dataclass(frozen=True, eq=False)
-class FileArchive(FileSource):
-    """Files kept as rows of a table, with their bytes in ``raw_content``."""
+    def read_first_lines(self) -> DataFrame:
+        files = self.files.repartition(self.task_count(self.sizes.total), "path")
+        line = pa.field("raw_content", pa.binary())
+        return with_result(files, line, TaskFiles.read_first_line, "path", "size_bytes", F.lit(MAX_BLOCK_BYTES))
 
-    table: DataFrame
+    def _with_paths(self, files: DataFrame) -> DataFrame:
+        return files
 
-    @property
-    def path_columns(self) -> list[str]:
-        """The columns that make up a file's path, and so identify it."""
-        return [name for name in ("site_id", "folder", "file_name") if name in self.table.columns]
 
-    def listing(self) -> DataFrame:
-        return self.table.drop("raw_content")
+def _in_shares(files: DataFrame, together: Sequence[str], n_tasks: int) -> DataFrame:
+    """Partition by group, with a salt that divides each group into as many shares as its bytes call for."""
+    n_shares = F.floor(F.sum("size_bytes") / BYTES_PER_SHARE) + 1
+    salted = spread_join(files, files.groupBy(*together).agg(n_shares.alias("_n_shares")), together, ["path"])
+    return salted.repartition(n_tasks, *together, F.pmod(F.xxhash64("path"), F.col("_n_shares"))).drop("_n_shares")
 
-    def fetch(self, manifest: DataFrame) -> DataFrame:
-        contents = self.table.select(*self.path_columns, "raw_content")
-        return self._shared_out(contents.join(manifest, self.path_columns))
 
-    def where(self, wanted: Column) -> FileArchive:
-        return FileArchive(self.table.where(wanted))
+class FileArchive(FileSource):
+    """Files kept as rows of a table, with their bytes in ``raw_content``. A stored ``size_bytes`` saves a scan."""
 
-    def read(self) -> DataFrame:
-        return self._shared_out(self.table).withColumn("size_bytes", F.octet_length("raw_content").cast("bigint"))
+    def __init__(self, table: DataFrame) -> None:
+        size = F.octet_length("raw_content").cast("bigint")
+        super().__init__(table if "size_bytes" in table.columns else table.withColumn("size_bytes", size))
 
-    def _shared_out(self, files: DataFrame) -> DataFrame:
-        """Parsing costs far more than scanning, so an archive of few splits is first spread over all cores."""
-        n_slots = task_slots(self.table.sparkSession)
-        return files.repartition(n_slots, *self.path_columns) if self._n_splits < n_slots else files
+    def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
+        files = self._small(self.files)
+        if chosen is not None:
+            files = files.select(*self.path_columns, "raw_content").join(chosen, self.path_columns)
+        if not together:
+            return self.on_all_cores(files)
+        return spread(files, "site_id") if self.sizes.total <= BYTES_PER_SHARE else files.hint("rebalance", *together)
 
-    @cached_property
-    def _n_splits(self) -> int:
-        return self.table.rdd.getNumPartitions()
+    def read_first_lines(self) -> DataFrame:
+        return self.files
+
+    def on_all_cores(self, files: DataFrame) -> DataFrame:
+        """Work on files costs far more than their scan, so an archive with fewer splits than cores is shuffled."""
+        has_few_splits = self.task_count(self.sizes.total) == task_slots(self.spark)
+        return spread(files, *self.path_columns) if has_few_splits else files
 
+    def _with_paths(self, files: DataFrame) -> DataFrame:
+        """Tasks cannot share one cell of a table, so a large file is first copied to the working folder."""
+        name = F.sha2(F.concat_ws("/", *self.path_columns), 256)
+        placed = files.withColumn("path", F.concat(F.lit(f"{new_folder(self.spark, 'large-files')}/"), name))
+        for_each(placed, TaskFiles.write, "path", "raw_content")
+        return materialize(placed.drop("raw_content"), "large-files")
 
-def as_source(spark: SparkSession, files: str | FileSource, run_folders: bool = True) -> FileSource:
-    """Let a job take either the path of a folder or any other source."""
-    return files if isinstance(files, FileSource) else LandingFolder(spark, str(files), run_folders)
 
+def poll_folder(ticks: DataFrame, root: str, run_folders: bool = True, folder: str | None = None) -> DataFrame:
+    """The files at ``root/<site_id>/<folder>/<name>`` when a row of ``ticks``, which may be a stream, is processed.
 
-def _children(folders: DataFrame) -> DataFrame:
-    return folders.select("path").mapInArrow(tasks.list_children, tasks.ENTRY_SCHEMA)
+    Without ``run_folders`` they lie at ``root/<site_id>/<name>``; with ``folder``, no other is listed.
+    Tasks list one level of the tree at a time and share out what they found, so neither the number
+    of sites nor one very large site is a bottleneck.
+    """
+    name = _path_part(-1)
+    top = ticks.select(F.lit(HadoopFiles(ticks.sparkSession).require(root)).alias("path"))
+    folders = list_entries(top).where(F.col("is_folder") & (name.try_cast("bigint").cast("string") == name))
+    location = [_path_part(-2).try_cast("bigint").alias("site_id")]
+    if run_folders:
+        location = [_path_part(-3).try_cast("bigint").alias("site_id"), _path_part(-2).alias("folder")]
+        if folder is None:
+            folders = list_entries(spread(folders, "path")).where("is_folder")
+        else:
+            folders = folders.withColumn("path", F.concat("path", F.lit(f"/{folder}")))
+    entries = list_entries(spread(folders, "path")).where(~F.col("is_folder"))
+    return entries.select(*location, name.alias("file_name"), "modified_at", "size_bytes", "path")
 
 
 def _path_part(position: int) -> Column:
     return F.split_part("path", F.lit("/"), F.lit(position))
 
 
-def _read_contents(manifest: DataFrame) -> DataFrame:
-    n_bytes = manifest.agg(F.sum("size_bytes")).first()[0] or 0
-    n_tasks = max(task_slots(manifest.sparkSession), math.ceil(n_bytes / BYTES_PER_TASK))
-    schema = StructType([*manifest.schema.fields, StructField("raw_content", BinaryType())])
-    return manifest.repartition(n_tasks, "path").mapInArrow(tasks.read_contents, schema)
+def open_files(
+    spark: SparkSession, landing: str | FileSource, run_date: date | str | None = None, run_folders: bool = True
+) -> FileSource:
+    """The files of a landing folder, or of any other source; with ``run_date``, those of that day alone."""
+    folder = None if run_date is None else compact_date(as_date(run_date))
+    if isinstance(landing, FileSource):
+        return landing if folder is None else landing.where(F.col("folder") == folder)
+    listing = poll_folder(spark.range(1, numPartitions=1), str(landing), run_folders, folder)
+    # Stored, so that every later step and retried task sees the same files while more are landing.
+    return ListedFiles(materialize(listing, "listing"))

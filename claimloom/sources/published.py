@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions import csv_text
 from claimloom.sources.files import FileSource
+from claimloom.sources.reports import inspect_files
 
 
 def read_record_texts(source: FileSource) -> DataFrame:
     """One row per record of each file, with its exact text as ``csv_record`` and whether it ``is_header``."""
-    records = csv_text.split_records(csv_text.file_text(F.col("raw_content")), has_banner=False)
-    rows = source.read().select("*", F.posexplode(records).alias("position", "csv_record"))
-    return rows.withColumn("is_header", F.col("position") == 0).drop("position", "raw_content")
+    blocks = inspect_files(source, has_banner=False).record_texts(with_header=True)
+    rows = blocks.select(*source.path_columns, "block_no", F.posexplode_outer("texts").alias("position", "csv_record"))
+    is_header = (F.col("block_no") == 0) & (F.col("position") == 0)
+    return rows.dropna(subset="csv_record").select(*source.path_columns, is_header.alias("is_header"), "csv_record")

@@ -1,106 +1,35 @@
 """From the bytes of exported files to their titles, headers, faults and records.
 
-Every step keeps one row per file and adds columns to it, so files of any number of layouts go
-through a single scan, and judging a file as a whole takes no shuffle.
+Two shapes of DataFrame come from here:
+
+- A *manifest* has one row per file: its listing, ``banner`` (line 1), ``columns`` and ``fault``.
+- *Blocks* have the same columns and ``records``, the cells of a bounded run of one file's data
+  records. A small file is a single block. Each block also has its ``block_no`` (from 0), its file's
+  ``n_blocks``, the number of its ``first_row`` (from 1), and whether its file ``is_split``.
+
+Each row carries its own header, so files of any number of layouts go through a single scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.config import DEFAULT_KINDS, FILE_KEY, ReportKind
+from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
 from claimloom.functions import banners, csv_text
 from claimloom.functions.columns import evaluate_once, let
-from claimloom.functions.records import without_first
-from claimloom.functions.values import parse_compact_date
+from claimloom.functions.records import pad
 from claimloom.sources.files import FileSource
+from claimloom.sources.naming import file_identity, folder_date, has_csv_suffix, is_report_file, with_run_date
+from claimloom.sources.splits import read_ranges, split_at_records, sum_of_earlier
 from claimloom.storage.scratch import materialize
 
-
-def folder_date() -> Column:
-    """The date that names a row's folder; null for a folder that belongs to no run."""
-    return parse_compact_date(F.col("folder"))
-
-
-def has_csv_suffix(any_case: bool = False) -> Column:
-    """Whether a file is named ``*.csv``, which an unfinished download is not."""
-    name = F.col("file_name")
-    return name.rlike(r"(?i)\.csv\z") if any_case else name.endswith(".csv")
-
-
-def is_report_file(any_case: bool = False) -> Column:
-    """Whether a file is a CSV file in a run's folder, one whose whole name is a date."""
-    return has_csv_suffix(any_case) & folder_date().isNotNull()
-
-
-def with_run_date(rows: DataFrame) -> DataFrame:
-    """Add ``run_date``, the date that names a row's folder, and leave out rows of other folders."""
-    return rows.withColumn("run_date", folder_date()).where(F.col("run_date").isNotNull())
-
-
-def list_report_files(listing: DataFrame, any_case: bool = False) -> DataFrame:
-    """The report files among listed files, with their ``run_date``."""
-    return with_run_date(listing.where(is_report_file(any_case)))
-
-
-def read_report_files(source: FileSource, any_case: bool = False) -> DataFrame:
-    """The report files of a source, with their bytes and ``run_date``."""
-    return with_run_date(source.where(is_report_file(any_case)).read())
-
-
-def sniff_titles(files: DataFrame) -> DataFrame:
-    """Add ``title``, ``first_cell`` and ``csv_cell``, the three readings of line 1."""
-    bannered = evaluate_once(files, banner=csv_text.first_line(_text()))
-    banner = F.col("banner")
-    readings = {
-        "title": banners.title(banner),
-        "first_cell": banners.first_cell(banner),
-        "csv_cell": banners.csv_cell(banner),
-    }
-    return bannered.withColumns(readings).drop("banner")
-
-
-def route_reports(
-    files: DataFrame, kinds: Sequence[ReportKind] = DEFAULT_KINDS, by: str = "title", exact: bool = False
-) -> DataFrame:
-    """Add the titles and the ``kind`` that follows from the reading ``by``. A file's name plays no part."""
-    return sniff_titles(files).withColumn("kind", banners.kind_of(F.col(by), kinds, exact))
-
-
-def inspect_files(files: DataFrame, has_banner: bool = True) -> DataFrame:
-    """Add the header's ``columns``, and ``fault``: the first reason why the file is unreadable, or null.
-
-    The faults are ``empty``, ``encoding``, ``open_quote``, ``no_header`` and ``long_row``. The body
-    is checked in one pass and is not split into cells.
-    """
-    text, header = _text(), F.col("header")
-    header_cells = let(
-        csv_text.first_record(text, has_banner), lambda record: F.when(record != "", csv_text.split_cells(record))
-    )
-    fault = (
-        F.when(text == "", "empty")
-        .when(~F.is_valid_utf8(text), "encoding")
-        .when(header.isNull(), "no_header")
-        .when(csv_text.records_are_sound(text, has_banner, max_cells=F.array_size(header)), None)
-        .when(csv_text.records_are_sound(text, has_banner), "long_row")
-        .otherwise("open_quote")
-    )
-    headed = evaluate_once(files, header=header_cells)
-    return evaluate_once(headed, columns=csv_text.column_names(header), fault=fault).drop("header")
-
-
-def read_records(files: DataFrame, has_banner: bool = True) -> DataFrame:
-    """Replace the bytes of readable files by ``records``: the cells of each data record, as written."""
-    lines = without_first(csv_text.split_records(_text(), has_banner))
-    return files.withColumn("records", F.transform(lines, csv_text.split_cells)).drop("raw_content")
-
-
-def count_records(has_banner: bool = True) -> Column:
-    """The number of data records in a readable file."""
-    return F.size(csv_text.split_records(_text(), has_banner)).cast("bigint") - 1
+# Why a file is unreadable. Of several reasons, the earliest here is given.
+FAULTS = ("empty", "encoding", "oversized_record", "open_quote", "no_header", "long_row")
 
 
 def is_readable() -> Column:
@@ -108,50 +37,189 @@ def is_readable() -> Column:
 
 
 def is_routed() -> Column:
-    """Whether an inspected file goes into a dataset: it is readable and has a kind."""
+    """Whether a file goes into a dataset: it is readable and has a kind."""
     return is_readable() & F.col("kind").isNotNull()
 
 
-def file_identity(files: DataFrame) -> list[str]:
-    """The columns that name a report file in a result: its run and name, and its id if the source has ids."""
-    return [name for name in ("file_id", *FILE_KEY) if name in files.columns]
+@dataclass(frozen=True, eq=False)
+class Reports:
+    """Inspected files: their ``manifest``, and the way to their records.
 
+    As long as files are only filtered, inspecting and parsing a small file is one pass over it. A job
+    that has to compare files first calls ``stored``, chooses among them, and parses only the chosen.
+    """
 
-def skipped_files(inspected: DataFrame) -> DataFrame:
-    """The inspected files that go into no dataset, with their fault or ``unknown_title`` as ``reason``."""
+    manifest: DataFrame
+    source: FileSource
+    has_banner: bool
+    small_files: DataFrame | None
+    large_blocks: DataFrame | None
+
+    def where(self, wanted: Column) -> Reports:
+        return self.map_files(lambda files: files.where(wanted))
+
+    def readable(self) -> Reports:
+        return self.where(is_readable())
+
+    def routed(self, kind: ReportKind | None = None) -> Reports:
+        """The files that go into a dataset, or into that of one kind."""
+        return self.where(is_routed() if kind is None else is_readable() & (F.col("kind") == kind.name))
+
+    def map_files(self, change: Callable[[DataFrame], DataFrame]) -> Reports:
+        """Filter files or add columns to them, each by its own row of the manifest."""
+        small_files = None if self.small_files is None else change(self.small_files)
+        return replace(self, manifest=change(self.manifest), small_files=small_files)
+
+    def stored(self) -> Reports:
+        """Compute the manifest now and keep it, so that it is cheap to use many times."""
+        return self.choose(materialize(self.manifest, "manifest"))
+
+    def choose(self, manifest: DataFrame) -> Reports:
+        """The files of a manifest that was derived from this one. Their blocks get its columns."""
+        return replace(self, manifest=manifest, small_files=None)
+
+    def runs(self) -> DataFrame:
+        """Every run that has a file, whatever has been filtered out since. It takes only the listing."""
+        return with_run_date(self.source.listing().select("site_id", "folder").distinct()).select(*RUN_KEY)
+
+    def blocks(self, together: Sequence[str] = ()) -> DataFrame:
+        """The files' records, with quoting undone and nothing else changed. See ``FileSource`` for ``together``."""
+        return self.record_texts(together).withColumn("records", _cells_of_texts()).drop("texts")
+
+    def record_texts(self, together: Sequence[str] = (), with_header: bool = False) -> DataFrame:
+        """Blocks that have ``texts``, the exact text of each record, instead of ``records``."""
+        # Since is_split is a constant on each side, Spark drops from a plan the side that a filter excludes.
+        whole = {"block_no": 0, "n_blocks": 1, "first_row": 1, "is_split": False}
+        blocks = self.read_small(together).withColumns({name: F.lit(value) for name, value in whole.items()})
+        if self.large_blocks is not None:
+            large = read_ranges(self.source, self.large_blocks.join(self.manifest, "path"))
+            blocks = blocks.unionByName(large.withColumn("is_split", F.lit(True)), allowMissingColumns=True)
+        texts = _record_texts(self.has_banner, with_header)
+        return blocks.withColumn("texts", texts).drop("raw_content", "offset", "n_bytes")
+
+    def read_small(self, together: Sequence[str] = ()) -> DataFrame:
+        """The manifest of the small files, with their bytes."""
+        return self.source.read_small(self.manifest, together) if self.small_files is None else self.small_files
+
+
+def inspect_files(source: FileSource, has_banner: bool = True) -> Reports:
+    """Find every file's banner, columns and fault. Bodies are checked in full but not split into cells."""
+    small = evaluate_once(_with_heads(source.read_small(), has_banner), fault=_fault(has_banner))
+    if source.large_files is None:
+        return Reports(small.drop("raw_content"), source, has_banner, small, None)
+    large, blocks = _inspect_large_files(source, has_banner)
+    manifest = small.drop("raw_content").unionByName(large, allowMissingColumns=True)
+    return Reports(manifest, source, has_banner, small, blocks)
+
+
+def _inspect_large_files(source: FileSource, has_banner: bool) -> tuple[DataFrame, DataFrame]:
+    """The manifest and the blocks of large files. Each block is checked alone, against its file's header."""
+    blocks = split_at_records(source, has_banner)
+    first_blocks = source.large_files.join(blocks.where(F.col("block_no") == 0), "path")
+    heads = _with_heads(read_ranges(source, first_blocks), has_banner)
+    heads = materialize(heads.select(*source.large_files.columns, "banner", "columns"), "large-heads")
+
+    checked = read_ranges(source, blocks.join(heads.select("path", "columns"), "path")).select(
+        *blocks.columns,
+        _fault(has_banner).alias("fault"),
+        F.array_size(_record_texts(has_banner, with_header=False)).alias("n_records"),
+    )
+    checked = materialize(checked.withColumn("first_row", sum_of_earlier(F.col("n_records")) + 1), "checked-blocks")
+    gravest = F.min_by("fault", F.array_position(F.lit(list(FAULTS)), F.col("fault")))
+    manifest = heads.join(checked.groupBy("path").agg(gravest.alias("fault")), "path")
+    return manifest, checked.drop("fault", "n_records")
+
+
+def inspect_reports(
+    source: FileSource,
+    kinds: Sequence[ReportKind] = DEFAULT_KINDS,
+    *,
+    reading: Callable[[Column], Column] = banners.title,
+    exact: bool = False,
+    any_case: bool = False,
+) -> Reports:
+    """Inspect the report files of all runs, and add their ``run_date``, ``title`` and ``kind``.
+
+    The title is that ``reading`` of the banner, and must contain a kind's marker or, if ``exact``,
+    equal it. A file's name only has to end in ``.csv``, in lower case unless ``any_case``.
+    """
+    titled = {"run_date": folder_date(), "title": reading(F.col("banner"))}
+    kind = banners.kind_of(F.col("title"), kinds, exact)
+    reports = inspect_files(source.where(is_report_file(any_case)))
+    return reports.map_files(lambda files: files.withColumns(titled).withColumn("kind", kind).drop("banner"))
+
+
+def report_manifest(source: FileSource, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
+    """Every CSV file of a run with its size, the three readings of its title and its kind. Only line 1 is read."""
+    files = evaluate_once(source.where(is_report_file(any_case=True)).read_first_lines(), banner=_banner())
+    files, banner = files.withColumn("run_date", folder_date()), F.col("banner")
+    return files.select(
+        *file_identity(files),
+        has_csv_suffix().alias("exact_suffix"),
+        "size_bytes",
+        banners.title(banner).alias("title"),
+        banners.first_cell(banner).alias("first_cell"),
+        banners.csv_cell(banner).alias("csv_cell"),
+    ).withColumn("kind", banners.kind_of(F.col("title"), kinds))
+
+
+def numbered_records(reports: Reports) -> DataFrame:
+    """One row per record of each readable file, with its ``cells`` at full width. Row 0 holds the column names."""
+    blocks, columns = reports.readable().blocks(), F.col("columns")
+    records = F.concat(F.array(columns), F.transform("records", lambda record: pad(record, columns)))
+    rows = blocks.select(*file_identity(blocks), "block_no", "first_row", F.posexplode(records).alias("at", "cells"))
+    row_no = (F.col("first_row") + F.col("at") - 1).cast("bigint")
+    is_own = (F.col("at") > 0) | (F.col("block_no") == 0)
+    return rows.where(is_own).select(*file_identity(blocks), row_no.alias("row_no"), "cells")
+
+
+def skipped_files(manifest: DataFrame) -> DataFrame:
+    """The files that go into no dataset, with their fault or ``unknown_title`` as ``reason``."""
     reason = F.coalesce("fault", F.lit("unknown_title"))
-    return inspected.where(~is_routed()).select(*file_identity(inspected), reason.alias("reason"))
+    return manifest.where(~is_routed()).select(*file_identity(manifest), reason.alias("reason"))
 
 
-def inspect_reports(source: FileSource, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
-    """All report files of a source with their titles, kind, columns and fault."""
-    return inspect_files(route_reports(read_report_files(source), kinds))
+def _with_heads(files: DataFrame, has_banner: bool) -> DataFrame:
+    """The banner is a step of its own, so that a filter on titles runs before the costly steps."""
+    return evaluate_once(evaluate_once(files, banner=_banner()), columns=_column_names(has_banner))
 
 
-def scan_banner_csv(source: FileSource) -> DataFrame:
-    """The readable report files of a source with their columns and records, whatever their titles."""
-    return read_records(inspect_files(read_report_files(source)).where(is_readable()))
+@cache
+def _text() -> Column:
+    return csv_text.file_text(F.col("raw_content"))
 
 
-def scan_plain_csv(source: FileSource) -> DataFrame:
-    """The readable files of a source whose header is on line 1, with their columns and records."""
-    return read_records(inspect_files(source.read(), has_banner=False).where(is_readable()), has_banner=False)
+@cache
+def _banner() -> Column:
+    return csv_text.first_line(_text())
 
 
-def scan_reports(source: FileSource, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
-    """The routed files of a source with their records."""
-    return read_records(inspect_reports(source, kinds).where(is_routed()))
+@cache
+def _column_names(has_banner: bool) -> Column:
+    header = csv_text.first_record(_text(), has_banner)
+    return csv_text.column_names(let(header, lambda record: F.when(record != "", csv_text.split_cells(record))))
 
 
-def scan_kind(source: FileSource, kind: ReportKind, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
-    """The routed files of one kind with their records. Of other files only the banner is looked at."""
-    return scan_reports(source, kinds).where(F.col("kind") == kind.name)
+@cache
+def _fault(has_banner: bool) -> Column:
+    text, columns = _text(), F.col("columns")
+    return (
+        F.when(text.isNull(), "oversized_record")
+        .when(text == "", "empty")
+        .when(~F.is_valid_utf8(text), "encoding")
+        .when(columns.isNull(), "no_header")
+        .when(csv_text.records_are_sound(text, has_banner, max_cells=F.array_size(columns)), None)
+        .when(csv_text.records_are_sound(text, has_banner), "long_row")
+        .otherwise("open_quote")
+    )
 
 
-def store_manifest(inspected: DataFrame) -> DataFrame:
-    """Store what is known of each file, without its bytes, so that a job can decide before it parses."""
-    return materialize(inspected.drop("raw_content", "first_cell", "csv_cell"), "manifest")
+@cache
+def _record_texts(has_banner: bool, with_header: bool) -> Column:
+    texts = csv_text.split_records(_text(), has_banner)
+    return texts if with_header else F.filter(texts, lambda _, position: (position > 0) | (F.col("block_no") > 0))
 
 
-def _text() -> Column:
-    return csv_text.file_text(F.col("raw_content"))
+@cache
+def _cells_of_texts() -> Column:
+    return F.transform("texts", csv_text.split_cells)

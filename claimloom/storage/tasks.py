@@ -1,7 +1,4 @@
-"""File operations that run inside Spark tasks, over batches of paths (see ``DataFrame.mapInArrow``).
-
-Spark's file sources hide empty files and names that start with ``_`` or ``.``, and its writers
-choose their own file names. Landing folders and fixed-name outputs allow neither.
+"""Operations on single files, as they run inside Spark tasks (see ``claimloom.storage.distributed``).
 
 All paths are qualified (``file:/...``, ``hdfs://...``). Every operation may be repeated by a
 retried task without harm.
@@ -9,30 +6,28 @@ retried task without harm.
 
 from __future__ import annotations
 
+import codecs
 import os
 import posixpath
 import re
-import shutil
 import sys
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 from typing import Protocol
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Batches = Iterator[pa.RecordBatch]
-
-ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-DONE_SCHEMA = "n_done bigint"
-
-_BATCH_BYTES = 16 << 20
+_COPY_BYTES = 8 << 20
+_SEARCH_BYTES = 16 << 10
 _ARROW_SCHEMES = {"s3a": "s3"}
+_RENAMES_FOLDERS = ("local", "hdfs")
 
 
 class Movable(Protocol):
@@ -41,43 +36,151 @@ class Movable(Protocol):
     def move(self, source: str, destination: str) -> None: ...
 
 
+def swap_in(files: Movable, staged: str, live: str, retired: str) -> None:
+    """Put the staged folder in the live one's place. The live one is kept as ``retired``, or put back on failure."""
+    if not files.exists(staged):
+        if files.exists(live):
+            return
+        raise FileNotFoundError(f"neither {staged} nor {live} exists")
+    if files.exists(live):
+        files.move(live, retired)
+    try:
+        files.move(staged, live)
+    except BaseException:
+        if files.exists(retired) and not files.exists(live):
+            files.move(retired, live)
+        raise
+
+
 class TaskFiles:
     """One task's connections to the file systems that its paths name."""
 
     def __init__(self) -> None:
         self._connections = {("file", ""): (arrow_fs.LocalFileSystem(), "")}
 
-    def _resolve(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
-        scheme, authority, rest = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", path).groups("")
-        if (scheme, authority) not in self._connections:
-            root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-            self._connections[scheme, authority] = arrow_fs.FileSystem.from_uri(root)
-        filesystem, base = self._connections[scheme, authority]
-        return filesystem, base.rstrip("/") + rest
-
     def exists(self, path: str) -> bool:
         filesystem, location = self._resolve(path)
         return filesystem.get_file_info(location).type != arrow_fs.FileType.NotFound
 
-    def children(self, folder: str) -> list[arrow_fs.FileInfo]:
+    def entries(self, folder: str) -> list[dict]:
+        """What lies directly in a folder, with modification times in UTC; nothing if there is no such folder."""
         filesystem, location = self._resolve(folder)
-        return filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True))
-
-    def part_files(self, folder: str) -> list[str]:
-        """The data files that Spark wrote into a folder."""
-        return sorted(f"{folder}/{info.base_name}" for info in self.children(folder) if info.base_name[0] not in "._")
+        try:
+            found = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True))
+        except NotADirectoryError:
+            return []
+        return [
+            {
+                "path": f"{folder}/{info.base_name}",
+                "is_folder": not info.is_file,
+                "size_bytes": info.size,
+                "modified_at": (info.mtime_ns or 0) // 1000,
+            }
+            for info in found
+            if info.type != arrow_fs.FileType.NotFound
+        ]
+
+    def read(self, path: str, offset: int, n_bytes: int | None) -> bytes | None:
+        """Exactly these bytes of a file; nothing is read without a length."""
+        if n_bytes is None:
+            return None
+        filesystem, location = self._resolve(path)
+        with filesystem.open_input_file(location) as file:
+            content = file.read_at(n_bytes, offset)
+        if len(content) != n_bytes:
+            raise OSError(f"{path} shrank after it was listed")
+        return content
+
+    def find_line_end(self, path: str, offset: int, n_bytes: int) -> int | None:
+        """The offset of the first CR or LF among these bytes of a file, which is read no further."""
+        for start in range(offset, offset + n_bytes, _SEARCH_BYTES):
+            found = re.search(rb"[\r\n]", self.read(path, start, min(_SEARCH_BYTES, offset + n_bytes - start)))
+            if found:
+                return start + found.start()
+        return None
+
+    def read_first_line(self, path: str, size_bytes: int, max_bytes: int) -> bytes | None:
+        """Line 1 with its end; nothing if it is longer than ``max_bytes``."""
+        end = self.find_line_end(path, 0, min(size_bytes, max_bytes))
+        n_bytes = size_bytes if end is None else end + 1
+        return self.read(path, 0, n_bytes if n_bytes <= max_bytes else None)
+
+    def write(self, path: str, content: bytes, modified_micros: int | None = None) -> None:
+        """Replace a file. Only a mounted file system lets its modification time be set."""
+        self._replace(path, [content])
+        if modified_micros is not None and path.startswith("file:"):
+            os.utime(self._resolve(path)[1], ns=(modified_micros * 1000,) * 2)
+
+    def join_parts(self, folder: str, destination: str, header: str = "") -> None:
+        """Replace a file by ``header`` and then the bytes of the folder's part files, in name order."""
+        parts = chain.from_iterable(map(self._chunks, self._part_files(folder)))
+        self._replace(destination, chain([header.encode()], parts))
+
+    def copy_parts(self, folder: str, destination: str) -> None:
+        """Copy a folder's part files into another, and read each copy back to compare it."""
+        for part in self._part_files(folder):
+            copy = f"{destination}/{posixpath.basename(part)}"
+            self._replace(copy, self._chunks(part))
+            if self._checksum(copy) != self._checksum(part):
+                raise OSError(f"{copy} does not read back as {part}")
+
+    def recode(self, path: str, destination: str) -> dict:
+        """Copy a file that is not UTF-8 into UTF-8: from UTF-16 if it is marked so and valid, else from Latin-1."""
+
+        def copy_from(encoding: str, offset: int) -> dict:
+            text = codecs.iterdecode(self._chunks(path, offset), encoding)
+            return {"encoding": encoding, "size_bytes": self._replace(destination, map(str.encode, text))}
+
+        head = next(self._chunks(path), b"")
+        if head.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+            try:
+                return copy_from("utf-16", 0)
+            except UnicodeDecodeError:
+                return copy_from("latin-1", 0)
+        return copy_from("latin-1", len(codecs.BOM_UTF8) if head.startswith(codecs.BOM_UTF8) else 0)
+
+    def swap_in(self, staged: str, live: str, retired: str) -> None:
+        """``swap_in`` for any storage. Object stores cannot rename a folder, so there it goes file by file."""
+        filesystem, location = self._resolve(live)
+        if filesystem.type_name in _RENAMES_FOLDERS:
+            swap_in(self, staged, live, retired)
+            return
+        new_parts = {posixpath.basename(part): part for part in self._part_files(staged)}
+        filesystem.create_dir(location)
+        for name, part in new_parts.items():
+            filesystem.copy_file(self._resolve(part)[1], f"{location}/{name}")
+        for name in set(map(posixpath.basename, self._part_files(live))) - new_parts.keys():
+            self.move(f"{live}/{name}", f"{retired}/{name}")
 
     def move(self, source: str, destination: str) -> None:
+        """Rename a file or folder, creating its parents."""
         filesystem, location = self._resolve(destination)
         filesystem.create_dir(posixpath.dirname(location))
         filesystem.move(self._resolve(source)[1], location)
 
-    def open(self, path: str) -> pa.NativeFile:
+    def _resolve(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
+        scheme, authority, rest = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", path).groups("")
+        if (scheme, authority) not in self._connections:
+            root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+            self._connections[scheme, authority] = arrow_fs.FileSystem.from_uri(root)
+        filesystem, base = self._connections[scheme, authority]
+        return filesystem, base.rstrip("/") + rest
+
+    def _part_files(self, folder: str) -> list[str]:
+        paths = (entry["path"] for entry in self.entries(folder))
+        return sorted(path for path in paths if not posixpath.basename(path).startswith((".", "_")))
+
+    def _chunks(self, path: str, offset: int = 0) -> Iterator[bytes]:
         filesystem, location = self._resolve(path)
-        return filesystem.open_input_stream(location, compression=None)
+        with filesystem.open_input_file(location) as file:
+            file.seek(offset)
+            while chunk := file.read(min(_COPY_BYTES, file.size() - file.tell())):
+                yield chunk
+
+    def _checksum(self, path: str) -> int:
+        return reduce(lambda checksum, chunk: zlib.crc32(chunk, checksum), self._chunks(path), 0)
 
-    @contextmanager
-    def replace(self, path: str) -> Iterator[pa.NativeFile]:
+    def _replace(self, path: str, chunks: Iterable[bytes]) -> int:
         """Write a file under a hidden name, check its stored size, and only then give it its name."""
         filesystem, location = self._resolve(path)
         folder = posixpath.dirname(location)
@@ -86,113 +189,11 @@ class TaskFiles:
         stream = filesystem.open_output_stream(partial, compression=None)
         try:
             with stream:
-                yield stream
-                n_sent = stream.tell()
+                n_sent = sum(map(stream.write, chunks))
             if filesystem.get_file_info(partial).size != n_sent:
                 raise OSError(f"{path} was stored with another size than the {n_sent} bytes sent")
             filesystem.move(partial, location)
         except BaseException:
             filesystem.delete_file(partial)
             raise
-
-    def append_to(self, stream: pa.NativeFile, path: str) -> None:
-        with self.open(path) as source:
-            shutil.copyfileobj(source, stream, 1 << 20)
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _done(count: int) -> pa.RecordBatch:
-    return pa.record_batch({"n_done": pa.array([count], pa.int64())})
-
-
-def list_children(batches: Batches) -> Batches:
-    """For each ``path`` of a folder, its direct entries, with modification times in UTC."""
-    files = TaskFiles()
-    for row in _rows(batches):
-        entries = [info for info in files.children(row["path"]) if info.type != arrow_fs.FileType.NotFound]
-        yield pa.record_batch(
-            {
-                "path": pa.array([f"{row['path']}/{info.base_name}" for info in entries], pa.string()),
-                "is_folder": pa.array([not info.is_file for info in entries], pa.bool_()),
-                "size_bytes": pa.array([info.size for info in entries], pa.int64()),
-                "modified_at": pa.array([(info.mtime_ns or 0) // 1000 for info in entries], pa.timestamp("us")),
-            }
-        )
-
-
-def read_contents(batches: Batches) -> Batches:
-    """Add ``raw_content`` to each ``path``: the file as far as it reached when it was listed with ``size_bytes``."""
-    files = TaskFiles()
-    for batch in batches:
-        contents, n_bytes = [], 0
-        listed = zip(batch["path"].to_pylist(), batch["size_bytes"].to_pylist())
-        for end, (path, size) in enumerate(listed, start=1):
-            with files.open(path) as stream:
-                contents.append(stream.read(size))
-            if len(contents[-1]) != size:
-                raise OSError(f"{path} shrank after it was listed")
-            n_bytes += size
-            if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
-                rows = batch.slice(end - len(contents), len(contents))
-                yield rows.append_column("raw_content", pa.array(contents, pa.binary()))
-                contents, n_bytes = [], 0
-
-
-def write_contents(batches: Batches) -> Batches:
-    """Write each ``raw_content`` to its ``path``. A mounted file system also takes ``modified_micros``, if given."""
-    files, count = TaskFiles(), 0
-    for count, row in enumerate(_rows(batches), start=1):
-        with files.replace(row["path"]) as stream:
-            stream.write(row["raw_content"])
-        if row.get("modified_micros") is not None and row["path"].startswith("file:"):
-            os.utime(row["path"].removeprefix("file:"), ns=(row["modified_micros"] * 1000,) * 2)
-    yield _done(count)
-
-
-def join_parts(batches: Batches) -> Batches:
-    """Write ``header`` and then the bytes of the part files in the folder ``parts`` to each ``path``."""
-    files, count = TaskFiles(), 0
-    for count, row in enumerate(_rows(batches), start=1):
-        with files.replace(row["path"]) as stream:
-            stream.write(row["header"].encode())
-            for part in files.part_files(row["parts"]):
-                files.append_to(stream, part)
-    yield _done(count)
-
-
-def swap_in(files: Movable, staged: str, live: str, retired: str) -> None:
-    """Put the staged folder in the live one's place. The live one is kept as ``retired``, or put back on failure."""
-    if not files.exists(staged):
-        if files.exists(live):
-            return
-        raise FileNotFoundError(f"neither {staged} nor {live} exists")
-    if files.exists(live):
-        files.move(live, retired)
-    try:
-        files.move(staged, live)
-    except BaseException:
-        if files.exists(retired) and not files.exists(live):
-            files.move(retired, live)
-        raise
-
-
-def swap_folders(batches: Batches) -> Batches:
-    """``swap_in`` for each row of ``staged``, ``live`` and ``retired``."""
-    files, count = TaskFiles(), 0
-    for count, row in enumerate(_rows(batches), start=1):
-        swap_in(files, row["staged"], row["live"], row["retired"])
-    yield _done(count)
-
-
-def copy_parts(batches: Batches) -> Batches:
-    """Copy the part files of the folder ``source`` into the folder ``path``."""
-    files, count = TaskFiles(), 0
-    for count, row in enumerate(_rows(batches), start=1):
-        for part in files.part_files(row["source"]):
-            with files.replace(f"{row['path']}/{posixpath.basename(part)}") as stream:
-                files.append_to(stream, part)
-    yield _done(count)
+        return n_sent

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.sinks.steps import StepTable
+from claimloom.storage.scratch import scratch_space
 
 
 class StreamJob(ABC):
@@ -31,7 +32,7 @@ class StreamJob(ABC):
         """Run every ``interval``, such as ``"30 seconds"``, or without one until all that is there now is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.output}/_checkpoint").foreachBatch(self.store).start()
+        return writer.option("checkpointLocation", f"{self.output}/_checkpoint").foreachBatch(self._process).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived since the last stop, and stop again."""
@@ -39,3 +40,7 @@ class StreamJob(ABC):
 
     def table(self, name: str) -> StepTable:
         return StepTable(self.spark, f"{self.output}/{name}")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(self.spark):
+            self.store(batch, batch_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.config import EXPECTED_FILES, FILE_KEY, RUN_KEY
 from claimloom.operators.polls import DOWNLOAD_TIMEOUT_SECONDS, count_status, download_outcomes, settle_in_blocks
 from claimloom.sinks.steps import KeyedTable
-from claimloom.sources.reports import list_report_files
+from claimloom.sources.naming import list_report_files
 from claimloom.streaming.base import StreamJob
 
 _RUN_SCHEMA = "site_id bigint, run_date date"

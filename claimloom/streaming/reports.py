@@ -8,28 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.config import DEFAULT_KINDS, FILE_KEY, RUN_KEY, ReportKind
-from claimloom.operators.clean import clean_reports, cleaned_rows
+from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
+from claimloom.jobs.distribute import publish_site_datasets
+from claimloom.operators.clean import cleaned_rows
 from claimloom.operators.skew import spread_join
-from claimloom.operators.union import Layout, stack_kinds, union_names, union_reports
+from claimloom.operators.union import Layout, union_names_by_kind
 from claimloom.session import run_together
-from claimloom.sinks.publish import OwnedDataset, publish_per_owner
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.steps import KeyedTable
-from claimloom.sources.reports import (
-    inspect_reports,
-    is_report_file,
-    is_routed,
-    read_records,
-    scan_reports,
-    skipped_files,
-    store_manifest,
-)
+from claimloom.sources.naming import is_report_file
+from claimloom.sources.reports import inspect_reports, skipped_files
 from claimloom.storage.scratch import materialize
 from claimloom.streaming.base import StreamJob
-from claimloom.streaming.sources import files_of_batch
+from claimloom.streaming.sources import as_files, files_of_batch
 
 _FILE_SCHEMA = "site_id bigint, run_date date, file_name string"
+_ROUTED_SCHEMA = f"{_FILE_SCHEMA}, folder string, kind string"
 
 
 class ReportFileStream(StreamJob):
@@ -46,18 +40,16 @@ class ReportFileStream(StreamJob):
         return files.where(is_report_file())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        source = files_of_batch(batch)
+        source = files_of_batch(self.spark, batch)
         if source.listing().isEmpty():
             return
-        manifest = store_manifest(inspect_reports(source, self.kinds))
-        self.table("skipped_files").write(batch_id, skipped_files(manifest))
-        routed = manifest.where(is_routed())
-        names = union_names(routed)
+        reports = inspect_reports(source, self.kinds).stored()
+        self.table("skipped_files").write(batch_id, skipped_files(reports.manifest))
+        names = union_names_by_kind(reports.routed().manifest)
 
         def add(kind: ReportKind) -> None:
             layout = Layout.of(self._schema(kind, before=batch_id)).extended(names[kind.name])
-            reports = read_records(source.fetch(routed.where(F.col("kind") == kind.name)))
-            self.table(kind.dataset).write(batch_id, cleaned_rows(reports, layout))
+            self.table(kind.dataset).write(batch_id, cleaned_rows(reports.routed(kind).blocks(), layout))
 
         run_together(self.spark, add, [kind for kind in self.kinds if kind.name in names])
 
@@ -78,7 +70,8 @@ class ReportFileStream(StreamJob):
 class LatestDatasetStream(StreamJob):
     """Keeps ``output/site_id=<id>/<dataset>`` at the site's newest run, in whatever order files arrive.
 
-    A file of a newer run replaces its dataset, one of the same run adds to it, and an older one changes nothing.
+    A file of a newer run replaces its dataset, one of the same run adds to it, and an older one is
+    never parsed. A changed dataset is rebuilt from all files of its run, so a repeated batch adds nothing twice.
     """
 
     def __init__(
@@ -90,9 +83,9 @@ class LatestDatasetStream(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.kinds, self.retry = kinds, retry
-        self._cleaned_files = self.table("_cleaned_files")
+        self._arrivals, self._routed = self.table("arrivals"), self.table("routed_files")
         self._published = KeyedTable(
-            self.table("_published"),
+            self.table("published"),
             "site_id bigint, run_date date, kind string, n_files bigint, n_rows bigint, since_step bigint",
             ["site_id", "kind"],
         )
@@ -101,41 +94,44 @@ class LatestDatasetStream(StreamJob):
         return files.where(is_report_file())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        source = files_of_batch(batch)
+        source = files_of_batch(self.spark, batch)
         if source.listing().isEmpty():
             return
-        arrived = clean_reports(scan_reports(source, self.kinds)).select(*FILE_KEY, "kind", "columns", "records")
-        self._cleaned_files.write(batch_id, arrived)
-        due = self._datasets_due(self._cleaned_files.read(arrived.schema, [batch_id]), batch_id)
+        routed = inspect_reports(source, self.kinds).routed().manifest
+        steps = {self._arrivals: source.files, self._routed: routed.select(*RUN_KEY, "file_name", "folder", "kind")}
+        run_together(self.spark, lambda table: table.write(batch_id, steps[table]), steps)
+
+        due = self._datasets_due(batch_id)
         since_step = due.agg(F.min("since_step")).first()[0]
         if since_step is None:
             return
-        steps = [step for step in self._cleaned_files.finished() if since_step <= step <= batch_id]
-        files = spread_join(self._cleaned_files.read(arrived.schema, steps), due, [*RUN_KEY, "kind"], ["file_name"])
-        n_files = files.groupBy(*due.columns).agg(F.count("*").alias("n_files"))
-        self._published.upsert(batch_id, n_files.join(self._publish(files, due), ["site_id", "kind"]))
-
-    def _datasets_due(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """The datasets that this batch changes: their run, and the first step that holds a file of it."""
-        newest = arrived.groupBy("site_id", "kind").agg(F.max("run_date").alias("run_date"))
-        published = self._published.read(before=batch_id).withColumnRenamed("run_date", "published_run")
-        run, published_run = F.col("run_date"), F.col("published_run")
-        since_step = F.when(run == published_run, F.col("since_step")).otherwise(batch_id)
-        due = newest.join(published, ["site_id", "kind"], "left").where(published_run.isNull() | (run >= published_run))
-        return materialize(due.select(*RUN_KEY, "kind", since_step.alias("since_step")), "datasets-due")
-
-    def _publish(self, files: DataFrame, due: DataFrame) -> DataFrame:
-        names = union_names(files)
-        kinds = [kind for kind in self.kinds if kind.name in names]
-
-        def dataset(kind: ReportKind) -> OwnedDataset:
-            of_kind = F.col("kind") == kind.name
-            rows = union_reports(files.where(of_kind), Layout(names[kind.name]))
-            return OwnedDataset(rows, kind.object_name, kind.file_format, due.where(of_kind).select("site_id"))
-
-        receipts = publish_per_owner(self.spark, [dataset(kind) for kind in kinds], self.output, self.retry)
-        return stack_kinds(dict(zip(kinds, receipts)))
+        recent = [step for step in self._routed.finished() if since_step <= step <= batch_id]
+        files = spread_join(self._routed.read(_ROUTED_SCHEMA, recent), due, [*RUN_KEY, "kind"], ["file_name"])
+        arrivals = as_files(self._arrivals.read(source.files.schema, recent).drop("step"))
+        reports = inspect_reports(arrivals.only(materialize(files, "files-due")), self.kinds).stored()
+        receipts = publish_site_datasets(reports, self.output, self.kinds, self.retry)
+        self._published.upsert(batch_id, due.join(receipts, ["site_id", "kind"]))
 
     def published(self) -> DataFrame:
         """Per site and kind, the published run with its files and its verified rows."""
         return self._published.read().drop("since_step")
+
+    def _datasets_due(self, batch_id: int) -> DataFrame:
+        """The datasets that this batch changes: their run, its files so far, and the first step that holds one."""
+        arrived = (
+            self._routed.read(_ROUTED_SCHEMA, [batch_id])
+            .groupBy(*RUN_KEY, "kind")
+            .count()
+            .groupBy("site_id", "kind")
+            .agg(F.max("run_date").alias("arrived_run"), F.max_by("count", "run_date").alias("n_arrived"))
+        )
+        run, published_run = F.col("arrived_run"), F.col("run_date")
+        compared = arrived.join(self._published.read(before=batch_id), ["site_id", "kind"], "left")
+        due = compared.where(published_run.isNull() | (run >= published_run)).select(
+            "site_id",
+            run.alias("run_date"),
+            "kind",
+            (F.col("n_arrived") + F.when(run == published_run, F.col("n_files")).otherwise(0)).alias("n_files"),
+            F.when(run == published_run, F.col("since_step")).otherwise(batch_id).alias("since_step"),
+        )
+        return materialize(due, "datasets-due")

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.sources.files import FileArchive, FileSource, LandingFolder, ListedFiles
-from claimloom.sources.reports import is_report_file
+from claimloom.sinks.formats import read_dataset, write_parquet
+from claimloom.sources.files import FileArchive, FileSource, ListedFiles, poll_folder
+from claimloom.sources.naming import is_report_file
 from claimloom.storage.hadoop import literal_path
-from claimloom.storage.scratch import materialize, new_folder
+from claimloom.storage.scratch import new_folder
 
 
-def watch_folder(landing: LandingFolder, quiet_seconds: int = 0) -> DataFrame:
+def watch_folder(spark: SparkSession, landing: str, quiet_seconds: int = 0) -> DataFrame:
     """A stream with one row for each CSV file of a run, when it is first seen in the landing folder.
 
     Spark's file source would miss empty files and names that start with ``_``, and it remembers all
@@ -22,17 +23,26 @@ def watch_folder(landing: LandingFolder, quiet_seconds: int = 0) -> DataFrame:
     remembers. If files are written in place rather than renamed when done, set ``quiet_seconds``:
     a file is then taken only once it has not changed for that long.
     """
-    ticks = landing.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    files = landing.poll(ticks).where(is_report_file(any_case=True))
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    files = poll_folder(ticks, landing).where(is_report_file(any_case=True))
     if quiet_seconds:
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
         files = files.where(F.col("modified_at") <= now - F.make_dt_interval(secs=F.lit(quiet_seconds)))
     return files.dropDuplicates(["path"])
 
 
-def files_of_batch(batch: DataFrame) -> FileSource:
-    """A micro-batch of files as a source, whether its rows carry the bytes or come from ``watch_folder``."""
-    return FileArchive(batch) if "raw_content" in batch.columns else ListedFiles(materialize(batch, "arrivals"))
+def as_files(rows: DataFrame) -> FileSource:
+    """Rows about files as a source, whether they carry the bytes or, like those of ``watch_folder``, a path."""
+    return FileArchive(rows) if "raw_content" in rows.columns else ListedFiles(rows)
+
+
+def files_of_batch(spark: SparkSession, batch: DataFrame) -> FileSource:
+    """A micro-batch of files as a source. A folder's listing is stored, or each use of the batch would list anew."""
+    if "raw_content" in batch.columns:
+        return FileArchive(batch)
+    folder = new_folder(spark, "arrivals")
+    write_parquet(batch, folder)
+    return ListedFiles(read_dataset(spark, folder, "parquet", batch.schema))
 
 
 def deliveries(table: DataFrame, arrival_column: str, n_deliveries: int = 2) -> list[DataFrame]:
