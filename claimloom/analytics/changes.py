@@ -18,7 +18,7 @@ from claimloom.sources.reports import Reports
 
 def conflicting_claim_rows(reports: Reports) -> DataFrame:
     """The claims that one run reports with more than one pair of status and charge."""
-    rows = cleaned_rows(reports.routed(CLAIMS).blocks(), Layout(("claim_id", "status", "total_charge"), FILE_KEY))
+    rows = cleaned_rows(reports.routed(CLAIMS), Layout(("claim_id", "status", "total_charge"), FILE_KEY))
     claims = with_claim_ids(rows).groupBy(*RUN_KEY, "claim_id").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("file_name").alias("n_files"),
@@ -112,7 +112,7 @@ def late_claims(reports: Reports) -> DataFrame:
 
 def _claims_rows(reports: Reports, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     layout = Layout(("claim_id", *names), (*RUN_KEY, "modified_at", *keys))
-    return with_claim_ids(cleaned_values(reports.routed(CLAIMS).blocks(), layout))
+    return with_claim_ids(cleaned_values(reports.routed(CLAIMS), layout))
 
 
 def _rows_of_linked_runs(reports: Reports, names: Sequence[str]) -> DataFrame:

@@ -50,8 +50,8 @@ def overlapping_files(reports: Reports) -> DataFrame:
     Rows are not paired with each other. Claims are counted by the set of files that they occur in,
     and only the different sets are spelled out; every pair of files found that way is in the result.
     """
-    blocks = reports.routed(CLAIMS).blocks()
-    rows = cleaned_values(blocks.withColumn("file", file_label(blocks)), Layout(("claim_id",), (*RUN_KEY, "file")))
+    labelled = reports.routed(CLAIMS).map_files(lambda files: files.withColumn("file", file_label(files)))
+    rows = cleaned_values(labelled, Layout(("claim_id",), (*RUN_KEY, "file")))
     file_sets = (
         with_claim_ids(rows)
         .groupBy("claim_id", *RUN_KEY)
@@ -74,7 +74,7 @@ def overlapping_files(reports: Reports) -> DataFrame:
 
 def claim_window_coverage(reports: Reports, rule: WindowRule = WindowRule()) -> DataFrame:
     """For every run and window, the cleaned claims rows in it and whether they come from exactly one file."""
-    rows = cleaned_rows(reports.routed(CLAIMS).blocks(), Layout(("claim_created_date",), FILE_KEY))
+    rows = cleaned_rows(reports.routed(CLAIMS), Layout(("claim_created_date",), FILE_KEY))
     day = F.col("day")
     per_file = (
         evaluate_once(rows, day=parse_date(F.col("claim_created_date")))
@@ -95,7 +95,7 @@ def claim_window_coverage(reports: Reports, rule: WindowRule = WindowRule()) ->
 def run_volume_change(reports: Reports, min_percent: int = 90, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
     """For every run and kind, its cleaned rows against the site's run before, and whether they ``shrunk``."""
     counts = (
-        count_cleaned_rows(reports.routed().blocks())
+        count_cleaned_rows(reports.routed())
         .select(*RUN_KEY, "kind", "n_rows")
         .union(reports.runs().select(*RUN_KEY, F.explode(kind_names(kinds)), F.lit(0)))
         .groupBy(*RUN_KEY, "kind")
@@ -126,7 +126,7 @@ def reconcile_export_to_source(reports: Reports, claims: DataFrame, start: date
     """The claims on which each site's newest claims export disagrees with the portal's table."""
     exports = reports.routed(CLAIMS).stored()
     runs = newest_runs(exports.manifest)
-    rows = cleaned_values(reports_of_runs(exports, runs).blocks(), Layout(("claim_id", "total_charge")))
+    rows = cleaned_values(reports_of_runs(exports, runs), Layout(("claim_id", "total_charge")))
     exported = with_claim_ids(rows).select(
         *RUN_KEY, "claim_id", F.lit(True).alias("exported"), parse_amount(F.col("total_charge")).alias("export_charge")
     )

@@ -18,7 +18,7 @@ from claimloom.storage.scratch import materialize
 
 def union_column_order(reports: Reports) -> DataFrame:
     """Per run and kind, the columns of the union in order, and the cleaned rows of the files that lack each."""
-    headers = count_cleaned_rows(reports.routed().blocks()).select(
+    headers = count_cleaned_rows(reports.routed()).select(
         *FILE_KEY, "kind", "block_no", "n_rows", F.posexplode("columns").alias("place", "column_name")
     )
     columns = headers.groupBy(*RUN_KEY, "kind", "column_name").agg(

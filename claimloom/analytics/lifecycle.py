@@ -21,7 +21,7 @@ def claim_lifecycle(reports: Reports) -> DataFrame:
         return F.when(F.col("kind") == kind.name, value)
 
     layout = Layout(("claim_id", "total_charge", "submission_date", "denial_day"), (*RUN_KEY, "kind"))
-    events = with_claim_ids(cleaned_values(reports.routed().blocks(), layout)).select(
+    events = with_claim_ids(cleaned_values(reports.routed(), layout)).select(
         *RUN_KEY,
         "claim_id",
         (F.col("kind") == CLAIMS.name).alias("is_claim"),

@@ -12,7 +12,7 @@ from claimloom.functions import records
 from claimloom.functions.columns import evaluate_once, unnest
 from claimloom.functions.records import count_where
 from claimloom.functions.text import is_null_token, strip
-from claimloom.operators.clean import cleaned_blocks, kept_records
+from claimloom.operators.clean import cleaned_blocks, dedup_within_file, null_missing_cells
 from claimloom.operators.union import Layout, by_column
 from claimloom.sources.naming import file_identity
 from claimloom.sources.reports import Reports
@@ -29,7 +29,7 @@ def cleaning_ledger(reports: Reports) -> DataFrame:
         "n_short": count_where(present, lambda record: F.size(record) < F.size("columns")),
         "n_nulled": count_where(F.flatten(present), is_null_token),
     }
-    kept = kept_records(reports.routed().blocks().withColumns(as_read))
+    kept = dedup_within_file(null_missing_cells(reports.routed().blocks().withColumns(as_read)), reports.any_split)
     return kept.groupBy(*file_identity(kept), "kind").agg(
         *(F.sum(name).alias(name) for name in as_read),
         F.sum(F.col("n_records") - F.size(present)).alias("n_dropped"),
@@ -52,7 +52,7 @@ def column_profile(reports: Reports) -> DataFrame:
     """Per kind and column of the cleaned rows: nulls, empty strings, and the count and range of distinct values."""
     cells, value = F.col("cells"), F.col("value")
     per_file = evaluate_once(
-        by_column(cleaned_blocks(reports.routed().blocks())).select("kind", "column_name", "position", cells),
+        by_column(cleaned_blocks(reports.routed())).select("kind", "column_name", "position", cells),
         n_rows=F.when(F.col("position") == 1, F.size(cells)).otherwise(0),
         n_present=count_where(cells, F.isnotnull),
         n_empty=count_where(cells, lambda cell: cell == ""),
@@ -91,7 +91,7 @@ def approx_frequent_values(reports: Reports, min_share: float = 0.015) -> DataFr
     One pass fills a mergeable sketch per column, so only sketches are shuffled. At the default,
     every value with 2% is found and none with less than 1%.
     """
-    columns = by_column(cleaned_blocks(reports.routed().blocks())).select("kind", "column_name", "cells")
+    columns = by_column(cleaned_blocks(reports.routed())).select("kind", "column_name", "cells")
     most = F.lit(min(int(1 / min_share) + 1, TRACKED_VALUES))
     sketched = (
         unnest(columns, "cells", "cell")

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """The name as an identifier, in which dots and backticks are plain characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,7 +30,8 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     would parse a file many times over. It does not look through a generator.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*(named(name) for name in frame.columns if name not in columns), F.inline(F.array(fields)))
+    kept = ["*"] if columns.keys().isdisjoint(frame.columns) else [quoted(c) for c in frame.columns if c not in columns]
+    return frame.select(*kept, F.inline(F.array(fields)))
 
 
 def unnest(frame: DataFrame, array: str, element: str) -> DataFrame:

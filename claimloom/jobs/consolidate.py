@@ -48,11 +48,11 @@ def cleaned_datasets(
     ``together`` names the keys by which the rows will be written into folders.
     """
     names = union_names_by_kind(reports.routed().manifest)
-    return {
-        kind: cleaned_rows(reports.routed(kind).blocks(together), Layout(names[kind.name], keys))
-        for kind in kinds
-        if kind.name in names
-    }
+
+    def clean(kind: ReportKind) -> DataFrame:
+        return cleaned_rows(reports.routed(kind), Layout(names[kind.name], keys), together)
+
+    return map_together(reports.source.spark, clean, [kind for kind in kinds if kind.name in names])
 
 
 def write_skipped_files(reports: Reports, output: str) -> DataFrame:

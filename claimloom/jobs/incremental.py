@@ -97,7 +97,7 @@ def upsert_current_claims(
     loads = DailyLoads(spark, f"{table}/versions")
     source = loads.pending(open_files(spark, landing), redo)
     reports = inspect_reports(source).routed(CLAIMS).stored()
-    rows = cleaned_values(reports.blocks(together=["run_date"]), Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")))
+    rows = cleaned_values(reports, Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")), together=["run_date"])
     staged = materialize(rows.withColumn("usable_id", parse_id(F.col("claim_id"))), "claims", ["run_date"])
 
     side_tables = {
@@ -139,7 +139,7 @@ def append_new_denials(
     loads = DailyLoads(spark, table)
     source = loads.pending(open_files(spark, landing), redo)
     identity = ["site_id", *DENIAL_IDENTITY]
-    rows = cleaned_values(inspect_reports(source).routed(DENIALS).blocks(), Layout(DENIAL_IDENTITY))
+    rows = cleaned_values(inspect_reports(source).routed(DENIALS), Layout(DENIAL_IDENTITY))
     # Every export repeats the whole history, so keeping each denial's first day alone shrinks the loads many times.
     sightings = rows.groupBy(*identity).agg(F.min("run_date").alias("first_run"))
     staged = materialize(sightings, "denials", ["first_run"])

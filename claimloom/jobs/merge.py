@@ -59,7 +59,7 @@ def _merge_complete_groups(reports: Reports, group: tuple[str, ...], target: str
     complete = manifest.groupBy(*group).agg(F.bool_and(is_readable()).alias("complete")).where("complete")
     chosen = reports.choose(spread_join(manifest, complete, group, ["file_name"])).stored()
     layout = Layout(union_names(chosen.manifest, [*group, "file_name"]), group)
-    published = publish_dataset(merged_rows(chosen.blocks(), layout), target, CLAIMS.object_name, "parquet", retry)
+    published = publish_dataset(merged_rows(chosen, layout), target, CLAIMS.object_name, "parquet", retry)
     validation = validate_parquet(spark, f"{target}/{CLAIMS.object_name}", skip=group)
     log.info("%s reads back with the schema %s", CLAIMS.object_name, published.schema.simpleString())
     return Merge(published, failed, validation)

@@ -54,7 +54,7 @@ def load_typed_claims(spark: SparkSession, landing: str | FileSource, output: st
     The partition ``verdict=sound`` is the typed table. ``verdict=quarantined`` holds the rows with a
     malformed id, date or amount, each with its file and with the text of all its cells in ``original``.
     """
-    blocks = cleaned_blocks(inspect_reports(open_files(spark, landing)).routed(CLAIMS).blocks())
+    blocks = cleaned_blocks(inspect_reports(open_files(spark, landing)).routed(CLAIMS))
     located = blocks.select(*FILE_KEY, "columns", cell_positions(CLAIM_COLUMNS).alias("positions"), "records")
     text = {name: F.get("cells", F.col("positions")[index]) for index, name in enumerate(CLAIM_COLUMNS)}
     typed = unnest(located, "records", "cells").withColumns(text).withColumns(typed_claim_columns())

@@ -7,7 +7,7 @@ padding both stay. Repeats count only within one file. A small file is a single
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from claimloom.functions import records
 from claimloom.functions.columns import named
 from claimloom.functions.text import null_if_token, strip
 from claimloom.operators.union import Layout, union_reports
+from claimloom.sources.reports import Reports
 
 # So many blocks of a large file go to one task, which keeps the files written from them from being tiny.
 BLOCKS_PER_SHARE = 16
@@ -29,12 +30,15 @@ def null_missing_cells(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("records", _nulled_records())
 
 
-def dedup_within_file(blocks: DataFrame) -> DataFrame:
+def dedup_within_file(blocks: DataFrame, any_split: bool = True) -> DataFrame:
     """In each file, keep one of the records that are equal in all cells.
 
     Every block stays, with its other columns; but a record may end up in another block of its file.
+    A caller who knows that no file is split can say so, and gets a smaller plan.
     """
     thinned = blocks.withColumn("records", _distinct_records())
+    if not any_split:
+        return thinned
     return thinned.where("NOT is_split").unionByName(_dedup_across_blocks(thinned.where("is_split")))
 
 
@@ -61,34 +65,34 @@ def _dedup_across_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def kept_records(blocks: DataFrame) -> DataFrame:
-    """The records that cleaning keeps, not yet stripped."""
-    return dedup_within_file(null_missing_cells(blocks))
+def kept_records(reports: Reports, together: Sequence[str] = ()) -> DataFrame:
+    """Blocks of the records that cleaning keeps, not yet stripped."""
+    return dedup_within_file(null_missing_cells(reports.blocks(together)), reports.any_split)
 
 
-def cleaned_blocks(blocks: DataFrame) -> DataFrame:
-    """The cleaned records, still in blocks."""
-    return kept_records(blocks).withColumn("records", records.stripped(F.col("records")))
+def cleaned_blocks(reports: Reports) -> DataFrame:
+    """Blocks of the cleaned records."""
+    return kept_records(reports).withColumn("records", records.stripped(F.col("records")))
 
 
-def count_cleaned_rows(blocks: DataFrame) -> DataFrame:
-    """Replace each block's records by ``n_rows``. A file's blocks add up to the rows that cleaning keeps of it."""
-    return kept_records(blocks).withColumn("n_rows", F.size("records").cast("bigint")).drop("records")
+def count_cleaned_rows(reports: Reports) -> DataFrame:
+    """Blocks with ``n_rows`` instead of records. A file's blocks add up to the rows that cleaning keeps of it."""
+    return kept_records(reports).withColumn("n_rows", F.size("records").cast("bigint")).drop("records")
 
 
-def cleaned_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
+def cleaned_rows(reports: Reports, layout: Layout, together: Sequence[str] = ()) -> DataFrame:
     """The cleaned rows of all files as one table. All cells decide what a repeat is, also those not in the layout."""
-    return union_reports(kept_records(blocks), layout, strip)
+    return union_reports(kept_records(reports, together), layout, strip)
 
 
-def merged_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
+def merged_rows(reports: Reports, layout: Layout) -> DataFrame:
     """The records of all files as one table, with missing values as null and nothing else changed."""
-    return union_reports(null_missing_cells(blocks), layout)
+    return union_reports(null_missing_cells(reports.blocks()), layout)
 
 
-def cleaned_values(blocks: DataFrame, layout: Layout) -> DataFrame:
+def cleaned_values(reports: Reports, layout: Layout, together: Sequence[str] = ()) -> DataFrame:
     """``cleaned_rows`` with the repeats left in: cheaper, for work that repeats do not affect."""
-    return union_reports(blocks, layout, lambda cell: strip(null_if_token(cell)))
+    return union_reports(reports.blocks(together), layout, lambda cell: strip(null_if_token(cell)))
 
 
 def normalize_null_tokens(table: DataFrame, skip: Collection[str] = ()) -> DataFrame:

@@ -53,7 +53,7 @@ def scan_typed_csv(reports: Reports) -> DataFrame:
     """The uncleaned rows of the readable files as one table, each column in the type that all its cells fit."""
     readable = reports.readable().stored()
     layout = Layout(union_names(readable.manifest))
-    rows = merged_rows(readable.blocks(), layout)
+    rows = merged_rows(readable, layout)
     if not layout.names:
         return rows
     types = rows.agg(*(inference.type_of_column(layout.column(name)) for name in layout.names)).first()

@@ -105,6 +105,12 @@ class FileSource(ABC):
     def _small(self, files: DataFrame) -> DataFrame:
         return files.where(F.col("size_bytes") <= small_file_bytes(self.spark))
 
+    def _spread_few(self, files: DataFrame, together: Sequence[str]) -> DataFrame:
+        """Files that add up to no more than one share cannot overload a task, so their sizes need no weighing."""
+        if together:
+            return files.repartitionByRange(task_slots(self.spark), *together, *self.path_columns)
+        return spread(files, *self.path_columns)
+
 
 class ListedFiles(FileSource):
     """Files on a file system, named by rows with ``path`` and ``size_bytes``. Bytes added since are not read."""
@@ -112,7 +118,7 @@ class ListedFiles(FileSource):
     def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         files = self._small(self.files if chosen is None else chosen)
         if self.sizes.total <= BYTES_PER_SHARE:
-            return read_bytes(spread(files, "site_id" if together else "path"), F.lit(0), "size_bytes")
+            return read_bytes(self._spread_few(files, together), F.lit(0), "size_bytes")
         n_tasks = self.task_count((self.sizes if chosen is None else Sizes.of(files)).total)
         files = _in_shares(files, together, n_tasks) if together else files.repartition(n_tasks, "path")
         return read_bytes(files, F.lit(0), "size_bytes")
@@ -144,9 +150,9 @@ class FileArchive(FileSource):
         files = self._small(self.files)
         if chosen is not None:
             files = files.select(*self.path_columns, "raw_content").join(chosen, self.path_columns)
-        if not together:
-            return self.on_all_cores(files)
-        return spread(files, "site_id") if self.sizes.total <= BYTES_PER_SHARE else files.hint("rebalance", *together)
+        if self.sizes.total <= BYTES_PER_SHARE:
+            return self._spread_few(files, together)
+        return files.hint("rebalance", *together) if together else self.on_all_cores(files)
 
     def read_first_lines(self) -> DataFrame:
         return self.files

@@ -55,6 +55,10 @@ class Reports:
     small_files: DataFrame | None
     large_blocks: DataFrame | None
 
+    @property
+    def any_split(self) -> bool:
+        return self.large_blocks is not None
+
     def where(self, wanted: Column) -> Reports:
         return self.map_files(lambda files: files.where(wanted))
 

@@ -53,12 +53,13 @@ def split_at_records(source: FileSource, has_banner: bool) -> DataFrame:
     Block 0 holds the banner and the header. Every other block begins with the line end before its
     first record, so it reads like a file whose line 1 is blank.
     """
-    text = F.decode(csv_text.without_mark(F.col("raw_content")), "ISO-8859-1")
+    content = read_ranges(source, _split_at_lines(source))
+    decoded = evaluate_once(content, text=F.decode(csv_text.without_mark(F.col("raw_content")), "ISO-8859-1"))
     pieces = evaluate_once(
-        read_ranges(source, _split_at_lines(source)),
-        if_outside=_ending(text, has_banner),
-        if_inside=_ending(F.concat(F.lit('"'), text), has_banner=False),
-    ).drop("raw_content")
+        decoded,
+        if_outside=_ending(F.col("text"), has_banner),
+        if_inside=_ending(F.concat(F.lit('"'), "text"), has_banner=False),
+    ).drop("raw_content", "text")
 
     # A piece keeps the state, flips it, or forces it whatever it was. So the state at its start is
     # the parity of the pieces that turn outside into inside, counted from the last one that forces.
@@ -101,9 +102,10 @@ def _ending(text: Column, has_banner: bool) -> Column:
     """
 
     def describe(whole: Column) -> Column:
-        n_left_over = F.length(text) - F.length(whole)
         has_record = csv_text.first_record(whole, has_banner) != ""
-        return F.struct((n_left_over > 0).alias("is_open"), F.when(has_record, n_left_over).alias("n_left_over"))
+        is_open = F.octet_length(whole) < F.octet_length(text)
+        n_left_over = F.when(is_open, F.length(text) - F.length(whole)).otherwise(0)
+        return F.struct(is_open.alias("is_open"), F.when(has_record, n_left_over).alias("n_left_over"))
 
     return let(csv_text.whole_records(text, has_banner), describe)
 

@@ -49,7 +49,7 @@ class ReportFileStream(StreamJob):
 
         def add(kind: ReportKind) -> None:
             layout = Layout.of(self._schema(kind, before=batch_id)).extended(names[kind.name])
-            self.table(kind.dataset).write(batch_id, cleaned_rows(reports.routed(kind).blocks(), layout))
+            self.table(kind.dataset).write(batch_id, cleaned_rows(reports.routed(kind), layout))
 
         run_together(self.spark, add, [kind for kind in self.kinds if kind.name in names])
 
