@@ -31,7 +31,7 @@ def restore_archive(archive: FileArchive, root: str) -> None:
     if "modified_at" in archive.files.columns:
         since_epoch = F.col("modified_at") - F.lit("1970-01-01").cast("timestamp_ntz")
         arguments.append((since_epoch.cast("decimal(20,6)") * 1_000_000).cast("bigint"))
-    for_each(archive.on_all_cores(archive.files), TaskFiles.write, *arguments)
+    for_each(archive.read_all(), TaskFiles.write, *arguments)
 
 
 def publish_blocks(

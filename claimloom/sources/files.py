@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple, Self
@@ -35,8 +35,8 @@ DEFAULT_SMALL_FILE_BYTES = 4 << 20
 MAX_BLOCK_BYTES = 64 << 20
 
 BYTES_PER_TASK = 128 << 20
-# Files that are to stay together are divided among tasks only in shares of about this size.
-BYTES_PER_SHARE = 32 << 20
+# A group of files is divided into shares, of which a task takes about this many. That evens out the tasks.
+SHARES_PER_TASK = 4
 
 
 def small_file_bytes(spark: SparkSession) -> int:
@@ -83,62 +83,67 @@ class FileSource(ABC):
         limit = small_file_bytes(self.spark)
         return self._with_paths(self.files.where(F.col("size_bytes") > limit)) if self.sizes.largest > limit else None
 
-    @abstractmethod
     def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         """The small files with their ``raw_content``: all, or those in ``chosen`` with the columns they have there.
 
         Files that agree in the columns ``together`` go to as few tasks as balance allows, so a
         write that is partitioned by these columns makes few files without shuffling any record.
         """
+        is_small = F.col("size_bytes") <= small_file_bytes(self.spark)
+        files = (self.files if chosen is None else chosen).where(is_small)
+        # Files that add up to a single share cannot overload a task, so they need no weighing.
+        is_light = self.sizes.total <= BYTES_PER_TASK // SHARES_PER_TASK
+        n_bytes = self.sizes.total if is_light or chosen is None else Sizes.of(files).total
+        n_tasks = self.task_count(n_bytes)
+        if not together:
+            return self._read_anywhere(files, n_tasks)
+        if is_light:
+            return self._read(files, lambda rows: rows.repartitionByRange(n_tasks, *together, *self.path_columns))
+        assigned = self._assign_tasks(files, together, n_tasks, max(n_bytes / n_tasks / SHARES_PER_TASK, 1))
+        return self._read(assigned, lambda rows: rows.repartitionById(n_tasks, "_task").drop("_task"))
 
     @abstractmethod
     def read_first_lines(self) -> DataFrame:
         """Every file, of any size, with a ``raw_content`` that reaches at least to the end of line 1."""
 
-    @abstractmethod
-    def _with_paths(self, files: DataFrame) -> DataFrame: ...
-
     def task_count(self, n_bytes: int) -> int:
         """How many tasks should share this many bytes."""
         return max(task_slots(self.spark), math.ceil(n_bytes / BYTES_PER_TASK))
 
-    def _small(self, files: DataFrame) -> DataFrame:
-        return files.where(F.col("size_bytes") <= small_file_bytes(self.spark))
+    def _assign_tasks(self, files: DataFrame, together: Sequence[str], n_tasks: int, share_bytes: float) -> DataFrame:
+        """Add ``_task``. A group takes as many consecutive tasks as it has shares, from one that its key picks."""
+        n_shares = F.floor(F.sum("size_bytes") / share_bytes) + 1
+        groups = files.groupBy(*together).agg(n_shares.alias("_n_shares"))
+        share = F.pmod(F.xxhash64(*self.path_columns), F.col("_n_shares"))
+        task = F.pmod(F.hash(*together) + share, F.lit(n_tasks)).cast("int")
+        return spread_join(files, groups, together, self.path_columns).withColumn("_task", task).drop("_n_shares")
 
-    def _spread_few(self, files: DataFrame, together: Sequence[str]) -> DataFrame:
-        """Files that add up to no more than one share cannot overload a task, so their sizes need no weighing."""
-        if together:
-            return files.repartitionByRange(task_slots(self.spark), *together, *self.path_columns)
-        return spread(files, *self.path_columns)
+    def _read_anywhere(self, files: DataFrame, n_tasks: int) -> DataFrame:
+        return self._read(files, lambda rows: rows.repartition(n_tasks, *self.path_columns))
+
+    @abstractmethod
+    def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The files with their bytes, in the tasks that ``divide`` puts them in."""
+
+    @abstractmethod
+    def _with_paths(self, files: DataFrame) -> DataFrame: ...
 
 
 class ListedFiles(FileSource):
     """Files on a file system, named by rows with ``path`` and ``size_bytes``. Bytes added since are not read."""
 
-    def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
-        files = self._small(self.files if chosen is None else chosen)
-        if self.sizes.total <= BYTES_PER_SHARE:
-            return read_bytes(self._spread_few(files, together), F.lit(0), "size_bytes")
-        n_tasks = self.task_count((self.sizes if chosen is None else Sizes.of(files)).total)
-        files = _in_shares(files, together, n_tasks) if together else files.repartition(n_tasks, "path")
-        return read_bytes(files, F.lit(0), "size_bytes")
-
     def read_first_lines(self) -> DataFrame:
         files = self.files.repartition(self.task_count(self.sizes.total), "path")
         line = pa.field("raw_content", pa.binary())
         return with_result(files, line, TaskFiles.read_first_line, "path", "size_bytes", F.lit(MAX_BLOCK_BYTES))
 
+    def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return read_bytes(divide(files), F.lit(0), "size_bytes")
+
     def _with_paths(self, files: DataFrame) -> DataFrame:
         return files
 
 
-def _in_shares(files: DataFrame, together: Sequence[str], n_tasks: int) -> DataFrame:
-    """Partition by group, with a salt that divides each group into as many shares as its bytes call for."""
-    n_shares = F.floor(F.sum("size_bytes") / BYTES_PER_SHARE) + 1
-    salted = spread_join(files, files.groupBy(*together).agg(n_shares.alias("_n_shares")), together, ["path"])
-    return salted.repartition(n_tasks, *together, F.pmod(F.xxhash64("path"), F.col("_n_shares"))).drop("_n_shares")
-
-
 class FileArchive(FileSource):
     """Files kept as rows of a table, with their bytes in ``raw_content``. A stored ``size_bytes`` saves a scan."""
 
@@ -146,21 +151,23 @@ class FileArchive(FileSource):
         size = F.octet_length("raw_content").cast("bigint")
         super().__init__(table if "size_bytes" in table.columns else table.withColumn("size_bytes", size))
 
-    def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
-        files = self._small(self.files)
-        if chosen is not None:
-            files = files.select(*self.path_columns, "raw_content").join(chosen, self.path_columns)
-        if self.sizes.total <= BYTES_PER_SHARE:
-            return self._spread_few(files, together)
-        return files.hint("rebalance", *together) if together else self.on_all_cores(files)
+    def read_all(self) -> DataFrame:
+        """Every file, also a large one, with all its bytes."""
+        return self._read_anywhere(self.files, self.task_count(self.sizes.total))
 
     def read_first_lines(self) -> DataFrame:
         return self.files
 
-    def on_all_cores(self, files: DataFrame) -> DataFrame:
-        """Work on files costs far more than their scan, so an archive with fewer splits than cores is shuffled."""
-        has_few_splits = self.task_count(self.sizes.total) == task_slots(self.spark)
-        return spread(files, *self.path_columns) if has_few_splits else files
+    def _read_anywhere(self, files: DataFrame, n_tasks: int) -> DataFrame:
+        """An archive with work for every core is read in its own splits. Only a smaller one is shuffled."""
+        if n_tasks > task_slots(self.spark):
+            return self._read(files, lambda rows: rows)
+        return super()._read_anywhere(files, n_tasks)
+
+    def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if "raw_content" not in files.columns:
+            files = self.files.select(*self.path_columns, "raw_content").join(files, self.path_columns)
+        return divide(files)
 
     def _with_paths(self, files: DataFrame) -> DataFrame:
         """Tasks cannot share one cell of a table, so a large file is first copied to the working folder."""
