@@ -8,15 +8,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from claimloom.session import build_session
-from claimloom.storage.scratch import scratch_space
+from claimloom.sources.files import SMALL_FILE_SETTING
+from tests.support.tables import awkward_tables as build_awkward_tables
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "4",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
+        # The tests are short, so the JVM's quick compiler alone finishes them sooner.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Not UTC, and with daylight saving time: no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -27,12 +31,25 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def spark(session: SparkSession) -> Iterator[SparkSession]:
-    with scratch_space(session):
-        yield session
+@pytest.fixture(params=["whole", "split"])
+def any_file_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Run a test twice: with its files read whole, and with nearly all of them split into tiny blocks."""
+    if request.param == "split":
+        spark.conf.set(SMALL_FILE_SETTING, 40)
+    yield
+    spark.conf.unset(SMALL_FILE_SETTING)
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), build_awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,16 +1,71 @@
-"""Every query that has a statement in SQL returns exactly that statement's columns and rows."""
+"""Every query runs on all data folders, and returns exactly the columns and rows of its SQL if it has any."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from claimloom.plans.catalog import QUERIES
 from claimloom.plans.sql import stated_results
+from claimloom.sources.files import SMALL_FILE_SETTING
+from claimloom.storage.scratch import scratch_space
 from tests.support.compare import assert_matches_sql
 
 STATEMENTS = stated_results()
 
+# The queries whose own logic has to add up the blocks of a split file.
+BLOCK_AWARE = (
+    "cleaning_ledger",
+    "column_profile",
+    "consolidate_one_day",
+    "identical_downloads",
+    "infer_column_types",
+    "overlapping_files",
+    "parse_report_records",
+    "publish_single_csv",
+    "rewrite_typed_reports",
+    "stream_latest_dataset",
+    "union_column_order",
+)
+CASES = [(name, tables, False) for tables in ("sample_tables", "awkward_tables", "empty_tables") for name in QUERIES]
+CASES += [(name, "awkward_tables", True) for name in BLOCK_AWARE]
+
+
+def check(spark: SparkSession, name: str, data_dir: str, split: bool) -> None:
+    session = spark.newSession()
+    if split:
+        session.conf.set(SMALL_FILE_SETTING, 400)
+    with scratch_space(session):
+        result = QUERIES[name](session, data_dir)
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], data_dir)
+        else:
+            result.collect()
+
+
+@pytest.fixture(scope="module")
+def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """Start the selected cases a few at a time. On such small tables each mostly waits for its next stage."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.originalname == "test_query"]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables, split): pool.submit(check, spark, name, request.getfixturevalue(tables), split)
+        for name, tables, split in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[0]}-{case[1]}{'-split' * case[2]}")
+def test_query(checks, case):
+    checks[case].result()
+
+
+def test_every_statement_belongs_to_a_query():
+    assert STATEMENTS.keys() <= QUERIES.keys()
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(QUERIES[name](spark, sample_tables), STATEMENTS[name], sample_tables)
+def test_every_query_says_what_it_returns():
+    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
