@@ -92,6 +92,34 @@ def claim_window_coverage(reports: Reports, rule: WindowRule = WindowRule()) ->
     return windows.withColumn("verdict", verdict)
 
 
+def exports_to_repeat(
+    reports: Reports, rule: WindowRule = WindowRule(), kinds: Sequence[ReportKind] = DEFAULT_KINDS
+) -> DataFrame:
+    """The requests to send again: exports of which a site's newest run has no row, although an earlier run had.
+
+    The portal may accept a request whose file then never lands or is unreadable. A window that has
+    always been empty is not asked for. Bounds are written as the export form takes them.
+    """
+    rows = cleaned_values(reports.routed(), Layout(("claim_created_date",), (*RUN_KEY, "kind")))
+    day, is_windowed = F.col("day"), F.col("kind") == CLAIMS.name
+    start = F.when(~is_windowed, F.lit(rule.start)).when(day < F.col("run_date"), rule.window_start(day))
+    exports = (
+        evaluate_once(rows, day=F.when(is_windowed, parse_date(F.col("claim_created_date"))))
+        .groupBy("site_id", "kind", start.alias("start"))
+        .agg(F.max("run_date").alias("last_delivered"))
+        .join(newest_runs(reports.runs()), "site_id")
+        .where((F.col("last_delivered") < F.col("run_date")) & (F.col("start") < F.col("run_date")))
+    )
+    next_start = F.when(is_windowed, F.array_min(F.filter(F.lit(rule.starts), lambda other: other > F.col("start"))))
+    return exports.select(
+        *RUN_KEY,
+        F.coalesce(*(F.when(F.col("kind") == kind.name, kind.report_name) for kind in kinds)).alias("report_name"),
+        F.date_format("start", "MMddyyyy").alias("start_text"),
+        F.date_format(F.date_sub(F.least(next_start, "run_date"), 1), "MMddyyyy").alias("end_text"),
+        "last_delivered",
+    )
+
+
 def run_volume_change(reports: Reports, min_percent: int = 90, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
     """For every run and kind, its cleaned rows against the site's run before, and whether they ``shrunk``."""
     counts = (

@@ -44,6 +44,12 @@ def money_total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def utc_now() -> Column:
+    """The time of the query or micro-batch in UTC and without a zone, as files' modification times are listed."""
+    since_epoch = F.make_dt_interval(secs=F.current_timestamp().cast("decimal(18,6)"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+
+
 def as_date(value: date | str) -> date:
     """A date parameter, given as a date or as MMDDYYYY. Anything else raises ``ValueError``."""
     if isinstance(value, date):

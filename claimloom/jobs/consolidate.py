@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
 from claimloom.functions.values import as_date, compact_date
+from claimloom.learning.column_matching import apply_renames, match_renamed_columns
 from claimloom.operators.clean import cleaned_rows
 from claimloom.operators.runs import missing_kinds
 from claimloom.operators.union import Layout, stack_kinds, union_names_by_kind
@@ -20,7 +21,8 @@ from claimloom.sinks.formats import write_dataset
 from claimloom.sinks.publish import Dataset, publish_datasets
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.snapshots import write_run_snapshot
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files
 from claimloom.sources.reports import Reports, inspect_reports, skipped_files
 from claimloom.storage.hadoop import HadoopFiles
 
@@ -69,6 +71,7 @@ def consolidate_reports(
     only: Sequence[ReportKind] | None = None,
     run_date: date | str | None = None,
     keep_snapshots: bool = True,
+    match_columns: bool = False,
     require_all_kinds: bool = False,
     retry: RetryPolicy = RetryPolicy(),
 ) -> Consolidation:
@@ -76,7 +79,8 @@ def consolidate_reports(
 
     ``kinds`` are the title rules; ``only`` limits the output to some of them. Under ``output`` the
     job writes ``skipped_files``, ``snapshots/<dataset>/run_date=<day>`` and ``published/<dataset>``.
-    A kind of which there is no file at all keeps its earlier publication.
+    A kind of which there is no file at all keeps its earlier publication. With ``match_columns``, a
+    column that is recognised as a known one under another name is merged into that.
     """
     wanted = list(only or kinds)
     is_wanted = F.col("kind").isNull() | F.col("kind").isin(*(kind.name for kind in wanted))
@@ -85,9 +89,11 @@ def consolidate_reports(
     _report_missing(missing, require_all_kinds)
 
     skipped = write_skipped_files(reports, output)
+    if match_columns:
+        reports = apply_renames(reports, match_renamed_columns(reports)).stored()
     rows = cleaned_datasets(reports, wanted, together=["run_date"] if keep_snapshots else [])
     if keep_snapshots:
-        rows = map_together(spark, lambda kind: write_run_snapshot(rows[kind], f"{output}/snapshots/{kind.dataset}"), rows)
+        rows = _write_snapshots(spark, rows, f"{output}/snapshots")
 
     HadoopFiles(spark).make_folder(f"{output}/published")
     datasets = [Dataset(rows[kind], kind.object_name, kind.file_format) for kind in rows]
@@ -96,6 +102,11 @@ def consolidate_reports(
     return Consolidation(nothing | published, skipped, missing)
 
 
+def _write_snapshots(spark: SparkSession, rows: dict[ReportKind, DataFrame], store: str) -> dict[ReportKind, DataFrame]:
+    """Returns the rows as stored, so that publishing them parses no file again."""
+    return map_together(spark, lambda kind: write_run_snapshot(rows[kind], f"{store}/{kind.dataset}"), rows)
+
+
 def _report_missing(missing: DataFrame, fail: bool) -> None:
     counts = missing.groupBy("kind").count().collect()
     if counts:

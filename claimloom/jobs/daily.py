@@ -27,7 +27,8 @@ from claimloom.sinks.publish import (
 )
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.snapshots import write_run_snapshot
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files
 from claimloom.sources.reports import inspect_reports
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize

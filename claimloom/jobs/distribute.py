@@ -18,7 +18,8 @@ from claimloom.sinks.files import publish_single_csv
 from claimloom.sinks.publish import OwnedDataset, publish_per_owner
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.steps import StepTable
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files
 from claimloom.sources.naming import list_report_files, with_run_date
 from claimloom.sources.reports import Reports, inspect_reports, is_routed
 from claimloom.sources.tables import empty_table
@@ -77,7 +78,7 @@ def resume_publication(
     due = plan.where(F.col("action") == "published").select("site_id", "kind")
     chosen = reports.choose(spread_join(reports.manifest, due, ["site_id", "kind"], ["file_name"])).stored()
     outcome = plan.join(publish_site_datasets(chosen, target, kinds, retry), ["site_id", "kind"], "left")
-    log.write(len(log.finished()), outcome.where(F.col("action") == "published").select(*key, "n_rows"))
+    log.append(outcome.where(F.col("action") == "published").select(*key, "n_rows"))
     return outcome.select(*key, "action", "n_rows")
 
 

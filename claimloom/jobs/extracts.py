@@ -42,8 +42,7 @@ def refresh_changed_windows(
     """
     spark, as_of, parts = claims.sparkSession, as_date(as_of), ["site_id", "window_start"]
     loads = StepTable(spark, f"{store}/loads")
-    finished = loads.finished()
-    reached = max(map(as_date, finished.values()), default=None)
+    reached = max(map(as_date, loads.finished().values()), default=None)
     if reached is not None and as_of < reached:
         raise ValueError(f"the store is already at {reached} and cannot go back to {as_of}")
 
@@ -51,7 +50,7 @@ def refresh_changed_windows(
     gained = (load if reached is None else load.where(~_known_before(reached))).select(*parts).distinct()
     changed = load if reached is None else spread_join(load, gained, parts, ["claim_id"])
     replace_partitions(cluster_for_write(changed.distinct(), parts, claims.count()), f"{store}/claims", parts)
-    loads.write(len(finished), gained, compact_date(as_of))
+    loads.append(gained, compact_date(as_of))
     return read_dataset(spark, f"{store}/claims", "parquet", load.schema)
 
 

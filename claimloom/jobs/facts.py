@@ -8,7 +8,8 @@ from claimloom.analytics.changes import claim_status_history
 from claimloom.analytics.lifecycle import claim_lifecycle
 from claimloom.operators.runs import newest_runs, reports_of_runs, runs_with_all_kinds
 from claimloom.sinks.formats import write_dataset
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files
 from claimloom.sources.reports import inspect_reports
 
 

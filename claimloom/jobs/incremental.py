@@ -28,7 +28,8 @@ from claimloom.session import map_together, run_together
 from claimloom.sinks.formats import read_dataset
 from claimloom.sinks.snapshots import replace_partitions, write_run_snapshot
 from claimloom.sinks.steps import StepTable
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files
 from claimloom.sources.naming import list_report_files
 from claimloom.sources.reports import inspect_reports
 from claimloom.storage.scratch import materialize
@@ -76,9 +77,8 @@ class DailyLoads:
         return source.where(~F.col("folder").isin(*done)) if done else source
 
     def add(self, day: date, rows: DataFrame) -> None:
-        step = max(self.finished, default=-1) + 1
-        self.steps.write(step, rows, compact_date(day))
-        self.finished[step] = compact_date(day)
+        label = compact_date(day)
+        self.finished[self.steps.append(rows, label)] = label
 
 
 def _run_dates(source: FileSource) -> list[date]:

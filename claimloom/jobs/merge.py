@@ -17,7 +17,8 @@ from claimloom.sinks.formats import write_dataset
 from claimloom.sinks.publish import publish_dataset
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.verify import validate_parquet
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files, open_site_files
 from claimloom.sources.reports import Reports, inspect_files, inspect_reports, is_readable
 from claimloom.storage.hadoop import HadoopFiles
 
@@ -37,7 +38,7 @@ def merge_plain_files(
     spark: SparkSession, folder: str | FileSource, target: str, retry: RetryPolicy = RetryPolicy()
 ) -> Merge:
     """Merge the banner-less files at ``folder/<site_id>/``. A site with an unreadable file is left out whole."""
-    reports = inspect_files(open_files(spark, folder, run_folders=False), has_banner=False)
+    reports = inspect_files(open_site_files(spark, folder), has_banner=False)
     return _merge_complete_groups(reports, ("site_id",), target, retry)
 
 

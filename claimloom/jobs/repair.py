@@ -16,7 +16,8 @@ from claimloom.jobs.consolidate import cleaned_datasets
 from claimloom.operators.union import stack_kinds
 from claimloom.session import map_together, run_together
 from claimloom.sinks.formats import write_dataset, write_parquet
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files
 from claimloom.sources.naming import file_identity
 from claimloom.sources.recoding import as_utf8
 from claimloom.sources.reports import Reports, inspect_reports, is_readable

@@ -18,7 +18,8 @@ from claimloom.operators.union import cell_positions
 from claimloom.sinks.files import publish_blocks
 from claimloom.sinks.formats import write_dataset
 from claimloom.sinks.retry import RetryPolicy
-from claimloom.sources.files import FileSource, open_files
+from claimloom.sources.files import FileSource
+from claimloom.sources.landing import open_files
 from claimloom.sources.reports import inspect_reports
 from claimloom.storage.hadoop import HadoopFiles
 

@@ -91,6 +91,24 @@ def new_files(polls: DataFrame) -> DataFrame:
     return compared.where(F.col("first_poll_no") > F.col("baseline")).drop("baseline")
 
 
+def stalled_downloads(polls: DataFrame) -> DataFrame:
+    """The downloads that still have their partial name at the run's last poll, at a size that was seen before.
+
+    Such a run never completes by waiting. ``idle_since`` is when that size was first seen.
+    """
+    samples = with_run_date(polls)
+    last_polls = samples.groupBy(*RUN_KEY).agg(F.max("poll_no").alias("poll_no"))
+    sizes = (
+        samples.where(F.col("file_name").endswith(PARTIAL_SUFFIX) & F.col("size_bytes").isNotNull())
+        .groupBy(*FILE_KEY, "size_bytes")
+        .agg(F.min("polled_at").alias("idle_since"), F.max("polled_at").alias("seen"), F.max("poll_no").alias("poll_no"))
+        .where(F.col("seen") > F.col("idle_since"))
+    )
+    idle_seconds = (F.col("seen") - F.col("idle_since")).cast("bigint")
+    current = spread_join(sizes, last_polls, [*RUN_KEY, "poll_no"], ["file_name"])
+    return current.select(*FILE_KEY, "size_bytes", "idle_since", idle_seconds.alias("idle_seconds"))
+
+
 def settle_in_blocks(polls: DataFrame, n_samples: int = STRICT_SAMPLES) -> DataFrame:
     """Summarise each name's polls in blocks of ``POLLS_PER_BLOCK``; works on a stream too.
 

@@ -20,7 +20,8 @@ from claimloom.operators.clean import null_missing_cells
 from claimloom.operators.typed import CLAIM_PARSERS
 from claimloom.operators.union import report_columns, stack_kinds
 from claimloom.plans.inputs import SINGLE_DAY, archive, restored_folder
-from claimloom.sources.files import ListedFiles, open_files
+from claimloom.sources.files import ListedFiles
+from claimloom.sources.landing import open_files
 from claimloom.sources.naming import folder_date
 from claimloom.sources.reports import inspect_files
 from claimloom.storage.scratch import new_folder
@@ -28,7 +29,17 @@ from claimloom.storage.scratch import new_folder
 
 def consolidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and publish all three datasets; per run, kind and column, how much text was written."""
-    result = consolidate.consolidate_reports(spark, restored_folder(spark, data_dir), new_folder(spark, "output"))
+    landing, output = restored_folder(spark, data_dir), new_folder(spark, "output")
+    return _text_written(consolidate.consolidate_reports(spark, landing, output))
+
+
+def consolidate_matched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate with renamed and padded columns merged into the known ones; how much text each column got."""
+    files, output = archive(spark, data_dir), new_folder(spark, "output")
+    return _text_written(consolidate.consolidate_reports(spark, files, output, keep_snapshots=False, match_columns=True))
+
+
+def _text_written(result: consolidate.Consolidation) -> DataFrame:
     summary = stack_kinds({kind: filled_columns(rows) for kind, rows in result.datasets.items()})
     return summary.select(*RUN_KEY, "kind", "column_name", "n_rows", "n_filled", "n_chars")
 

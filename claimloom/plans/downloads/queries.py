@@ -22,6 +22,11 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.new_files(read_table(spark, data_dir, "folder_polls"))
 
 
+def stalled_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unfinished downloads that have stopped growing, and for how long."""
+    return polls.stalled_downloads(read_table(spark, data_dir, "folder_polls"))
+
+
 def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's uploads really succeeded."""
     return uploads.upload_outcomes(read_table(spark, data_dir, "upload_attempts"))

@@ -9,7 +9,7 @@ from claimloom.learning import column_matching
 from claimloom.operators import typed
 from claimloom.plans.inputs import archive, landed_reports, restored_folder, with_file_ids
 from claimloom.sources import reports
-from claimloom.sources.files import open_files
+from claimloom.sources.landing import open_files
 from claimloom.storage.scratch import new_folder
 
 

@@ -10,7 +10,7 @@ from claimloom.functions.values import MONEY_TOTAL
 from claimloom.jobs import daily, distribute
 from claimloom.operators.union import stack_kinds
 from claimloom.plans.inputs import AS_OF, HISTORY, WINDOWS, archive, restored_folder
-from claimloom.sources.files import open_files
+from claimloom.sources.landing import open_site_files
 from claimloom.sources.published import read_record_texts
 from claimloom.sources.tables import read_table, read_tables
 from claimloom.storage.scratch import new_folder
@@ -71,5 +71,5 @@ def publish_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each site's denials as one CSV file; the exact text of every record in those files."""
     target = new_folder(spark, "target")
     distribute.publish_denials_files(read_table(spark, data_dir, "denials"), target)
-    files = open_files(spark, target, run_folders=False).where(F.col("file_name") == DENIALS.object_name)
+    files = open_site_files(spark, target).where(F.col("file_name") == DENIALS.object_name)
     return read_record_texts(files).select("site_id", "is_header", "csv_record")

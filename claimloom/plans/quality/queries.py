@@ -43,6 +43,11 @@ def claim_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.claim_window_coverage(landed_reports(spark, data_dir), WINDOWS)
 
 
+def exports_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that each site's newest run lost, as the requests to send again."""
+    return deliveries.exports_to_repeat(landed_reports(spark, data_dir), WINDOWS)
+
+
 def run_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's rows against those of the run before."""
     return deliveries.run_volume_change(landed_reports(spark, data_dir))

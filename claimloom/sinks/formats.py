@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Left unset, this option is NUL to the reader, which then drops that character from cells that hold
+# a quote. A Unicode noncharacter takes its place.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "charToEscapeQuoteEscaping": "\ufdd0"}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -56,7 +59,8 @@ def read_dataset(
     """The dataset at ``path``, or only its folders that match ``pattern``, in the given columns."""
     nested = _nested(schema) if file_format == "csv" else []
     stored = StructType([StructField(field.name, StringType()) if field in nested else field for field in schema])
-    reader = spark.read.format(file_format).schema(stored).options(**(CSV_OPTIONS if file_format == "csv" else {}))
+    options = CSV_READ_OPTIONS if file_format == "csv" else {}
+    reader = spark.read.format(file_format).schema(stored).options(**options)
     if pattern is None:
         rows = reader.load(literal_path(path))
     else:

@@ -32,6 +32,12 @@ class StepTable:
         write_parquet(rows, self._folder(step))
         HadoopFiles(self.spark).touch(f"{self._folder(step)}/_FINISHED-{label}")
 
+    def append(self, rows: DataFrame, label: str = "") -> int:
+        """Write the step after the last finished one, and return its number."""
+        step = max(self.finished(), default=-1) + 1
+        self.write(step, rows, label)
+        return step
+
     def read(self, schema: StructType | str, steps: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given steps, or of all finished ones, with their ``step``."""
         folders = [literal_path(self._folder(step)) for step in (self.finished() if steps is None else steps)]

@@ -1,4 +1,4 @@
-"""Exported files as rows of a DataFrame, from a folder tree or from a table that archives them.
+"""Exported files as rows of a DataFrame, from a file system or from a table that archives them.
 
 A file's row has ``site_id``, ``file_name`` and ``size_bytes``. Files of daily runs also have
 ``folder`` and ``modified_at``. Further columns of an archive are passed along.
@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -20,11 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.values import as_date, compact_date
 from claimloom.operators.skew import spread_join
-from claimloom.session import spread, task_slots
-from claimloom.storage.distributed import for_each, list_entries, read_bytes, with_result
-from claimloom.storage.hadoop import HadoopFiles
+from claimloom.session import task_slots
+from claimloom.storage.distributed import for_each, read_bytes, with_result
 from claimloom.storage.scratch import materialize, new_folder
 from claimloom.storage.tasks import TaskFiles
 
@@ -175,40 +172,3 @@ class FileArchive(FileSource):
         placed = files.withColumn("path", F.concat(F.lit(f"{new_folder(self.spark, 'large-files')}/"), name))
         for_each(placed, TaskFiles.write, "path", "raw_content")
         return materialize(placed.drop("raw_content"), "large-files")
-
-
-def poll_folder(ticks: DataFrame, root: str, run_folders: bool = True, folder: str | None = None) -> DataFrame:
-    """The files at ``root/<site_id>/<folder>/<name>`` when a row of ``ticks``, which may be a stream, is processed.
-
-    Without ``run_folders`` they lie at ``root/<site_id>/<name>``; with ``folder``, no other is listed.
-    Tasks list one level of the tree at a time and share out what they found, so neither the number
-    of sites nor one very large site is a bottleneck.
-    """
-    name = _path_part(-1)
-    top = ticks.select(F.lit(HadoopFiles(ticks.sparkSession).require(root)).alias("path"))
-    folders = list_entries(top).where(F.col("is_folder") & (name.try_cast("bigint").cast("string") == name))
-    location = [_path_part(-2).try_cast("bigint").alias("site_id")]
-    if run_folders:
-        location = [_path_part(-3).try_cast("bigint").alias("site_id"), _path_part(-2).alias("folder")]
-        if folder is None:
-            folders = list_entries(spread(folders, "path")).where("is_folder")
-        else:
-            folders = folders.withColumn("path", F.concat("path", F.lit(f"/{folder}")))
-    entries = list_entries(spread(folders, "path")).where(~F.col("is_folder"))
-    return entries.select(*location, name.alias("file_name"), "modified_at", "size_bytes", "path")
-
-
-def _path_part(position: int) -> Column:
-    return F.split_part("path", F.lit("/"), F.lit(position))
-
-
-def open_files(
-    spark: SparkSession, landing: str | FileSource, run_date: date | str | None = None, run_folders: bool = True
-) -> FileSource:
-    """The files of a landing folder, or of any other source; with ``run_date``, those of that day alone."""
-    folder = None if run_date is None else compact_date(as_date(run_date))
-    if isinstance(landing, FileSource):
-        return landing if folder is None else landing.where(F.col("folder") == folder)
-    listing = poll_folder(spark.range(1, numPartitions=1), str(landing), run_folders, folder)
-    # Stored, so that every later step and retried task sees the same files while more are landing.
-    return ListedFiles(materialize(listing, "listing"))

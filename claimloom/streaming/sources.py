@@ -8,8 +8,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.values import utc_now
 from claimloom.sinks.formats import read_dataset, write_parquet
-from claimloom.sources.files import FileArchive, FileSource, ListedFiles, poll_folder
+from claimloom.sources.files import FileArchive, FileSource, ListedFiles
+from claimloom.sources.landing import list_files, list_folders
 from claimloom.sources.naming import is_report_file
 from claimloom.storage.hadoop import literal_path
 from claimloom.storage.scratch import new_folder
@@ -24,10 +26,9 @@ def watch_folder(spark: SparkSession, landing: str, quiet_seconds: int = 0) -> D
     a file is then taken only once it has not changed for that long.
     """
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    files = poll_folder(ticks, landing).where(is_report_file(any_case=True))
+    files = list_files(list_folders(ticks, landing)).where(is_report_file(any_case=True))
     if quiet_seconds:
-        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        files = files.where(F.col("modified_at") <= now - F.make_dt_interval(secs=F.lit(quiet_seconds)))
+        files = files.where(F.col("modified_at") <= utc_now() - F.make_dt_interval(secs=F.lit(quiet_seconds)))
     return files.dropDuplicates(["path"])
 
 
