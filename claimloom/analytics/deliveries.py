@@ -120,7 +120,9 @@ def exports_to_repeat(
     )
 
 
-def run_volume_change(reports: Reports, min_percent: int = 90, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
+def run_volume_change(
+    reports: Reports, min_percent: int = 90, kinds: Sequence[ReportKind] = DEFAULT_KINDS
+) -> DataFrame:
     """For every run and kind, its cleaned rows against the site's run before, and whether they ``shrunk``."""
     counts = (
         count_cleaned_rows(reports.routed())

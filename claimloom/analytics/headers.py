@@ -72,7 +72,8 @@ def route_by_header(
 
     unrouted = shapes.where(F.col("kind").isNull())
     # Among routed headers with the same shared names, the narrowest is the most similar to any other header.
-    routed = shapes.dropna(subset="kind").groupBy("kind", F.col("shared").alias("other")).agg(F.min("width").alias("other_width"))
+    routed = shapes.dropna(subset="kind").groupBy("kind", F.col("shared").alias("other"))
+    routed = routed.agg(F.min("width").alias("other_width"))
     asked = unrouted.select("shared", "width").distinct().withColumn("name", F.explode("shared"))
     common = asked.join(routed.withColumn("name", F.explode("other")), "name")
     similarity = F.count("*") / (F.col("width") + F.col("other_width") - F.count("*"))

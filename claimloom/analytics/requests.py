@@ -15,7 +15,7 @@ from claimloom.sources.naming import with_run_date
 
 
 def _parsed(requests: DataFrame) -> DataFrame:
-    bounds = {"window_start": parse_compact_date(F.col("start_text")), "window_end": parse_compact_date(F.col("end_text"))}
+    bounds = {f"window_{side}": parse_compact_date(F.col(f"{side}_text")) for side in ("start", "end")}
     return with_run_date(requests).withColumns(bounds)
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def built_once[**P](build: Callable[P, Column]) -> Callable[P, Column]:
+    """Keep an expression that takes hundreds of calls into the JVM to build, per Spark context."""
+    kept = cache(lambda context, *args, **kwargs: build(*args, **kwargs))
+    return wraps(build)(lambda *args, **kwargs: kept(SparkContext.getOrCreate(), *args, **kwargs))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

@@ -97,22 +97,6 @@ def records_are_sound(text: Column, has_banner: bool, max_cells: Column | None =
     return F.rlike(text, pattern)
 
 
-def column_names(header: Column) -> Column:
-    """Unique names for a header's cells: ``Unnamed: i`` for an empty one, ``a.1``, ``a.2`` for repeats of ``a``."""
-    filled = F.transform(header, lambda cell, i: F.when(cell == "", F.format_string("Unnamed: %s", i)).otherwise(cell))
-    return let(filled, _number_repeats)
-
-
-def _number_repeats(names: Column) -> Column:
-    def unique_name(name: Column, position: Column) -> Column:
-        earlier = F.size(F.filter(F.slice(names, 1, position), lambda other: other == name))
-        numbered = F.transform(names, lambda _, i: F.concat_ws(".", name, (i + 1).cast("string")))
-        first = F.array_position(names, name) == position + 1
-        return F.when(first, name).otherwise(F.get(F.array_except(numbered, names), earlier - 1))
-
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(F.transform(names, unique_name))
-
-
 def print_cell(cell: Column) -> Column:
     """A cell as CSV text: nothing for null, and quoted only if it holds a comma, a quote or a line break."""
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))

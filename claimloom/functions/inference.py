@@ -67,7 +67,8 @@ def print_float(number: Column) -> Column:
     Before Java 19 a cast to string can print surplus digits (2e23 as 1.9999999999999998E23). The
     JSON library that Spark ships prints the shortest form on every Java version.
     """
-    shortest = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True))
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+    shortest = F.java_method(printer, F.lit("toString"), number, F.lit(True))
     return F.when(number.isNotNull(), let(shortest, _without_exponent))
 
 

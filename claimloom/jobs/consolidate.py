@@ -90,7 +90,7 @@ def consolidate_reports(
 
     skipped = write_skipped_files(reports, output)
     if match_columns:
-        reports = apply_renames(reports, match_renamed_columns(reports)).stored()
+        reports = apply_renames(reports, match_renamed_columns(reports))
     rows = cleaned_datasets(reports, wanted, together=["run_date"] if keep_snapshots else [])
     if keep_snapshots:
         rows = _write_snapshots(spark, rows, f"{output}/snapshots")

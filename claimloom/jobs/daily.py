@@ -71,7 +71,7 @@ def daily_refresh_landed(
 
     snapshots = f"{target}/{SNAPSHOT_FOLDER}"
     files.make_folder(snapshots)
-    cleaned = cleaned_datasets(reports_of_runs(reports, runs).stored(), kinds, together=["site_id"])
+    cleaned = cleaned_datasets(reports_of_runs(reports, runs), kinds, together=["site_id"])
     datasets = [OwnedDataset(rows, kind.object_name, kind.file_format, runs) for kind, rows in cleaned.items()]
     receipts = dict(zip(cleaned, publish_per_owner(spark, datasets, snapshots, retry), strict=True))
 

@@ -76,7 +76,7 @@ def resume_publication(
     plan = materialize(plan.select(*key, "kind", action.alias("action")), "publication-plan")
 
     due = plan.where(F.col("action") == "published").select("site_id", "kind")
-    chosen = reports.choose(spread_join(reports.manifest, due, ["site_id", "kind"], ["file_name"])).stored()
+    chosen = reports.choose(spread_join(reports.manifest, due, ["site_id", "kind"], ["file_name"]))
     outcome = plan.join(publish_site_datasets(chosen, target, kinds, retry), ["site_id", "kind"], "left")
     log.append(outcome.where(F.col("action") == "published").select(*key, "n_rows"))
     return outcome.select(*key, "action", "n_rows")
@@ -99,7 +99,7 @@ def publish_by_practice(
     files = files_of_newest_runs(reports.manifest)
     if site_practices is not None:
         files = spread_join(files, site_practices, ["site_id"], ["file_name"])
-    chosen, keys = reports.choose(files).stored(), ("practice_id", *RUN_KEY)
+    chosen, keys = reports.choose(files), ("practice_id", *RUN_KEY)
     cleaned = cleaned_datasets(chosen, [CLAIMS], keys, together=["practice_id"])
     if not cleaned:
         return files.select(*keys)

@@ -104,7 +104,9 @@ def upsert_current_claims(
         "set_aside": staged.where(F.col("usable_id").isNull()).drop("usable_id").distinct(),
         "runs": reports.manifest.select(*RUN_KEY).distinct(),
     }
-    run_together(spark, lambda name: replace_partitions(side_tables[name], f"{table}/{name}", ["run_date"]), side_tables)
+    run_together(
+        spark, lambda name: replace_partitions(side_tables[name], f"{table}/{name}", ["run_date"]), side_tables
+    )
 
     def current() -> DataFrame:
         return loads.steps.read(CURRENT_CLAIMS_SCHEMA, list(loads.finished)[-1:]).drop("step")

@@ -58,7 +58,7 @@ def _merge_complete_groups(reports: Reports, group: tuple[str, ...], target: str
     failed = write_dataset(unreadable, f"{target}/failed_files", "parquet")
 
     complete = manifest.groupBy(*group).agg(F.bool_and(is_readable()).alias("complete")).where("complete")
-    chosen = reports.choose(spread_join(manifest, complete, group, ["file_name"])).stored()
+    chosen = reports.choose(spread_join(manifest, complete, group, ["file_name"]))
     layout = Layout(union_names(chosen.manifest, [*group, "file_name"]), group)
     published = publish_dataset(merged_rows(chosen, layout), target, CLAIMS.object_name, "parquet", retry)
     validation = validate_parquet(spark, f"{target}/{CLAIMS.object_name}", skip=group)

@@ -39,7 +39,7 @@ def salvage_damaged_files(
 
     outputs = {
         "saved_records": records.dropna(subset="cells").select(*identity, "row_no", "cells"),
-        "lost_records": records.dropna(subset="loss").select(*identity, "row_no", F.col("loss").alias("reason"), "text"),
+        "lost_records": records.dropna(subset="loss").selectExpr(*identity, "row_no", "loss AS reason", "text"),
     }
     run_together(spark, lambda name: write_parquet(outputs[name], f"{output}/{name}"), outputs)
 

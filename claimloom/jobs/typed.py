@@ -44,9 +44,10 @@ def rewrite_typed_reports(
     # Spark keeps only each task's best candidate before it shuffles for this ranking.
     newest_first = Window.partitionBy(*RUN_KEY, "kind").orderBy(F.desc("modified_at"), F.desc("file_name"))
     ranked = reports.readable().manifest.withColumn("place", F.row_number().over(newest_first))
-    winners = ranked.where(F.col("place") == 1).drop("place").withColumn("object_name", object_name_of(kinds))
-    publish_blocks(print_by_inferred_type(reports.choose(winners)), target, ["site_id", "folder", "object_name"], retry)
-    return winners
+    newest = ranked.where(F.col("place") == 1).drop("place")
+    winners = reports.choose(newest.withColumn("object_name", object_name_of(kinds)))
+    publish_blocks(print_by_inferred_type(winners), target, ["site_id", "folder", "object_name"], retry)
+    return winners.manifest
 
 
 def load_typed_claims(spark: SparkSession, landing: str | FileSource, output: str) -> DataFrame:

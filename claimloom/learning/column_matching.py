@@ -32,7 +32,8 @@ def match_renamed_columns(reports: Reports) -> DataFrame:
     - otherwise ``new``.
     """
     reports = reports.routed().stored()
-    reports = reports.choose(reports.manifest.withColumn("known", _known_columns(reports.manifest)))
+    known = _known_columns(reports.manifest)
+    reports = reports.map_files(lambda files: files.withColumn("known", known))
     odd = materialize(_odd_columns(reports), "odd-columns")
     identity, column = file_identity(odd), ["kind", "column_name", "known_column"]
 
@@ -78,7 +79,8 @@ def apply_renames(reports: Reports, matches: DataFrame) -> Reports:
 def _known_columns(manifest: DataFrame) -> Column:
     """The known names of a row's kind. There are at most twice as many as an average header has."""
     uses = manifest.select("kind", F.posexplode("columns").alias("position", "name"))
-    counts = uses.groupBy("kind", "name").agg(F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("n_led"))
+    n_led = F.count_if(F.col("position") == 0)
+    counts = uses.groupBy("kind", "name").agg(F.count("*").alias("n"), n_led.alias("n_led"))
     shares = counts.withColumn("share", F.col("n") / F.sum("n_led").over(Window.partitionBy("kind")))
     kinds = shares.where(F.col("share") >= KNOWN_SHARE).groupBy("kind").agg(F.collect_list("name")).collect()
     choices = (F.when(F.col("kind") == kind, F.lit(sorted(names))) for kind, names in kinds)

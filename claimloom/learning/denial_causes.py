@@ -4,7 +4,7 @@ Reasons are a short statement of the cause wrapped in boilerplate: "Denied: cove
 remittance ref 4967". No list of boilerplate is given. Instead:
 
 1. Case, punctuation, asides in brackets and tracking numbers are dropped.
-2. A rare word that is one edit from a far commoner one is taken for a typo of it.
+2. A rare wording or word that is one edit from a far commoner one is taken for a typo of it.
 3. A cause is a phrase that is also given as a whole reason, and is not merely a longer form of
    another. A reason belongs to the cause within it that most often stands alone, which
    boilerplate seldom does.
@@ -24,7 +24,8 @@ from claimloom.operators.skew import spread_join
 from claimloom.storage.scratch import materialize
 
 TYPO_RARITY = 5
-MAX_WORD_LETTERS = 40
+# A longer wording is still corrected word by word, and a longer cause is still found as a whole reason.
+MAX_SPELLING_LETTERS = 80
 MAX_CAUSE_WORDS = 12
 
 _ASIDE = r"\([^()]*+\)"
@@ -41,8 +42,9 @@ def group_denial_reasons(denials: DataFrame) -> DataFrame:
     )
     reasons = materialize(reasons.withColumn("wording", _wording(F.col("reason"))), "reasons")
     wordings = materialize(_correct_typos(reasons.groupBy("wording").agg(F.sum("n_denials").alias("n"))), "wordings")
-    phrases = wordings.groupBy("phrase").agg(F.sum("n").alias("n"), F.max(F.struct("n", "wording")).wording.alias("label"))
-    wordings = materialize(wordings.join(_root_causes(phrases), "phrase"), "wordings")
+    commonest_wording = F.max(F.struct("n", "wording")).wording
+    phrases = wordings.groupBy("phrase").agg(F.sum("n").alias("n"), commonest_wording.alias("label"))
+    wordings = materialize(spread_join(wordings, _root_causes(phrases), ["phrase"], ["wording"]), "wordings")
 
     causes = _ranked(wordings.groupBy("root_cause").agg(F.sum("n").alias("cause_denials")))
     by_wording = spread_join(wordings, causes, ["root_cause"], ["wording"])
@@ -62,35 +64,46 @@ def _wording(reason: Column) -> Column:
 def _correct_typos(wordings: DataFrame) -> DataFrame:
     """Add ``phrase``, the wording with its typos corrected.
 
+    The whole wording is tried first, since it tells best what a mistyped short word was. Pairs of
+    words count as spellings too, which restores a lost space.
+    """
+    whole = wordings.withColumn("term", F.col("wording"))
+    texts = whole.join(_corrections(whole), "term", "left").withColumn("text", F.coalesce("correction", "term"))
+    texts = materialize(texts.select("wording", "n", "text"), "texts")
+
+    words = texts.select("wording", "n", F.posexplode(F.split("text", " ")).alias("position", "term"))
+    pairs = F.regexp_extract_all("text", F.lit(r"(?<![^ ])(?=([^ ]++ [^ ]++))"), 1)
+    corrections = _corrections(words.select("term", "n").union(texts.select(F.explode(pairs), "n")))
+    placed = F.struct("position", F.coalesce("correction", "term").alias("word"))
+    return (
+        spread_join(words, corrections, ["term"], ["wording"], "left")
+        .groupBy("wording", "n")
+        .agg(F.array_join(F.sort_array(F.collect_list(placed)).word, " ").alias("phrase"))
+    )
+
+
+def _corrections(uses: DataFrame) -> DataFrame:
+    """The ``correction`` of each ``term`` that is one edit from a far commoner one.
+
     Two spellings are one edit apart if leaving at most one letter out of each makes them equal.
-    Pairs of words count as spellings too, which restores a lost space.
     """
-    words = wordings.select("wording", "n", F.posexplode(F.split("wording", " ")).alias("position", "term"))
-    pairs = F.regexp_extract_all("wording", F.lit(r"(?<![^ ])(?=([^ ]++ [^ ]++))"), 1)
     term = F.col("term")
-    shortened = F.transform(F.sequence(F.lit(1), F.length(term) + 1), lambda at: F.overlay(term, F.lit(""), at, F.lit(1)))
+    positions = F.sequence(F.lit(1), F.length(term) + 1)
+    shortened = F.transform(positions, lambda position: F.overlay(term, F.lit(""), position, F.lit(1)))
     variants = (
-        words.select("term", "n")
-        .union(wordings.select(F.explode(pairs), "n"))
-        .where(F.length(term).between(2, MAX_WORD_LETTERS) & ~term.rlike(r"\d"))
+        uses.where(F.length(term).between(2, MAX_SPELLING_LETTERS) & ~term.rlike(r"\d"))
         .groupBy("term")
         .agg(F.sum("n").alias("uses"))
         .withColumn("variant", F.explode(F.array_distinct(shortened)))
     )
     # A variant is shared by at most one spelling per position and letter, which bounds the window.
     commonest = F.max(F.struct("uses", "term")).over(Window.partitionBy("variant"))
-    corrections = (
+    return (
         variants.withColumn("best", commonest)
         .where(F.col("best.uses") >= F.col("uses") * TYPO_RARITY)
         .groupBy("term")
         .agg(F.max("best").term.alias("correction"))
     )
-    placed = F.struct("position", F.coalesce("correction", "term").alias("word"))
-    return (
-        spread_join(words, corrections, ["term"], ["wording"], "left")
-        .groupBy("wording", "n")
-        .agg(F.array_join(F.sort_array(F.collect_list(placed)).word, " ").alias("phrase"))
-    )
 
 
 def _root_causes(phrases: DataFrame) -> DataFrame:
@@ -102,7 +115,8 @@ def _root_causes(phrases: DataFrame) -> DataFrame:
         return F.transform(lengths, lambda length: F.array_join(F.slice(words, start + 1, length), " "))
 
     parts = F.array_distinct(F.array_append(F.flatten(F.transform(words, parts_from)), F.col("phrase")))
-    all_parts = evaluate_once(phrases, words=F.split("phrase", " ")).select("phrase", "n", F.explode(parts).alias("part"))
+    in_words = evaluate_once(phrases, words=F.split("phrase", " "))
+    all_parts = in_words.select("phrase", "n", F.explode(parts).alias("part"))
     whole = phrases.select(F.col("phrase").alias("part"), F.col("n").alias("n_alone"), "label")
     contained = materialize(spread_join(all_parts, whole, ["part"], ["phrase"]), "phrase-parts")
 

@@ -1,4 +1,4 @@
-"""How likely a submitted claim is to be denied, judged only by what is known when it is created."""
+"""How likely a submitted claim is to be denied, going only by what is known when it is created."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import tidy
@@ -91,9 +91,10 @@ def _telling_categories(examples: DataFrame) -> tuple[list[str], int]:
         )
         .collect()
     )
-    telling = {
-        test.category
-        for test in tests
-        if test.freedom and test.variation > test.rate * (1 - test.rate) * (test.freedom + 2 * math.sqrt(2 * test.freedom))
-    }
-    return [name for name in CATEGORIES if name in telling | {"payer"}], tests[0].n if tests else 0
+
+    def is_telling(test: Row) -> bool:
+        by_chance = test.rate * (1 - test.rate) * (test.freedom + 2 * math.sqrt(2 * test.freedom))
+        return test.freedom > 0 and test.variation > by_chance
+
+    telling = {"payer", *(test.category for test in tests if is_telling(test))}
+    return [name for name in CATEGORIES if name in telling], tests[0].n if tests else 0

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import tidy
 from claimloom.storage.scratch import materialize
 
+# These two bound the model's size. A rarer type is still given to the reasons that are known to have it.
 HASHED_TERMS = 1 << 14
+MODELLED_TYPES = 256
 
 # A reason that was given one type this often, and in most cases, keeps that type whatever its words suggest.
 MIN_PRECEDENTS = 3
@@ -35,28 +37,30 @@ def denial_type_from_reason(denials: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict_types(examples: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` to ``reasons``, from examples of ``reason`` and ``denial_type`` weighted by ``n_denials``."""
-    if examples.isEmpty():
+    """Add ``predicted_type`` to ``reasons``. Examples have ``reason``, ``denial_type`` and a weight ``n_denials``."""
+    totals = examples.groupBy("denial_type").agg(F.sum("n_denials").alias("n"))
+    types = [row.denial_type for row in totals.orderBy(F.desc("n"), "denial_type").take(MODELLED_TYPES)]
+    if not types:
         return reasons.withColumn("predicted_type", F.lit(None).cast("string"))
+    n_usual = F.col("usual.n_denials")
+    is_settled = (n_usual >= MIN_PRECEDENTS) & (n_usual * 2 > F.col("total"))
     precedents = (
         examples.groupBy("reason")
         .agg(F.max(F.struct("n_denials", "denial_type")).alias("usual"), F.sum("n_denials").alias("total"))
-        .where((F.col("usual.n_denials") >= MIN_PRECEDENTS) & (F.col("usual.n_denials") * 2 > F.col("total")))
-    )
-    guessed = _fit(examples).transform(reasons.withColumn("terms", _terms(F.col("reason"))))
-    return guessed.select(*reasons.columns, "guess").join(precedents, "reason", "left").select(
-        *reasons.columns, F.coalesce("usual.denial_type", "guess").alias("predicted_type")
+        .where(is_settled | ~F.col("usual.denial_type").isin(types))
     )
+    guessed = _fit(examples, types).transform(reasons.withColumn("terms", _terms(F.col("reason"))))
+    compared = guessed.select(*reasons.columns, "guess").join(precedents, "reason", "left")
+    return compared.select(*reasons.columns, F.coalesce("usual.denial_type", "guess").alias("predicted_type"))
 
 
-def _fit(examples: DataFrame) -> PipelineModel:
-    stages = [
-        StringIndexer(inputCol="denial_type", outputCol="label"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-        NaiveBayes(weightCol="n_denials", smoothing=0.3),
-    ]
-    indexer, hasher, bayes = Pipeline(stages=stages).fit(examples.withColumn("terms", _terms(F.col("reason")))).stages
-    return PipelineModel([hasher, bayes, IndexToString(inputCol="prediction", outputCol="guess", labels=indexer.labels)])
+def _fit(examples: DataFrame, types: list[str]) -> PipelineModel:
+    """Naive Bayes over hashed terms, which takes a single pass over the examples."""
+    indexer = StringIndexerModel.from_labels(types, inputCol="denial_type", outputCol="label", handleInvalid="skip")
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    features = hasher.transform(indexer.transform(examples).withColumn("terms", _terms(F.col("reason"))))
+    bayes = NaiveBayes(weightCol="n_denials", smoothing=0.3).fit(features)
+    return PipelineModel([hasher, bayes, IndexToString(inputCol="prediction", outputCol="guess", labels=types)])
 
 
 def _terms(reason: Column) -> Column:

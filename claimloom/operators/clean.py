@@ -8,7 +8,6 @@ padding both stay. Repeats count only within one file. A small file is a single
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from claimloom.config import FILE_KEY
 from claimloom.functions import records
-from claimloom.functions.columns import named
+from claimloom.functions.columns import built_once, named
 from claimloom.functions.text import null_if_token, strip
 from claimloom.operators.union import Layout, union_reports
 from claimloom.sources.reports import Reports
@@ -121,11 +120,11 @@ def _map_strings(table: DataFrame, change: Callable[[Column], Column], skip: Col
     )
 
 
-@cache
+@built_once
 def _nulled_records() -> Column:
     return records.nulled(F.col("records"), F.col("columns"))
 
 
-@cache
+@built_once
 def _distinct_records() -> Column:
     return records.distinct(F.col("records"))

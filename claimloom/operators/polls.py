@@ -101,7 +101,9 @@ def stalled_downloads(polls: DataFrame) -> DataFrame:
     sizes = (
         samples.where(F.col("file_name").endswith(PARTIAL_SUFFIX) & F.col("size_bytes").isNotNull())
         .groupBy(*FILE_KEY, "size_bytes")
-        .agg(F.min("polled_at").alias("idle_since"), F.max("polled_at").alias("seen"), F.max("poll_no").alias("poll_no"))
+        .agg(
+            F.min("polled_at").alias("idle_since"), F.max("polled_at").alias("seen"), F.max("poll_no").alias("poll_no")
+        )
         .where(F.col("seen") > F.col("idle_since"))
     )
     idle_seconds = (F.col("seen") - F.col("idle_since")).cast("bigint")

@@ -39,14 +39,14 @@ def print_by_inferred_type(reports: Reports) -> DataFrame:
     A small file's types are found in the same pass. Only large files are read twice.
     """
     records = F.col("records")
-    ordered_types = F.sort_array(F.collect_list(F.struct("position", "column_type"))).column_type
-    of_large = infer_column_types(reports.blocks().where("is_split")).groupBy(*FILE_KEY).agg(ordered_types.alias("types"))
-    blocks = reports.choose(reports.manifest.join(of_large, list(FILE_KEY), "left")).blocks()
-
-    own_types = F.transform("columns", lambda _, position: let(values_at(records, position), inference.type_of_array))
-    nulled = evaluate_once(null_missing_cells(blocks), records=records)
+    types = F.transform("columns", lambda _, position: let(values_at(records, position), inference.type_of_array))
+    if reports.any_split:
+        in_order = F.sort_array(F.collect_list(F.struct("position", "column_type"))).column_type
+        large = infer_column_types(reports.blocks().where("is_split")).groupBy(*FILE_KEY).agg(in_order.alias("types"))
+        reports = reports.choose(reports.manifest.join(large, list(FILE_KEY), "left"))
+        types = F.coalesce("types", types)
     printed = F.transform(records, lambda record: F.zip_with(record, F.col("types"), inference.print_typed))
-    return evaluate_once(nulled, types=F.coalesce("types", own_types)).withColumn("records", printed).drop("types")
+    return evaluate_once(null_missing_cells(reports.blocks()), types=types).withColumn("records", printed).drop("types")
 
 
 def scan_typed_csv(reports: Reports) -> DataFrame:

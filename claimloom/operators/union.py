@@ -84,7 +84,9 @@ def union_names_by_kind(manifest: DataFrame, file_order: Sequence[str] = FILE_KE
     return {kind: tuple(row.name for row in found if row.kind == kind) for kind in {row.kind for row in found}}
 
 
-def union_reports(blocks: DataFrame, layout: Layout, finish: Callable[[Column], Column] = lambda cell: cell) -> DataFrame:
+def union_reports(
+    blocks: DataFrame, layout: Layout, finish: Callable[[Column], Column] = lambda cell: cell
+) -> DataFrame:
     """One row per record, with ``finish`` of each cell in the layout's columns; null where a file lacks a column.
 
     Names are looked up once per block, so the plan is the same size for any number of headers.

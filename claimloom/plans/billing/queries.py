@@ -66,7 +66,7 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a risk model on the older claims; the newer claims with their outcome and the saved model's risk."""
+    """Train and save a risk model on the older claims; the newer ones with their outcome and the saved model's risk."""
     tables = read_tables(spark, data_dir, "claims", "submissions", "denials")
     claims = materialize(denial_risk.labelled_claims(*tables), "labelled-claims")
     is_past, model_path = F.col("claim_created_date") < F.lit(TRAINING_CUTOFF), f"{new_folder(spark, 'model')}/risk"

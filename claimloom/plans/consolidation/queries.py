@@ -36,7 +36,8 @@ def consolidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_matched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate with renamed and padded columns merged into the known ones; how much text each column got."""
     files, output = archive(spark, data_dir), new_folder(spark, "output")
-    return _text_written(consolidate.consolidate_reports(spark, files, output, keep_snapshots=False, match_columns=True))
+    result = consolidate.consolidate_reports(spark, files, output, keep_snapshots=False, match_columns=True)
+    return _text_written(result)
 
 
 def _text_written(result: consolidate.Consolidation) -> DataFrame:

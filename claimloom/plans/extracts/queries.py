@@ -60,7 +60,8 @@ def refresh_changed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     claims, store, key = read_table(spark, data_dir, "claims"), new_folder(spark, "store"), ["site_id", "window_start"]
     first = extracts.refresh_changed_windows(claims, store, PREVIOUS_LOAD, WINDOWS)
     before = materialize(first.groupBy(*key).agg(F.count("*").alias("n_before")), "first-load")
-    after = extracts.refresh_changed_windows(claims, store, AS_OF, WINDOWS).groupBy(*key).agg(F.count("*").alias("n_after"))
+    final = extracts.refresh_changed_windows(claims, store, AS_OF, WINDOWS)
+    after = final.groupBy(*key).agg(F.count("*").alias("n_after"))
     compared = after.join(before, key, "left").fillna({"n_before": 0})
     return compared.select(*key, "n_before", "n_after", (F.col("n_before") != F.col("n_after")).alias("rewritten"))
 

@@ -140,7 +140,7 @@ def _stage_whole(dataset: Dataset, staging: str, target: str) -> str | None:
 
 
 def _stage_per_owner(dataset: OwnedDataset, staging: str) -> DataFrame:
-    """Each owner with its ``n_rows``, the folder in which they are ``staged`` and verified, and their final ``name``."""
+    """Each owner with its ``n_rows``, the folder where they are ``staged`` and verified, and their final ``name``."""
     owner, aggregates = dataset.owner, dataset.fingerprint()
     path, written, copy = _write_observed(dataset, aggregates, staging, [owner])
     found = dataset.owners.distinct().join(copy.groupBy(owner).agg(*aggregates), owner, "full")

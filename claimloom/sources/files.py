@@ -77,8 +77,9 @@ class FileSource(ABC):
     @cached_property
     def large_files(self) -> DataFrame | None:
         """The listing of the large files, each with a ``path`` at which tasks can read it; None if all are small."""
-        limit = small_file_bytes(self.spark)
-        return self._with_paths(self.files.where(F.col("size_bytes") > limit)) if self.sizes.largest > limit else None
+        if self.sizes.largest <= small_file_bytes(self.spark):
+            return None
+        return self._with_paths(self.files.where(~self._is_small()))
 
     def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         """The small files with their ``raw_content``: all, or those in ``chosen`` with the columns they have there.
@@ -86,8 +87,7 @@ class FileSource(ABC):
         Files that agree in the columns ``together`` go to as few tasks as balance allows, so a
         write that is partitioned by these columns makes few files without shuffling any record.
         """
-        is_small = F.col("size_bytes") <= small_file_bytes(self.spark)
-        files = (self.files if chosen is None else chosen).where(is_small)
+        files = (self.files if chosen is None else chosen).where(self._is_small())
         # Files that add up to a single share cannot overload a task, so they need no weighing.
         is_light = self.sizes.total <= BYTES_PER_TASK // SHARES_PER_TASK
         n_bytes = self.sizes.total if is_light or chosen is None else Sizes.of(files).total
@@ -107,6 +107,9 @@ class FileSource(ABC):
         """How many tasks should share this many bytes."""
         return max(task_slots(self.spark), math.ceil(n_bytes / BYTES_PER_TASK))
 
+    def _is_small(self) -> Column:
+        return F.col("size_bytes") <= small_file_bytes(self.spark)
+
     def _assign_tasks(self, files: DataFrame, together: Sequence[str], n_tasks: int, share_bytes: float) -> DataFrame:
         """Add ``_task``. A group takes as many consecutive tasks as it has shares, from one that its key picks."""
         n_shares = F.floor(F.sum("size_bytes") / share_bytes) + 1
@@ -163,7 +166,8 @@ class FileArchive(FileSource):
 
     def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if "raw_content" not in files.columns:
-            files = self.files.select(*self.path_columns, "raw_content").join(files, self.path_columns)
+            contents = self.files.where(self._is_small()).select(*self.path_columns, "raw_content")
+            files = contents.join(files, self.path_columns)
         return divide(files)
 
     def _with_paths(self, files: DataFrame) -> DataFrame:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.config import FILE_KEY
+from claimloom.functions.columns import built_once
 from claimloom.functions.values import parse_compact_date
 
 
-@cache
+@built_once
 def folder_date() -> Column:
     """The date that names a row's folder; null for a folder that belongs to no run."""
     return parse_compact_date(F.col("folder"))

@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
 from claimloom.functions import banners, csv_text
-from claimloom.functions.columns import evaluate_once, let
+from claimloom.functions.columns import built_once, evaluate_once, let
+from claimloom.functions.header_names import column_names
 from claimloom.functions.records import pad
 from claimloom.sources.files import FileSource
 from claimloom.sources.naming import file_identity, folder_date, has_csv_suffix, is_report_file, with_run_date
@@ -76,11 +76,11 @@ class Reports:
 
     def stored(self) -> Reports:
         """Compute the manifest now and keep it, so that it is cheap to use many times."""
-        return self.choose(materialize(self.manifest, "manifest"))
+        return self.choose(self.manifest)
 
     def choose(self, manifest: DataFrame) -> Reports:
-        """The files of a manifest that was derived from this one. Their blocks get its columns."""
-        return replace(self, manifest=manifest, small_files=None)
+        """The files of a manifest that was derived from this one, which is stored. Their blocks get its columns."""
+        return replace(self, manifest=materialize(manifest, "manifest"), small_files=None)
 
     def runs(self) -> DataFrame:
         """Every run that has a file, whatever has been filtered out since. It takes only the listing."""
@@ -188,23 +188,23 @@ def _with_heads(files: DataFrame, has_banner: bool) -> DataFrame:
     return evaluate_once(evaluate_once(files, banner=_banner()), columns=_column_names(has_banner))
 
 
-@cache
+@built_once
 def _text() -> Column:
     return csv_text.file_text(F.col("raw_content"))
 
 
-@cache
+@built_once
 def _banner() -> Column:
     return csv_text.first_line(_text())
 
 
-@cache
+@built_once
 def _column_names(has_banner: bool) -> Column:
     header = csv_text.first_record(_text(), has_banner)
-    return csv_text.column_names(let(header, lambda record: F.when(record != "", csv_text.split_cells(record))))
+    return column_names(let(header, lambda record: F.when(record != "", csv_text.split_cells(record))))
 
 
-@cache
+@built_once
 def _fault(has_banner: bool) -> Column:
     text, columns = _text(), F.col("columns")
     return (
@@ -218,12 +218,12 @@ def _fault(has_banner: bool) -> Column:
     )
 
 
-@cache
+@built_once
 def _record_texts(has_banner: bool, with_header: bool) -> Column:
     texts = csv_text.split_records(_text(), has_banner)
     return texts if with_header else F.filter(texts, lambda _, position: (position > 0) | (F.col("block_no") > 0))
 
 
-@cache
+@built_once
 def _cells_of_texts() -> Column:
     return F.transform("texts", csv_text.split_cells)

@@ -92,7 +92,8 @@ def _split_at_lines(source: FileSource) -> DataFrame:
     found = with_result(ranges, pa.field("line_end", pa.int64()), TaskFiles.find_line_end, "path", "offset", "n_bytes")
     start = F.when(F.col("offset") == 0, 0).otherwise(F.col("line_end"))
     pieces = found.select("path", "size_bytes", start.alias("offset")).dropna()
-    return pieces.withColumn("n_bytes", F.coalesce(F.lead("offset").over(in_file_order()), "size_bytes") - F.col("offset"))
+    end = F.coalesce(F.lead("offset").over(in_file_order()), "size_bytes")
+    return pieces.withColumn("n_bytes", end - F.col("offset"))
 
 
 def _ending(text: Column, has_banner: bool) -> Column:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that act on files and rows as they arrive.
 
 The batch jobs reload all history every day, so nothing is ever too late for them. To give the same
-results, these jobs use no watermark. Keep their state in RocksDB on a cluster (see the README).
+results, these jobs use no watermark. Their state belongs in RocksDB, as ``build_session`` arranges.
 """

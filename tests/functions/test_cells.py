@@ -19,7 +19,7 @@ from tests.support.examples import assert_gives, evaluate, examples
 
 
 def test_strip_equals_pythons(spark):
-    cells = [f"{chr(code)}x{chr(code)}" for code in range(0x3100)] + examples(st.text(text.WHITESPACE + "x​👍"))
+    cells = [f"{chr(code)}x{chr(code)}" for code in range(0x3100)] + examples(st.text(text.WHITESPACE + "x\u200b👍"))
     assert evaluate(spark, text.strip, cells) == [cell.strip() for cell in cells]
 
 
@@ -42,7 +42,8 @@ def test_three_readings_of_a_banner(spark):
         '"open': ['"open', '"open', None],
         "": ["", "", ""],
     }
-    assert_gives(spark, lambda line: F.array(banners.title(line), banners.first_cell(line), banners.csv_cell(line)), cases)
+    readings = (banners.title, banners.first_cell, banners.csv_cell)
+    assert_gives(spark, lambda line: F.array(*(read(line) for read in readings)), cases)
 
 
 def test_the_first_rule_that_matches_gives_the_kind(spark):
@@ -53,7 +54,8 @@ def test_the_first_rule_that_matches_gives_the_kind(spark):
 
 
 def test_only_well_formed_cells_are_read(spark):
-    assert_gives(spark, values.parse_id, {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "-1": None, "1\n": None, "١": None})
+    ids = {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "-1": None, "1\n": None, "١": None}
+    assert_gives(spark, values.parse_id, ids)
     assert_gives(spark, values.parse_amount, {"-12.5": Decimal("-12.50"), "1.": None, "1.234": None, "1e3": None})
     dates = {"02/29/2024": date(2024, 2, 29), "02/29/2023": None, "2/9/2024": None, "01/01/0000": None, "": None}
     assert_gives(spark, values.parse_date, dates)

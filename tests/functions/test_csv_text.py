@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimloom.functions import csv_text
+from claimloom.functions.header_names import column_names
 from tests.support import model
 from tests.support.examples import assert_gives, evaluate, examples
 
@@ -48,7 +49,8 @@ def test_a_very_long_cell_overflows_no_stack(spark):
     text = 'banner\nid,note\n1,"' + cell.replace('"', '""') + '"\n'
 
     def read(value):
-        return F.when(csv_text.records_are_sound(value, True), csv_text.split_cells(csv_text.split_records(value, True)[1]))
+        cells = csv_text.split_cells(csv_text.split_records(value, has_banner=True)[1])
+        return F.when(csv_text.records_are_sound(value, has_banner=True), cells)
 
     assert evaluate(spark, read, [text]) == [["1", cell]]
 
@@ -60,16 +62,23 @@ def test_printed_records_read_back_unchanged(spark):
 
 
 def test_cells_are_quoted_only_when_they_must_be(spark):
-    assert_gives(spark, csv_text.print_cell, {None: "", "": "", " a ": " a ", "a,b": '"a,b"', '5"': '"5"""', "\r": '"\r"'})
+    cases = {None: "", "": "", " a ": " a ", "a,b": '"a,b"', '5"': '"5"""', "\r": '"\r"'}
+    assert_gives(spark, csv_text.print_cell, cases)
 
 
 def test_column_names_are_those_that_pandas_gives(spark):
     headers = [list(names) for names in product(["a", "a.1", "", " a", "A"], repeat=4)]
     expected = [list(pd.read_csv(io.StringIO(",".join(header))).columns) for header in headers]
-    assert evaluate(spark, csv_text.column_names, headers, "array<string>") == expected
+    assert evaluate(spark, column_names, headers, "array<string>") == expected
+
+
+def test_a_garbled_header_of_very_many_cells_gets_its_names(spark):
+    [names] = evaluate(spark, column_names, [[str(i // 2) for i in range(200_000)]], "array<string>")
+    assert names[-3:] == ["99998.1", "99999", "99999.1"] and len(set(names)) == 200_000
 
 
 def test_first_line_needs_only_itself_to_be_utf8(spark):
     # Made-up bytes, some deliberately invalid.
-    cases = {b"": None, b"\xef\xbb\xbf": None, b"\xef\xbb\xbfa\r\nb": "a", b"\nb": "", b"a\r\xff": "a", b"\xff\na": None}
+    mark = csv_text.UTF8_MARK
+    cases = {b"": None, mark: None, mark + b"a\r\nb": "a", b"\nb": "", b"a\r\xff": "a", b"\xff\na": None}
     assert_gives(spark, lambda content: csv_text.first_line(csv_text.file_text(content)), cases, "binary")

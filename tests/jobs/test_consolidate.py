@@ -30,7 +30,8 @@ def test_a_mixed_folder_becomes_three_datasets(spark, tmp_path, any_file_size):
     claims = [(1, JAN_2, "007", "open", None), (1, JAN_2, "8", None, None), (1, JAN_2, "9", None, 'a "b"\r\nc')]
     assert result.datasets[CLAIMS].columns == ["site_id", "run_date", "claim_id", "status", "note"]
     assert_rows(result.datasets[CLAIMS], [*claims, (2, JAN_3, "5", None, None)])
-    assert_rows(result.datasets[DENIALS], [(1, JAN_2, "7", "late, again"), (1, JAN_2, "8", None), (2, JAN_3, "5", None)])
+    denials = [(1, JAN_2, "7", "late, again"), (1, JAN_2, "8", None), (2, JAN_3, "5", None)]
+    assert_rows(result.datasets[DENIALS], denials)
     assert_rows(result.datasets[SUBMISSIONS], [(2, JAN_3, "5")])
     assert_rows(result.skipped_files, [(1, JAN_2, "s.csv", "open_quote"), (1, JAN_2, "aging.csv", "unknown_title")])
     assert_rows(result.missing_kinds, [(1, JAN_2, "submissions")])

@@ -25,7 +25,7 @@ from tests.support.landing import (
     table,
 )
 
-ATTEMPTS = "site_id bigint, folder string, object_name string, local_bytes bigint, remote_bytes bigint, error_text string"
+ATTEMPTS = "site_id bigint, folder string, object_name string, local_bytes int, remote_bytes int, error_text string"
 
 
 def claim_ids(spark, folder) -> list[str]:
@@ -76,7 +76,8 @@ def test_recorded_polls_show_when_a_run_is_ready(spark, tmp_path):
 
 def test_a_reload_from_the_tables_replaces_its_own_day_only(spark, tmp_path):
     def reload(as_of, *ids):
-        rows = table(spark, [(each, JAN_1, JAN_1) for each in ids], "claim_id string, claim_created_date date, denial_day date")
+        schema = "claim_id string, claim_created_date date, denial_day date"
+        rows = table(spark, [(each, JAN_1, JAN_1) for each in ids], schema)
         return daily_refresh_source(rows, rows, rows, "01012023", as_of, str(tmp_path))[CLAIMS].select("claim_id")
 
     reload(JAN_2, "1")
@@ -87,7 +88,8 @@ def test_a_reload_from_the_tables_replaces_its_own_day_only(spark, tmp_path):
 
 
 def test_a_restart_publishes_only_what_is_not_verified_and_only_once(spark, tmp_path):
-    archive = as_archive(spark, full_run("1/01022026", "old") | full_run("1/01032026", "new") | {"1/01032026/s.csv": ""})
+    newest_run = full_run("1/01032026", "new") | {"1/01032026/s.csv": ""}
+    archive = as_archive(spark, full_run("1/01022026", "old") | newest_run)
     logged = [
         (1, "01032026", "denials_report.csv", 5, 5, None),
         (1, "01032026", "full_data_claims.parquet", 5, 4, None),
@@ -95,7 +97,8 @@ def test_a_restart_publishes_only_what_is_not_verified_and_only_once(spark, tmp_
     ]
 
     def resume():
-        return resume_publication(spark, archive, table(spark, logged, ATTEMPTS), str(tmp_path)).drop("site_id", "run_date")
+        outcome = resume_publication(spark, archive, table(spark, logged, ATTEMPTS), str(tmp_path))
+        return outcome.drop("site_id", "run_date")
 
     others = [("denials_report.csv", "kept", None), ("claim_submission_date.csv", "no_input", None)]
     assert_rows(resume(), [("full_data_claims.parquet", "published", 1), *others])

@@ -16,7 +16,8 @@ from tests.support.landing import JAN_2, JAN_3, as_folder, claims_file, denials_
 
 
 def test_a_site_with_an_unreadable_plain_file_is_left_out_whole(spark, tmp_path, any_file_size):
-    files = {"1/a.csv": "id,note\n" + " 1,NA\n" * 9, "1/b.csv": "extra,id\nx,2", "2/a.csv": "id\n3", "2/b.csv": "id\n4,5"}
+    files = {"1/a.csv": "id,note\n" + " 1,NA\n" * 9, "1/b.csv": "extra,id\nx,2"}
+    files |= {"2/a.csv": "id\n3", "2/b.csv": "id\n4,5"}
     merge = merge_plain_files(spark, as_folder(tmp_path / "in", files), str(tmp_path))
     assert_rows(merge.rows, [*[(1, " 1", None, None)] * 9, (1, "2", None, "x")])
     assert_rows(merge.failed_files, [(2, "b.csv", "long_row")])
@@ -42,12 +43,14 @@ def test_the_newest_readable_report_is_rewritten_in_order_with_types(spark, tmp_
 
     typed = [f'{number},{number}.0,True," a,b"\n' for number in range(20)]
     assert list(stored_files(tmp_path / "1")) == ["01022026/denials_report.csv"]
-    assert (tmp_path / "1/01022026/denials_report.csv").read_text() == "".join(["id,n,ok,note\n", *typed, "20,,False,\n"])
+    text = (tmp_path / "1/01022026/denials_report.csv").read_text()
+    assert text == "".join(["id,n,ok,note\n", *typed, "20,,False,\n"])
     assert_rows(spark.read.parquet(f"{tmp_path}/skipped_files").select("file_id", "reason"), [(2, "open_quote")])
 
 
 def test_a_malformed_claim_is_quarantined_with_its_text_and_file(spark, tmp_path):
-    load_typed_claims(spark, one_run(spark, [claims_file("claim_id,total_charge,x", "007,,a", "8,$5,b")]), str(tmp_path))
+    files = one_run(spark, [claims_file("claim_id,total_charge,x", "007,,a", "8,$5,b")])
+    load_typed_claims(spark, files, str(tmp_path))
     assert_rows(spark.read.parquet(f"{tmp_path}/typed_claims/verdict=sound").select("claim_id"), [(7,)])
     [bad] = spark.read.parquet(f"{tmp_path}/typed_claims/verdict=quarantined").collect()
     assert (bad.file_name, bad.bad_columns) == ("00000.csv", ["total_charge"])
@@ -87,7 +90,8 @@ def test_salvage_agrees_with_plain_python(spark, request, tables):
         parsed = model.parse(text)
         if _is_report(file) and model.fault_of(file["raw_content"]) and parsed.kind and parsed.records:
             fits = [len(record) <= len(parsed.records[0]) for record in parsed.records[1:]]
-            expected.append((file["file_id"], parsed.kind, encoding, sum(fits), fits.count(False) + parsed.is_unfinished))
+            n_lost = fits.count(False) + parsed.is_unfinished
+            expected.append((file["file_id"], parsed.kind, encoding, sum(fits), n_lost))
     assert expected
     assert_rows(QUERIES["salvage_damaged_files"](spark, data_dir), expected)
 

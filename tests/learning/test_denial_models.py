@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import NULL_TOKENS
+from claimloom.learning import denial_types
 from claimloom.learning.denial_risk import labelled_claims, score_claims, train_risk_model
 from claimloom.learning.denial_types import denial_type_from_reason
 from claimloom.plans.catalog import QUERIES
@@ -85,3 +86,11 @@ def test_the_types_of_newer_denials_teach_nothing(spark):
     assert_rows(untrained.select("predicted_type"), [(None,)] * 2)
     one_type = denial_type_from_reason(table(spark, past[:1] + newer, schema), TRAINING_CUTOFF)
     assert_rows(one_type.select("predicted_type"), [("coding",)] * 2)
+
+
+def test_a_type_too_rare_for_the_model_is_still_given_to_its_own_reason(spark, monkeypatch):
+    monkeypatch.setattr(denial_types, "MODELLED_TYPES", 1)
+    schema = "reason string, denial_type string, n_denials bigint"
+    examples = table(spark, [("code retired", "coding", 9), ("too late", "timing", 1)], schema)
+    found = denial_types.predict_types(examples, examples.select("reason"))
+    assert_rows(found, [("code retired", "coding"), ("too late", "timing")])

@@ -30,7 +30,8 @@ def test_reasons_are_grouped_by_their_cause(spark):
     causes = random.choices(list(CAUSES), list(CAUSES.values()), k=1500)
     rows = [(claim_id, reworded(random, cause), 1) for claim_id, cause in enumerate(causes)]
     odd_rows = [(0, None, 1), (0, " N/A ", 1), (0, "???", None), (0, "12345", 1), (0, "word " * 3000 + "end", 1)]
-    found = {row.reason: row for row in group_denial_reasons(table(spark, rows * 2 + odd_rows, DENIALS_SCHEMA)).collect()}
+    groups = group_denial_reasons(table(spark, rows * 2 + odd_rows, DENIALS_SCHEMA))
+    found = {row.reason: row for row in groups.collect()}
 
     assert sum(row.n_denials for row in found.values()) == len(rows) + 3
     n_right = sum(found[reason].root_cause == causes[claim_id] for claim_id, reason, _ in rows)
@@ -65,6 +66,7 @@ def test_columns_are_recognised_by_name_or_by_values(spark, any_file_size):
 
 
 def test_matched_columns_are_not_split_by_the_union(spark, tmp_path):
-    claims = consolidate_reports(spark, files_with_odd_columns(spark), str(tmp_path), match_columns=True).datasets[CLAIMS]
+    result = consolidate_reports(spark, files_with_odd_columns(spark), str(tmp_path), match_columns=True)
+    claims = result.datasets[CLAIMS]
     assert claims.columns == ["site_id", "run_date", "claim_id", "created", "status", "status.1", "colour"]
     assert claims.select("created", "status").dropna().count() == claims.count() == 64

@@ -14,7 +14,7 @@ from tests.support.compare import assert_rows
 from tests.support.examples import examples
 from tests.support.landing import stored_files, table
 
-CELLS = examples(st.text('a ,"\\\r\n\t#\x00\x1a﻿é👍\'', max_size=6), 1500)
+CELLS = examples(st.text('a ,"\\\r\n\t#\x00\x1a\ufeffé👍\'', max_size=6), 1500)
 
 
 def csv_rows(folder):

@@ -106,7 +106,8 @@ def test_verification_finds_lost_added_and_altered_rows(spark):
         6: ([("a", "b")], []),
         7: ([], [("a", "b")]),
     }
-    source, copy = (table(spark, [(site, *row) for site in sites for row in sites[site][side]], SCHEMA) for side in (0, 1))
+    source = table(spark, [(site, *row) for site, (written, _) in sites.items() for row in written], SCHEMA)
+    copy = table(spark, [(site, *row) for site, (_, found) in sites.items() for row in found], SCHEMA)
     expected = [(site, len(written), len(found), site == 1) for site, (written, found) in sites.items()]
     assert_rows(verify_published(source, copy, ["site_id"]), expected)
 

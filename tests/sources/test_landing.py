@@ -32,7 +32,8 @@ def test_only_csv_files_directly_in_a_dated_folder_are_reports(spark, tmp_path):
 
 
 def test_one_day_is_listed_alone(spark, tmp_path):
-    root = as_folder(tmp_path, {"1/01022026/a.csv": "", "1/01032026/b.csv": "", "2/01032026/c.csv": "", "3/01022026": ""})
+    paths = ["1/01022026/a.csv", "1/01032026/b.csv", "2/01032026/c.csv", "3/01022026"]
+    root = as_folder(tmp_path, dict.fromkeys(paths, ""))
     assert_rows(open_files(spark, root, "01022026").listing().select("site_id", "file_name"), [(1, "a.csv")])
     assert_rows(open_site_files(spark, root).listing().select("site_id", "file_name"), [(3, "01022026")])
 

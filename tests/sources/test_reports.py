@@ -1,4 +1,4 @@
-"""Files must read the same whether they are taken whole or split into blocks. All are made up, many broken on purpose."""
+"""Files read the same whether taken whole or split into blocks. All are made up, and many are broken on purpose."""
 
 from __future__ import annotations
 
@@ -21,9 +21,10 @@ from tests.support.landing import claims_file, one_run
 
 _PIECES = ["a", "é👍", ",", '"', '""', ',"', '",', "\n", "\r\n", '\n"', '"\n', '"x\ny\nz\n"', "  ", "\n\n\n", "x" * 12]
 _BODIES = st.lists(st.sampled_from(_PIECES), min_size=10, max_size=50).map("".join)
-_HEADS = st.sampled_from(["", "﻿", '﻿"a\nb",c,d,e,f,g,h\n', 'a,b,c,d,e,f,g\n"1\n",2,3,4,5,6,7\n'])
+_HEADS = st.sampled_from(["", "\ufeff", '\ufeff"a\nb",c,d,e,f,g,h\n', 'a,b,c,d,e,f,g\n"1\n",2,3,4,5,6,7\n'])
 CONTENTS = [text.encode() for text in examples(st.tuples(_HEADS, _BODIES).map("".join), 600)]
-CONTENTS += [b"", codecs.BOM_UTF8, b"x" * 99, b"banner" + b"\n" * 99, b"a\nb\n" * 20 + b"\xff", b'\xff\na\n"' + b"x\n" * 40]
+CONTENTS += [b"", codecs.BOM_UTF8, b"x" * 99, b"banner" + b"\n" * 99]
+CONTENTS += [b"a\nb\n" * 20 + b"\xff", b'\xff\na\n"' + b"x\n" * 40]
 
 
 @pytest.fixture
@@ -91,5 +92,5 @@ def test_a_record_too_long_to_hold_refuses_its_file_alone(spark, tiny_blocks, mo
 def test_digests_are_equal_only_for_equal_bytes(spark, any_file_size):
     first, second = "a" * 25, "b" * 25
     contents = [first + second, first + second, second + first, first + first, second + second, first + second + "\n"]
-    digests = [digest for _, digest in sorted(file_digests(one_run(spark, contents)).select("file_id", "digest").collect())]
+    digests = [row.digest for row in file_digests(one_run(spark, contents)).orderBy("file_id").collect()]
     assert digests[0] == digests[1] and len(set(digests)) == 5

@@ -62,7 +62,12 @@ def test_parts_are_joined_in_order_without_markers(storage, tmp_path):
 @pytest.mark.parametrize(
     "content",
     # Made-up bytes that are deliberately not UTF-8.
-    ["a👍é".encode("utf-16"), codecs.BOM_UTF16_BE + "a👍".encode("utf-16-be"), b"\xff\xfea\0b", codecs.BOM_UTF8 + b"\xe9"],
+    [
+        "a👍é".encode("utf-16"),
+        codecs.BOM_UTF16_BE + "a👍".encode("utf-16-be"),
+        codecs.BOM_UTF16_LE + b"a\0b",
+        codecs.BOM_UTF8 + b"\xe9",
+    ],
 )
 def test_recoding_does_not_depend_on_where_buffers_end(tmp_path, monkeypatch, content):
     monkeypatch.setattr(tasks, "_COPY_BYTES", 3)

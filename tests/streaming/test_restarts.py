@@ -48,7 +48,7 @@ def in_random_order(rows: DataFrame) -> Iterator[DataFrame]:
         ("stream_first_submission", FirstSubmissionStream, FirstSubmissionStream.matches, ["claims", "submissions"]),
     ],
 )
-def test_random_arrivals_and_a_crash_lose_and_repeat_nothing(spark, awkward_tables, tmp_path, name, job_class, result, tables):
+def test_random_arrivals_and_a_crash_change_nothing(spark, awkward_tables, tmp_path, name, job_class, result, tables):
     feeds = (in_random_order(read_table(spark, awkward_tables, table)) for table in tables)
     for number, streams in enumerate(zip(*feeds, strict=True)):
         if number == 1:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.support.landing import table
 
+Expression = Callable[[Column], Column]
+
 
 def examples(strategy: SearchStrategy, count: int = 300) -> list:
     """The same varied values on every run. One job per value, as ``given`` would start, is far too slow."""
     found = []
 
-    @settings(max_examples=count, derandomize=True, database=None, deadline=None, suppress_health_check=list(HealthCheck))
+    @settings(max_examples=count, derandomize=True, deadline=None, suppress_health_check=list(HealthCheck))
     @given(strategy)
     def keep(value) -> None:
         found.append(value)
@@ -25,11 +27,11 @@ def examples(strategy: SearchStrategy, count: int = 300) -> list:
     return found
 
 
-def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: Sequence, kind: str = "string") -> list:
+def evaluate(spark: SparkSession, expression: Expression, values: Sequence, kind: str = "string") -> list:
     rows = table(spark, list(enumerate(values)), f"position int, value {kind}")
     return [result for _, result in sorted(rows.select("position", expression(F.col("value"))).collect())]
 
 
-def assert_gives(spark: SparkSession, expression: Callable[[Column], Column], cases: dict, kind: str = "string") -> None:
+def assert_gives(spark: SparkSession, expression: Expression, cases: dict, kind: str = "string") -> None:
     """``cases`` maps each value to the result expected for it."""
     assert dict(zip(cases, evaluate(spark, expression, list(cases), kind), strict=True)) == cases

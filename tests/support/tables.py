@@ -37,7 +37,8 @@ _COLUMNS = {
     "plain_files": "file_id site_id file_name raw_content",
     "folder_polls": "site_id folder poll_no polled_at file_name size_bytes",
     "export_requests": "request_id site_id folder report_name start_text end_text requested_at accepted",
-    "upload_attempts": "attempt_id site_id folder object_name attempt_no started_at local_bytes remote_bytes error_text",
+    "upload_attempts": "attempt_id site_id folder object_name attempt_no started_at local_bytes remote_bytes "
+    "error_text",
     "claims": "claim_id practice_id site_id patient_id payer_id claim_created_date date_of_service procedure_code "
     "status total_charge note replaces_claim_id entered_at",
     "submissions": "claim_id site_id payer_id claim_created_date submission_date batch_no electronic entered_at",
@@ -59,16 +60,17 @@ REPORT_NAMES = ("export.csv", "_a.csv", ".hidden.csv", "a:b.csv", "[x]*{y}.csv",
 OTHER_NAMES = ("Z.csv", "upper.CSV", "x.csv.crdownload", "y.CRDOWNLOAD", "notes.txt")
 
 _BANNERS = {
-    "claims": ["Scale_data_report", '" Scale_data_report ",x', "REPORT NAME : Scale_data_report,,", "Scale_data_report"],
+    "claims": ["Scale_data_report", '" Scale_data_report ",x', "NAME : Scale_data_report,,", "Scale_data_report"],
     "denials": ["REPORT NAME : Denials Report", "Submission Denials", 'Denials "open'],
     "submissions": ["Submission Date_Custom", "Denials: Submission"],
     "other": ["", "Denials run 10:30", '"A, Denials"', "denials", '"never closed'],
 }
 _HEADERS = {"claims": CLAIM_COLUMNS, "denials": DENIAL_COLUMNS, "submissions": SUBMISSION_COLUMNS}
-_ODD_NAMES = ["", "status", "Status", " note", "site_id", "run_date", "kind", "file_name", "a.b", "x`y", 'q"\r\nr', "NA"]
+_ODD_NAMES = ["", "status", "Status", " note", "site_id", "run_date", "kind", "file_name"]
+_ODD_NAMES += ["a.b", "x`y", 'q"\r\nr', "NA"]
 _TEXTS = [
-    *("", " ", "NA", " N/A ", "null", "Null", "open", "open ", "　OPEN ", "​x", "a,b", '5" wide'),
-    *('"', "one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "back\\", "#1", "reçu 👍", "￮", "\x1cx\x85"),
+    *("", " ", "NA", " N/A ", "null", "Null", "open", "open ", "\u3000OPEN ", "\u200bx", "a,b", '5" wide'),
+    *('"', "one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "back\\", "#1", "reçu 👍", "\uffee", "\x1cx\x85"),
 ]
 _CELLS = {
     "id": ["1", "2", "3", "4", "5", "6", "007", " 2 ", "", "-1", "1.0", "1" * 19, "١"],
@@ -134,7 +136,7 @@ def _content(random: Random, kind: str, has_banner: bool = True) -> bytes:
     text = end.join([random.choice(_BANNERS[kind])] * has_banner + lines) + random.choice(["", end])
     if random.random() < 0.85:
         return random.choice([b"", codecs.BOM_UTF8]) + text.encode()
-    damaged = [f'{text}{end}"cut', f"{text}{end}{',' * 20}", text.split(end)[0] * has_banner, "", "﻿"]
+    damaged = [f'{text}{end}"cut', f"{text}{end}{',' * 20}", text.split(end)[0] * has_banner, "", "\ufeff"]
     return random.choice([*map(str.encode, damaged), text.encode("utf-16"), text.encode() + b"\n\xe9", b"\xff\n"])
 
 
@@ -171,8 +173,9 @@ def _logs(random: Random) -> dict[str, list[tuple]]:
         (next(ids), *run(), pick(names), pick(_BOUNDS), pick(_BOUNDS), _moment(random), pick([True, True, False, None]))
         for _ in range(900)
     ]
+    sizes = [5, 5, 4, None]
     attempts = [
-        (next(ids), *run(), pick(objects), pick([1, 2]), _moment(random), 5, pick([5, 5, 4, None]), pick([None, None, ""]))
+        (next(ids), *run(), pick(objects), pick([1, 2]), _moment(random), 5, pick(sizes), pick([None, None, ""]))
         for _ in range(200)
     ]
     return {"export_requests": requests, "upload_attempts": _with_repeats(random, attempts)}
