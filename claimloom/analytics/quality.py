@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import evaluate_once, unnest
+from claimloom.functions.columns import evaluate_once, quoted, unnest
 from claimloom.functions.records import count_where
 from claimloom.functions.text import is_null_token, strip
 from claimloom.operators.clean import cleaned_blocks, dedup_within_file, null_missing_cells
@@ -107,12 +107,15 @@ def approx_frequent_values(reports: Reports, min_share: float = 0.015) -> DataFr
 def filled_columns(dataset: DataFrame) -> DataFrame:
     """Per key of a dataset and report column with any text: the rows, the filled cells and their total length."""
     layout = Layout.of(dataset.schema)
-    measures = (
-        F.struct(F.lit(name), F.count("*"), F.count_if(layout.column(name) != ""), F.sum(F.length(layout.column(name))))
-        for name in layout.names
+    # Position 0 stands for the row itself, so that rows and cells are counted in one pass.
+    lengths = ", ".join(["1", *(f"length({quoted(stored)})" for stored in layout.stored_names.values())])
+    counts = (
+        dataset.selectExpr(*layout.keys, f"posexplode(array({lengths})) AS (position, length)")
+        .where(F.col("length") > 0)
+        .groupBy(*layout.keys, "position")
+        .agg(F.count("*").alias("n_filled"), F.sum("length").alias("n_chars"))
     )
-    columns = F.array(*measures).cast(
-        "array<struct<column_name: string, n_rows: bigint, n_filled: bigint, n_chars: bigint>>"
-    )
-    measured = dataset.groupBy(*layout.keys).agg(columns.alias("_measures"))
-    return measured.select(*layout.keys, F.inline("_measures")).where(F.col("n_filled") > 0)
+    name = F.get(F.lit(list(layout.names)).cast("array<string>"), F.col("position") - 1)
+    n_rows = F.max("n_filled").over(Window.partitionBy(*layout.keys))
+    columns = counts.select(*layout.keys, name.alias("column_name"), n_rows.alias("n_rows"), "n_filled", "n_chars")
+    return columns.dropna(subset="column_name")

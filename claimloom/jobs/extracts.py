@@ -7,14 +7,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.values import as_date, compact_date
+from claimloom.functions.values import as_date
 from claimloom.operators.skew import cluster_for_write, spread_join
 from claimloom.operators.windows import WindowRule, split_by_date_window
-from claimloom.sinks.formats import read_dataset, write_dataset, write_parquet
-from claimloom.sinks.snapshots import replace_partitions
-from claimloom.sinks.steps import StepTable
+from claimloom.sinks.formats import write_dataset, write_parquet
+from claimloom.sinks.steps import GroupedTable, StepTable
 from claimloom.storage.hadoop import HadoopFiles
 
+# The open window of nearly every site grows each day, so replaced extracts soon outweigh the current ones.
+LOADS_PER_FULL_COPY = 7
+
 
 def split_claims_by_window(
     claims: DataFrame, output: str, as_of: date | str, rule: WindowRule = WindowRule()
@@ -34,24 +36,27 @@ def split_claims_by_window(
 def refresh_changed_windows(
     claims: DataFrame, store: str, as_of: date | str, rule: WindowRule = WindowRule()
 ) -> DataFrame:
-    """Bring ``store/claims`` to what a full load as of that day holds, rewriting only what gained rows.
+    """Bring the store to what a full load as of that day holds, and return its claims.
 
-    A load holds each claim once that was entered and created before its day. It is divided by site
-    and window. ``store/loads`` records the days reached; the first call writes everything. Returns the
-    stored claims.
+    A load holds each claim once that was entered and created before its day, as one extract per site
+    and window. Only the extracts that gained rows are replaced. They are written to
+    ``store/step=<YYYYMMDD>/window_start=<day>`` in order of site, so the last finished step is also
+    the record of the day reached.
     """
-    spark, as_of, parts = claims.sparkSession, as_date(as_of), ["site_id", "window_start"]
-    loads = StepTable(spark, f"{store}/loads")
-    reached = max(map(as_date, loads.finished().values()), default=None)
-    if reached is not None and as_of < reached:
-        raise ValueError(f"the store is already at {reached} and cannot go back to {as_of}")
-
+    as_of, key = as_date(as_of), ["window_start", "site_id"]
     load = split_by_date_window(claims.where(_known_before(as_of)), "claim_created_date", as_of, rule)
-    gained = (load if reached is None else load.where(~_known_before(reached))).select(*parts).distinct()
-    changed = load if reached is None else spread_join(load, gained, parts, ["claim_id"])
-    replace_partitions(cluster_for_write(changed.distinct(), parts, claims.count()), f"{store}/claims", parts)
-    loads.append(gained, compact_date(as_of))
-    return read_dataset(spark, f"{store}/claims", "parquet", load.schema)
+    steps = StepTable(claims.sparkSession, store, partition_by=("window_start",))
+    extracts = GroupedTable(steps, load.schema, key, full_every=LOADS_PER_FULL_COPY, row_id="claim_id")
+
+    reached = max((date.fromisoformat(f"{step:08}") for step in steps.finished()), default=None)
+    if reached is not None:
+        if as_of < reached:
+            raise ValueError(f"the store is already at {reached} and cannot go back to {as_of}")
+        gained = load.where(~_known_before(reached)).select(*key).distinct()
+        load = spread_join(load, gained, key, ["claim_id"])
+    if as_of != reached:
+        extracts.upsert(int(f"{as_of:%Y%m%d}"), load.distinct().hint("rebalance", *key).sortWithinPartitions(*key))
+    return extracts.read()
 
 
 def _known_before(day: date) -> Column:

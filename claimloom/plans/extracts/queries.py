@@ -10,7 +10,7 @@ from claimloom.operators import extract
 from claimloom.operators.windows import window_bounds
 from claimloom.plans.inputs import AS_OF, HISTORY, PREVIOUS_LOAD, WINDOWS
 from claimloom.sources.tables import read_table
-from claimloom.storage.scratch import materialize, new_folder
+from claimloom.storage.scratch import new_folder
 
 
 def extract_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def refresh_changed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an earlier load and bring it up to date; per site and window, the claims before and after."""
     claims, store, key = read_table(spark, data_dir, "claims"), new_folder(spark, "store"), ["site_id", "window_start"]
     first = extracts.refresh_changed_windows(claims, store, PREVIOUS_LOAD, WINDOWS)
-    before = materialize(first.groupBy(*key).agg(F.count("*").alias("n_before")), "first-load")
+    before = first.groupBy(*key).agg(F.count("*").alias("n_before"))
     final = extracts.refresh_changed_windows(claims, store, AS_OF, WINDOWS)
     after = final.groupBy(*key).agg(F.count("*").alias("n_after"))
     compared = after.join(before, key, "left").fillna({"n_before": 0})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from claimloom.functions.columns import named
+from claimloom.functions.columns import named, quoted
 from claimloom.storage.hadoop import literal_path
 
 # By default Spark trims cells, escapes quotes with a backslash, prints an empty string as two
@@ -29,27 +29,28 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "charToEscapeQuoteEscaping": "\ufdd0"}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Replace the Parquet dataset at ``path``."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).options(**options).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Replace the CSV dataset at ``path``. Null and the empty string both print as nothing; lists print as JSON."""
     flat = rows.withColumns({field.name: F.to_json(named(field.name)) for field in _nested(rows.schema)})
-    options = dict(CSV_OPTIONS)
-    if len(rows.columns) - len(partition_by) == 1:
-        # A blank line is no record, so a lone cell needs its quotes.
-        options["quoteAll"] = True
-    flat.write.mode("overwrite").partitionBy(*partition_by).options(**options).csv(path)
+    # A blank line is no record, so a lone cell needs its quotes.
+    has_one_column = len(rows.columns) - len(partition_by) == 1
+    writer = flat.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**CSV_OPTIONS, quoteAll=has_one_column, **options).csv(path)
 
 
-def write_dataset(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_dataset(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Replace the dataset at ``path`` and return it as it reads back."""
     writers = {"parquet": write_parquet, "csv": write_csv}
     if file_format not in writers:
         raise ValueError(f"unknown format {file_format!r}; choose from {sorted(writers)}")
-    writers[file_format](rows, path, partition_by)
+    writers[file_format](rows, path, partition_by, **options)
     return read_dataset(rows.sparkSession, path, file_format, rows.schema)
 
 
@@ -66,7 +67,7 @@ def read_dataset(
     else:
         rows = reader.option("basePath", path).load(f"{literal_path(path)}/{pattern}")
     rows = rows.withColumns({field.name: F.from_json(named(field.name), field.dataType) for field in nested})
-    return rows.select(*(named(field.name) for field in schema))
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 def _nested(schema: StructType) -> list[StructField]:

@@ -29,6 +29,10 @@ from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
 from claimloom.storage.tasks import TaskFiles, swap_in
 
+# Tasks commit their own files, instead of one process moving them all at the end. That is safe here,
+# since nobody reads a staging folder before it is verified.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -166,7 +170,8 @@ def _write_observed(
 ) -> tuple[str, dict, DataFrame]:
     """Write into a new folder. Returns it, the aggregates of the rows that reached the writer, and the copy."""
     path, observation = f"{staging}/{uuid.uuid4().hex}", Observation()
-    copy = write_dataset(dataset.rows.observe(observation, *aggregates), path, dataset.file_format, partition_by)
+    observed = dataset.rows.observe(observation, *aggregates)
+    copy = write_dataset(observed, path, dataset.file_format, partition_by, **_TASKS_COMMIT)
     return path, observation.get, copy
 
 

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from claimloom.operators.skew import spread_join
 from claimloom.sinks.formats import write_parquet
 from claimloom.sources.tables import empty_table
 from claimloom.storage.hadoop import HadoopFiles, literal_path
@@ -21,6 +22,7 @@ class StepTable:
 
     spark: SparkSession
     path: str
+    partition_by: tuple[str, ...] = ()
 
     def finished(self) -> dict[int, str]:
         """The finished steps in order, each with the label it was written under."""
@@ -29,7 +31,7 @@ class StepTable:
         return dict(sorted((int(step), label) for step, label in found))
 
     def write(self, step: int, rows: DataFrame, label: str = "") -> None:
-        write_parquet(rows, self._folder(step))
+        write_parquet(rows, self._folder(step), self.partition_by)
         HadoopFiles(self.spark).touch(f"{self._folder(step)}/_FINISHED-{label}")
 
     def append(self, rows: DataFrame, label: str = "") -> int:
@@ -40,11 +42,12 @@ class StepTable:
 
     def read(self, schema: StructType | str, steps: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given steps, or of all finished ones, with their ``step``."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        with_step = StructType([*fields, StructField("step", LongType())])
         folders = [literal_path(self._folder(step)) for step in (self.finished() if steps is None else steps)]
-        template = empty_table(self.spark, schema).withColumn("step", F.lit(None).cast("bigint"))
         if not folders:
-            return template
-        return self.spark.read.schema(template.schema).option("basePath", self.path).parquet(*folders)
+            return empty_table(self.spark, with_step)
+        return self.spark.read.schema(with_step).option("basePath", self.path).parquet(*folders)
 
     def schema_of(self, step: int) -> StructType:
         return self.spark.read.parquet(literal_path(self._folder(step))).schema
@@ -62,7 +65,7 @@ class KeyedTable:
     """
 
     steps: StepTable
-    schema: str
+    schema: StructType | str
     keys: Sequence[str]
     full_every: int = 16
 
@@ -90,3 +93,17 @@ class KeyedTable:
         names = versions.drop("step").columns
         values = (F.max_by(name, "step").alias(name) for name in names if name not in self.keys)
         return versions.groupBy(*self.keys).agg(*values).select(*names)
+
+
+@dataclass(frozen=True, kw_only=True)
+class GroupedTable(KeyedTable):
+    """A ``KeyedTable`` with many rows per key, told apart by ``row_id``. An upsert replaces all rows of its keys.
+
+    It does what a folder per key would do, for keys that are too many and too small to have one each.
+    """
+
+    row_id: str
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest = versions.groupBy(*self.keys).agg(F.max("step").alias("step"))
+        return spread_join(versions, newest, [*self.keys, "step"], [self.row_id]).select(versions.drop("step").columns)

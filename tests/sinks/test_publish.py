@@ -18,8 +18,8 @@ def lose_a_row(monkeypatch, n_times: int) -> None:
     """Make the next writes deliberately read back one row short."""
     remaining = iter(range(n_times))
 
-    def write_lossily(*args):
-        copy = write_dataset(*args)
+    def write_lossily(*args, **options):
+        copy = write_dataset(*args, **options)
         return copy if next(remaining, None) is None else copy.offset(1)
 
     monkeypatch.setattr(publish, "write_dataset", write_lossily)

@@ -6,7 +6,7 @@ import pytest
 
 from claimloom.sinks.formats import write_parquet
 from claimloom.sinks.snapshots import scan_run, write_run_snapshot
-from claimloom.sinks.steps import KeyedTable, StepTable
+from claimloom.sinks.steps import GroupedTable, KeyedTable, StepTable
 from tests.support.compare import assert_rows
 from tests.support.landing import JAN_1, JAN_2, JAN_3, stored_files, table
 
@@ -54,3 +54,12 @@ def test_upserts_behave_like_a_dictionary_also_when_repeated(spark, tmp_path):
         expected |= changes
         assert_rows(keyed.read(), expected.items())
     assert list(keyed.steps.finished().values()) == ["full", "changes", "full", "changes", "full"]
+
+
+def test_an_upsert_replaces_all_rows_of_a_group(spark, tmp_path):
+    schema, expected = "id int, key int", {}
+    grouped = GroupedTable(StepTable(spark, str(tmp_path), ("key",)), schema, ["key"], full_every=2, row_id="id")
+    for step, changes in enumerate([{1: [1, 2], 2: [3]}, {1: [4]}, {2: [5, 6], 3: [7]}, {}]):
+        grouped.upsert(step, table(spark, [(each, key) for key in changes for each in changes[key]], schema))
+        expected |= changes
+        assert_rows(grouped.read(), [(each, key) for key in expected for each in expected[key]])
