@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import let
-
 UTF8_MARK = b"\xef\xbb\xbf"
 
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from claimloom.operators.skew import cluster_for_write
 from claimloom.session import spread
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sources.files import FileArchive
-from claimloom.storage.distributed import for_each, with_result
+from claimloom.storage.distributed import after_calling, for_each
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.tasks import TaskFiles
 
@@ -47,9 +46,8 @@ def publish_blocks(
         with files.temporary_folder(target, "_staging") as staging:
             parts = F.concat(F.lit(f"{staging}/"), F.sha2("destination", 256))
             part = F.concat(parts, F.format_string("/part-%010d", "block_no"))
-            written = with_result(
+            written = after_calling(
                 blocks.withColumn("destination", _path_under(target, path_columns)),
-                pa.field("result", pa.string()),
                 TaskFiles.write,
                 F.when(F.col("is_split"), part).otherwise(F.col("destination")),
                 text,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from copy import copy
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.skew import spread_join
 from claimloom.session import task_slots
-from claimloom.storage.distributed import for_each, read_bytes, with_result
+from claimloom.storage.distributed import after_calling, read_bytes, with_result
 from claimloom.storage.scratch import materialize, new_folder
 from claimloom.storage.tasks import TaskFiles
 
@@ -70,6 +71,10 @@ class FileSource(ABC):
         """The files that have a row in ``chosen``. The others are never opened."""
         return type(self)(self.files.join(chosen.select(self.path_columns), self.path_columns, "left_semi"))
 
+    def expecting(self, content: Column) -> Self:
+        """The same source, told that only files whose ``raw_content`` meets a condition will be chosen from it."""
+        return self
+
     @cached_property
     def sizes(self) -> Sizes:
         return Sizes.of(self.files)
@@ -126,7 +131,8 @@ class FileSource(ABC):
         """The files with their bytes, in the tasks that ``divide`` puts them in."""
 
     @abstractmethod
-    def _with_paths(self, files: DataFrame) -> DataFrame: ...
+    def _with_paths(self, files: DataFrame) -> DataFrame:
+        """The listing of the files, with a ``path`` on a file system."""
 
 
 class ListedFiles(FileSource):
@@ -150,6 +156,13 @@ class FileArchive(FileSource):
     def __init__(self, table: DataFrame) -> None:
         size = F.octet_length("raw_content").cast("bigint")
         super().__init__(table if "size_bytes" in table.columns else table.withColumn("size_bytes", size))
+        self._candidates = self.files
+
+    def expecting(self, content: Column) -> Self:
+        """Chosen files are fetched by a join, which the bytes of other files then need not enter."""
+        narrowed = copy(self)
+        narrowed._candidates = self._candidates.where(content)
+        return narrowed
 
     def read_all(self) -> DataFrame:
         """Every file, also a large one, with all its bytes."""
@@ -166,7 +179,7 @@ class FileArchive(FileSource):
 
     def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if "raw_content" not in files.columns:
-            contents = self.files.where(self._is_small()).select(*self.path_columns, "raw_content")
+            contents = self._candidates.where(self._is_small()).select(*self.path_columns, "raw_content")
             files = contents.join(files, self.path_columns)
         return divide(files)
 
@@ -174,5 +187,5 @@ class FileArchive(FileSource):
         """Tasks cannot share one cell of a table, so a large file is first copied to the working folder."""
         name = F.sha2(F.concat_ws("/", *self.path_columns), 256)
         placed = files.withColumn("path", F.concat(F.lit(f"{new_folder(self.spark, 'large-files')}/"), name))
-        for_each(placed, TaskFiles.write, "path", "raw_content")
-        return materialize(placed.drop("raw_content"), "large-files")
+        listed = placed.drop("raw_content").columns
+        return materialize(after_calling(placed, TaskFiles.write, "path", "raw_content", keep=listed), "large-files")

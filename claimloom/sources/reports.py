@@ -52,8 +52,12 @@ class Reports:
     manifest: DataFrame
     source: FileSource
     has_banner: bool
+    # The small files with their bytes, until the manifest is stored.
     small_files: DataFrame | None
+    # The byte ranges of the large files, if there are any.
     large_blocks: DataFrame | None
+    # How a file's kind follows from its bytes, if the files have kinds.
+    kind_of_content: Column | None = None
 
     @property
     def any_split(self) -> bool:
@@ -67,7 +71,10 @@ class Reports:
 
     def routed(self, kind: ReportKind | None = None) -> Reports:
         """The files that go into a dataset, or into that of one kind."""
-        return self.where(is_routed() if kind is None else is_readable() & (F.col("kind") == kind.name))
+        if kind is None:
+            return self.where(is_routed())
+        of_kind = self.where(is_readable() & (F.col("kind") == kind.name))
+        return replace(of_kind, source=self.source.expecting(self.kind_of_content == kind.name))
 
     def map_files(self, change: Callable[[DataFrame], DataFrame]) -> Reports:
         """Filter files or add columns to them, each by its own row of the manifest."""
@@ -147,10 +154,11 @@ def inspect_reports(
     The title is that ``reading`` of the banner, and must contain a kind's marker or, if ``exact``,
     equal it. A file's name only has to end in ``.csv``, in lower case unless ``any_case``.
     """
-    titled = {"run_date": folder_date(), "title": reading(F.col("banner"))}
-    kind = banners.kind_of(F.col("title"), kinds, exact)
+    title = reading(F.col("banner"))
+    added = {"run_date": folder_date(), "title": title, "kind": banners.kind_of(title, kinds, exact)}
     reports = inspect_files(source.where(is_report_file(any_case)))
-    return reports.map_files(lambda files: files.withColumns(titled).withColumn("kind", kind).drop("banner"))
+    titled = reports.map_files(lambda files: files.withColumns(added).drop("banner"))
+    return replace(titled, kind_of_content=banners.kind_of(reading(_banner()), kinds, exact))
 
 
 def report_manifest(source: FileSource, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:

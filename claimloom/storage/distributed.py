@@ -48,10 +48,14 @@ def with_result(
     return work.mapInArrow(call_for_each, StructType([*work.schema[:-1], *from_arrow_schema(pa.schema([result]))]))
 
 
+def after_calling(rows: DataFrame, operation: Callable, *arguments: Column | str, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of each row, once an operation that has no result was called with its ``arguments``."""
+    return with_result(rows, pa.field("_none", pa.string()), operation, *arguments, keep=keep).drop("_none")
+
+
 def for_each(rows: DataFrame, operation: Callable, *arguments: Column | str) -> None:
     """Call an operation of ``TaskFiles`` with each row's ``arguments``, now."""
-    done = with_result(rows, pa.field("result", pa.string()), operation, *arguments, keep=())
-    done.write.format("noop").mode("append").save()
+    after_calling(rows, operation, *arguments, keep=()).write.format("noop").mode("append").save()
 
 
 def list_entries(folders: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from claimloom.config import EXPECTED_FILES, FILE_KEY, RUN_KEY
 from claimloom.operators.polls import DOWNLOAD_TIMEOUT_SECONDS, count_status, download_outcomes, settle_in_blocks
 from claimloom.sinks.steps import KeyedTable
 from claimloom.sources.naming import list_report_files
+from claimloom.storage.scratch import materialize
 from claimloom.streaming.base import StreamJob
 
 _RUN_SCHEMA = "site_id bigint, run_date date"
@@ -46,13 +47,12 @@ class BatchGateStream(StreamJob):
         return counted.groupBy(*RUN_KEY, "moment").agg(F.count("*").alias("n_files"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._counts.upsert(batch_id, batch)
-            ready = batch.where(F.col("moment").isNull() & (F.col("n_files") == self.expected))
-            self._releases.write(batch_id, ready.select(*RUN_KEY))
-        finally:
-            batch.unpersist()
+        changed = materialize(batch, "counts")
+        if changed.isEmpty():
+            return
+        self._counts.upsert(batch_id, changed)
+        ready = changed.where(F.col("moment").isNull() & (F.col("n_files") == self.expected))
+        self._releases.write(batch_id, ready.select(*RUN_KEY))
         if self.on_ready:
             self.on_ready(self._releases.read(_RUN_SCHEMA, [batch_id]).drop("step"))
 
