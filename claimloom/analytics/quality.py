@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import evaluate_once, quoted, unnest
+from claimloom.functions.columns import evaluate_once, unnest
 from claimloom.functions.records import count_where
 from claimloom.functions.text import is_null_token, strip
 from claimloom.operators.clean import cleaned_blocks, dedup_within_file, null_missing_cells
@@ -108,12 +108,12 @@ def filled_columns(dataset: DataFrame) -> DataFrame:
     """Per key of a dataset and report column with any text: the rows, the filled cells and their total length."""
     layout = Layout.of(dataset.schema)
     # Position 0 stands for the row itself, so that rows and cells are counted in one pass.
-    lengths = ", ".join(["1", *(f"length({quoted(stored)})" for stored in layout.stored_names.values())])
+    cells = F.array(F.lit("row"), *map(layout.column, layout.names))
     counts = (
-        dataset.selectExpr(*layout.keys, f"posexplode(array({lengths})) AS (position, length)")
-        .where(F.col("length") > 0)
+        dataset.select(*layout.keys, F.posexplode(cells).alias("position", "cell"))
+        .where(F.col("cell") != "")
         .groupBy(*layout.keys, "position")
-        .agg(F.count("*").alias("n_filled"), F.sum("length").alias("n_chars"))
+        .agg(F.count("*").alias("n_filled"), F.sum(F.length("cell")).alias("n_chars"))
     )
     name = F.get(F.lit(list(layout.names)).cast("array<string>"), F.col("position") - 1)
     n_rows = F.max("n_filled").over(Window.partitionBy(*layout.keys))

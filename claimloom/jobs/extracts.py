@@ -41,7 +41,7 @@ def refresh_changed_windows(
     A load holds each claim once that was entered and created before its day, as one extract per site
     and window. Only the extracts that gained rows are replaced. They are written to
     ``store/step=<YYYYMMDD>/window_start=<day>`` in order of site, so the last finished step is also
-    the record of the day reached.
+    the record of the day reached. Now and then a load also takes the unchanged extracts along.
     """
     as_of, key = as_date(as_of), ["window_start", "site_id"]
     load = split_by_date_window(claims.where(_known_before(as_of)), "claim_created_date", as_of, rule)

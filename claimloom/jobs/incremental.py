@@ -109,7 +109,7 @@ def upsert_current_claims(
     )
 
     def current() -> DataFrame:
-        return loads.steps.read(CURRENT_CLAIMS_SCHEMA, list(loads.finished)[-1:]).drop("step")
+        return loads.steps.read(CURRENT_CLAIMS_SCHEMA, list(loads.finished)[-1:])
 
     usable = staged.dropna(subset="usable_id").withColumn("claim_id", F.col("usable_id"))
     for day in _run_dates(source):
@@ -147,7 +147,7 @@ def append_new_denials(
     staged = materialize(sightings, "denials", ["first_run"])
 
     def stored() -> DataFrame:
-        return loads.steps.read(staged.schema, loads.finished).drop("step")
+        return loads.steps.read(staged.schema, loads.finished)
 
     for day in _run_dates(source):
         seen, known = staged.where(F.col("first_run") == day), stored()

@@ -30,4 +30,4 @@ class PollLog:
         self._polls.append(seen)
 
     def read(self) -> DataFrame:
-        return self._polls.read(_SCHEMA).withColumn("poll_no", F.col("step").cast("int")).drop("step")
+        return self._polls.read_with_step(_SCHEMA).withColumn("poll_no", F.col("step").cast("int")).drop("step")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from claimloom.functions.columns import named, quoted
+from claimloom.functions.columns import named
 from claimloom.storage.hadoop import literal_path
 
 # By default Spark trims cells, escapes quotes with a backslash, prints an empty string as two
@@ -24,9 +24,13 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-# Left unset, this option is NUL to the reader, which then drops that character from cells that hold
-# a quote. A Unicode noncharacter takes its place.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "charToEscapeQuoteEscaping": "\ufdd0"}
+CSV_READ_OPTIONS = {
+    **CSV_OPTIONS,
+    # The reader drops this character from cells that hold a quote, and takes NUL if none is given.
+    "charToEscapeQuoteEscaping": "\ufdd0",
+    # No column has this name, whereas a report may have one with the default name.
+    "columnNameOfCorruptRecord": "",
+}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
@@ -67,7 +71,7 @@ def read_dataset(
     else:
         rows = reader.option("basePath", path).load(f"{literal_path(path)}/{pattern}")
     rows = rows.withColumns({field.name: F.from_json(named(field.name), field.dataType) for field in nested})
-    return rows.selectExpr(*map(quoted, schema.names))
+    return rows if rows.columns == schema.names else rows.select(*map(named, schema.names))
 
 
 def _nested(schema: StructType) -> list[StructField]:

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -90,7 +90,8 @@ def publish_datasets(
 
         for dataset, staged in zip(datasets, run_together(spark, stage, datasets), strict=True):
             if staged is not None:
-                swap_in(files, staged, f"{target}/{dataset.name}", f"{retired}/{dataset.name}")
+                swap = partial(swap_in, files, staged, f"{target}/{dataset.name}", f"{retired}/{dataset.name}")
+                retry.run(swap, f"renaming {dataset.name}")
     return [dataset.read(f"{target}/{dataset.name}") for dataset in datasets]
 
 

@@ -41,17 +41,23 @@ class StepTable:
         return step
 
     def read(self, schema: StructType | str, steps: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given steps, or of all finished ones, with their ``step``."""
+        """The rows of the given steps, or of all finished ones. A partitioned table needs ``read_with_step``."""
+        return self._scan(schema, steps)
+
+    def read_with_step(self, schema: StructType | str, steps: Iterable[int] | None = None) -> DataFrame:
+        """The same rows, each with its ``step``."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        with_step = StructType([*fields, StructField("step", LongType())])
-        folders = [literal_path(self._folder(step)) for step in (self.finished() if steps is None else steps)]
-        if not folders:
-            return empty_table(self.spark, with_step)
-        return self.spark.read.schema(with_step).option("basePath", self.path).parquet(*folders)
+        return self._scan(StructType([*fields, StructField("step", LongType())]), steps, basePath=self.path)
 
     def schema_of(self, step: int) -> StructType:
         return self.spark.read.parquet(literal_path(self._folder(step))).schema
 
+    def _scan(self, schema: StructType | str, steps: Iterable[int] | None, **options: str) -> DataFrame:
+        folders = [literal_path(self._folder(step)) for step in (self.finished() if steps is None else steps)]
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).options(**options).parquet(*folders)
+
     def _folder(self, step: int) -> str:
         return f"{self.path}/step={step}"
 
@@ -75,13 +81,13 @@ class KeyedTable:
         if len(earlier) < self.full_every:
             self.steps.write(step, changed, "changes" if earlier else "full")
         else:
-            versions = self.steps.read(self.schema, earlier).unionByName(changed.withColumn("step", F.lit(step)))
-            self.steps.write(step, self._latest(versions), "full")
+            stored = self.steps.read_with_step(self.schema, earlier)
+            self.steps.write(step, self._latest(stored.unionByName(changed.withColumn("step", F.lit(step)))), "full")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given step."""
         steps = self._current_steps(before)
-        versions = self.steps.read(self.schema, steps)
+        versions = self.steps.read_with_step(self.schema, steps)
         return self._latest(versions) if len(steps) > 1 else versions.drop("step")
 
     def _current_steps(self, before: int | None) -> list[int]:

@@ -43,12 +43,10 @@ def small_file_bytes(spark: SparkSession) -> int:
 
 
 class Sizes(NamedTuple):
-    total: int
-    largest: int
+    """The bytes in small files and in large ones."""
 
-    @classmethod
-    def of(cls, files: DataFrame) -> Sizes:
-        return cls(*(n_bytes or 0 for n_bytes in files.agg(F.sum("size_bytes"), F.max("size_bytes")).first()))
+    small: int
+    large: int
 
 
 class FileSource(ABC):
@@ -77,14 +75,12 @@ class FileSource(ABC):
 
     @cached_property
     def sizes(self) -> Sizes:
-        return Sizes.of(self.files)
+        return self._measure(self.files)
 
     @cached_property
     def large_files(self) -> DataFrame | None:
         """The listing of the large files, each with a ``path`` at which tasks can read it; None if all are small."""
-        if self.sizes.largest <= small_file_bytes(self.spark):
-            return None
-        return self._with_paths(self.files.where(~self._is_small()))
+        return self._with_paths(self.files.where(~self._is_small())) if self.sizes.large else None
 
     def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
         """The small files with their ``raw_content``: all, or those in ``chosen`` with the columns they have there.
@@ -94,8 +90,8 @@ class FileSource(ABC):
         """
         files = (self.files if chosen is None else chosen).where(self._is_small())
         # Files that add up to a single share cannot overload a task, so they need no weighing.
-        is_light = self.sizes.total <= BYTES_PER_TASK // SHARES_PER_TASK
-        n_bytes = self.sizes.total if is_light or chosen is None else Sizes.of(files).total
+        is_light = self.sizes.small <= BYTES_PER_TASK // SHARES_PER_TASK
+        n_bytes = self.sizes.small if is_light or chosen is None else self._measure(files).small
         n_tasks = self.task_count(n_bytes)
         if not together:
             return self._read_anywhere(files, n_tasks)
@@ -115,6 +111,11 @@ class FileSource(ABC):
     def _is_small(self) -> Column:
         return F.col("size_bytes") <= small_file_bytes(self.spark)
 
+    def _measure(self, files: DataFrame) -> Sizes:
+        size, is_small = F.col("size_bytes"), self._is_small()
+        small, large = files.agg(F.sum(F.when(is_small, size)), F.sum(F.when(~is_small, size))).first()
+        return Sizes(small or 0, large or 0)
+
     def _assign_tasks(self, files: DataFrame, together: Sequence[str], n_tasks: int, share_bytes: float) -> DataFrame:
         """Add ``_task``. A group takes as many consecutive tasks as it has shares, from one that its key picks."""
         n_shares = F.floor(F.sum("size_bytes") / share_bytes) + 1
@@ -139,7 +140,7 @@ class ListedFiles(FileSource):
     """Files on a file system, named by rows with ``path`` and ``size_bytes``. Bytes added since are not read."""
 
     def read_first_lines(self) -> DataFrame:
-        files = self.files.repartition(self.task_count(self.sizes.total), "path")
+        files = self.files.repartition(self.task_count(sum(self.sizes)), "path")
         line = pa.field("raw_content", pa.binary())
         return with_result(files, line, TaskFiles.read_first_line, "path", "size_bytes", F.lit(MAX_BLOCK_BYTES))
 
@@ -166,7 +167,7 @@ class FileArchive(FileSource):
 
     def read_all(self) -> DataFrame:
         """Every file, also a large one, with all its bytes."""
-        return self._read_anywhere(self.files, self.task_count(self.sizes.total))
+        return self._read_anywhere(self.files, self.task_count(sum(self.sizes)))
 
     def read_first_lines(self) -> DataFrame:
         return self.files

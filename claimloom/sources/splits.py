@@ -112,4 +112,4 @@ def _ending(text: Column, has_banner: bool) -> Column:
 
 
 def _shared_out(source: FileSource, ranges: DataFrame) -> DataFrame:
-    return ranges.repartition(source.task_count(source.sizes.total), "path", "offset")
+    return ranges.repartition(source.task_count(source.sizes.large), "path", "offset")

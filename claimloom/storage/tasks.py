@@ -28,6 +28,8 @@ _COPY_BYTES = 8 << 20
 _SEARCH_BYTES = 16 << 10
 _ARROW_SCHEMES = {"s3a": "s3"}
 _RENAMES_FOLDERS = ("local", "hdfs")
+# The name of a file that is being written. A task that is killed leaves one behind.
+_PARTIAL_NAME = re.compile(r"\.[0-9a-f]{32}\.partial")
 
 
 class Movable(Protocol):
@@ -77,7 +79,7 @@ class TaskFiles:
                 "modified_at": (info.mtime_ns or 0) // 1000,
             }
             for info in found
-            if info.type != arrow_fs.FileType.NotFound
+            if info.type != arrow_fs.FileType.NotFound and not _PARTIAL_NAME.fullmatch(info.base_name)
         ]
 
     def read(self, path: str, offset: int, n_bytes: int | None) -> bytes | None:

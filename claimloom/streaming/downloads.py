@@ -54,11 +54,11 @@ class BatchGateStream(StreamJob):
         ready = changed.where(F.col("moment").isNull() & (F.col("n_files") == self.expected))
         self._releases.write(batch_id, ready.select(*RUN_KEY))
         if self.on_ready:
-            self.on_ready(self._releases.read(_RUN_SCHEMA, [batch_id]).drop("step"))
+            self.on_ready(self._releases.read(_RUN_SCHEMA, [batch_id]))
 
     def releases(self) -> DataFrame:
         """The released runs, each with the ``step`` that released it."""
-        return self._releases.read(_RUN_SCHEMA)
+        return self._releases.read_with_step(_RUN_SCHEMA)
 
     def status(self) -> DataFrame:
         """Per run: its files, whether it is missing, ready or in excess, and when its last expected file came."""

@@ -55,10 +55,10 @@ class ReportFileStream(StreamJob):
 
     def dataset(self, kind: ReportKind) -> DataFrame:
         """All rows of a kind so far, in all columns seen so far."""
-        return self.table(kind.dataset).read(self._schema(kind)).drop("step")
+        return self.table(kind.dataset).read(self._schema(kind))
 
     def skipped_files(self) -> DataFrame:
-        return self.table("skipped_files").read(f"{_FILE_SCHEMA}, reason string").drop("step")
+        return self.table("skipped_files").read(f"{_FILE_SCHEMA}, reason string")
 
     def _schema(self, kind: ReportKind, before: int | None = None) -> StructType:
         """Each step has all columns of the one before it, so the last step's schema fits them all."""
@@ -107,7 +107,7 @@ class LatestDatasetStream(StreamJob):
             return
         recent = [step for step in self._routed.finished() if since_step <= step <= batch_id]
         files = spread_join(self._routed.read(_ROUTED_SCHEMA, recent), due, [*RUN_KEY, "kind"], ["file_name"])
-        arrivals = as_files(self._arrivals.read(source.files.schema, recent).drop("step"))
+        arrivals = as_files(self._arrivals.read(source.files.schema, recent))
         reports = inspect_reports(arrivals.only(materialize(files, "files-due")), self.kinds).stored()
         receipts = publish_site_datasets(reports, self.output, self.kinds, self.retry)
         self._published.upsert(batch_id, due.join(receipts, ["site_id", "kind"]))

@@ -12,6 +12,8 @@ from claimloom.sources.files import SMALL_FILE_SETTING
 from tests.support.tables import awkward_tables as build_awkward_tables
 from tests.support.tables import write_tables
 
+TASK_ATTEMPTS = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Not UTC, and with daylight saving time: no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*, {TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -37,11 +37,11 @@ def test_a_step_that_was_stopped_is_not_read_and_is_written_again(spark, tmp_pat
     assert steps.read("id bigint").isEmpty()
     steps.append(spark.range(1), "first")
     write_parquet(spark.range(50), str(tmp_path / "step=1"))
-    assert_rows(steps.read("id bigint"), [(0, 0)])
+    assert_rows(steps.read_with_step("id bigint"), [(0, 0)])
 
     steps.append(spark.range(7, 8), "second")
     assert steps.finished() == {0: "first", 1: "second"}
-    assert_rows(steps.read("id bigint"), [(0, 0), (7, 1)])
+    assert_rows(steps.read_with_step("id bigint"), [(0, 0), (7, 1)])
 
 
 def test_upserts_behave_like_a_dictionary_also_when_repeated(spark, tmp_path):

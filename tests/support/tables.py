@@ -68,6 +68,8 @@ _BANNERS = {
 _HEADERS = {"claims": CLAIM_COLUMNS, "denials": DENIAL_COLUMNS, "submissions": SUBMISSION_COLUMNS}
 _ODD_NAMES = ["", "status", "Status", " note", "site_id", "run_date", "kind", "file_name"]
 _ODD_NAMES += ["a.b", "x`y", 'q"\r\nr', "NA"]
+# Names that Spark or the library use themselves, or that mean something in SQL.
+_LOADED_NAMES = "_corrupt_record,_metadata,_record,_positions,${x},*,step,row,count,position,cell,n_rows,practice_id"
 _TEXTS = [
     *("", " ", "NA", " N/A ", "null", "Null", "open", "open ", "\u3000OPEN ", "\u200bx", "a,b", '5" wide'),
     *('"', "one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "back\\", "#1", "reçu 👍", "\uffee", "\x1cx\x85"),
@@ -118,7 +120,8 @@ def _landed_files(random: Random) -> list[tuple]:
             kinds = ["claims", "denials", "submissions", *random.choices([*_BANNERS, "claims"], k=6)]
             for name, kind in zip(names, kinds, strict=False):
                 files.append((next(ids), site % 3, site, folder, name, _moment(random), _content(random, kind)))
-    return files
+    loaded = f"Scale_data_report\n{_LOADED_NAMES}\n{_LOADED_NAMES}\n".encode()
+    return [*files, (next(ids), 2, 8, RUN_FOLDERS[-2], "loaded.csv", datetime(2026, 1, 2), loaded)]
 
 
 def _content(random: Random, kind: str, has_banner: bool = True) -> bytes:
