@@ -38,7 +38,8 @@ def rewrite_typed_reports(
     """
     target = HadoopFiles(spark).require(target)
     titled = inspect_reports(open_files(spark, landing), kinds, reading=banners.first_cell)
-    reports = titled.where(F.col("kind").isNotNull()).stored()
+    # A file without a readable title may have been of a wanted kind, so it is reported too.
+    reports = titled.where(F.col("kind").isNotNull() | F.col("title").isNull()).stored()
     write_skipped_files(reports, target)
 
     # Spark keeps only each task's best candidate before it shuffles for this ranking.

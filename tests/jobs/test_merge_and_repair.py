@@ -39,13 +39,14 @@ def test_only_files_with_exactly_the_claims_title_are_merged(spark, tmp_path):
 def test_the_newest_readable_report_is_rewritten_in_order_with_types(spark, tmp_path, any_file_size):
     lines = [f'{number:03},{number},true," a,b"' for number in range(20)]
     files = [denials_file("id", "0"), denials_file("id,n,ok,note", *lines, "+20,,FALSE,NA"), denials_file("id", '"')]
-    rewrite_typed_reports(spark, one_run(spark, files), str(tmp_path))
+    rewrite_typed_reports(spark, one_run(spark, [*files, ""]), str(tmp_path))
 
     typed = [f'{number},{number}.0,True," a,b"\n' for number in range(20)]
     assert list(stored_files(tmp_path / "1")) == ["01022026/denials_report.csv"]
     text = (tmp_path / "1/01022026/denials_report.csv").read_text()
     assert text == "".join(["id,n,ok,note\n", *typed, "20,,False,\n"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/skipped_files").select("file_id", "reason"), [(2, "open_quote")])
+    skipped = spark.read.parquet(f"{tmp_path}/skipped_files")
+    assert_rows(skipped.select("file_id", "reason"), [(2, "open_quote"), (3, "empty")])
 
 
 def test_a_malformed_claim_is_quarantined_with_its_text_and_file(spark, tmp_path):
