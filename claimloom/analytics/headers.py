@@ -1,19 +1,13 @@
-"""The files' headers: the schema they add up to, how it drifts, and what it says about a file's kind."""
+"""The files' headers: the schema that they add up to, and how it drifts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.config import DEFAULT_KINDS, FILE_KEY, RUN_KEY, ReportKind
+from claimloom.config import FILE_KEY, RUN_KEY
 from claimloom.operators.clean import count_cleaned_rows
-from claimloom.operators.runs import kind_names
-from claimloom.operators.skew import spread_join
-from claimloom.sources.naming import file_identity
 from claimloom.sources.reports import Reports
-from claimloom.storage.scratch import materialize
 
 
 def union_column_order(reports: Reports) -> DataFrame:
@@ -55,57 +49,3 @@ def header_drift(reports: Reports) -> DataFrame:
     return paired.select(*RUN_KEY, "kind", "previous_run", F.explode(changes).alias("change", "names")).select(
         *RUN_KEY, "kind", F.explode("names").alias("column_name"), "change", "previous_run"
     )
-
-
-def route_by_header(
-    reports: Reports, min_similarity: float = 0.5, kinds: Sequence[ReportKind] = DEFAULT_KINDS
-) -> DataFrame:
-    """For each readable file of no kind, the kind of the routed file with the most similar set of column names.
-
-    Similarity is Jaccard's; ties go to the earlier kind. Files are never compared with each other,
-    only their different headers, and only those that share a name.
-    """
-    identity = file_identity(reports.manifest)
-    readable = reports.readable().manifest.select(*identity, "title", "kind", F.sort_array("columns").alias("names"))
-    readable = materialize(readable, "headers")
-    shapes = materialize(_header_shapes(readable.select("kind", "names").distinct()), "header-shapes")
-
-    unrouted = shapes.where(F.col("kind").isNull())
-    # Among routed headers with the same shared names, the narrowest is the most similar to any other header.
-    routed = shapes.dropna(subset="kind").groupBy("kind", F.col("shared").alias("other"))
-    routed = routed.agg(F.min("width").alias("other_width"))
-    asked = unrouted.select("shared", "width").distinct().withColumn("name", F.explode("shared"))
-    common = asked.join(routed.withColumn("name", F.explode("other")), "name")
-    similarity = F.count("*") / (F.col("width") + F.col("other_width") - F.count("*"))
-    precedence = -F.array_position(kind_names(kinds), F.col("kind"))
-    best = (
-        common.groupBy("shared", "width", "kind", "other", "other_width")
-        .agg(similarity.alias("similarity"))
-        .groupBy("shared", "width")
-        .agg(F.max(F.struct("similarity", precedence, "kind")).alias("best"))
-    )
-    by_header = unrouted.join(best, ["shared", "width"]).select("names", "best")
-    judged = spread_join(readable.where(F.col("kind").isNull()), by_header, ["names"], FILE_KEY, "left")
-    return judged.select(
-        *identity,
-        "title",
-        F.when(F.col("best.similarity") >= min_similarity, F.col("best.kind")).alias("suggested_kind"),
-        F.coalesce("best.similarity", F.lit(0.0)).alias("similarity"),
-    )
-
-
-def _header_shapes(headers: DataFrame) -> DataFrame:
-    """Each header's ``width`` and the names ``shared`` by routed and unrouted files.
-
-    Similarity depends on nothing else, so headers that differ only in names of their own collapse
-    into one shape before they are compared.
-    """
-    uses = headers.withColumn("name", F.explode("names"))
-    is_unrouted = F.col("kind").isNull()
-    on_both_sides = uses.groupBy("name").agg((F.bool_or(is_unrouted) & F.bool_or(~is_unrouted)).alias("shared"))
-    return (
-        spread_join(uses, on_both_sides.where("shared"), ["name"], ["names"])
-        .groupBy("kind", "names")
-        .agg(F.sort_array(F.collect_list("name")).alias("shared"))
-        .withColumn("width", F.size("names"))
-    )

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import evaluate_once
+from claimloom.functions.columns import evaluate_once, row_digest
 from claimloom.functions.text import tidy
 from claimloom.functions.values import money_total
 from claimloom.operators.skew import spread_join
@@ -40,19 +40,26 @@ def group_denial_reasons(denials: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_denials"), money_total(F.col("total_charge")).alias("total_charge"))
         .dropna(subset="reason")
     )
-    reasons = materialize(reasons.withColumn("wording", _wording(F.col("reason"))), "reasons")
-    wordings = materialize(_correct_typos(reasons.groupBy("wording").agg(F.sum("n_denials").alias("n"))), "wordings")
+    reasons = materialize(_with_id(reasons.withColumn("wording", _wording(F.col("reason"))), "wording"), "reasons")
+    wordings = reasons.groupBy("wording_id", "wording").agg(F.sum("n_denials").alias("n"))
+    wordings = materialize(_with_id(_correct_typos(wordings), "phrase"), "wordings")
     commonest_wording = F.max(F.struct("n", "wording")).wording
-    phrases = wordings.groupBy("phrase").agg(F.sum("n").alias("n"), commonest_wording.alias("label"))
-    wordings = materialize(spread_join(wordings, _root_causes(phrases), ["phrase"], ["wording"]), "wordings")
+    phrases = wordings.groupBy("phrase_id", "phrase").agg(F.sum("n").alias("n"), commonest_wording.alias("label"))
+    assigned = spread_join(wordings, _root_causes(phrases), ["phrase_id"], ["wording_id"])
+    assigned = materialize(assigned.select("wording_id", "n", "root_cause"), "causes")
 
-    causes = _ranked(wordings.groupBy("root_cause").agg(F.sum("n").alias("cause_denials")))
-    by_wording = spread_join(wordings, causes, ["root_cause"], ["wording"])
-    return spread_join(reasons, by_wording, ["wording"], ["reason"]).select(
+    causes = _ranked(assigned.groupBy("root_cause").agg(F.sum("n").alias("cause_denials")))
+    by_wording = spread_join(assigned, causes, ["root_cause"], ["wording_id"])
+    return spread_join(reasons, by_wording, ["wording_id"], ["reason"]).select(
         "reason", "root_cause", "n_denials", "total_charge", "cause_denials", "cause_rank"
     )
 
 
+def _with_id(texts: DataFrame, name: str) -> DataFrame:
+    """The words and parts of a text point back to it by a digest, or each would carry a copy of all of it."""
+    return texts.withColumn(f"{name}_id", row_digest([name]))
+
+
 def _wording(reason: Column) -> Column:
     """The reason's lower-case words. What would leave nothing of a reason is not dropped."""
     lower = F.lower(reason)
@@ -69,17 +76,18 @@ def _correct_typos(wordings: DataFrame) -> DataFrame:
     """
     whole = wordings.withColumn("term", F.col("wording"))
     texts = whole.join(_corrections(whole), "term", "left").withColumn("text", F.coalesce("correction", "term"))
-    texts = materialize(texts.select("wording", "n", "text"), "texts")
+    texts = materialize(texts.select(*wordings.columns, "text"), "texts")
 
-    words = texts.select("wording", "n", F.posexplode(F.split("text", " ")).alias("position", "term"))
+    words = texts.select("wording_id", "n", F.posexplode(F.split("text", " ")).alias("position", "term"))
     pairs = F.regexp_extract_all("text", F.lit(r"(?<![^ ])(?=([^ ]++ [^ ]++))"), 1)
     corrections = _corrections(words.select("term", "n").union(texts.select(F.explode(pairs), "n")))
     placed = F.struct("position", F.coalesce("correction", "term").alias("word"))
-    return (
-        spread_join(words, corrections, ["term"], ["wording"], "left")
-        .groupBy("wording", "n")
+    phrases = (
+        spread_join(words, corrections, ["term"], ["wording_id"], "left")
+        .groupBy("wording_id")
         .agg(F.array_join(F.sort_array(F.collect_list(placed)).word, " ").alias("phrase"))
     )
+    return texts.drop("text").join(phrases, "wording_id")
 
 
 def _corrections(uses: DataFrame) -> DataFrame:
@@ -116,20 +124,20 @@ def _root_causes(phrases: DataFrame) -> DataFrame:
 
     parts = F.array_distinct(F.array_append(F.flatten(F.transform(words, parts_from)), F.col("phrase")))
     in_words = evaluate_once(phrases, words=F.split("phrase", " "))
-    all_parts = in_words.select("phrase", "n", F.explode(parts).alias("part"))
-    whole = phrases.select(F.col("phrase").alias("part"), F.col("n").alias("n_alone"), "label")
-    contained = materialize(spread_join(all_parts, whole, ["part"], ["phrase"]), "phrase-parts")
+    all_parts = in_words.select("phrase_id", "n", F.explode(parts).alias("part"))
+    whole = phrases.selectExpr("phrase AS part", "phrase_id AS part_id", "n AS n_alone", "label")
+    contained = materialize(spread_join(all_parts, whole, ["part"], ["phrase_id"]).drop("part"), "phrase-parts")
 
     # A stray fragment must not disqualify a cause, so the shorter form has to be about as common.
-    is_longer_form = (F.col("part") != F.col("phrase")) & (F.col("n_alone") * 3 >= F.col("n"))
-    longer_forms = contained.where(is_longer_form).select(F.col("phrase").alias("part"))
+    is_longer_form = (F.col("part_id") != F.col("phrase_id")) & (F.col("n_alone") * 3 >= F.col("n"))
+    longer_forms = contained.where(is_longer_form).select(F.col("phrase_id").alias("part_id"))
     causes = (
-        contained.groupBy("part")
+        contained.groupBy("part_id")
         .agg((F.max("n_alone") / (F.sum("n") + 1)).alias("independence"))
-        .join(longer_forms, "part", "left_anti")
+        .join(longer_forms, "part_id", "left_anti")
     )
-    options = spread_join(contained, causes, ["part"], ["phrase"])
-    return options.groupBy("phrase").agg(F.max(F.struct("independence", "label")).label.alias("root_cause"))
+    options = spread_join(contained, causes, ["part_id"], ["phrase_id"])
+    return options.groupBy("phrase_id").agg(F.max(F.struct("independence", "label")).label.alias("root_cause"))
 
 
 def _ranked(causes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.analytics import headers
+from claimloom.analytics import headers, routing
 from claimloom.jobs import repair
 from claimloom.jobs.consolidate import write_skipped_files
 from claimloom.learning import column_matching
@@ -43,7 +43,7 @@ def salvage_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested kind for each readable file whose title names none."""
-    suggestions = headers.route_by_header(landed_reports(spark, data_dir))
+    suggestions = routing.route_by_header(landed_reports(spark, data_dir))
     return suggestions.select("file_id", "title", "suggested_kind", "similarity")
 
 

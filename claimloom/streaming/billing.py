@@ -18,23 +18,34 @@ class DailyDenialStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        # Payers times days is a small table, so every step stores it whole.
         self._totals = KeyedTable(
             self.table("daily_denials"),
             f"payer_id bigint, denial_day date, n_denials bigint, total_charge {MONEY_TOTAL}",
             ["payer_id", "denial_day"],
-            full_every=1,
         )
 
     def transform(self, denials: DataFrame) -> DataFrame:
-        """The state remembers a denial by a 32-byte digest, not by its free text."""
-        dated = denials.where(F.col("denial_day").isNotNull())
-        keyed = dated.select("payer_id", "denial_day", "total_charge", row_digest(denials.columns).alias("digest"))
-        days = keyed.dropDuplicates(["digest"]).groupBy("payer_id", "denial_day")
-        return days.agg(F.count("*").alias("n_denials"), F.sum("total_charge").cast(MONEY_TOTAL).alias("total_charge"))
+        """Each distinct denial once, in the first micro-batch that has it. The state knows it by a 32-byte digest.
+
+        A stream's ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregation
+        combines them first. A denial is new as long as it has been seen at one batch time only.
+        """
+        dated = denials.where(F.col("denial_day").isNotNull()).withColumn("batch_time", F.current_timestamp())
+        distinct = dated.groupBy(row_digest(denials.columns).alias("digest"), "payer_id", "denial_day", "total_charge")
+        return distinct.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.upsert(batch_id, batch)
+        earlier = self._totals.read(before=batch_id)
+        totals = (
+            earlier.unionByName(batch.withColumn("n_denials", F.lit(1)), allowMissingColumns=True)
+            .groupBy("payer_id", "denial_day")
+            .agg(
+                F.sum("n_denials").alias("n_denials"),
+                F.sum("total_charge").alias("total_charge"),
+                F.bool_or("is_new").alias("changed"),
+            )
+        )
+        self._totals.upsert(batch_id, totals.where("changed").drop("changed"))
 
     def totals(self) -> DataFrame:
         return self._totals.read()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import pandas as pd
 import pytest
@@ -43,6 +44,26 @@ def test_risk_ranks_newer_claims_better_than_their_payers_rate(spark, sample_tab
     assert area_under_curve(scored.denied, scored.risk) > area_under_curve(newer.denied, payer_rate)
 
 
+def test_planted_denial_rates_are_recovered(spark, tmp_path):
+    random, rates = Random(8), {(1, "A"): 0.1, (1, " B"): 0.3, (None, "A"): 0.3, (None, "B"): 0.62}
+    schema = (
+        "payer_id bigint, procedure_code string, site_id bigint, practice_id bigint, total_charge int, "
+        "date_of_service date, claim_created_date date, denied boolean"
+    )
+
+    def claims(n_each: int):
+        rows = [
+            (*group, random.randrange(50), 1, random.choice([None, -1, 0, 80]), None, JAN_1, random.random() < rate)
+            for group, rate in rates.items()
+            for _ in range(n_each)
+        ]
+        return table(spark, rows, schema)
+
+    train_risk_model(claims(2000), str(tmp_path / "model"))
+    for claim in score_claims(claims(20), str(tmp_path / "model")).collect():
+        assert claim.risk == pytest.approx(rates[claim.payer_id, claim.procedure_code], abs=0.05)
+
+
 @pytest.mark.parametrize("training_rows", ["true", "NOT denied", "false"])
 def test_every_claim_gets_a_risk_without_its_outcome(spark, awkward_tables, tmp_path, training_rows):
     claims = labelled_claims(*read_tables(spark, awkward_tables, "claims", "submissions", "denials"))

@@ -29,7 +29,8 @@ def test_reasons_are_grouped_by_their_cause(spark):
     random = Random(6)
     causes = random.choices(list(CAUSES), list(CAUSES.values()), k=1500)
     rows = [(claim_id, reworded(random, cause), 1) for claim_id, cause in enumerate(causes)]
-    odd_rows = [(0, None, 1), (0, " N/A ", 1), (0, "???", None), (0, "12345", 1), (0, "word " * 3000 + "end", 1)]
+    long_reason = " ".join("".join(random.choices("bcdfghjklm", k=8)) for _ in range(4000)) + " invoice is missing"
+    odd_rows = [(0, None, 1), (0, " N/A ", 1), (0, "???", None), (0, "12345", 1), (0, long_reason, 1)]
     groups = group_denial_reasons(table(spark, rows * 2 + odd_rows, DENIALS_SCHEMA))
     found = {row.reason: row for row in groups.collect()}
 
@@ -37,6 +38,7 @@ def test_reasons_are_grouped_by_their_cause(spark):
     n_right = sum(found[reason].root_cause == causes[claim_id] for claim_id, reason, _ in rows)
     assert n_right >= 0.98 * len(rows)
     assert [found[cause].cause_rank for cause in CAUSES] == [1, 2, 3, 4]
+    assert found[long_reason].root_cause == "invoice is missing"
 
 
 def files_with_odd_columns(spark):
