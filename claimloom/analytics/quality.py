@@ -50,17 +50,17 @@ def null_token_census(reports: Reports) -> DataFrame:
 def column_profile(reports: Reports) -> DataFrame:
     """Per kind and column of the cleaned rows: nulls, empty strings, and the count and range of distinct values."""
     cells, value = F.col("cells"), F.col("value")
-    per_file = evaluate_once(
+    per_block = evaluate_once(
         by_column(cleaned_blocks(reports.routed())).select("kind", "column_name", "position", cells),
         n_rows=F.when(F.col("position") == 1, F.size(cells)).otherwise(0),
         n_present=count_where(cells, F.isnotnull),
         n_empty=count_where(cells, lambda cell: cell == ""),
         cells=F.array_distinct(F.filter(cells, lambda cell: cell != "")),
     )
-    # A file's counts travel on one extra entry with a null value, so values and counts take the same shuffle.
+    # A block's counts travel on one extra entry with a null value, so values and counts take the same shuffle.
     counters = ("n_rows", "n_present", "n_empty")
     per_value = (
-        per_file.withColumn("value", F.explode(F.array_append(cells, F.lit(None).cast("string"))))
+        per_block.withColumn("value", F.explode(F.array_append(cells, F.lit(None).cast("string"))))
         .groupBy("kind", "column_name", value)
         .agg(*(F.sum(F.when(value.isNull(), F.col(name))).alias(name) for name in counters))
     )

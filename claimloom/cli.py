@@ -73,9 +73,8 @@ def refresh_landed(spark: SparkSession, args: Namespace) -> DataFrame:
         log.record(args.landing, args.run_date)
         time.sleep(1)
         log.record(args.landing, args.run_date)
-    return daily_refresh_landed(
-        spark, args.landing, log.read(), args.target, args.expected, run_date=args.run_date, kinds=args.kinds
-    )
+    options = {"run_date": args.run_date, "kinds": args.kinds, "single_files": args.single_files}
+    return daily_refresh_landed(spark, args.landing, log.read(), args.target, args.expected, **options)
 
 
 def refresh_source(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -163,6 +162,7 @@ ARGUMENTS = {
     "--kinds": {"type": kinds_file, "default": DEFAULT_KINDS, "help": "JSON file with other title rules"},
     "--expected": {"type": int, "default": EXPECTED_FILES, "help": "CSV files in a complete run (%(default)s)"},
     "--poll-log": {"help": "log kept by the poll command; without it the folders are listed twice now"},
+    "--single-files": {"action": "store_true", "help": "publish each dataset as one file, not as a folder of parts"},
     "--match-columns": {"action": "store_true", "help": "merge renamed columns into the known ones"},
     "--require-all-kinds": {"action": "store_true", "help": "write nothing if a run lacks a kind of report"},
     "--job": {"choices": STREAM_JOBS, "default": "clean", "help": "what to do with the files (%(default)s)"},
@@ -174,7 +174,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     manifest: "landing --run-date --kinds --save",
     poll: "landing log --run-date --expected --save",
     consolidate: "landing output --run-date --kinds --match-columns --require-all-kinds --save",
-    refresh_landed: "landing target --run-date --kinds --expected --poll-log --save",
+    refresh_landed: "landing target --run-date --kinds --expected --poll-log --single-files --save",
     refresh_source: "tables target --start --as-of --save",
     resume: "landing attempts target --kinds --save",
     merge_plain: "folder target --save",

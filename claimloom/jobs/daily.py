@@ -54,12 +54,14 @@ def daily_refresh_landed(
     *,
     run_date: date | str | None = None,
     kinds: Sequence[ReportKind] = DEFAULT_KINDS,
+    single_files: bool = False,
     retry: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
     """Replace each site's datasets in ``target/site_id=<id>/`` by its newest run that passes ``check_runs``.
 
     The run is cleaned into ``target/snapshots/run_date=<day>/site_id=<id>/`` and uploaded from there.
-    A site without such a run keeps what it has. With ``run_date``, only that day is looked at.
+    A site without such a run keeps what it has. With ``run_date``, only that day is looked at. With
+    ``single_files``, each dataset is published as one file that has just the reports' own columns.
     Returns, per site, the published run, its rows per kind and the number of newer runs held back.
     """
     files = HadoopFiles(spark)
@@ -71,14 +73,15 @@ def daily_refresh_landed(
 
     snapshots = f"{target}/{SNAPSHOT_FOLDER}"
     files.make_folder(snapshots)
-    cleaned = cleaned_datasets(reports_of_runs(reports, runs), kinds, together=["site_id"])
+    keys = ("site_id",) if single_files else RUN_KEY
+    cleaned = cleaned_datasets(reports_of_runs(reports, runs), kinds, keys, together=["site_id"])
     datasets = [OwnedDataset(rows, kind.object_name, kind.file_format, runs) for kind, rows in cleaned.items()]
     receipts = dict(zip(cleaned, publish_per_owner(spark, datasets, snapshots, retry), strict=True))
 
     objects = runs.withColumn("object_name", F.explode(F.lit([kind.object_name for kind in kinds])))
     name = F.concat_ws("/", partition_path("site_id"), "object_name")
     source = F.concat_ws("/", F.lit(snapshots), partition_path("run_date"), name)
-    upload_folders(objects.select(source.alias("source"), name.alias("name")), target, retry)
+    upload_folders(objects.select(source.alias("source"), name.alias("name")), target, single_files, retry)
 
     no_receipts = runs.withColumn("n_rows", F.lit(None).cast("bigint"))
     for kind in kinds:

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query binds one job or report to the tables in the folder (see the README) and to the dates below.
+A query binds one job or report to the tables in the folder (see the README) and to the dates in ``inputs``.
 Jobs write into a new working folder under ``spark.checkpoint.dir``, and the query returns what reads
 back from there. Beside a query, ``<name>.sql`` states its result in DuckDB's SQL for the tests.
 """

@@ -1 +0,0 @@
-"""Queries about claims, submissions and denials."""

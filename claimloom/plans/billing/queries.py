@@ -1,3 +1,5 @@
+"""Queries about claims, submissions and denials."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,62 +13,98 @@ from claimloom.storage.scratch import materialize, new_folder
 
 
 def denial_rate_by_payer_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's claims and charges that each payer denies."""
+    """The share of each month's claims and charges that each payer denies.
+
+    A rising rate shows that a payer has changed its rules.
+    """
     return denials.denial_rate_by_payer_month(*read_tables(spark, data_dir, "claims", "denials", "payers"))
 
 
 def top_denied_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five procedure codes on which each payer denies the most claims."""
+    """The five procedure codes on which each payer denies the most claims.
+
+    These are where better coding pays off first.
+    """
     return denials.top_denied_procedures(read_table(spark, data_dir, "denials"))
 
 
 def denial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Denials by payer class, type and level, with subtotals."""
+    """Denials by payer class, type and level, with subtotals.
+
+    One table serves a summary and its drill-down.
+    """
     return denials.denial_rollup(*read_tables(spark, data_dir, "denials", "payers"))
 
 
 def submission_lag_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each payer's claims wait for their first submission."""
+    """How many days each payer's claims wait for their first submission.
+
+    Payers refuse claims that reach them too late.
+    """
     return lifecycle.submission_lag_by_payer(*read_tables(spark, data_dir, "claims", "submissions"))
 
 
 def unsubmitted_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each practice's unsubmitted claims on every day of the history."""
+    """Each practice's unsubmitted claims on every day of the history.
+
+    This is money earned but not yet asked for.
+    """
     return lifecycle.unsubmitted_backlog(*read_tables(spark, data_dir, "claims", "submissions"), HISTORY)
 
 
 def denial_resubmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each denial with the claim's next submission."""
+    """Each denial with the claim's next submission.
+
+    It shows how quickly, and how well, denials are followed up.
+    """
     return lifecycle.denial_resubmission(*read_tables(spark, data_dir, "denials", "submissions"))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions and denials that fit no claim."""
+    """The submissions and denials that fit no claim.
+
+    They drop out of every join without a trace.
+    """
     return lifecycle.orphan_rows(*read_tables(spark, data_dir, "claims", "submissions", "denials"))
 
 
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The services billed under more than one claim id."""
+    """The services billed under more than one claim id.
+
+    Payers refuse such claims or ask for the money back.
+    """
     return billing.duplicate_billing(read_table(spark, data_dir, "claims"))
 
 
 def rebill_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim traced back to the original that it rebills."""
+    """Every claim traced back to the original that it rebills.
+
+    Counting claim ids overstates the services given.
+    """
     return billing.rebill_chains(read_table(spark, data_dir, "claims"))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated patients of each payer, per month and overall."""
+    """The estimated patients of each payer, per month and overall.
+
+    Sketches of months add up, which exact counts do not.
+    """
     return billing.approx_distinct_patients(read_table(spark, data_dir, "claims"))
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and high percentiles of each payer's charges."""
+    """The estimated median and high percentiles of each payer's charges.
+
+    A few very large charges make the mean misleading.
+    """
     return billing.approx_charge_quantiles(read_table(spark, data_dir, "claims"))
 
 
 def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a risk model on the older claims; the newer ones with their outcome and the saved model's risk."""
+    """Train and save a risk model on the older claims; the newer ones with their outcome and the saved model's risk.
+
+    Staff can check the riskiest claims before they go out.
+    """
     tables = read_tables(spark, data_dir, "claims", "submissions", "denials")
     claims = materialize(denial_risk.labelled_claims(*tables), "labelled-claims")
     is_past, model_path = F.col("claim_created_date") < F.lit(TRAINING_CUTOFF), f"{new_folder(spark, 'model')}/risk"
@@ -75,10 +113,16 @@ def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denial_type_from_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely denial type of each newer reason, learnt from the older denials."""
+    """The likely denial type of each newer reason, learnt from the older denials.
+
+    Denials are handed to teams by type, and some come without.
+    """
     return denial_types.denial_type_from_reason(read_table(spark, data_dir, "denials"), TRAINING_CUTOFF)
 
 
 def group_denial_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every denial reason with its root cause and that cause's rank."""
+    """Every denial reason with its root cause and that cause's rank.
+
+    One cause hides behind hundreds of spellings.
+    """
     return denial_causes.group_denial_reasons(read_table(spark, data_dir, "denials"))

@@ -1 +0,0 @@
-"""Queries that follow claims and denials from run to run."""

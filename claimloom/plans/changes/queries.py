@@ -1,3 +1,5 @@
+"""Queries that follow claims and denials from run to run."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +11,56 @@ from claimloom.storage.scratch import new_folder
 
 
 def conflicting_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims that one run reports in contradicting versions."""
+    """The claims that one run reports in contradicting versions.
+
+    Whoever reads the dataset would pick one of them by chance.
+    """
     return changes.conflicting_claim_rows(landed_reports(spark, data_dir))
 
 
 def diff_consecutive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily full reloads as a feed of added, removed and changed claims."""
+    """The daily full reloads as a feed of added, removed and changed claims.
+
+    Other systems want what is new, not all history again.
+    """
     return changes.diff_consecutive_runs(landed_reports(spark, data_dir))
 
 
 def late_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims that only a full reload catches."""
+    """The claims that only a full reload catches.
+
+    They measure what exporting only recent days would miss.
+    """
     return changes.late_claims(landed_reports(spark, data_dir))
 
 
 def claim_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history of each claim's status, with validity dates."""
+    """The stored history of each claim's status, with validity dates.
+
+    The portal shows only the present status.
+    """
     return facts.build_status_history(spark, archive(spark, data_dir), new_folder(spark, "output"))
 
 
 def claim_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table with one row per claim, from all three kinds of export."""
+    """The stored fact table with one row per claim, from all three kinds of export.
+
+    Most questions about a claim then need no join.
+    """
     return facts.build_claim_lifecycle(spark, archive(spark, data_dir), new_folder(spark, "output"))
 
 
 def upsert_current_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table of current claims after merging every day into it."""
+    """The keyed table of current claims after merging every day into it.
+
+    A claim stays known when an export happens to lack it.
+    """
     return incremental.upsert_current_claims(spark, archive(spark, data_dir), new_folder(spark, "current-claims"))
 
 
 def append_new_denials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insert-only table of denials after loading every day into it."""
+    """The insert-only table of denials after loading every day into it.
+
+    Each denial enters the work queue once, with the day it was first seen.
+    """
     return incremental.append_new_denials(spark, archive(spark, data_dir), new_folder(spark, "all-denials"))

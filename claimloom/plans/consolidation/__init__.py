@@ -1 +0,0 @@
-"""Queries that build datasets from landed files."""

@@ -1,3 +1,5 @@
+"""Queries that build datasets from landed files."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +30,19 @@ from claimloom.storage.scratch import new_folder
 
 
 def consolidate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and publish all three datasets; per run, kind and column, how much text was written."""
+    """Clean and publish all three datasets; per run, kind and column, how much text was written.
+
+    Readers get three tables instead of a heap of exports in varying layouts.
+    """
     landing, output = restored_folder(spark, data_dir), new_folder(spark, "output")
     return _text_written(consolidate.consolidate_reports(spark, landing, output))
 
 
 def consolidate_matched_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidate with renamed and padded columns merged into the known ones; how much text each column got."""
+    """Consolidate with renamed and padded columns merged into the known ones; how much text each column got.
+
+    A relabelled field would otherwise look like missing data.
+    """
     files, output = archive(spark, data_dir), new_folder(spark, "output")
     result = consolidate.consolidate_reports(spark, files, output, keep_snapshots=False, match_columns=True)
     return _text_written(result)
@@ -46,17 +54,26 @@ def _text_written(result: consolidate.Consolidation) -> DataFrame:
 
 
 def consolidate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned claims of all runs, as stored in Parquet."""
+    """The cleaned claims of all runs, as stored in Parquet.
+
+    The portal only hands claims out half a year at a time.
+    """
     return report_columns(_consolidate_kind(spark, data_dir, CLAIMS), CLAIM_COLUMNS)
 
 
 def consolidate_denials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned denials of all runs, as stored in CSV."""
+    """The cleaned denials of all runs, as stored in CSV.
+
+    This is the list from which refused claims are worked.
+    """
     return report_columns(_consolidate_kind(spark, data_dir, DENIALS), DENIAL_COLUMNS)
 
 
 def consolidate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned submission dates of all runs, as stored in CSV."""
+    """The cleaned submission dates of all runs, as stored in CSV.
+
+    The claims export does not say when a claim was sent.
+    """
     return report_columns(_consolidate_kind(spark, data_dir, SUBMISSIONS), SUBMISSION_COLUMNS)
 
 
@@ -66,12 +83,18 @@ def _consolidate_kind(spark: SparkSession, data_dir: str, kind: ReportKind) -> D
 
 
 def consolidate_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean a single day; per site and kind, its files, records and cleaned rows."""
+    """Clean a single day; per site and kind, its files, records and cleaned rows.
+
+    The cost of a morning's work must not grow with the landing area.
+    """
     return consolidate.consolidate_one_day(spark, archive(spark, data_dir), new_folder(spark, "output"), SINGLE_DAY)
 
 
 def replace_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each day from the files that came on time, then redo one day with its late files; the stored rows."""
+    """Store each day from the files that came on time, then redo one day with its late files; the stored rows.
+
+    A straggling file should cost one day's rewrite, not the store's.
+    """
     files, store = archive(spark, data_dir), new_folder(spark, "snapshots")
     modified_on = F.col("modified_at").cast("date")
     incremental.store_run_snapshots(spark, files.where(modified_on <= folder_date()), store)
@@ -82,25 +105,37 @@ def replace_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned rows of the banner-less exports of all sites whose files are all readable."""
+    """The uncleaned rows of the banner-less exports of all sites whose files are all readable.
+
+    Older exports are kept exactly as they were delivered.
+    """
     folder = restored_folder(spark, data_dir, "plain_files")
     return report_columns(merge.merge_plain_files(spark, folder, new_folder(spark, "output")).rows, CLAIM_COLUMNS)
 
 
 def validate_merged_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of that merge and how filled each is, from a full read-back."""
+    """The columns of the merged banner-less exports and how filled each is, from a full read-back.
+
+    A broken file is better found now than by its first reader.
+    """
     files = archive(spark, data_dir, "plain_files")
     return merge.merge_plain_files(spark, files, new_folder(spark, "output")).validation
 
 
 def publish_claims_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned rows of the exports whose banner is exactly the claims title."""
+    """The uncleaned rows of the exports whose banner is exactly the claims title.
+
+    Some readers want the cells as exported, from no look-alike report.
+    """
     result = merge.publish_claims_only(spark, restored_folder(spark, data_dir), new_folder(spark, "target"))
     return report_columns(result.rows, CLAIM_COLUMNS)
 
 
 def rewrite_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite each run's denials and submissions with inferred types; the records of the written files."""
+    """Rewrite each run's denials and submissions with inferred types; the records of the written files.
+
+    Spreadsheets and loaders stumble over a title line and padded numbers.
+    """
     target = new_folder(spark, "target")
     winners = typed.rewrite_typed_reports(spark, archive(spark, data_dir), target)
     origins = winners.select(*RUN_KEY, "folder", F.col("object_name").alias("file_name"), "kind", "file_id")
@@ -110,11 +145,17 @@ def rewrite_typed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned claims with typed ids, dates and charges, and the columns that are malformed in each row."""
+    """The cleaned claims with typed ids, dates and charges, and the columns that are malformed in each row.
+
+    Sums and date arithmetic need types, and bad cells must not vanish.
+    """
     rows = typed.load_typed_claims(spark, archive(spark, data_dir), new_folder(spark, "output"))
     return rows.select(*RUN_KEY, *CLAIM_PARSERS, "bad_columns")
 
 
 def remove_surviving_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the datasets without any repeated row; per run and kind, where the repeats came from."""
+    """Write the datasets without any repeated row; per run and kind, where the repeats came from.
+
+    Cleaning file by file leaves repeats that inflate totals.
+    """
     return repair.remove_surviving_duplicates(spark, archive(spark, data_dir), new_folder(spark, "output"))

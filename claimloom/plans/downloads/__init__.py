@@ -1 +0,0 @@
-"""Queries over the logs of polls and uploads."""

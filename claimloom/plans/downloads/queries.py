@@ -1,3 +1,5 @@
+"""Queries over the logs of polls and uploads."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,35 +10,56 @@ from claimloom.sources.tables import read_table, read_tables
 
 
 def batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run has exactly its eight CSV files and none is still growing."""
+    """Whether each run has exactly its eight CSV files and none is still growing.
+
+    Cleaning must not start on part of a run.
+    """
     return polls.batch_completeness(read_table(spark, data_dir, "folder_polls"))
 
 
 def stable_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which downloads have stopped growing, by the quick and by the strict rule."""
+    """Which downloads have stopped growing, by the quick and by the strict rule.
+
+    A file can have its final name before it has all its bytes.
+    """
     return polls.stable_files(read_table(spark, data_dir, "folder_polls"))
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished files that appeared after watching began."""
+    """The finished files that appeared after watching began.
+
+    Leftovers in a folder must not pass for today's downloads.
+    """
     return polls.new_files(read_table(spark, data_dir, "folder_polls"))
 
 
 def stalled_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfinished downloads that have stopped growing, and for how long."""
+    """The unfinished downloads that have stopped growing, and for how long.
+
+    They have to be started again, as waiting will not help.
+    """
     return polls.stalled_downloads(read_table(spark, data_dir, "folder_polls"))
 
 
 def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's uploads really succeeded."""
+    """Whether each run's uploads really succeeded.
+
+    An upload can end without an error and still be short.
+    """
     return uploads.upload_outcomes(read_table(spark, data_dir, "upload_attempts"))
 
 
 def published_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which runs each site's published objects come from."""
+    """Which runs each site's published objects come from.
+
+    Joining datasets of different days gives wrong answers.
+    """
     return uploads.published_freshness(read_table(spark, data_dir, "upload_attempts"))
 
 
 def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each run waited for its files, and took in all."""
+    """How long each run waited for its files, and took in all.
+
+    It shows whether the portal or the upload is getting slower.
+    """
     return uploads.run_durations(*read_tables(spark, data_dir, "export_requests", "folder_polls", "upload_attempts"))

@@ -1 +0,0 @@
-"""Queries that export from the portal's tables and plan such exports."""

@@ -1,3 +1,5 @@
+"""Queries that export from the portal's tables and plan such exports."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,10 @@ from claimloom.storage.scratch import new_folder
 
 
 def extract_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims created in the last, still growing export window."""
+    """The claims created in the last, still growing export window.
+
+    It replaces filling in the portal's claims form.
+    """
     window = WINDOWS.windows(AS_OF)[-1]
     return extract.extract_claims(read_table(spark, data_dir, "claims"), window.start, window.end).select(
         "claim_id",
@@ -31,19 +36,28 @@ def extract_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submissions of all claims created in the history."""
+    """The submissions of all claims created in the history.
+
+    Selecting by creation date keeps them in step with the claims.
+    """
     rows = extract.extract_submissions(read_table(spark, data_dir, "submissions"), HISTORY.start, HISTORY.end)
     return rows.select("claim_id", "site_id", "claim_created_date", "submission_date", "batch_no", "electronic")
 
 
 def extract_denials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The denials in the history, of all types and with all details."""
+    """The denials in the history, of all types and with all details.
+
+    It replaces filling in the portal's denials form.
+    """
     rows = extract.extract_denials(read_table(spark, data_dir, "denials"), HISTORY.start, HISTORY.end)
     return rows.select("site_id", "denial_type", *DENIAL_DETAILS)
 
 
 def split_claims_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one claims extract per half-year; per practice and window, the rows stored and their dates."""
+    """Store one claims extract per half-year; per practice and window, the rows stored and their dates.
+
+    One period can then be read or handed on alone.
+    """
     claims, key = read_table(spark, data_dir, "claims"), ["practice_id", "window_start"]
     stored = extracts.split_claims_by_window(claims, new_folder(spark, "output"), AS_OF, WINDOWS)
     totals = stored.groupBy(*key).agg(
@@ -56,7 +70,10 @@ def split_claims_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an earlier load and bring it up to date; per site and window, the claims before and after."""
+    """Store an earlier load and bring it up to date; per site and window, the claims before and after.
+
+    Most of the history is the same as at the last load.
+    """
     claims, store, key = read_table(spark, data_dir, "claims"), new_folder(spark, "store"), ["site_id", "window_start"]
     first = extracts.refresh_changed_windows(claims, store, PREVIOUS_LOAD, WINDOWS)
     before = first.groupBy(*key).agg(F.count("*").alias("n_before"))
@@ -67,15 +84,24 @@ def refresh_changed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight exports that each run needs, and which must be requested again."""
+    """The eight exports that each run needs, and which must be requested again.
+
+    A refused request leaves the run waiting for ever.
+    """
     return requests.plan_export_requests(read_table(spark, data_dir, "export_requests"), WINDOWS)
 
 
 def request_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that a run's requests leave out or ask for twice."""
+    """The days that a run's requests leave out or ask for twice.
+
+    Dates are typed into a form, and a slip loses or doubles rows.
+    """
     return requests.request_gaps_and_overlaps(read_table(spark, data_dir, "export_requests"), HISTORY.start)
 
 
 def adaptive_export_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export windows per practice, halved until none is too large."""
+    """Export windows per practice, halved until none is too large.
+
+    A busy practice outgrows fixed half-years.
+    """
     return requests.adaptive_export_windows(read_table(spark, data_dir, "claims"), AS_OF, WINDOWS)

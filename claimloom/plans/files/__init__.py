@@ -1 +0,0 @@
-"""Queries about single files: their titles, faults, records and headers."""

@@ -1,3 +1,5 @@
+"""Queries about single files: their titles, faults, records and headers."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,49 +16,76 @@ from claimloom.storage.scratch import new_folder
 
 
 def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every CSV file of a run in the landing folder, with its size, the three readings of its title and its kind."""
+    """Every CSV file of a run in the landing folder, with its size, the three readings of its title and its kind.
+
+    It shows what has landed, at the cost of one line per file.
+    """
     files = reports.report_manifest(open_files(spark, restored_folder(spark, data_dir)))
     return with_file_ids(files, archive(spark, data_dir))
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored list of report files that consolidation skips, with the reason for each."""
+    """The stored list of report files that consolidation skips, with the reason for each.
+
+    Someone has to fetch or repair what did not get in.
+    """
     return write_skipped_files(landed_reports(spark, data_dir), new_folder(spark, "output"))
 
 
 def parse_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every readable report file, uncleaned and numbered; row 0 holds the column names."""
+    """Every record of every readable report file, uncleaned and numbered; row 0 holds the column names.
+
+    A doubtful value can be traced to its place in the export.
+    """
     return reports.numbered_records(landed_reports(spark, data_dir)).select("file_id", "row_no", "cells")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inferred type of each column of each readable report file."""
+    """The inferred type of each column of each readable report file.
+
+    A column that turns into text points to a stray value.
+    """
     columns = typed.infer_column_types(landed_reports(spark, data_dir).readable().blocks())
     return columns.select("file_id", "position", "column_name", "column_type", "non_null")
 
 
 def salvage_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescue the sound records of unreadable files; per file, how many were saved and lost."""
+    """Rescue the sound records of unreadable files; per file, how many were saved and lost.
+
+    One bad line otherwise costs half a year of claims.
+    """
     files = repair.salvage_damaged_files(spark, archive(spark, data_dir), new_folder(spark, "output"))
     return files.select("file_id", "kind", "encoding", "n_saved", "n_lost")
 
 
 def route_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested kind for each readable file whose title names none."""
+    """A suggested kind for each readable file whose title names none.
+
+    A retitled report would silently drop out of its dataset.
+    """
     suggestions = routing.route_by_header(landed_reports(spark, data_dir))
     return suggestions.select("file_id", "title", "suggested_kind", "similarity")
 
 
 def union_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema that a union by name gives each run's datasets."""
+    """The schema that a union by name gives each run's datasets.
+
+    It tells absent columns apart from empty cells.
+    """
     return headers.union_column_order(landed_reports(spark, data_dir))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that appear in or vanish from a site's reports between runs."""
+    """The columns that appear in or vanish from a site's reports between runs.
+
+    The portal changes its reports without notice.
+    """
     return headers.header_drift(landed_reports(spark, data_dir))
 
 
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's unusual columns, and the known column that each is a renaming or a copy of."""
+    """Each file's unusual columns, and the known column that each is a renaming or a copy of.
+
+    It lets a person check the matches before they are applied.
+    """
     return column_matching.match_renamed_columns(landed_reports(spark, data_dir))

@@ -1 +0,0 @@
-"""Queries that run the daily refresh and publish datasets."""

@@ -1,3 +1,5 @@
+"""Queries that run the daily refresh and publish datasets."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,19 @@ from claimloom.storage.scratch import new_folder
 
 
 def daily_refresh_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each site's newest complete run; per site, that run, its rows and the runs held back."""
+    """Publish each site's newest complete run; per site, that run, its rows and the runs held back.
+
+    Half a delivery must never replace yesterday's whole one.
+    """
     landing, polls = restored_folder(spark, data_dir), read_table(spark, data_dir, "folder_polls")
     return daily.daily_refresh_landed(spark, landing, polls, new_folder(spark, "target"))
 
 
 def daily_refresh_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload and publish all history from the portal's tables; totals per site, kind and export window."""
+    """Reload and publish all history from the portal's tables; totals per site, kind and export window.
+
+    Where the tables can be read directly, no download is needed.
+    """
     tables = read_tables(spark, data_dir, "claims", "submissions", "denials")
     published = daily.daily_refresh_source(*tables, HISTORY.start, AS_OF, new_folder(spark, "target"))
     rows = stack_kinds({kind: _measured(kind, table) for kind, table in published.items()})
@@ -49,13 +57,19 @@ def _measured(kind: ReportKind, table: DataFrame) -> DataFrame:
 
 
 def resume_publication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish what each site's newest run has no verified upload of; per site and object, what was done."""
+    """Publish what each site's newest run has no verified upload of; per site and object, what was done.
+
+    After an outage, finished uploads need not be made again.
+    """
     attempts = read_table(spark, data_dir, "upload_attempts")
     return distribute.resume_publication(spark, archive(spark, data_dir), attempts, new_folder(spark, "target"))
 
 
 def publish_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one claims dataset per practice; the sites, rows and runs in each."""
+    """Publish one claims dataset per practice; the sites, rows and runs in each.
+
+    A practice may see its own sites and no others.
+    """
     rows = distribute.publish_by_practice(spark, archive(spark, data_dir), new_folder(spark, "target"))
     totals = rows.groupBy("practice_id").agg(
         F.count_distinct("site_id").alias("n_sites"),
@@ -68,7 +82,10 @@ def publish_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each site's denials as one CSV file; the exact text of every record in those files."""
+    """Publish each site's denials as one CSV file; the exact text of every record in those files.
+
+    Some readers open one fixed path and cannot take part files.
+    """
     target = new_folder(spark, "target")
     distribute.publish_denials_files(read_table(spark, data_dir, "denials"), target)
     files = open_site_files(spark, target).where(F.col("file_name") == DENIALS.object_name)

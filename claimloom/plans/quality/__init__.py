@@ -1 +0,0 @@
-"""Queries that check the content of the exports."""

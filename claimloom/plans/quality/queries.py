@@ -1,3 +1,5 @@
+"""Queries that check the content of the exports."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,57 +10,90 @@ from claimloom.sources.tables import read_table
 
 
 def cleaning_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning does to each routed file."""
+    """What cleaning does to each routed file.
+
+    Every record that went in can be accounted for.
+    """
     ledger = quality.cleaning_ledger(landed_reports(spark, data_dir))
     return ledger.select("file_id", "kind", "n_records", "n_short", "n_nulled", "n_dropped", "n_rows", "n_trimmed")
 
 
 def null_token_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which spellings of a missing value occur where, and which slip through because they are padded."""
+    """Which spellings of a missing value occur where, and which slip through because they are padded.
+
+    A surviving placeholder is counted as a real value downstream.
+    """
     return quality.null_token_census(landed_reports(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the three cleaned datasets."""
+    """A profile of every column of the three cleaned datasets.
+
+    It is the first look at data whose columns nobody declared.
+    """
     return quality.column_profile(landed_reports(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dominant values of every column of the cleaned datasets."""
+    """The dominant values of every column of the cleaned datasets.
+
+    Such values are often defaults, and they skew joins.
+    """
     return quality.approx_frequent_values(landed_reports(spark, data_dir))
 
 
 def identical_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports that were downloaded twice."""
+    """The exports that were downloaded twice.
+
+    Cleaning does not look across files, so both copies count.
+    """
     return deliveries.identical_downloads(archive(spark, data_dir))
 
 
 def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims exports of one run that cover the same claims."""
+    """The claims exports of one run that cover the same claims.
+
+    Their claims are published twice although the files differ.
+    """
     return deliveries.overlapping_files(landed_reports(spark, data_dir))
 
 
 def claim_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run holds every half-year of claims exactly once."""
+    """Whether each run holds every half-year of claims exactly once.
+
+    The right number of files does not prove the right files.
+    """
     return deliveries.claim_window_coverage(landed_reports(spark, data_dir), WINDOWS)
 
 
 def exports_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports that each site's newest run lost, as the requests to send again."""
+    """The exports that each site's newest run lost, as the requests to send again.
+
+    The request log looks fine when a file is lost later on.
+    """
     return deliveries.exports_to_repeat(landed_reports(spark, data_dir), WINDOWS)
 
 
 def run_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's rows against those of the run before."""
+    """Each run's rows against those of the run before.
+
+    History only grows, so a drop means that something was lost.
+    """
     return deliveries.run_volume_change(landed_reports(spark, data_dir))
 
 
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which a site's export did not land."""
+    """The stretches of days on which a site's export did not land.
+
+    A job that never starts raises no error.
+    """
     return deliveries.missed_runs(archive(spark, data_dir))
 
 
 def reconcile_export_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each site's newest claims export differs from the portal's own table."""
+    """Where each site's newest claims export differs from the portal's own table.
+
+    It is the one check against something other than the files.
+    """
     claims = read_table(spark, data_dir, "claims")
     return deliveries.reconcile_export_to_source(landed_reports(spark, data_dir), claims, HISTORY.start)

@@ -1 +0,0 @@
-"""Queries that run the streaming jobs over replayed tables."""

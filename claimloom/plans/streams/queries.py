@@ -1,4 +1,7 @@
-"""Each query delivers its tables in two halves. The job stops after the first and restarts from its checkpoint."""
+"""Queries that run the streaming jobs over replayed tables.
+
+Each delivers its tables in two halves. The job stops after the first and restarts from its checkpoint.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,10 @@ from claimloom.streaming.sources import deliveries, replay, watch_folder
 
 
 def stream_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a landing folder while it fills; per file, the rows and text that reached the datasets."""
+    """Watch a landing folder while it fills; per file, the rows and text that reached the datasets.
+
+    Rows are usable without waiting for the slowest export.
+    """
     files, landing = archive(spark, data_dir), new_folder(spark, "landing")
     job = ReportFileStream(spark, new_folder(spark, "output"))
     for delivery in deliveries(files.files, "modified_at"):
@@ -37,7 +43,10 @@ def _text_per_row(dataset: DataFrame) -> DataFrame:
 
 
 def stream_latest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each site's datasets at their newest run while files arrive; what is published in the end."""
+    """Keep each site's datasets at their newest run while files arrive; what is published in the end.
+
+    A delayed old file must not turn a publication back.
+    """
     job = LatestDatasetStream(spark, new_folder(spark, "output"))
     for files in replay(read_table(spark, data_dir, "landed_files"), "modified_at"):
         job.catch_up(files)
@@ -45,7 +54,10 @@ def stream_latest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's files as they arrive; the final count and when the run was complete."""
+    """Count each run's files as they arrive; the final count and when the run was complete.
+
+    The daily job can start on a signal instead of a timer.
+    """
     job = BatchGateStream(spark, new_folder(spark, "output"))
     for files in replay(read_table(spark, data_dir, "landed_files").drop("raw_content"), "modified_at"):
         job.catch_up(files)
@@ -53,7 +65,10 @@ def stream_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_finished_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the folder polls; each download as finished, waiting or timed out."""
+    """Follow the folder polls; each download as finished, waiting or timed out.
+
+    A download that hangs is noticed while there is time to repeat it.
+    """
     job = FinishedDownloadStream(spark, new_folder(spark, "output"))
     for polls in replay(read_table(spark, data_dir, "folder_polls"), "polled_at"):
         job.catch_up(polls)
@@ -61,7 +76,10 @@ def stream_finished_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_denials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily denial totals per payer after all rows have arrived."""
+    """The stored daily denial totals per payer after all rows have arrived.
+
+    A wave of denials shows on the day it starts.
+    """
     job = DailyDenialStream(spark, new_folder(spark, "output"))
     for denials in replay(read_table(spark, data_dir, "denials"), "entered_at"):
         job.catch_up(denials)
@@ -69,7 +87,10 @@ def stream_daily_denials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims that went out within 30 days, matched while claims and submissions arrive."""
+    """The claims that went out within 30 days, matched while claims and submissions arrive.
+
+    Timely filing can be followed without a daily reload.
+    """
     job = FirstSubmissionStream(spark, new_folder(spark, "output"))
     claims, submissions = read_tables(spark, data_dir, "claims", "submissions")
     claim_feed = replay(claims.select("claim_id", "claim_created_date", "entered_at"), "entered_at")

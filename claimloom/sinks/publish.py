@@ -115,13 +115,18 @@ def publish_per_owner(
     return [each.drop("staged", "name") for each in receipts]
 
 
-def upload_folders(folders: DataFrame, target: str, retry: RetryPolicy = RetryPolicy()) -> None:
-    """Replace each ``target/<name>`` by a verified copy of the part files in the folder ``source``."""
-    files = HadoopFiles(folders.sparkSession)
+def upload_folders(
+    folders: DataFrame, target: str, single_files: bool = False, retry: RetryPolicy = RetryPolicy()
+) -> None:
+    """Replace each ``target/<name>`` by a verified copy of the dataset in the folder ``source``.
+
+    With ``single_files`` each copy is one file, which one task has to stream, instead of a folder of parts.
+    """
+    files, copy = HadoopFiles(folders.sparkSession), TaskFiles.merge_parts if single_files else TaskFiles.copy_parts
     target = files.require(target)
     with files.temporary_folder(target, "_staging") as staging:
         copies = folders.withColumn("staged", _inside(staging, F.sha2("name", 256)))
-        retry.run(lambda: for_each(spread(copies, "name"), TaskFiles.copy_parts, "source", "staged"), "uploading")
+        retry.run(lambda: for_each(spread(copies, "name"), copy, "source", "staged"), "uploading")
         _swap_in_all(copies, target, retry)
 
 

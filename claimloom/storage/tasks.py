@@ -14,10 +14,12 @@ import sys
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
-from itertools import chain
+from itertools import chain, starmap
 from typing import Protocol
 
+from pyarrow import NativeFile, RecordBatch, parquet
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 
@@ -39,7 +41,7 @@ class Movable(Protocol):
 
 
 def swap_in(files: Movable, staged: str, live: str, retired: str) -> None:
-    """Put the staged folder in the live one's place. The live one is kept as ``retired``, or put back on failure."""
+    """Put a staged file or folder in the live one's place. That is kept as ``retired``, or put back on failure."""
     if not files.exists(staged):
         if files.exists(live):
             return
@@ -86,8 +88,7 @@ class TaskFiles:
         """Exactly these bytes of a file; nothing is read without a length."""
         if n_bytes is None:
             return None
-        filesystem, location = self._resolve(path)
-        with filesystem.open_input_file(location) as file:
+        with self._open(path) as file:
             content = file.read_at(n_bytes, offset)
         if len(content) != n_bytes:
             raise OSError(f"{path} shrank after it was listed")
@@ -121,10 +122,18 @@ class TaskFiles:
     def copy_parts(self, folder: str, destination: str) -> None:
         """Copy a folder's part files into another, and read each copy back to compare it."""
         for part in self._part_files(folder):
-            copy = f"{destination}/{posixpath.basename(part)}"
-            self._replace(copy, self._chunks(part))
-            if self._checksum(copy) != self._checksum(part):
-                raise OSError(f"{copy} does not read back as {part}")
+            self._copy_checked([(part, 0)], f"{destination}/{posixpath.basename(part)}")
+
+    def merge_parts(self, folder: str, destination: str) -> None:
+        """Copy a CSV or Parquet dataset into a single file, and read that back to check it."""
+        first, *others = self._part_files(folder)
+        if not others:
+            self._copy_checked([(first, 0)], destination)
+        elif first.endswith(".parquet"):
+            self._merge_parquet([first, *others], destination)
+        else:
+            header = re.match(rb'(?:"[^"]*"|[^"\n])*\n', next(self._chunks(first)))[0]
+            self._copy_checked([(first, 0), *((part, len(header)) for part in others)], destination)
 
     def recode(self, path: str, destination: str) -> dict:
         """Copy a file that is not UTF-8 into UTF-8: from UTF-16 if it is marked so and valid, else from Latin-1."""
@@ -144,10 +153,11 @@ class TaskFiles:
     def swap_in(self, staged: str, live: str, retired: str) -> None:
         """``swap_in`` for any storage. Object stores cannot rename a folder, so there it goes file by file."""
         filesystem, location = self._resolve(live)
-        if filesystem.type_name in _RENAMES_FOLDERS:
+        parts = [] if filesystem.type_name in _RENAMES_FOLDERS else self._part_files(staged)
+        if not parts:
             swap_in(self, staged, live, retired)
             return
-        new_parts = {posixpath.basename(part): part for part in self._part_files(staged)}
+        new_parts = {posixpath.basename(part): part for part in parts}
         filesystem.create_dir(location)
         for name, part in new_parts.items():
             filesystem.copy_file(self._resolve(part)[1], f"{location}/{name}")
@@ -172,17 +182,47 @@ class TaskFiles:
         paths = (entry["path"] for entry in self.entries(folder))
         return sorted(path for path in paths if not posixpath.basename(path).startswith((".", "_")))
 
-    def _chunks(self, path: str, offset: int = 0) -> Iterator[bytes]:
+    def _open(self, path: str) -> NativeFile:
         filesystem, location = self._resolve(path)
-        with filesystem.open_input_file(location) as file:
+        return filesystem.open_input_file(location)
+
+    def _chunks(self, path: str, offset: int = 0) -> Iterator[bytes]:
+        with self._open(path) as file:
             file.seek(offset)
             while chunk := file.read(min(_COPY_BYTES, file.size() - file.tell())):
                 yield chunk
 
-    def _checksum(self, path: str) -> int:
-        return reduce(lambda checksum, chunk: zlib.crc32(chunk, checksum), self._chunks(path), 0)
+    def _copy_checked(self, sources: list[tuple[str, int]], destination: str) -> None:
+        """Join the files, each from its offset on."""
+        sent = 0
+        with self._replacing(destination) as stream:
+            for chunk in chain.from_iterable(starmap(self._chunks, sources)):
+                stream.write(chunk)
+                sent = zlib.crc32(chunk, sent)
+        if reduce(lambda checksum, chunk: zlib.crc32(chunk, checksum), self._chunks(destination), 0) != sent:
+            raise OSError(f"{destination} does not read back as it was written")
+
+    def _merge_parquet(self, parts: list[str], destination: str) -> None:
+        def batches(path: str) -> Iterator[RecordBatch]:
+            with self._open(path) as file:
+                yield from parquet.ParquetFile(file, page_checksum_verification=True).iter_batches()
+
+        with self._open(parts[0]) as file:
+            schema, n_rows = parquet.read_schema(file), 0
+        with self._replacing(destination) as stream:
+            with parquet.ParquetWriter(stream, schema, write_page_checksum=True) as writer:
+                for batch in chain.from_iterable(map(batches, parts)):
+                    writer.write_batch(batch)
+                    n_rows += batch.num_rows
+        if sum(batch.num_rows for batch in batches(destination)) != n_rows:
+            raise OSError(f"{destination} does not read back as it was written")
 
     def _replace(self, path: str, chunks: Iterable[bytes]) -> int:
+        with self._replacing(path) as stream:
+            return sum(map(stream.write, chunks))
+
+    @contextmanager
+    def _replacing(self, path: str) -> Iterator[NativeFile]:
         """Write a file under a hidden name, check its stored size, and only then give it its name."""
         filesystem, location = self._resolve(path)
         folder = posixpath.dirname(location)
@@ -191,11 +231,11 @@ class TaskFiles:
         stream = filesystem.open_output_stream(partial, compression=None)
         try:
             with stream:
-                n_sent = sum(map(stream.write, chunks))
+                yield stream
+                n_sent = stream.tell()
             if filesystem.get_file_info(partial).size != n_sent:
                 raise OSError(f"{path} was stored with another size than the {n_sent} bytes sent")
             filesystem.move(partial, location)
         except BaseException:
             filesystem.delete_file(partial)
             raise
-        return n_sent

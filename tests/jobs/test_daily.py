@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from claimloom.config import CLAIMS
@@ -19,9 +20,11 @@ from tests.support.landing import (
     as_archive,
     as_folder,
     claims_file,
+    denials_file,
     full_run,
     steady_polls,
     stored_files,
+    submissions_file,
     table,
 )
 
@@ -47,6 +50,23 @@ def test_a_site_stays_at_its_last_complete_run(spark, tmp_path):
     assert claim_ids(spark, tmp_path / "snapshots/run_date=2026-01-02/*") == ["1 old", "2 old"]
 
 
+def test_single_files_hold_the_rows_of_all_parts_under_one_header(spark, tmp_path):
+    header, numbers = 'id,"two\nlines"', [str(number) for number in range(6)]
+    files = {f"1/01022026/c{number}.csv": claims_file(header, f"{number},x") for number in numbers}
+    files |= {f"1/01022026/d{number}.csv": denials_file(header, f"{number},x") for number in numbers}
+    files["1/01022026/s.csv"] = submissions_file("id,sent")
+    archive, polls = as_archive(spark, files), steady_polls(spark, files)
+    for single_files in (False, True):
+        daily_refresh_landed(spark, archive, polls, str(tmp_path), len(files), single_files=single_files)
+
+    site = tmp_path / "site_id=1"
+    assert len(list(tmp_path.glob("snapshots/*/*/*/part-*"))) > 3 == len(stored_files(site))
+    expected = {"id": numbers, "two\nlines": ["x"] * 6}
+    assert pd.read_parquet(site / "full_data_claims.parquet").sort_values("id").to_dict("list") == expected
+    assert pd.read_csv(site / "denials_report.csv", dtype=str).sort_values("id").to_dict("list") == expected
+    assert (site / "claim_submission_date.csv").read_text() == "id,sent\n"
+
+
 def test_a_failing_upload_is_tried_three_times_and_replaces_nothing(spark, tmp_path, monkeypatch):
     refresh(spark, full_run("1/01022026", "old"), tmp_path)
     before, waits = stored_files(tmp_path / "site_id=1"), []

@@ -30,6 +30,14 @@ def test_a_repeated_swap_changes_nothing(storage, tmp_path):
         assert list(stored_files(tmp_path / "kept")) == ["live/part-old"]
 
 
+def test_a_single_file_is_swapped_in_too(storage, tmp_path):
+    files, root = storage
+    as_folder(tmp_path, {"staged": "new", "live": "old"})
+    for _ in range(2):
+        files.swap_in(f"{root}/staged", f"{root}/live", f"{root}/kept/live")
+    assert [(tmp_path / name).read_text() for name in ("live", "kept/live")] == ["new", "old"]
+
+
 def test_a_failed_swap_puts_the_live_folder_back(tmp_path):
     class FailingFiles(TaskFiles):
         def move(self, source: str, destination: str) -> None:
