@@ -18,27 +18,43 @@ from claimloom.functions.values import as_date
 from claimloom.jobs.consolidate import MissingKindsError, consolidate_reports
 from claimloom.jobs.daily import daily_refresh_landed, daily_refresh_source
 from claimloom.jobs.distribute import resume_publication
+from claimloom.jobs.extracts import split_claims_by_window
 from claimloom.jobs.incremental import append_new_denials, upsert_current_claims
 from claimloom.jobs.merge import merge_plain_files, publish_claims_only
 from claimloom.jobs.polling import PollLog
 from claimloom.jobs.repair import salvage_damaged_files
 from claimloom.jobs.typed import rewrite_typed_reports
+from claimloom.operators.extract import extract_claims, extract_denials, extract_submissions
 from claimloom.operators.polls import batch_completeness
 from claimloom.operators.union import stack_kinds
+from claimloom.operators.windows import WindowRule
 from claimloom.plans.catalog import QUERIES
 from claimloom.session import build_session
 from claimloom.sources.landing import open_files
 from claimloom.sources.reports import report_manifest
-from claimloom.sources.tables import read_tables
+from claimloom.sources.tables import read_table, read_tables
 from claimloom.storage.hadoop import literal_path
 from claimloom.storage.scratch import new_folder, scratch_space
 from claimloom.streaming.downloads import BatchGateStream
 from claimloom.streaming.reports import LatestDatasetStream, ReportFileStream
 from claimloom.streaming.sources import watch_folder
 
+EXTRACTS = {"claims": extract_claims, "submissions": extract_submissions, "denials": extract_denials}
 STREAM_JOBS = {"clean": ReportFileStream, "latest": LatestDatasetStream, "gate": BatchGateStream}
 
 
+def extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the claims, submissions or denials of a date range from the portal's table."""
+    return EXTRACTS[args.table](read_table(spark, args.tables, args.table), args.start, args.end)
+
+
+def split_claims(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the claims history as one extract per date window."""
+    rule = WindowRule(args.start, args.months, args.max_windows)
+    stored = split_claims_by_window(read_table(spark, args.tables, "claims"), args.output, args.as_of, rule)
+    return stored.groupBy("window_start").count().orderBy("window_start")
+
+
 def manifest(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the CSV files of the runs with their titles and kinds."""
     return report_manifest(open_files(spark, args.landing, args.run_date), args.kinds)
@@ -150,13 +166,17 @@ ARGUMENTS = {
     "landing": {"help": "folder with files at <site_id>/<MMDDYYYY>/<name>"},
     "folder": {"help": "folder with files at <site_id>/<name>"},
     "tables": {"help": "folder with one <table>.parquet per table"},
+    "table": {"choices": EXTRACTS},
     "attempts": {"help": "Parquet log of earlier upload attempts"},
     "log": {"help": "folder of the poll log"},
     "output": {"help": "folder to write to"},
     "target": {"help": "existing folder to publish in"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of %(choices)s"},
     "--run-date": {"type": day, "metavar": "MMDDYYYY", "help": "look at this day's folders only"},
-    "--start": {"type": day, "default": HISTORY_START, "metavar": "MMDDYYYY", "help": "first day of the history"},
+    "--start": {"type": day, "default": HISTORY_START, "metavar": "MMDDYYYY", "help": "first day to export"},
+    "--end": {"type": day, "required": True, "metavar": "MMDDYYYY", "help": "last day to export"},
+    "--months": {"type": int, "default": WindowRule.months, "help": "length of a window (%(default)s)"},
+    "--max-windows": {"type": int, "default": WindowRule.max_windows, "help": "the last one grows (%(default)s)"},
     "--as-of": {"type": day, "default": date.today(), "metavar": "MMDDYYYY", "help": "history ends the day before"},
     "--redo": {"type": day, "nargs": "+", "default": [], "metavar": "MMDDYYYY", "help": "days to load again"},
     "--kinds": {"type": kinds_file, "default": DEFAULT_KINDS, "help": "JSON file with other title rules"},
@@ -171,6 +191,8 @@ ARGUMENTS = {
     "--save": {"help": "store the whole result as Parquet in this new folder instead of showing its first rows"},
 }
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
+    extract: "table tables --start --end --save",
+    split_claims: "tables output --start --as-of --months --max-windows --save",
     manifest: "landing --run-date --kinds --save",
     poll: "landing log --run-date --expected --save",
     consolidate: "landing output --run-date --kinds --match-columns --require-all-kinds --save",

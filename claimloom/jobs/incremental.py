@@ -31,7 +31,7 @@ from claimloom.sinks.steps import StepTable
 from claimloom.sources.files import FileSource
 from claimloom.sources.landing import open_files
 from claimloom.sources.naming import list_report_files
-from claimloom.sources.reports import inspect_reports
+from claimloom.sources.reports import Reports, inspect_reports
 from claimloom.storage.scratch import materialize
 
 CURRENT_CLAIMS_SCHEMA = (
@@ -97,11 +97,9 @@ def upsert_current_claims(
     loads = DailyLoads(spark, f"{table}/versions")
     source = loads.pending(open_files(spark, landing), redo)
     reports = inspect_reports(source).routed(CLAIMS).stored()
-    rows = cleaned_values(reports, Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")), together=["run_date"])
-    staged = materialize(rows.withColumn("usable_id", parse_id(F.col("claim_id"))), "claims", ["run_date"])
-
+    staged = _stage_claims(reports)
     side_tables = {
-        "set_aside": staged.where(F.col("usable_id").isNull()).drop("usable_id").distinct(),
+        "set_aside": staged.where(F.col("claim_id").isNull()).select(*RUN_KEY, "unusable.*").distinct(),
         "runs": reports.manifest.select(*RUN_KEY).distinct(),
     }
     run_together(
@@ -111,15 +109,23 @@ def upsert_current_claims(
     def current() -> DataFrame:
         return loads.steps.read(CURRENT_CLAIMS_SCHEMA, list(loads.finished)[-1:])
 
-    usable = staged.dropna(subset="usable_id").withColumn("claim_id", F.col("usable_id"))
     for day in _run_dates(source):
-        loads.add(day, _merge_claims(current(), usable.where(F.col("run_date") == day)))
+        loads.add(day, _merge_claims(current(), staged.dropna(subset="claim_id").where(F.col("run_date") == day)))
 
     runs = read_dataset(spark, f"{table}/runs", "parquet", side_tables["runs"].schema)
     claims = spread_join(current(), newest_runs(runs), ["site_id"], ["claim_id"])
     return claims.withColumn("still_listed", F.col("last_run") == F.col("run_date")).drop("run_date")
 
 
+def _stage_claims(reports: Reports) -> DataFrame:
+    """Parse all pending days once, into a table divided by day. Only a row without an id keeps all its cells."""
+    rows = cleaned_values(reports, Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")), together=["run_date"])
+    claim_id = parse_id(F.col("claim_id"))
+    unusable = F.when(claim_id.isNull(), F.struct("file_name", *CLAIM_COLUMNS)).alias("unusable")
+    narrow = rows.select(*RUN_KEY, "modified_at", claim_id.alias("claim_id"), "status", "total_charge", unusable)
+    return materialize(narrow, "claims", ["run_date"])
+
+
 def _merge_claims(current: DataFrame, day_rows: DataFrame) -> DataFrame:
     """One aggregation both picks the day's row for a claim and lets the newer of that and the stored row win."""
     incoming = day_rows.withColumns({"first_run": F.col("run_date"), "last_run": F.col("run_date")})

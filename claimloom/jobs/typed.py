@@ -13,7 +13,7 @@ from claimloom.functions.columns import unnest
 from claimloom.jobs.consolidate import write_skipped_files
 from claimloom.operators.clean import cleaned_blocks
 from claimloom.operators.runs import object_name_of
-from claimloom.operators.typed import print_by_inferred_type, typed_claim_columns
+from claimloom.operators.typed import print_by_inferred_type, with_claim_types
 from claimloom.operators.union import cell_positions
 from claimloom.sinks.files import publish_blocks
 from claimloom.sinks.formats import write_dataset
@@ -60,7 +60,7 @@ def load_typed_claims(spark: SparkSession, landing: str | FileSource, output: st
     blocks = cleaned_blocks(inspect_reports(open_files(spark, landing)).routed(CLAIMS))
     located = blocks.select(*FILE_KEY, "columns", cell_positions(CLAIM_COLUMNS).alias("positions"), "records")
     text = {name: F.get("cells", F.col("positions")[index]) for index, name in enumerate(CLAIM_COLUMNS)}
-    typed = unnest(located, "records", "cells").withColumns(text).withColumns(typed_claim_columns())
+    typed = with_claim_types(unnest(located, "records", "cells").withColumns(text))
     is_bad = F.size("bad_columns") > 0
     rows = typed.select(
         *FILE_KEY,

@@ -124,7 +124,7 @@ def _value_similarity(reports: Reports) -> DataFrame:
     Values are cut into words, with every digit read as 9 so that ids, dates and amounts show their
     shape. The measure is the Bhattacharyya coefficient of the hashed words' frequencies.
     """
-    text = F.translate(F.lower(F.array_join("cells", " ")), "012345678", "9" * 9)
+    text = F.mask(F.lower(F.array_join("cells", " ")), lowerChar=F.lit(None), digitChar=F.lit("9"))
     columns = by_column(null_missing_cells(reports.blocks())).select(
         "kind",
         "column_name",

@@ -17,8 +17,10 @@ from claimloom.storage.scratch import materialize
 HASHED_TERMS = 1 << 14
 MODELLED_TYPES = 256
 
-# A reason that was given one type this often, and in most cases, keeps that type whatever its words suggest.
-MIN_PRECEDENTS = 3
+# Whatever its words suggest, a reason keeps its usual type if that has so many precedents: few suffice
+# if they are most of its cases.
+FEW_PRECEDENTS = 3
+MANY_PRECEDENTS = 20
 
 
 def denial_type_from_reason(denials: DataFrame, cutoff: date) -> DataFrame:
@@ -43,7 +45,7 @@ def predict_types(examples: DataFrame, reasons: DataFrame) -> DataFrame:
     if not types:
         return reasons.withColumn("predicted_type", F.lit(None).cast("string"))
     n_usual = F.col("usual.n_denials")
-    is_settled = (n_usual >= MIN_PRECEDENTS) & (n_usual * 2 > F.col("total"))
+    is_settled = n_usual >= F.when(n_usual * 2 > F.col("total"), FEW_PRECEDENTS).otherwise(MANY_PRECEDENTS)
     precedents = (
         examples.groupBy("reason")
         .agg(F.max(F.struct("n_denials", "denial_type")).alias("usual"), F.sum("n_denials").alias("total"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.config import FILE_KEY
@@ -64,15 +64,16 @@ def scan_typed_csv(reports: Reports) -> DataFrame:
     return rows.withColumns(typed)
 
 
-def typed_claim_columns() -> dict[str, Column]:
-    """Over cleaned claims rows: the typed ids, dates and charge, and ``bad_columns``, which names what is malformed.
+def with_claim_types(rows: DataFrame) -> DataFrame:
+    """Cleaned claims rows with typed ids, dates and charge, and with ``bad_columns``, which names what is malformed.
 
     An empty cell is merely missing, except in ``claim_id``. Nothing is repaired.
     """
-    typed = {name: parse(F.col(name)) for name, parse in CLAIM_PARSERS.items()}
-    expected = {name: F.col(name) != "" for name in typed} | {"claim_id": F.lit(True)}
-    bad = F.array_compact(F.array(*(F.when(expected[name] & typed[name].isNull(), name) for name in typed)))
-    return typed | {"bad_columns": bad}
+    expected = {name: F.col(name) != "" for name in CLAIM_PARSERS} | {"claim_id": F.lit(True)}
+    flagged = rows.withColumn("_expected", F.struct(*(flag.alias(name) for name, flag in expected.items())))
+    typed = flagged.withColumns({name: parse(F.col(name)) for name, parse in CLAIM_PARSERS.items()})
+    bad = (F.when(F.col("_expected")[name] & F.col(name).isNull(), name) for name in CLAIM_PARSERS)
+    return typed.withColumn("bad_columns", F.array_compact(F.array(*bad))).drop("_expected")
 
 
 def with_claim_ids(rows: DataFrame) -> DataFrame:

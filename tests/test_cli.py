@@ -20,6 +20,8 @@ FILES = {
 @pytest.mark.parametrize(
     ("command", "written"),
     [
+        ("extract denials {tables} --end 01032026 --save {out}/result", "result"),
+        ("split-claims {tables} {out} --as-of 05012023 --months 3", "claims_by_window/window_start=2023-04-01"),
         ("poll {landing} {out}", "step=0"),
         ("consolidate {landing} {out} --run-date 01022026", "published/denials_report.csv"),
         ("refresh-landed {landing} {out} --expected 3", "site_id=1/claim_submission_date.csv"),
