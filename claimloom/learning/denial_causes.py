@@ -141,8 +141,15 @@ def _root_causes(phrases: DataFrame) -> DataFrame:
 
 
 def _ranked(causes: DataFrame) -> DataFrame:
-    """Rank by size, ties sharing a rank. Only the different sizes are sorted, and n denials allow about sqrt(2n)."""
-    larger = Window.partitionBy(F.lit(0)).orderBy(F.desc("cause_denials")).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = causes.groupBy("cause_denials").count()
-    ranks = sizes.select("cause_denials", (F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1).alias("cause_rank"))
+    """Rank by size, ties sharing a rank, without a global sort.
+
+    Only different sizes with the same number of digits are ordered together. All longer ones enter
+    such a band as one count, under a null size that sorts first.
+    """
+    size = F.col("cause_denials")
+    n_digits = F.length(size.cast("string"))
+    banded = causes.withColumn("band", F.explode(F.sequence(F.lit(1), n_digits)))
+    sizes = banded.groupBy("band", F.when(F.col("band") == n_digits, size).alias("cause_denials")).count()
+    larger = Window.partitionBy("band").orderBy(size.desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select(size, (F.coalesce(F.sum("count").over(larger), F.lit(0)) + 1).alias("cause_rank"))
     return spread_join(causes, ranks, ["cause_denials"], ["root_cause"])

@@ -38,6 +38,8 @@ def test_reasons_are_grouped_by_their_cause(spark):
     n_right = sum(found[reason].root_cause == causes[claim_id] for claim_id, reason, _ in rows)
     assert n_right >= 0.98 * len(rows)
     assert [found[cause].cause_rank for cause in CAUSES] == [1, 2, 3, 4]
+    sizes = {row.root_cause: row.cause_denials for row in found.values()}.values()
+    assert all(row.cause_rank == 1 + sum(size > row.cause_denials for size in sizes) for row in found.values())
     assert found[long_reason].root_cause == "invoice is missing"
 
 
