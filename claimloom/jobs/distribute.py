@@ -91,11 +91,14 @@ def publish_by_practice(
 ) -> DataFrame:
     """Publish to ``target/practice_id=<id>/`` the cleaned claims of each site's newest run that has any claims file.
 
-    An archive may name each file's ``practice_id``; otherwise ``site_practices`` gives one per
-    ``site_id``. Returns the ``practice_id``, site and run of every row that the target now holds.
+    An archive may name each file's ``practice_id``; otherwise ``site_practices`` gives one for each
+    ``site_id`` to publish. Returns the ``practice_id``, site and run of every row that the target now holds.
     """
     target = HadoopFiles(spark).require(target)
-    reports = inspect_reports(open_files(spark, landing)).routed(CLAIMS).stored()
+    source = open_files(spark, landing)
+    if ("practice_id" in source.listing().columns) == (site_practices is not None):
+        raise ValueError("exactly one of the files and site_practices must give the practice_id")
+    reports = inspect_reports(source).routed(CLAIMS).stored()
     files = files_of_newest_runs(reports.manifest)
     if site_practices is not None:
         files = spread_join(files, site_practices, ["site_id"], ["file_name"])

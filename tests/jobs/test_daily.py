@@ -136,3 +136,5 @@ def test_each_practice_gets_the_newest_claims_of_its_own_sites(spark, tmp_path):
         assert publish_by_practice(spark, landing, str(tmp_path), practices).count() == 3
     assert claim_ids(spark, tmp_path / "practice_id=10") == ["1 new", "2"]
     assert claim_ids(spark, tmp_path / "practice_id=20") == ["3"]
+    with pytest.raises(ValueError, match="practice_id"):
+        publish_by_practice(spark, landing, str(tmp_path))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Iterator
 
 import pytest
@@ -70,6 +71,27 @@ def test_each_file_in_a_watched_folder_is_cleaned_once(spark, tmp_path):
     assert_rows(job.skipped_files(), [(1, JAN_2, "c.csv", "empty")])
 
 
+def test_a_running_job_takes_a_download_when_it_gets_its_final_name(spark, tmp_path):
+    job, download = ReportFileStream(spark, str(tmp_path / "out")), "1/01022026/a.csv.crdownload"
+    landing = as_folder(tmp_path, {download: claims_file("id", "1")})
+    running = job.start(watch_folder(spark, landing), interval="1 second")
+
+    def wait_for_a_fresh_listing() -> None:
+        n_batches, deadline = len(running.recentProgress) + 2, time.monotonic() + 300
+        while len(running.recentProgress) < n_batches and time.monotonic() < deadline:
+            running.awaitTermination(0.2)
+
+    try:
+        wait_for_a_fresh_listing()
+        assert job.dataset(CLAIMS).isEmpty()
+        (tmp_path / download).rename(tmp_path / "1/01022026/a.csv")
+        wait_for_a_fresh_listing()
+    finally:
+        running.stop()
+    assert job.dataset(CLAIMS).count() == 1
+    assert len(job.table("skipped_files").finished()) == 1, "batches without a new file write nothing"
+
+
 def test_a_file_written_in_place_waits_until_it_is_quiet(spark, tmp_path):
     job = ReportFileStream(spark, str(tmp_path / "out"))
     stream = watch_folder(spark, as_folder(tmp_path, {"1/01022026/a.csv": claims_file("id", "1")}), quiet_seconds=600)
