@@ -7,7 +7,7 @@ padding both stay. Repeats count only within one file. A small file is a single
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,14 +94,14 @@ def cleaned_values(reports: Reports, layout: Layout, together: Sequence[str] = (
     return union_reports(reports.blocks(together), layout, lambda cell: strip(null_if_token(cell)))
 
 
-def normalize_null_tokens(table: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+def normalize_null_tokens(table: DataFrame) -> DataFrame:
     """Make every cell of a table's string columns null that spells a missing value."""
-    return _map_strings(table, null_if_token, skip)
+    return _map_strings(table, null_if_token)
 
 
-def strip_cells(table: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+def strip_cells(table: DataFrame) -> DataFrame:
     """Strip every cell of a table's string columns. A blank cell becomes empty, not null."""
-    return _map_strings(table, strip, skip)
+    return _map_strings(table, strip)
 
 
 def clean_table(table: DataFrame) -> DataFrame:
@@ -109,11 +109,11 @@ def clean_table(table: DataFrame) -> DataFrame:
     return strip_cells(normalize_null_tokens(table).distinct())
 
 
-def _map_strings(table: DataFrame, change: Callable[[Column], Column], skip: Collection[str]) -> DataFrame:
+def _map_strings(table: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     return table.select(
         *(
             change(named(field.name)).alias(field.name, metadata=field.metadata)
-            if isinstance(field.dataType, StringType) and field.name not in skip
+            if isinstance(field.dataType, StringType)
             else named(field.name)
             for field in table.schema
         )

@@ -15,7 +15,7 @@ MIXED = {
     "1/01022026/denials.csv": claims_file("claim_id,status", "007, open ", "007, open ", "8,NA"),
     "1/01022026/export.csv": claims_file("note,claim_id", '"a ""b""\r\nc",9'),
     "1/01022026/_d.csv": denials_file("claim_id,reason", '7,"late, again"', "8, "),
-    # Deliberately cut short.
+    # Made up for the test, and deliberately cut short.
     "1/01022026/s.csv": 'Submission\nclaim_id\n"7',
     "1/01022026/aging.csv": "Aging\nclaim_id,days\n7,30\n",
     "1/01022026/export.csv.crdownload": claims_file("claim_id", "10"),

@@ -14,6 +14,7 @@ from tests.support.compare import assert_rows
 from tests.support.examples import examples
 from tests.support.landing import stored_files, table
 
+# Made-up cells of the characters that CSV readers and writers get wrong.
 CELLS = examples(st.text('a ,"\\\r\n\t#\x00\x1a\ufeffé👍\'', max_size=6), 1500)
 
 

@@ -44,6 +44,7 @@ def test_the_same_rows_are_published_again_only_if_the_copy_was_damaged(spark, t
     before = stored_files(tmp_path)
     publish_dataset(spark.range(6).repartition(2), str(tmp_path), "out", "parquet")
     assert stored_files(tmp_path) == before
+    # The damage is made up for the test.
     next(tmp_path.glob("out/part-*")).write_bytes(b"deliberately damaged")
     assert publish_dataset(spark.range(6), str(tmp_path), "out", "parquet").count() == 6
 
@@ -117,7 +118,7 @@ def test_validation_reads_every_column_and_fails_on_damage(spark, tmp_path):
     described = validate_parquet(spark, str(tmp_path), skip=["site_id"])
     assert_rows(described, [("a", 1, "string", 2, 2), ("b", 2, "string", 2, 0)])
 
-    # Deliberately damage the data pages and leave the footer, which alone answers a count.
+    # Made-up damage to the data pages. The footer, which alone answers a count, stays intact.
     content = next(tmp_path.glob("part-*")).read_bytes()
     (tmp_path / "damaged.parquet").write_bytes(content[:4] + b"\xff" * 60 + content[64:])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -1,4 +1,4 @@
-"""Small landing areas, given as ``{"<site_id>/<folder>/<name>": content}``."""
+"""Small landing areas, given as ``{"<site_id>/<folder>/<name>": content}``. All content is made up."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ FILES = {
     **full_run("1/01022026", "7"),
     "1/plain.csv": "claim_id\n7\n",
     "2/01022026/exact.csv": "Scale_data_report\nclaim_id\n7\n",
-    # Deliberately damaged by a long record.
+    # Made up for the test, and deliberately damaged by a long record.
     "2/01022026/long.csv": "Denials\nclaim_id\n7\n8,9\n",
 }
 
