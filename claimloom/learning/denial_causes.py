@@ -14,6 +14,8 @@ All steps work on distinct texts and join on equal keys; reasons are never compa
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,8 @@ from claimloom.operators.skew import spread_join
 from claimloom.storage.scratch import materialize
 
 TYPO_RARITY = 5
-# A longer wording is still corrected word by word, and a longer cause is still found as a whole reason.
-MAX_SPELLING_LETTERS = 80
-MAX_CAUSE_WORDS = 12
+# A phrase is looked for only where its first few words occur. The result does not depend on how many.
+OPENING_WORDS = 3
 
 _ASIDE = r"\([^()]*+\)"
 _TRACKING_NUMBER = r"(?U)(?:\b(?:ref|no|id)\W{0,3})?\b(?=[\p{L}_]*+\d)\w++"
@@ -96,37 +97,70 @@ def _corrections(uses: DataFrame) -> DataFrame:
     Two spellings are one edit apart if leaving at most one letter out of each makes them equal.
     """
     term = F.col("term")
-    positions = F.sequence(F.lit(1), F.length(term) + 1)
-    shortened = F.transform(positions, lambda position: F.overlay(term, F.lit(""), position, F.lit(1)))
-    variants = (
-        uses.where(F.length(term).between(2, MAX_SPELLING_LETTERS) & ~term.rlike(r"\d"))
+    spellings = (
+        uses.where((F.length(term) >= 2) & ~term.rlike(r"\d"))
         .groupBy("term")
         .agg(F.sum("n").alias("uses"))
-        .withColumn("variant", F.explode(F.array_distinct(shortened)))
     )
+    spellings = materialize(_with_id(spellings, "term"), "spellings")
+    variants = spellings.select("term_id", "uses", F.explode_outer(_variant_hashes(term)).alias("variant"))
     # A variant is shared by at most one spelling per position and letter, which bounds the window.
-    commonest = F.max(F.struct("uses", "term")).over(Window.partitionBy("variant"))
-    return (
+    commonest = F.max(F.struct("uses", "term_id")).over(Window.partitionBy("variant"))
+    typos = (
         variants.withColumn("best", commonest)
         .where(F.col("best.uses") >= F.col("uses") * TYPO_RARITY)
-        .groupBy("term")
-        .agg(F.max("best").term.alias("correction"))
+        .groupBy("term_id")
+        .agg(F.max("best").term_id.alias("correction_id"))
     )
+    corrections = spellings.selectExpr("term_id AS correction_id", "term AS correction")
+    paired = spread_join(typos, corrections, ["correction_id"], ["term_id"]).join(spellings, "term_id")
+    return paired.where(F.levenshtein(term, "correction", threshold=2) >= 0).select(term, "correction")
 
 
-def _root_causes(phrases: DataFrame) -> DataFrame:
-    """The ``root_cause`` of each phrase."""
-    words = F.col("words")
+def _variant_hashes(term: Column) -> Column:
+    """The different hashes of a term and of it without each one letter. Running sums keep the cost linear."""
+
+    def of_term(text: str) -> np.ndarray:
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        powers = np.cumprod(np.full(len(letters) + 1, 0x9E3779B97F4A7C15, np.uint64))
+        in_place, moved_up = letters * powers[1:], np.cumsum(letters * powers[:-1])
+        kept = np.cumsum(in_place)
+        return np.unique(np.append(kept - in_place + (moved_up[-1] - moved_up), kept[-1])).view(np.int64)
+
+    @F.arrow_udf("array<long>")
+    def of_terms(terms: pa.Array) -> pa.Array:
+        return pa.array(map(of_term, terms.to_pylist()), pa.list_(pa.int64()))
+
+    return of_terms(term)
 
-    def parts_from(_: Column, start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.size(words) - start, F.lit(MAX_CAUSE_WORDS)))
-        return F.transform(lengths, lambda length: F.array_join(F.slice(words, start + 1, length), " "))
 
-    parts = F.array_distinct(F.array_append(F.flatten(F.transform(words, parts_from)), F.col("phrase")))
+def _contained_phrases(phrases: DataFrame) -> DataFrame:
+    """Each phrase with every phrase, of any length and itself too, that is a run of its words."""
+    words = F.col("words")
     in_words = evaluate_once(phrases, words=F.split("phrase", " "))
-    all_parts = in_words.select("phrase_id", "n", F.explode(parts).alias("part"))
+
+    def run_of(start: Column, length: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, length), " ")
+
+    def openings_at(_: Column, start: Column) -> Column:
+        lengths = F.sequence(F.lit(1), F.least(F.size(words) - start, F.lit(OPENING_WORDS)))
+        openings = F.transform(lengths, lambda length: F.xxhash64(run_of(start, length)))
+        return F.transform(openings, lambda opening: F.struct(start.alias("start"), opening.alias("opening")))
+
+    opening = F.xxhash64(run_of(F.lit(0), F.lit(OPENING_WORDS))).alias("opening")
+    lengths = in_words.select(opening, F.size(words).alias("length")).distinct()
+    places = in_words.select("phrase_id", F.inline(F.flatten(F.transform(words, openings_at))))
+    runs = spread_join(places, lengths, ["opening"], ["phrase_id"]).groupBy("phrase_id")
+    texts = F.array_distinct(F.transform("runs", lambda run: run_of(run["start"], run["length"])))
+    parts = in_words.join(runs.agg(F.collect_list(F.struct("start", "length")).alias("runs")), "phrase_id")
+    parts = materialize(parts.select("phrase_id", "n", F.explode(texts).alias("part")), "possible-parts")
     whole = phrases.selectExpr("phrase AS part", "phrase_id AS part_id", "n AS n_alone", "label")
-    contained = materialize(spread_join(all_parts, whole, ["part"], ["phrase_id"]).drop("part"), "phrase-parts")
+    return materialize(spread_join(parts, whole, ["part"], ["phrase_id"]).drop("part"), "phrase-parts")
+
+
+def _root_causes(phrases: DataFrame) -> DataFrame:
+    """The ``root_cause`` of each phrase."""
+    contained = _contained_phrases(phrases)
 
     # A stray fragment must not disqualify a cause, so the shorter form has to be about as common.
     is_longer_form = (F.col("part_id") != F.col("phrase_id")) & (F.col("n_alone") * 3 >= F.col("n"))

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import row_digest
 from claimloom.functions.text import tidy
+from claimloom.operators.skew import spread_join
 from claimloom.storage.scratch import materialize
 
-# These two bound the model's size. A rarer type is still given to the reasons that are known to have it.
-HASHED_TERMS = 1 << 14
-MODELLED_TYPES = 256
+SMOOTHING = 0.3
 
 # Whatever its words suggest, a reason keeps its usual type if that has so many precedents: few suffice
 # if they are most of its cases.
@@ -40,32 +37,45 @@ def denial_type_from_reason(denials: DataFrame, cutoff: date) -> DataFrame:
 
 def predict_types(examples: DataFrame, reasons: DataFrame) -> DataFrame:
     """Add ``predicted_type`` to ``reasons``. Examples have ``reason``, ``denial_type`` and a weight ``n_denials``."""
-    totals = examples.groupBy("denial_type").agg(F.sum("n_denials").alias("n"))
-    types = [row.denial_type for row in totals.orderBy(F.desc("n"), "denial_type").take(MODELLED_TYPES)]
-    if not types:
-        return reasons.withColumn("predicted_type", F.lit(None).cast("string"))
     n_usual = F.col("usual.n_denials")
     is_settled = n_usual >= F.when(n_usual * 2 > F.col("total"), FEW_PRECEDENTS).otherwise(MANY_PRECEDENTS)
     precedents = (
         examples.groupBy("reason")
         .agg(F.max(F.struct("n_denials", "denial_type")).alias("usual"), F.sum("n_denials").alias("total"))
-        .where(is_settled | ~F.col("usual.denial_type").isin(types))
+        .where(is_settled)
     )
-    guessed = _fit(examples, types).transform(reasons.withColumn("terms", _terms(F.col("reason"))))
-    compared = guessed.select(*reasons.columns, "guess").join(precedents, "reason", "left")
-    return compared.select(*reasons.columns, F.coalesce("usual.denial_type", "guess").alias("predicted_type"))
+    sizes = examples.groupBy("denial_type").agg(F.sum("n_denials").alias("n"))
+    commonest = sizes.agg(F.min(F.struct(-F.col("n"), "denial_type")).denial_type).first()[0]
+    asked = reasons.withColumn("reason_id", row_digest(["reason"]))
+    compared = asked.join(_guesses(examples, asked), "reason_id", "left").join(precedents, "reason", "left")
+    predicted = F.coalesce("usual.denial_type", "guess", F.lit(commonest))
+    return compared.select(*reasons.columns, predicted.alias("predicted_type"))
 
 
-def _fit(examples: DataFrame, types: list[str]) -> PipelineModel:
-    """Naive Bayes over hashed terms, which takes a single pass over the examples."""
-    indexer = StringIndexerModel.from_labels(types, inputCol="denial_type", outputCol="label", handleInvalid="skip")
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    features = hasher.transform(indexer.transform(examples).withColumn("terms", _terms(F.col("reason"))))
-    bayes = NaiveBayes(weightCol="n_denials", smoothing=0.3).fit(features)
-    return PipelineModel([hasher, bayes, IndexToString(inputCol="prediction", outputCol="guess", labels=types)])
+def _guesses(examples: DataFrame, asked: DataFrame) -> DataFrame:
+    """Naive Bayes' choice among the types that share a term with a reason.
+
+    The model is a table with a row per term and type that occur together, so it has room for any number of types.
+    """
+    uses = examples.select("denial_type", "n_denials", F.explode(_terms(F.col("reason"))).alias("term"))
+    counts = materialize(uses.groupBy("term", "denial_type").agg(F.sum("n_denials").alias("n")), "term-counts")
+    vocabulary = counts.select("term").distinct()
+    n_different = vocabulary.count()
+    types = examples.groupBy("denial_type").agg(
+        F.log(F.sum("n_denials")).alias("prior"),
+        F.log(F.sum(F.col("n_denials") * F.size(_terms(F.col("reason")))) / SMOOTHING + n_different).alias("term_cost"),
+    )
+    terms = asked.select("reason_id", F.explode(_terms(F.col("reason"))).alias("term"))
+    terms = spread_join(terms, vocabulary, ["term"], ["reason_id"])
+    terms = materialize(terms.withColumn("n_terms", F.count("*").over(Window.partitionBy("reason_id"))), "known-terms")
+    shared = spread_join(terms, counts, ["term"], ["reason_id"]).groupBy("reason_id", "n_terms", "denial_type")
+    evidence = materialize(shared.agg(F.sum(F.log1p(F.col("n") / SMOOTHING)).alias("evidence")), "evidence")
+    score = F.round(F.col("prior") + F.col("evidence") - F.col("n_terms") * F.col("term_cost"), 9)
+    scored = spread_join(evidence, types, ["denial_type"], ["reason_id"])
+    return scored.groupBy("reason_id").agg(F.min(F.struct(-score, "denial_type")).denial_type.alias("guess"))
 
 
 def _terms(reason: Column) -> Column:
-    """Words, pairs of words, and runs of four letters, which still match when a word is mistyped."""
+    """The different words, pairs of words, and runs of four letters, which still match when a word is mistyped."""
     patterns = (r"(?U)(\w+)", r"(?U)\b(?=(\p{L}++ \p{L}++))", r"(?=(\p{L}{4}))")
-    return F.concat(*(F.regexp_extract_all(reason, F.lit(pattern), 1) for pattern in patterns))
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(reason, F.lit(pattern), 1) for pattern in patterns)))

@@ -109,9 +109,10 @@ def test_the_types_of_newer_denials_teach_nothing(spark):
     assert_rows(one_type.select("predicted_type"), [("coding",)] * 2)
 
 
-def test_a_type_too_rare_for_the_model_is_still_given_to_its_own_reason(spark, monkeypatch):
-    monkeypatch.setattr(denial_types, "MODELLED_TYPES", 1)
-    schema = "reason string, denial_type string, n_denials bigint"
-    examples = table(spark, [("code retired", "coding", 9), ("too late", "timing", 1)], schema)
-    found = denial_types.predict_types(examples, examples.select("reason"))
-    assert_rows(found, [("code retired", "coding"), ("too late", "timing")])
+def test_every_one_of_hundreds_of_types_is_learnt(spark):
+    random = Random(0)
+    words = ["".join(random.choices("bcdfghjklmnpqrst", k=9)) for _ in range(600)]
+    rows = [(f"refused for {word}", word, 3 if number < 300 else 1) for number, word in enumerate(words)]
+    examples = table(spark, rows, "reason string, denial_type string, n_denials bigint")
+    found = denial_types.predict_types(examples, table(spark, [(f"{word} again",) for word in words], "reason string"))
+    assert_rows(found, [(f"{word} again", word) for word in words])
