@@ -13,11 +13,14 @@ from claimloom.config import EXPECTED_FILES, FILE_KEY, PARTIAL_SUFFIX, RUN_KEY
 from claimloom.functions.columns import let
 from claimloom.operators.skew import spread_join
 from claimloom.sources.naming import has_csv_suffix, with_run_date
+from claimloom.storage.scratch import materialize
 
 # How many equal sizes in a row show that a file has stopped growing, and how long to wait for that.
 QUICK_SAMPLES = 2
 STRICT_SAMPLES = 4
 DOWNLOAD_TIMEOUT_SECONDS = 6000
+# A download that has not grown for this long is not merely pausing.
+MIN_IDLE_SECONDS = 300
 
 POLLS_PER_BLOCK = 64
 
@@ -91,24 +94,35 @@ def new_files(polls: DataFrame) -> DataFrame:
     return compared.where(F.col("first_poll_no") > F.col("baseline")).drop("baseline")
 
 
-def stalled_downloads(polls: DataFrame) -> DataFrame:
-    """The downloads that still have their partial name at the run's last poll, at a size that was seen before.
+def continued_polls(polls: DataFrame, later: DataFrame) -> DataFrame:
+    """One log from two, of which the ``later`` one counts its polls afresh."""
+    return polls.unionByName(later.withColumn("poll_no", F.col("poll_no") + F.lit(1 << 32)))
 
-    Such a run never completes by waiting. ``idle_since`` is when that size was first seen.
+
+def stalled_downloads(polls: DataFrame, min_idle_seconds: int = MIN_IDLE_SECONDS) -> DataFrame:
+    """The downloads that still have their partial name at the run's last poll, and have stopped growing.
+
+    Such a run never completes by waiting. Only the last streak of equal sizes counts, from ``idle_since``
+    on, and it must span ``min_idle_seconds``. A poll that missed the file or its size does not break a streak.
     """
     samples = with_run_date(polls)
+    partial = samples.where(F.col("file_name").endswith(PARTIAL_SUFFIX))
+    reading = F.when(F.col("size_bytes").isNotNull(), F.struct("poll_no", "size_bytes"))
+    newest = partial.groupBy(*FILE_KEY).agg(F.max("poll_no").alias("poll_no"), F.max(reading).alias("last"))
     last_polls = samples.groupBy(*RUN_KEY).agg(F.max("poll_no").alias("poll_no"))
-    sizes = (
-        samples.where(F.col("file_name").endswith(PARTIAL_SUFFIX) & F.col("size_bytes").isNotNull())
+    listed = spread_join(newest, last_polls, [*RUN_KEY, "poll_no"], ["file_name"]).select(*FILE_KEY, "last")
+
+    readings = spread_join(partial.dropna(subset="size_bytes"), materialize(listed, "partial"), FILE_KEY, ["poll_no"])
+    is_last_size = F.col("size_bytes") == F.col("last.size_bytes")
+    changes = readings.where(~is_last_size).groupBy(*FILE_KEY).agg(F.max("poll_no").alias("changed_after"))
+    streaks = (
+        spread_join(readings.where(is_last_size), changes, FILE_KEY, ["poll_no"], "left")
+        .where(F.col("changed_after").isNull() | (F.col("poll_no") > F.col("changed_after")))
         .groupBy(*FILE_KEY, "size_bytes")
-        .agg(
-            F.min("polled_at").alias("idle_since"), F.max("polled_at").alias("seen"), F.max("poll_no").alias("poll_no")
-        )
-        .where(F.col("seen") > F.col("idle_since"))
+        .agg(F.min("polled_at").alias("idle_since"), F.max("polled_at").alias("seen"))
+        .withColumn("idle_seconds", (F.col("seen") - F.col("idle_since")).cast("bigint"))
     )
-    idle_seconds = (F.col("seen") - F.col("idle_since")).cast("bigint")
-    current = spread_join(sizes, last_polls, [*RUN_KEY, "poll_no"], ["file_name"])
-    return current.select(*FILE_KEY, "size_bytes", "idle_since", idle_seconds.alias("idle_seconds"))
+    return streaks.where(F.col("idle_seconds") >= max(min_idle_seconds, 1)).drop("seen")
 
 
 def settle_in_blocks(polls: DataFrame, n_samples: int = STRICT_SAMPLES) -> DataFrame:

@@ -34,11 +34,11 @@ def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stalled_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unfinished downloads that have stopped growing, and for how long.
+    """The unfinished downloads that have not grown for five minutes or more, and for how long.
 
     They have to be started again, as waiting will not help.
     """
-    return polls.stalled_downloads(read_table(spark, data_dir, "folder_polls"))
+    return polls.stalled_downloads(polls.continued_polls(*read_tables(spark, data_dir, "folder_polls", "later_polls")))
 
 
 def upload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

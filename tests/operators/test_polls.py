@@ -56,10 +56,19 @@ def test_new_files_are_those_missing_from_the_first_poll(spark):
     assert_rows(found, [("new.csv", 2, None), ("first.csv", 2, 7)])
 
 
-def test_a_partial_download_that_stopped_growing_is_stalled(spark):
-    sizes = {"a.crdownload": [1, 4, 4, 4], "b.crdownload": [1, 1, 2, 3], "c.crdownload": [1, 1], "d.csv": [1, 1, 1, 1]}
-    found = polls.stalled_downloads(poll_log(spark, {1: sizes})).select("file_name", "size_bytes", "idle_seconds")
-    assert_rows(found, [("a.crdownload", 4, 6)])
+def test_a_partial_download_is_stalled_if_its_last_streak_is_long_enough(spark):
+    sizes = {
+        "stopped": [1, 4, 4, 4],
+        "growing": [1, 1, 2, 3],
+        "gone": [1, 1, 1],
+        "started over": [100, 900, 0, 100],
+        "pausing": [1, 2, 3, 3],
+        "missed": [7, ABSENT, None, 7],
+    }
+    log = poll_log(spark, {1: {f"{name}.crdownload": each for name, each in sizes.items()} | {"d.csv": [1] * 4}}, 1, 60)
+    found = polls.stalled_downloads(log, min_idle_seconds=120).select("file_name", "size_bytes", "idle_seconds")
+    assert_rows(found, [("stopped.crdownload", 4, 120), ("missed.crdownload", 7, 180)])
+    assert polls.stalled_downloads(log).isEmpty()
 
 
 def test_a_streak_of_equal_sizes_is_found_across_blocks_of_polls(spark):

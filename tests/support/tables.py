@@ -36,6 +36,7 @@ _COLUMNS = {
     "landed_files": "file_id practice_id site_id folder file_name modified_at raw_content",
     "plain_files": "file_id site_id file_name raw_content",
     "folder_polls": "site_id folder poll_no polled_at file_name size_bytes",
+    "later_polls": "site_id folder poll_no polled_at file_name size_bytes",
     "export_requests": "request_id site_id folder report_name start_text end_text requested_at accepted",
     "upload_attempts": "attempt_id site_id folder object_name attempt_no started_at local_bytes remote_bytes "
     "error_text",
@@ -109,6 +110,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "folder_polls": _with_repeats(random, _polls(random, landed)),
         **_logs(random),
         **_portal_tables(random),
+        "later_polls": [(*row[:3], row[3] + timedelta(days=9), *row[4:]) for row in _polls(random, landed[::2])],
     }
 
 
