@@ -68,12 +68,11 @@ def _matches_by_shape(asked: DataFrame, routed: DataFrame) -> DataFrame:
     """Similarities that leave rare names out. They are too low only for pairs that have met by such a name."""
     shape = ["common", "width"]
     # Of the routed headers with the same common names, the narrowest is the most similar to any other.
-    narrowest = routed.where("is_common").groupBy("kind", "other_common", "name")
+    by_shape = routed.where("is_common").groupBy("kind", "other_common", "name")
+    narrowest = by_shape.agg(F.min("other_width").alias("other_width"))
+    # Common names are few, so the asking shapes are spread over the tasks.
     similarities = (
-        asked.where("is_common")
-        .select(*shape, "name")
-        .distinct()
-        .join(narrowest.agg(F.min("other_width").alias("other_width")), "name")
+        spread_join(asked.where("is_common").select(*shape, "name").distinct(), narrowest, ["name"], shape)
         .groupBy(*shape, "kind", "other_common", "other_width")
         .count()
         .groupBy(*shape, "kind")

@@ -16,9 +16,9 @@ ROWS_PER_TASK = 1_000_000
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, without sending a key's rows to one task.
+    """Join ``rows`` to a ``lookup`` that has few rows per key, without sending a key's rows to one task.
 
-    Each key's rows are divided into shards by a hash of ``spread_by``, and the key's lookup row is
+    Each key's rows are divided into shards by a hash of ``spread_by``, and the key's lookup rows are
     copied to the shards that have rows. Small keys therefore cost few copies, and the lookup may be
     of any size. Spark's own skew handling does not apply when the lookup is an aggregate on the
     same keys, which is the usual case here. ``rows`` is read twice, so it should be cheap to read.
