@@ -10,18 +10,21 @@ from claimloom.functions.columns import let
 
 def column_names(header: Column) -> Column:
     """Unique names for a header's cells: ``Unnamed: i`` for an empty one, ``a.1``, ``a.2`` for repeats of ``a``."""
+    return let(header, _unique_names)
 
+
+def _unique_names(header: Column) -> Column:
     def unique(names: Column) -> Column:
-        return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(_number_repeats(names))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), names).otherwise(_number_repeats(names, header))
 
     filled = F.transform(header, lambda cell, i: F.when(cell == "", F.format_string("Unnamed: %s", i)).otherwise(cell))
     return let(filled, unique)
 
 
-def _number_repeats(names: Column) -> Column:
+def _number_repeats(names: Column, cells: Column) -> Column:
     """Sorting brings equal names together, so even a garbled header of a million cells is not compared pairwise.
 
-    A number is passed over if the header already has that name.
+    A number is passed over if the header already has that name. Cells that were empty come last.
     """
 
     def number_group(group: Column, taken: Column) -> Column:
@@ -33,7 +36,11 @@ def _number_repeats(names: Column) -> Column:
     def number_all(header: Column) -> Column:
         return F.flatten(F.transform(_equal_runs(header.ordered), lambda group: number_group(group, header.taken)))
 
-    ordered = F.sort_array(F.transform(names, lambda name, i: F.struct(name.alias("label"), i.alias("position"))))
+    def described(name: Column, position: Column) -> Column:
+        was_empty = F.get(cells, position) == ""
+        return F.struct(name.alias("label"), was_empty.alias("was_empty"), position.alias("position"))
+
+    ordered = F.sort_array(F.transform(names, described))
     taken = F.filter(names, lambda name: name.rlike(r"\.[1-9][0-9]*\z"))
     return F.sort_array(let(F.struct(ordered.alias("ordered"), taken.alias("taken")), number_all)).label
 

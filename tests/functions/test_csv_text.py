@@ -67,7 +67,7 @@ def test_cells_are_quoted_only_when_they_must_be(spark):
 
 
 def test_column_names_are_those_that_pandas_gives(spark):
-    headers = [list(names) for names in product(["a", "a.1", "", " a", "A"], repeat=4)]
+    headers = [list(names) for names in product(["a", "a.1", "", " a", "A", "Unnamed: 0"], repeat=4)]
     expected = [list(pd.read_csv(io.StringIO(",".join(header))).columns) for header in headers]
     assert evaluate(spark, column_names, headers, "array<string>") == expected
 
