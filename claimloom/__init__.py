@@ -1,3 +1,10 @@
 """Turn daily CSV exports of a medical-billing portal into clean, verified datasets on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code they need with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

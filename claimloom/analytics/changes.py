@@ -117,5 +117,5 @@ def _claims_rows(reports: Reports, names: Sequence[str], keys: Sequence[str] = (
 
 def _rows_of_linked_runs(reports: Reports, names: Sequence[str]) -> DataFrame:
     """Claims rows with the site's runs before and after theirs that have a claims file."""
-    claims = reports.routed(CLAIMS).stored()
+    claims = reports.routed(CLAIMS).parsed(["claim_id", *names])
     return _claims_rows(reports_of_runs(claims, link_runs(claims.manifest)), names, ["previous_run", "next_run"])

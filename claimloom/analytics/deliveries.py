@@ -20,7 +20,7 @@ from claimloom.operators.windows import WindowRule
 from claimloom.sources.digests import file_digests
 from claimloom.sources.files import FileSource
 from claimloom.sources.naming import file_label, is_report_file, list_report_files, with_run_date
-from claimloom.sources.reports import Reports
+from claimloom.sources.reports import Reports, inspect_reports, runs_of
 from claimloom.storage.scratch import materialize
 
 
@@ -50,7 +50,7 @@ def overlapping_files(reports: Reports) -> DataFrame:
     Rows are not paired with each other. Claims are counted by the set of files that they occur in,
     and only the different sets are spelled out; every pair of files found that way is in the result.
     """
-    labelled = reports.routed(CLAIMS).map_files(lambda files: files.withColumn("file", file_label(files)))
+    labelled = reports.routed(CLAIMS).with_columns(file=file_label(reports.source.files))
     rows = cleaned_values(labelled, Layout(("claim_id",), (*RUN_KEY, "file")))
     file_sets = (
         with_claim_ids(rows)
@@ -93,21 +93,23 @@ def claim_window_coverage(reports: Reports, rule: WindowRule = WindowRule()) ->
 
 
 def exports_to_repeat(
-    reports: Reports, rule: WindowRule = WindowRule(), kinds: Sequence[ReportKind] = DEFAULT_KINDS
+    source: FileSource, rule: WindowRule = WindowRule(), kinds: Sequence[ReportKind] = DEFAULT_KINDS
 ) -> DataFrame:
     """The requests to send again: exports of which a site's newest run has no row, although an earlier run had.
 
-    The portal may accept a request whose file then never lands or is unreadable. A window that has
-    always been empty is not asked for. Bounds are written as the export form takes them.
+    The portal may accept a request whose file then never lands or is unreadable. A run counts even if it holds
+    nothing but unfinished downloads. A window that has always been empty is not asked for. Bounds are
+    written as the export form takes them.
     """
-    rows = cleaned_values(reports.routed(), Layout(("claim_created_date",), (*RUN_KEY, "kind")))
+    reports = inspect_reports(source, kinds).routed().parsed(["claim_created_date"])
+    rows = cleaned_values(reports, Layout(("claim_created_date",), (*RUN_KEY, "kind")))
     day, is_windowed = F.col("day"), F.col("kind") == CLAIMS.name
     start = F.when(~is_windowed, F.lit(rule.start)).when(day < F.col("run_date"), rule.window_start(day))
     exports = (
         evaluate_once(rows, day=F.when(is_windowed, parse_date(F.col("claim_created_date"))))
         .groupBy("site_id", "kind", start.alias("start"))
         .agg(F.max("run_date").alias("last_delivered"))
-        .join(newest_runs(reports.runs()), "site_id")
+        .join(newest_runs(runs_of(source)), "site_id")
         .where((F.col("last_delivered") < F.col("run_date")) & (F.col("start") < F.col("run_date")))
     )
     next_start = F.when(is_windowed, F.array_min(F.filter(F.lit(rule.starts), lambda other: other > F.col("start"))))

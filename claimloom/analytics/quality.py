@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import evaluate_once, unnest
+from claimloom.functions.columns import evaluate_once, string_array, unnest
 from claimloom.functions.records import count_where
 from claimloom.functions.text import is_null_token, strip
 from claimloom.operators.clean import cleaned_blocks, dedup_within_file, null_missing_cells
@@ -107,15 +107,9 @@ def approx_frequent_values(reports: Reports, min_share: float = 0.015) -> DataFr
 def filled_columns(dataset: DataFrame) -> DataFrame:
     """Per key of a dataset and report column with any text: the rows, the filled cells and their total length."""
     layout = Layout.of(dataset.schema)
-    # Position 0 stands for the row itself, so that rows and cells are counted in one pass.
-    cells = F.array(F.lit("row"), *map(layout.column, layout.names))
-    counts = (
-        dataset.select(*layout.keys, F.posexplode(cells).alias("position", "cell"))
-        .where(F.col("cell") != "")
-        .groupBy(*layout.keys, "position")
-        .agg(F.count("*").alias("n_filled"), F.sum(F.length("cell")).alias("n_chars"))
-    )
-    name = F.get(F.lit(list(layout.names)).cast("array<string>"), F.col("position") - 1)
-    n_rows = F.max("n_filled").over(Window.partitionBy(*layout.keys))
-    columns = counts.select(*layout.keys, name.alias("column_name"), n_rows.alias("n_rows"), "n_filled", "n_chars")
-    return columns.dropna(subset="column_name")
+    totals = (F.struct(F.count_if(cell != ""), F.sum(F.length(cell))) for cell in map(layout.column, layout.names))
+    per_column = F.array(*totals).cast("array<struct<n_filled: bigint, n_chars: bigint>>")
+    counts = dataset.groupBy(*layout.keys).agg(F.count("*").alias("n_rows"), per_column.alias("totals"))
+    columns = counts.select(*layout.keys, "n_rows", F.posexplode("totals").alias("position", "total"))
+    name = F.get(string_array(layout.names), F.col("position")).alias("column_name")
+    return columns.select(*layout.keys, name, "n_rows", "total.*").where(F.col("n_filled") > 0)

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.config import DEFAULT_KINDS, EXPECTED_FILES, HISTORY_START, ReportKind
 from claimloom.functions.values import as_date
+from claimloom.jobs.backfill import fill_lost_exports
 from claimloom.jobs.consolidate import MissingKindsError, consolidate_reports
 from claimloom.jobs.daily import daily_refresh_landed, daily_refresh_source
-from claimloom.jobs.distribute import resume_publication
+from claimloom.jobs.distribute import publish_to_store, resume_publication
 from claimloom.jobs.extracts import split_claims_by_window
 from claimloom.jobs.incremental import append_new_denials, upsert_current_claims
 from claimloom.jobs.merge import merge_plain_files, publish_claims_only
 from claimloom.jobs.polling import PollLog
 from claimloom.jobs.repair import salvage_damaged_files
+from claimloom.jobs.run_folders import consolidate_run_folders
 from claimloom.jobs.typed import rewrite_typed_reports
 from claimloom.operators.extract import extract_claims, extract_denials, extract_submissions
 from claimloom.operators.polls import batch_completeness
@@ -82,6 +84,28 @@ def consolidate(spark: SparkSession, args: Namespace) -> DataFrame:
     return rows.groupBy("run_date", "kind").count().orderBy("run_date", "kind")
 
 
+def clean_folders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean plain dated download folders, each into its own subfolder 'cleaned'."""
+    result = consolidate_run_folders(spark, args.bases, args.kinds)
+    for name in ("skipped_files", "other_folders", "missing_kinds"):
+        if not getattr(result, name).isEmpty():
+            print(f"{name.replace('_', ' ')}:")
+            _present(getattr(result, name), args.save and f"{args.save}-{name}")
+    return result.datasets
+
+
+def publish_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish each site's newest run that has every kind, from and to any store that the session is set up for."""
+    return publish_to_store(spark, args.landing, args.target, args.kinds)
+
+
+def fill_lost(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish every export from the newest run that has rows of it."""
+    published = fill_lost_exports(spark, args.landing, args.target, kinds=args.kinds)
+    rows = stack_kinds({kind: dataset.select("source_run") for kind, dataset in published.items()})
+    return rows.groupBy("source_run", "kind").count().orderBy("source_run", "kind")
+
+
 def refresh_landed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish each site's newest complete run into the site's own folder."""
     log = PollLog(spark, args.poll_log or new_folder(spark, "polls"))
@@ -89,7 +113,7 @@ def refresh_landed(spark: SparkSession, args: Namespace) -> DataFrame:
         log.record(args.landing, args.run_date)
         time.sleep(1)
         log.record(args.landing, args.run_date)
-    options = {"run_date": args.run_date, "kinds": args.kinds, "single_files": args.single_files}
+    options = {"run_date": args.run_date, "kinds": args.kinds}
     return daily_refresh_landed(spark, args.landing, log.read(), args.target, args.expected, **options)
 
 
@@ -128,12 +152,12 @@ def salvage(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def upsert_claims(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge the days not merged yet into the table of current claims."""
+    """Merge the days that have new files into the table of current claims."""
     return upsert_current_claims(spark, args.landing, args.output, args.redo).groupBy("last_run").count()
 
 
 def append_denials(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the denials of the days not loaded yet to the insert-only table."""
+    """Add the denials of the days that have new files to the insert-only table."""
     return append_new_denials(spark, args.landing, args.output, args.redo).groupBy("first_run").count()
 
 
@@ -164,6 +188,7 @@ def kinds_file(path: str) -> list[ReportKind]:
 
 ARGUMENTS = {
     "landing": {"help": "folder with files at <site_id>/<MMDDYYYY>/<name>"},
+    "bases": {"nargs": "+", "help": "folders with files at <MMDDYYYY>/<name>, or single run folders"},
     "folder": {"help": "folder with files at <site_id>/<name>"},
     "tables": {"help": "folder with one <table>.parquet per table"},
     "table": {"choices": EXTRACTS},
@@ -182,7 +207,6 @@ ARGUMENTS = {
     "--kinds": {"type": kinds_file, "default": DEFAULT_KINDS, "help": "JSON file with other title rules"},
     "--expected": {"type": int, "default": EXPECTED_FILES, "help": "CSV files in a complete run (%(default)s)"},
     "--poll-log": {"help": "log kept by the poll command; without it the folders are listed twice now"},
-    "--single-files": {"action": "store_true", "help": "publish each dataset as one file, not as a folder of parts"},
     "--match-columns": {"action": "store_true", "help": "merge renamed columns into the known ones"},
     "--require-all-kinds": {"action": "store_true", "help": "write nothing if a run lacks a kind of report"},
     "--job": {"choices": STREAM_JOBS, "default": "clean", "help": "what to do with the files (%(default)s)"},
@@ -196,7 +220,10 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], str] = {
     manifest: "landing --run-date --kinds --save",
     poll: "landing log --run-date --expected --save",
     consolidate: "landing output --run-date --kinds --match-columns --require-all-kinds --save",
-    refresh_landed: "landing target --run-date --kinds --expected --poll-log --single-files --save",
+    clean_folders: "bases --kinds --save",
+    publish_store: "landing target --kinds --save",
+    fill_lost: "landing target --kinds --save",
+    refresh_landed: "landing target --run-date --kinds --expected --poll-log --save",
     refresh_source: "tables target --start --as-of --save",
     resume: "landing attempts target --kinds --save",
     merge_plain: "folder target --save",

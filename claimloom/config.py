@@ -53,6 +53,7 @@ DENIAL_DETAILS = (
 )
 DENIAL_COLUMNS = ("denial_type", *DENIAL_DETAILS, "reason")
 SUBMISSION_COLUMNS = ("claim_id", "claim_created_date", "submission_date", "batch_no", "electronic")
+USUAL_COLUMNS = frozenset((*CLAIM_COLUMNS, *DENIAL_COLUMNS, *SUBMISSION_COLUMNS))
 
 # The first day that is exported, the number of exports in a run, and how a browser marks an unfinished download.
 HISTORY_START = date(2023, 1, 1)

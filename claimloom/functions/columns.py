@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from functools import cache, wraps
 
@@ -20,6 +21,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A literal array of any length, built with a single call into the JVM."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def built_once[**P](build: Callable[P, Column]) -> Callable[P, Column]:
     """Keep an expression that takes hundreds of calls into the JVM to build, per Spark context."""
     kept = cache(lambda context, *args, **kwargs: build(*args, **kwargs))

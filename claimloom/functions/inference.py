@@ -64,14 +64,20 @@ def print_typed(cell: Column, column_type: Column) -> Column:
 def print_float(number: Column) -> Column:
     """The shortest decimal that reads back as the same double, without exponent and with a fraction digit.
 
-    Before Java 19 a cast to string can print surplus digits (2e23 as 1.9999999999999998E23). The
-    JSON library that Spark ships prints the shortest form on every Java version.
+    Before Java 19 a cast to string can print surplus digits (2e23 as 1.9999999999999998E23), but only if it
+    prints more than 15. Just these numbers go to the JSON library that Spark ships, which never does.
     """
     printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    shortest = F.java_method(printer, F.lit("toString"), number, F.lit(True))
+    careful = F.java_method(printer, F.lit("toString"), number, F.lit(True))
+    shortest = let(number.cast("string"), lambda cast: F.when(F.length(cast) <= 16, cast).otherwise(careful))
     return F.when(number.isNotNull(), let(shortest, _without_exponent))
 
 
+def overflows(cell: Column) -> Column:
+    """Whether a cell is a number too large for a double, which takes an exponent or hundreds of digits."""
+    return F.when(cell.rlike(r"[0-9.][eE]|[0-9]{309}"), F.abs(cell.try_cast("double")) == float("inf"))
+
+
 def _without_exponent(text: Column) -> Column:
     sign = F.when(text.startswith("-"), "-").otherwise("")
     digits = F.regexp_replace(text, r"\A-|\.|0*E.*", "")
@@ -79,5 +85,4 @@ def _without_exponent(text: Column) -> Column:
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     padded = F.concat(digits, F.repeat(F.lit("0"), exponent + 2 - F.length(digits)))
     large = F.concat(sign, F.overlay(padded, F.lit("."), exponent + 2, F.lit(0)))
-    plain = F.replace(text, F.lit("Infinity"), F.lit("inf"))
-    return F.when(~text.contains("E"), plain).when(exponent < 0, small).otherwise(large)
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.columns import let
+from claimloom.functions.columns import let, string_array
 from claimloom.functions.text import null_if_token, strip
 
 
@@ -38,6 +38,11 @@ def stripped(records: Column) -> Column:
     return F.transform(records, lambda record: F.transform(record, strip))
 
 
+def cell_positions(names: Sequence[str]) -> Column:
+    """Where a file has each of the named columns, counted from 0; -1 for one that it lacks."""
+    return F.transform(string_array(names), lambda name: (F.array_position("columns", name) - 1).cast("int"))
+
+
 def values_at(records: Column, position: Column) -> Column:
     """One column's cells, counted from 0; null where a record is too short."""
     return F.transform(records, lambda record: F.get(record, position))

@@ -57,9 +57,21 @@ def cleaned_datasets(
     return map_together(reports.source.spark, clean, [kind for kind in kinds if kind.name in names])
 
 
-def write_skipped_files(reports: Reports, output: str) -> DataFrame:
-    """Replace ``output/skipped_files``, the list of files that go into no dataset, and return it."""
-    return write_dataset(skipped_files(reports.manifest), f"{output}/skipped_files", "parquet")
+def write_skipped_files(reports: Reports, output: str, landing: FileSource | None = None) -> DataFrame:
+    """Replace ``output/skipped_files``, the list of files that go into no dataset, and return it.
+
+    A folder of the ``landing`` area that names no site is listed too, by its name and as ``not_a_site``.
+    """
+    skipped = skipped_files(reports.manifest)
+    if landing is not None and landing.stray_folders is not None:
+        strays = landing.stray_folders.select(F.col("name").alias("file_name"), F.lit("not_a_site").alias("reason"))
+        skipped = skipped.unionByName(strays, allowMissingColumns=True)
+    return write_dataset(skipped, f"{output}/skipped_files", "parquet")
+
+
+def run_dates(reports: Reports, run_date: date | str | None = None) -> list[date]:
+    """The days that a job over these reports stands for: ``run_date``, or else every day that has a report file."""
+    return [as_date(run_date)] if run_date else reports.runs().agg(F.collect_set("run_date")).first()[0]
 
 
 def consolidate_reports(
@@ -79,32 +91,33 @@ def consolidate_reports(
 
     ``kinds`` are the title rules; ``only`` limits the output to some of them. Under ``output`` the
     job writes ``skipped_files``, ``snapshots/<dataset>/run_date=<day>`` and ``published/<dataset>``.
-    A kind of which there is no file at all keeps its earlier publication. With ``match_columns``, a
-    column that is recognised as a known one under another name is merged into that.
+    A kind of which there is no file at all keeps its earlier publication, but no snapshot of these days.
+    With ``match_columns``, a column that is recognised as a known one under another name is merged into that.
     """
     wanted = list(only or kinds)
     is_wanted = F.col("kind").isNull() | F.col("kind").isin(*(kind.name for kind in wanted))
-    reports = inspect_reports(open_files(spark, landing, run_date), kinds).where(is_wanted).stored()
+    source, by_day = open_files(spark, landing, run_date), ["folder"] if keep_snapshots else []
+    reports = inspect_reports(source, kinds, together=by_day).where(is_wanted)
+    reports = reports.stored() if match_columns else reports.parsed()
     missing = missing_kinds(reports, wanted)
     _report_missing(missing, require_all_kinds)
 
-    skipped = write_skipped_files(reports, output)
+    skipped = write_skipped_files(reports, output, source)
     if match_columns:
         reports = apply_renames(reports, match_renamed_columns(reports))
-    rows = cleaned_datasets(reports, wanted, together=["run_date"] if keep_snapshots else [])
+    rows, no_rows = cleaned_datasets(reports, wanted, together=by_day), reports.manifest.select(*RUN_KEY).limit(0)
     if keep_snapshots:
-        rows = _write_snapshots(spark, rows, f"{output}/snapshots")
+        days = run_dates(reports, run_date)
+
+        def keep(kind: ReportKind) -> DataFrame:
+            return write_run_snapshot(rows.get(kind, no_rows), f"{output}/snapshots/{kind.dataset}", *days)
+
+        rows = {kind: stored for kind, stored in map_together(spark, keep, wanted).items() if kind in rows}
 
     HadoopFiles(spark).make_folder(f"{output}/published")
     datasets = [Dataset(rows[kind], kind.object_name, kind.file_format) for kind in rows]
     published = dict(zip(rows, publish_datasets(spark, datasets, f"{output}/published", retry), strict=True))
-    nothing = dict.fromkeys(wanted, reports.manifest.select(*RUN_KEY).limit(0))
-    return Consolidation(nothing | published, skipped, missing)
-
-
-def _write_snapshots(spark: SparkSession, rows: dict[ReportKind, DataFrame], store: str) -> dict[ReportKind, DataFrame]:
-    """Returns the rows as stored, so that publishing them parses no file again."""
-    return map_together(spark, lambda kind: write_run_snapshot(rows[kind], f"{store}/{kind.dataset}"), rows)
+    return Consolidation(dict.fromkeys(wanted, no_rows) | published, skipped, missing)
 
 
 def _report_missing(missing: DataFrame, fail: bool) -> None:
@@ -128,16 +141,17 @@ def consolidate_one_day(
     Returns, per site and kind, its routed files, their data records and the rows written.
     """
     day_folder = f"{output}/{compact_date(as_date(run_date))}"
-    reports = inspect_reports(open_files(spark, landing, run_date), kinds).stored()
-    write_skipped_files(reports, day_folder)
+    source = open_files(spark, landing, run_date)
+    reports = inspect_reports(source, kinds).parsed()
+    write_skipped_files(reports, day_folder, source)
     cleaned = cleaned_datasets(reports, kinds)
 
     def write(kind: ReportKind) -> DataFrame:
         stored = write_dataset(cleaned[kind], f"{day_folder}/cleaned/{kind.object_name}", kind.file_format)
         return stored.select("site_id", F.lit(True).alias("written"))
 
-    tallies = reports.routed().record_texts().select(
-        "site_id", "kind", "block_no", F.size("texts").alias("n_records"), F.lit(False).alias("written")
+    tallies = reports.routed().blocks().select(
+        "site_id", "kind", "block_no", F.size("records").alias("n_records"), F.lit(False).alias("written")
     )
     if cleaned:
         tallies = tallies.unionByName(stack_kinds(map_together(spark, write, cleaned)), allowMissingColumns=True)

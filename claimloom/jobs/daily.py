@@ -10,39 +10,32 @@ from pyspark.sql import functions as F
 
 from claimloom.config import CLAIMS, DEFAULT_KINDS, DENIALS, EXPECTED_FILES, FILE_KEY, RUN_KEY, SUBMISSIONS, ReportKind
 from claimloom.functions.values import as_date
-from claimloom.jobs.consolidate import cleaned_datasets, write_skipped_files
+from claimloom.jobs.consolidate import write_skipped_files
 from claimloom.operators.clean import clean_table
 from claimloom.operators.extract import extract_claims, extract_denials, extract_submissions
 from claimloom.operators.polls import stable_files
-from claimloom.operators.runs import lacking_kinds, reports_of_runs
+from claimloom.operators.runs import files_of_runs, newest_runs, reports_of_runs, runs_with_all_kinds
 from claimloom.operators.windows import WindowRule
 from claimloom.session import run_together
-from claimloom.sinks.publish import (
-    Dataset,
-    OwnedDataset,
-    partition_path,
-    publish_datasets,
-    publish_per_owner,
-    upload_folders,
-)
+from claimloom.sinks.owned import open_target, partition_path, publish_parts, write_parts
+from claimloom.sinks.publish import Dataset, publish_datasets
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.snapshots import write_run_snapshot
 from claimloom.sources.files import FileSource
 from claimloom.sources.landing import open_files
-from claimloom.sources.reports import inspect_reports
+from claimloom.sources.naming import list_report_files
+from claimloom.sources.reports import Reports, combined, inspect_reports
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
 
 SNAPSHOT_FOLDER = "snapshots"
 
 
-def check_runs(
-    manifest: DataFrame, polls: DataFrame, expected: int = EXPECTED_FILES, kinds: Sequence[ReportKind] = DEFAULT_KINDS
-) -> DataFrame:
-    """Per run, whether it ``passed``: it has exactly the expected files, none is growing, and no kind is missing."""
-    files = manifest.join(stable_files(polls).select(*FILE_KEY, "stable_quick"), list(FILE_KEY), "left")
-    complete = (F.count("*") == expected) & (F.count_if("stable_quick") == expected)
-    return files.groupBy(*RUN_KEY).agg((complete & (F.size(lacking_kinds(kinds)) == 0)).alias("passed"))
+def complete_runs(files: DataFrame, polls: DataFrame, expected: int = EXPECTED_FILES) -> DataFrame:
+    """Per run of the listed report files, whether it ``is_complete``: just the expected files, and none growing."""
+    polled = files.join(stable_files(polls).select(*FILE_KEY, "stable_quick"), list(FILE_KEY), "left")
+    is_complete = (F.count("*") == expected) & (F.count_if("stable_quick") == expected)
+    return polled.groupBy(*RUN_KEY).agg(is_complete.alias("is_complete"))
 
 
 def daily_refresh_landed(
@@ -54,47 +47,46 @@ def daily_refresh_landed(
     *,
     run_date: date | str | None = None,
     kinds: Sequence[ReportKind] = DEFAULT_KINDS,
-    single_files: bool = False,
     retry: RetryPolicy = RetryPolicy(),
 ) -> DataFrame:
-    """Replace each site's datasets in ``target/site_id=<id>/`` by its newest run that passes ``check_runs``.
+    """Replace each site's datasets in ``target/site_id=<id>/`` by its newest complete run that has every kind.
 
-    The run is cleaned into ``target/snapshots/run_date=<day>/site_id=<id>/`` and uploaded from there.
-    A site without such a run keeps what it has. With ``run_date``, only that day is looked at. With
-    ``single_files``, each dataset is published as one file that has just the reports' own columns.
-    Returns, per site, the published run, its rows per kind and the number of newer runs held back.
+    That run is also kept in ``target/snapshots/run_date=<day>/site_id=<id>/``. A site without such a run
+    keeps what it has. With ``run_date``, only that day is looked at. ``target/skipped_files`` covers the
+    runs that were opened. Returns, per site, the published run, its rows per kind and the number of newer
+    runs held back.
     """
-    files = HadoopFiles(spark)
-    target = files.require(target)
-    reports = inspect_reports(open_files(spark, landing, run_date), kinds).stored()
-    sites = materialize(_newest_passing(check_runs(reports.manifest, polls, expected, kinds)), "sites")
-    runs = sites.select("run_date", "site_id").dropna()
-    write_skipped_files(reports, target)
-
-    snapshots = f"{target}/{SNAPSHOT_FOLDER}"
-    files.make_folder(snapshots)
-    keys = ("site_id",) if single_files else RUN_KEY
-    cleaned = cleaned_datasets(reports_of_runs(reports, runs), kinds, keys, together=["site_id"])
-    datasets = [OwnedDataset(rows, kind.object_name, kind.file_format, runs) for kind, rows in cleaned.items()]
-    receipts = dict(zip(cleaned, publish_per_owner(spark, datasets, snapshots, retry), strict=True))
-
-    objects = runs.withColumn("object_name", F.explode(F.lit([kind.object_name for kind in kinds])))
-    name = F.concat_ws("/", partition_path("site_id"), "object_name")
-    source = F.concat_ws("/", F.lit(snapshots), partition_path("run_date"), name)
-    upload_folders(objects.select(source.alias("source"), name.alias("name")), target, single_files, retry)
-
-    no_receipts = runs.withColumn("n_rows", F.lit(None).cast("bigint"))
-    for kind in kinds:
-        counts = receipts.get(kind, no_receipts).select("site_id", F.col("n_rows").alias(f"{kind.name}_rows"))
-        sites = sites.join(counts, "site_id", "left")
-    return sites.select(*RUN_KEY, *(f"{kind.name}_rows" for kind in kinds), "held_runs")
-
-
-def _newest_passing(runs: DataFrame) -> DataFrame:
-    chosen = F.max(F.when(F.col("passed"), F.col("run_date"))).over(Window.partitionBy("site_id"))
-    held = F.col("chosen").isNull() | (F.col("run_date") > F.col("chosen"))
-    sites = runs.withColumn("chosen", chosen).groupBy("site_id")
-    return sites.agg(F.max("chosen").alias("run_date"), F.count_if(held).alias("held_runs"))
+    target, source = open_target(spark, target), open_files(spark, landing, run_date)
+    files = list_report_files(source.listing().select(source.path_columns))
+    age = F.row_number().over(Window.partitionBy("site_id", "is_complete").orderBy(F.desc("run_date")))
+    runs = materialize(complete_runs(files, polls, expected).withColumn("age", age), "runs")
+    opened = _open_until_passed(source, files, runs.where("is_complete"), kinds)
+    write_skipped_files(opened, target, source)
+
+    chosen = reports_of_runs(opened.routed(), newest_runs(runs_with_all_kinds(opened.manifest, kinds)))
+    parts = write_parts(chosen, RUN_KEY, ["run_date"], kinds)
+    snapshot = F.concat(F.lit(f"{SNAPSHOT_FOLDER}/"), partition_path("run_date", "site_id"))
+    copies = parts.withColumn("folder", F.explode(F.array(snapshot, partition_path("site_id"))))
+    publish_parts(copies, F.lit(target), F.col("folder"), retry)
+
+    counts = {f"{kind.name}_rows": F.sum(F.when(F.col("kind") == kind.name, F.col("n_rows"))) for kind in kinds}
+    published = parts.groupBy(*RUN_KEY).agg(*(total.alias(name) for name, total in counts.items()))
+    days = runs.groupBy("site_id").agg(F.collect_list("run_date").alias("days"))
+    held = F.filter("days", lambda day: F.col("run_date").isNull() | (day > F.col("run_date")))
+    sites = days.join(published, "site_id", "left")
+    return sites.select(*RUN_KEY, *counts, F.size(held).cast("bigint").alias("held_runs"))
+
+
+def _open_until_passed(source: FileSource, files: DataFrame, runs: DataFrame, kinds: Sequence[ReportKind]) -> Reports:
+    """Inspect each site's newest run. Only where it lacks a kind are older ones opened, twice as many each time."""
+    opened, oldest = [], 1
+    while True:
+        due = materialize(files_of_runs(files, runs.where(F.col("age") <= oldest)), "files-due")
+        opened.append(inspect_reports(source.only(due), kinds).stored())
+        passed = runs_with_all_kinds(opened[-1].manifest, kinds)
+        runs, oldest = runs.where(F.col("age") > oldest).join(passed, "site_id", "left_anti"), 2 * oldest + 1
+        if runs.isEmpty():
+            return combined(opened)
 
 
 def daily_refresh_source(

@@ -10,36 +10,65 @@ from pyspark.sql import functions as F
 from claimloom.analytics.uploads import is_verified
 from claimloom.config import CLAIMS, DEFAULT_KINDS, DENIALS, RUN_KEY, ReportKind
 from claimloom.functions.values import MONEY
-from claimloom.jobs.consolidate import cleaned_datasets
-from claimloom.operators.runs import files_of_newest_runs, kind_names, object_name_of
+from claimloom.jobs.consolidate import write_skipped_files
+from claimloom.operators.runs import (
+    files_of_newest_runs,
+    kind_names,
+    newest_runs,
+    object_name_of,
+    reports_of_runs,
+    runs_with_all_kinds,
+)
 from claimloom.operators.skew import spread_join
-from claimloom.operators.union import stack_kinds
 from claimloom.sinks.files import publish_single_csv
-from claimloom.sinks.publish import OwnedDataset, publish_per_owner
+from claimloom.sinks.formats import read_dataset
+from claimloom.sinks.owned import (
+    describe_datasets,
+    open_target,
+    partition_path,
+    publish_parts,
+    with_receipts,
+    write_parts,
+)
 from claimloom.sinks.retry import RetryPolicy
-from claimloom.sinks.steps import StepTable
 from claimloom.sources.files import FileSource
 from claimloom.sources.landing import open_files
 from claimloom.sources.naming import list_report_files, with_run_date
 from claimloom.sources.reports import Reports, inspect_reports, is_routed
-from claimloom.sources.tables import empty_table
-from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
 
-PUBLICATION_LOG_SCHEMA = "site_id bigint, run_date date, object_name string, n_rows bigint"
-
 
 def publish_site_datasets(reports: Reports, target: str, kinds: Sequence[ReportKind], retry: RetryPolicy) -> DataFrame:
     """Replace the dataset of every site and kind that has a routed file among the reports; returns their ``n_rows``."""
-    spark = reports.manifest.sparkSession
-    cleaned = cleaned_datasets(reports, kinds, together=["site_id"])
-    if not cleaned:
-        return empty_table(spark, "site_id bigint, n_rows bigint, kind string")
-    datasets = [
-        OwnedDataset(rows, kind.object_name, kind.file_format, reports.routed(kind).manifest.select("site_id"))
-        for kind, rows in cleaned.items()
-    ]
-    return stack_kinds(dict(zip(cleaned, publish_per_owner(spark, datasets, target, retry), strict=True)))
+    parts = write_parts(reports.routed(), ["site_id"], ["run_date"], kinds)
+    publish_parts(parts, F.lit(target), partition_path("site_id"), retry)
+    return parts.groupBy("site_id", "kind").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def publish_to_store(
+    spark: SparkSession,
+    landing: str,
+    container: str,
+    kinds: Sequence[ReportKind] = DEFAULT_KINDS,
+    retry: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """Publish each site's newest run that has every kind as ``container/<site_id>/<object_name>``.
+
+    Both URIs may name any store that the session's Hadoop settings define. One that tasks cannot reach, or a
+    container that does not exist, is refused before anything is written. Returns, as read back from the
+    store, each dataset's run, ``object_path``, rows and total text length.
+    """
+    container, source = open_target(spark, container), open_files(spark, landing)
+    reports = inspect_reports(source, kinds).stored()
+    write_skipped_files(reports, f"{container}/_reports", source)
+    chosen = reports_of_runs(reports.routed(), newest_runs(runs_with_all_kinds(reports.manifest, kinds)))
+    parts = write_parts(chosen, ["site_id"], [], kinds)
+    publish_parts(parts, F.lit(container), F.col("site_id").cast("string"), retry)
+
+    datasets = parts.select("site_id", F.concat_ws("/", "site_id", "object_name").alias("object_path")).distinct()
+    path = F.concat(F.lit(f"{container}/"), "object_path")
+    found = with_receipts(describe_datasets(datasets, path), path)
+    return found.select("site_id", "receipt.run_date", "object_path", "n_rows", "n_chars")
 
 
 def resume_publication(
@@ -52,33 +81,30 @@ def resume_publication(
 ) -> DataFrame:
     """Publish those datasets of each site's newest run that have no verified upload yet.
 
-    Uploads count if they are in ``attempts`` or in this job's own log, ``target/publication_log``.
+    Uploads count if they are in ``attempts`` or if the published dataset has a receipt for that run.
     Returns, per site and object, the ``action`` taken (kept, no_input or published) and the rows published.
     """
-    target = HadoopFiles(spark).require(target)
-    source, log = open_files(spark, landing), StepTable(spark, f"{target}/publication_log")
+    target, source = open_target(spark, target), open_files(spark, landing)
     newest = files_of_newest_runs(list_report_files(source.listing().select(source.path_columns)))
     reports = inspect_reports(source.only(materialize(newest, "newest-files")), kinds).stored()
 
     key = [*RUN_KEY, "object_name"]
-    uploaded = with_run_date(attempts).where(is_verified()).select(*key)
-    done = uploaded.union(log.read(PUBLICATION_LOG_SCHEMA).select(*key)).distinct().withColumn("done", F.lit(True))
-    action = (
-        F.when(F.col("done"), "kept").when(F.array_contains("routed", F.col("kind")), "published").otherwise("no_input")
-    )
+    uploaded = with_run_date(attempts).where(is_verified()).select(*key, F.lit(True).alias("uploaded")).distinct()
+    is_done = F.col("uploaded") | (F.col("receipt.run_date") == F.col("run_date"))
+    action = F.when(is_done, "kept").when(F.array_contains("routed", F.col("kind")), "published").otherwise("no_input")
     plan = (
         reports.manifest.groupBy(*RUN_KEY)
         .agg(F.collect_set(F.when(is_routed(), F.col("kind"))).alias("routed"))
         .withColumn("kind", F.explode(kind_names(kinds)))
         .withColumn("object_name", object_name_of(kinds))
-        .join(done, key, "left")
+        .join(uploaded, key, "left")
     )
+    plan = with_receipts(plan, F.concat_ws("/", F.lit(target), partition_path("site_id"), "object_name"))
     plan = materialize(plan.select(*key, "kind", action.alias("action")), "publication-plan")
 
     due = plan.where(F.col("action") == "published").select("site_id", "kind")
     chosen = reports.choose(spread_join(reports.manifest, due, ["site_id", "kind"], ["file_name"]))
     outcome = plan.join(publish_site_datasets(chosen, target, kinds, retry), ["site_id", "kind"], "left")
-    log.append(outcome.where(F.col("action") == "published").select(*key, "n_rows"))
     return outcome.select(*key, "action", "n_rows")
 
 
@@ -94,22 +120,19 @@ def publish_by_practice(
     An archive may name each file's ``practice_id``; otherwise ``site_practices`` gives one for each
     ``site_id`` to publish. Returns the ``practice_id``, site and run of every row that the target now holds.
     """
-    target = HadoopFiles(spark).require(target)
-    source = open_files(spark, landing)
+    target, source = open_target(spark, target), open_files(spark, landing)
     if ("practice_id" in source.listing().columns) == (site_practices is not None):
         raise ValueError("exactly one of the files and site_practices must give the practice_id")
     reports = inspect_reports(source).routed(CLAIMS).stored()
     files = files_of_newest_runs(reports.manifest)
     if site_practices is not None:
         files = spread_join(files, site_practices, ["site_id"], ["file_name"])
-    chosen, keys = reports.choose(files), ("practice_id", *RUN_KEY)
-    cleaned = cleaned_datasets(chosen, [CLAIMS], keys, together=["practice_id"])
-    if not cleaned:
-        return files.select(*keys)
-    practices = chosen.manifest.select("practice_id")
-    dataset = OwnedDataset(cleaned[CLAIMS], CLAIMS.object_name, CLAIMS.file_format, practices)
-    publish_per_owner(spark, [dataset], target, retry)
-    return dataset.read(target, f"practice_id=*/{dataset.name}").select(*keys)
+    parts = write_parts(reports.choose(files), ["practice_id"], RUN_KEY, [CLAIMS])
+    keys = files.select("practice_id", *RUN_KEY)
+    if parts.isEmpty():
+        return keys
+    publish_parts(parts, F.lit(target), partition_path("practice_id"), retry)
+    return read_dataset(spark, target, CLAIMS.file_format, keys.schema, f"practice_id=*/{CLAIMS.object_name}")
 
 
 def publish_denials_files(denials: DataFrame, target: str, retry: RetryPolicy = RetryPolicy()) -> None:

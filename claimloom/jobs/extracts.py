@@ -14,9 +14,6 @@ from claimloom.sinks.formats import write_dataset, write_parquet
 from claimloom.sinks.steps import GroupedTable, StepTable
 from claimloom.storage.hadoop import HadoopFiles
 
-# The open window of nearly every site grows each day, so replaced extracts soon outweigh the current ones.
-LOADS_PER_FULL_COPY = 7
-
 
 def split_claims_by_window(
     claims: DataFrame, output: str, as_of: date | str, rule: WindowRule = WindowRule()
@@ -41,14 +38,14 @@ def refresh_changed_windows(
     A load holds each claim once that was entered and created before its day, as one extract per site
     and window. Only the extracts that gained rows are replaced. They are written to
     ``store/step=<YYYYMMDD>/window_start=<day>`` in order of site, so the last finished step is also
-    the record of the day reached. Now and then a load also takes the unchanged extracts along.
+    the record of the day reached.
     """
     as_of, key = as_date(as_of), ["window_start", "site_id"]
     load = split_by_date_window(claims.where(_known_before(as_of)), "claim_created_date", as_of, rule)
     steps = StepTable(claims.sparkSession, store, partition_by=("window_start",))
-    extracts = GroupedTable(steps, load.schema, key, full_every=LOADS_PER_FULL_COPY, row_id="claim_id")
+    extracts = GroupedTable(steps, load.schema, key, row_id="claim_id")
 
-    reached = max((date.fromisoformat(f"{step:08}") for step in steps.finished()), default=None)
+    reached = date.fromisoformat(f"{step:08}") if (step := extracts.last_step()) else None
     if reached is not None:
         if as_of < reached:
             raise ValueError(f"the store is already at {reached} and cannot go back to {as_of}")

@@ -19,19 +19,20 @@ from claimloom.config import (
     ReportKind,
 )
 from claimloom.functions.values import as_date, compact_date, parse_id
-from claimloom.jobs.consolidate import cleaned_datasets
+from claimloom.jobs.consolidate import cleaned_datasets, run_dates
 from claimloom.operators.clean import cleaned_values
 from claimloom.operators.runs import newest_runs
 from claimloom.operators.skew import spread_join
 from claimloom.operators.union import Layout
 from claimloom.session import map_together, run_together
 from claimloom.sinks.formats import read_dataset
-from claimloom.sinks.snapshots import replace_partitions, write_run_snapshot
+from claimloom.sinks.snapshots import write_run_snapshot
 from claimloom.sinks.steps import StepTable
 from claimloom.sources.files import FileSource
 from claimloom.sources.landing import open_files
 from claimloom.sources.naming import list_report_files
 from claimloom.sources.reports import Reports, inspect_reports
+from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
 
 CURRENT_CLAIMS_SCHEMA = (
@@ -52,74 +53,78 @@ def store_run_snapshots(
     Rows keep their file's ``modified_at``. Returns, per kind, that time and the run of every row
     that the store now holds, also of days that this call did not touch.
     """
-    day, keys = None if run_date is None else as_date(run_date), (*RUN_KEY, "modified_at")
-    reports = inspect_reports(open_files(spark, landing, day), kinds).routed().stored()
-    cleaned = cleaned_datasets(reports, kinds, keys, together=["run_date"] if day is None else [])
+    keys, by_day = (*RUN_KEY, "modified_at"), ["folder"] if run_date is None else []
+    reports = inspect_reports(open_files(spark, landing, run_date), kinds, together=by_day).routed().parsed()
+    cleaned, days = cleaned_datasets(reports, kinds, keys), run_dates(reports, run_date)
     no_rows = reports.manifest.select(*keys).limit(0)
 
     def write(kind: ReportKind) -> DataFrame:
-        write_run_snapshot(cleaned.get(kind, no_rows), f"{store}/{kind.dataset}", day)
+        write_run_snapshot(cleaned.get(kind, no_rows), f"{store}/{kind.dataset}", *days)
         return read_dataset(spark, f"{store}/{kind.dataset}", "parquet", no_rows.schema)
 
     return map_together(spark, write, kinds)
 
 
 class DailyLoads:
-    """A ``StepTable`` with one step per loaded run date. The steps' labels tell where to go on after a stop."""
+    """A ``StepTable`` with one step per load of a run date. The steps' labels tell where to go on after a stop.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.steps = StepTable(spark, path)
-        self.finished = self.steps.finished()
+    A label holds the day and a checksum of the names and times of its files. So a day is due again when
+    it has other files than at its last load, as when a site lands late, or if it is one of ``redo``.
+    """
 
-    def pending(self, source: FileSource, redo: Collection[date | str]) -> FileSource:
-        """The files of the days that are not loaded yet, or are to be loaded again."""
-        done = set(self.finished.values()) - {compact_date(as_date(day)) for day in redo}
-        return source.where(~F.col("folder").isin(*done)) if done else source
+    def __init__(self, path: str, source: FileSource, redo: Collection[date | str]) -> None:
+        self.steps = StepTable(source.spark, path)
+        self.finished = self.steps.finished()
+        checksum = F.hex(F.bit_xor(F.xxhash64(*FILE_KEY, "modified_at")))
+        days = list_report_files(source.listing()).groupBy("run_date").agg(checksum).collect()
+        labels = {day: f"{files}-{compact_date(day)}" for day, files in sorted(days)}
+        done = set(self.finished.values()) - {labels.get(as_date(day)) for day in redo}
+        self.due = {day: label for day, label in labels.items() if label not in done}
+        self.due_files = source.where(F.col("folder").isin(list(map(compact_date, self.due))))
 
     def add(self, day: date, rows: DataFrame) -> None:
-        label = compact_date(day)
-        self.finished[self.steps.append(rows, label)] = label
-
-
-def _run_dates(source: FileSource) -> list[date]:
-    return sorted(list_report_files(source.listing()).agg(F.collect_set("run_date")).first()[0])
+        self.finished[self.steps.append(rows, self.due[day])] = self.due[day]
 
 
 def upsert_current_claims(
     spark: SparkSession, landing: str | FileSource, table: str, redo: Collection[date | str] = ()
 ) -> DataFrame:
-    """Merge the days not merged yet, oldest first, into one row per site and claim, and return that table.
+    """Merge the days that have new files, oldest first, into one row per site and claim, and return that table.
 
     Each merge stores a new version under ``table/versions``; as every export is a full reload, it
     touches nearly all rows anyway. Rows without a usable id go to ``table/set_aside``. Days in
-    ``redo`` are merged again, for example after late files, and never overwrite a newer day.
+    ``redo`` are merged again in any case. A day that is merged late never overwrites a newer one.
     """
-    loads = DailyLoads(spark, f"{table}/versions")
-    source = loads.pending(open_files(spark, landing), redo)
-    reports = inspect_reports(source).routed(CLAIMS).stored()
+    loads = DailyLoads(f"{table}/versions", open_files(spark, landing), redo)
+    reports = inspect_reports(loads.due_files, together=["folder"]).routed(CLAIMS).parsed(CLAIM_COLUMNS)
     staged = _stage_claims(reports)
     side_tables = {
-        "set_aside": staged.where(F.col("claim_id").isNull()).select(*RUN_KEY, "unusable.*").distinct(),
-        "runs": reports.manifest.select(*RUN_KEY).distinct(),
+        "set_aside": staged.where(F.col("claim_id").isNull()).select(*RUN_KEY, "unusable.*"),
+        "runs": reports.manifest.select(*RUN_KEY),
     }
-    run_together(
-        spark, lambda name: replace_partitions(side_tables[name], f"{table}/{name}", ["run_date"]), side_tables
-    )
+    _, runs = run_together(spark, lambda name: _add_new_rows(side_tables[name], f"{table}/{name}"), side_tables)
 
     def current() -> DataFrame:
         return loads.steps.read(CURRENT_CLAIMS_SCHEMA, list(loads.finished)[-1:])
 
-    for day in _run_dates(source):
+    for day in loads.due:
         loads.add(day, _merge_claims(current(), staged.dropna(subset="claim_id").where(F.col("run_date") == day)))
 
-    runs = read_dataset(spark, f"{table}/runs", "parquet", side_tables["runs"].schema)
     claims = spread_join(current(), newest_runs(runs), ["site_id"], ["claim_id"])
     return claims.withColumn("still_listed", F.col("last_run") == F.col("run_date")).drop("run_date")
 
 
+def _add_new_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Append the different rows that the table lacks, and return the table."""
+    spark = rows.sparkSession
+    HadoopFiles(spark).make_folder(path)
+    rows.subtract(read_dataset(spark, path, "parquet", rows.schema)).write.mode("append").parquet(path)
+    return read_dataset(spark, path, "parquet", rows.schema)
+
+
 def _stage_claims(reports: Reports) -> DataFrame:
-    """Parse all pending days once, into a table divided by day. Only a row without an id keeps all its cells."""
-    rows = cleaned_values(reports, Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")), together=["run_date"])
+    """The rows of all due days, as a table divided by day. Only a row without an id keeps all its cells."""
+    rows = cleaned_values(reports, Layout(CLAIM_COLUMNS, (*FILE_KEY, "modified_at")))
     claim_id = parse_id(F.col("claim_id"))
     unusable = F.when(claim_id.isNull(), F.struct("file_name", *CLAIM_COLUMNS)).alias("unusable")
     narrow = rows.select(*RUN_KEY, "modified_at", claim_id.alias("claim_id"), "status", "total_charge", unusable)
@@ -144,10 +149,10 @@ def append_new_denials(
 
     Denials have no id, so one is known by its site and the text of its type and details.
     """
-    loads = DailyLoads(spark, table)
-    source = loads.pending(open_files(spark, landing), redo)
+    loads = DailyLoads(table, open_files(spark, landing), redo)
     identity = ["site_id", *DENIAL_IDENTITY]
-    rows = cleaned_values(inspect_reports(source).routed(DENIALS), Layout(DENIAL_IDENTITY))
+    reports = inspect_reports(loads.due_files).routed(DENIALS).parsed(DENIAL_IDENTITY)
+    rows = cleaned_values(reports, Layout(DENIAL_IDENTITY))
     # Every export repeats the whole history, so keeping each denial's first day alone shrinks the loads many times.
     sightings = rows.groupBy(*identity).agg(F.min("run_date").alias("first_run"))
     staged = materialize(sightings, "denials", ["first_run"])
@@ -155,7 +160,7 @@ def append_new_denials(
     def stored() -> DataFrame:
         return loads.steps.read(staged.schema, loads.finished)
 
-    for day in _run_dates(source):
+    for day in loads.due:
         seen, known = staged.where(F.col("first_run") == day), stored()
         loads.add(day, seen.join(known, [seen[name].eqNullSafe(known[name]) for name in identity], "left_anti"))
     return stored()

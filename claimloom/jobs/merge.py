@@ -51,9 +51,10 @@ def publish_claims_only(
 
 
 def _merge_complete_groups(reports: Reports, group: tuple[str, ...], target: str, retry: RetryPolicy) -> Merge:
-    spark = reports.manifest.sparkSession
+    spark = reports.source.spark
     target = HadoopFiles(spark).require(target)
-    manifest = reports.stored().manifest
+    reports = reports.stored()
+    manifest = reports.manifest
     unreadable = manifest.where(~is_readable()).select(*group, "file_name", F.col("fault").alias("reason"))
     failed = write_dataset(unreadable, f"{target}/failed_files", "parquet")
 

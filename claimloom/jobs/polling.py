@@ -25,7 +25,7 @@ class PollLog:
         """List all folders of the landing area, or one day's, and add what is seen as the next poll."""
         folders = materialize(list_folders(one_tick(self._polls.spark), landing, run_date), "folders")
         files = materialize(list_files(folders).drop("path", "modified_at"), "listing")
-        empty_folders = folders.drop("path").subtract(files.select("site_id", "folder").distinct())
+        empty_folders = folders.select("site_id", "folder").subtract(files.select("site_id", "folder").distinct())
         seen = files.unionByName(empty_folders, allowMissingColumns=True).withColumn("polled_at", utc_now())
         self._polls.append(seen)
 

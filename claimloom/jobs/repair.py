@@ -59,15 +59,11 @@ def _sort_out_records(reports: Reports, identity: Sequence[str]) -> DataFrame:
         "fault",
         "columns",
         "first_row",
-        F.col("texts").isNull().alias("is_unread"),
         F.posexplode_outer("texts").alias("position", "text"),
     )
     text, cells, columns = F.col("text"), F.col("cells"), F.col("columns")
-    loss = (
-        F.when(F.col("is_unread"), "oversized_record")
-        .when(~csv_text.records_are_sound(text, has_banner=False), "open_quote")
-        .when(F.array_size(cells) > F.array_size(columns), "long_row")
-    )
+    is_unfinished = ~csv_text.records_are_sound(text, has_banner=False)
+    loss = F.when(is_unfinished, "open_quote").when(F.array_size(cells) > F.array_size(columns), "long_row")
     is_saved = text.isNotNull() & F.col("loss").isNull()
     return evaluate_once(evaluate_once(records, cells=csv_text.split_cells(text)), loss=loss).select(
         *identity,
@@ -87,7 +83,7 @@ def remove_surviving_duplicates(
     Returns, per run and kind, its cleaned rows, how many of them stripping made equal within a file,
     how many repeat a row of another file, and how many were written.
     """
-    reports = inspect_reports(open_files(spark, landing), kinds).routed().stored()
+    reports = inspect_reports(open_files(spark, landing), kinds).routed().parsed()
     cleaned = cleaned_datasets(reports, kinds, FILE_KEY)
 
     def write(kind: ReportKind) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from claimloom.config import CLAIM_COLUMNS, CLAIMS, DENIALS, FILE_KEY, RUN_KEY, SUBMISSIONS, ReportKind
 from claimloom.functions import banners
 from claimloom.functions.columns import unnest
+from claimloom.functions.records import cell_positions
 from claimloom.jobs.consolidate import write_skipped_files
 from claimloom.operators.clean import cleaned_blocks
 from claimloom.operators.runs import object_name_of
 from claimloom.operators.typed import print_by_inferred_type, with_claim_types
-from claimloom.operators.union import cell_positions
 from claimloom.sinks.files import publish_blocks
 from claimloom.sinks.formats import write_dataset
 from claimloom.sinks.retry import RetryPolicy
@@ -36,11 +36,12 @@ def rewrite_typed_reports(
     The copy has no banner, and its cells are printed by their column's inferred type. Returns the
     chosen files, each with the ``object_name`` it was published under.
     """
-    target = HadoopFiles(spark).require(target)
-    titled = inspect_reports(open_files(spark, landing), kinds, reading=banners.first_cell)
+    target = HadoopFiles(spark).require_reachable(target)
+    source = open_files(spark, landing)
+    titled = inspect_reports(source, kinds, reading=banners.first_cell)
     # A file without a readable title may have been of a wanted kind, so it is reported too.
     reports = titled.where(F.col("kind").isNotNull() | F.col("title").isNull()).stored()
-    write_skipped_files(reports, target)
+    write_skipped_files(reports, target, source)
 
     # Spark keeps only each task's best candidate before it shuffles for this ranking.
     newest_first = Window.partitionBy(*RUN_KEY, "kind").orderBy(F.desc("modified_at"), F.desc("file_name"))

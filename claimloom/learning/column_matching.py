@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.config import FILE_KEY
-from claimloom.functions.columns import unnest
-from claimloom.functions.records import count_where, values_at
+from claimloom.functions.columns import evaluate_once
+from claimloom.functions.records import cell_positions, count_where, values_at
+from claimloom.functions.text import tidy
 from claimloom.operators.clean import null_missing_cells
 from claimloom.operators.skew import spread_join
 from claimloom.operators.union import by_column
@@ -18,31 +19,35 @@ from claimloom.storage.scratch import materialize
 KNOWN_SHARE = 0.5
 COPY_AGREEMENT = 0.8
 MIN_NAME_SIMILARITY = 0.8
-MIN_VALUE_SIMILARITY = 0.5
-TOKEN_BUCKETS = 4096
+# Values prove a renaming if this share of at least so many agree, and disprove one if fewer than the lower share do.
+MIN_AGREEMENT = 0.8
+MIN_COMPARED = 3
+CONTRADICTION = 0.2
 
 
-def match_renamed_columns(reports: Reports) -> DataFrame:
+def match_renamed_columns(reports: Reports, key: str = "claim_id") -> DataFrame:
     """One row per file and unusual column, with the ``known_column`` that it is and how (``relation``).
 
     A column is known if at least half of its kind's files have it. Another column is
 
-    - ``renamed`` if its name or its values resemble those of a known column that the file lacks;
+    - ``renamed`` if the file lacks a known column and this one has, for the same ``key``, the very values
+      that the site's other files have there; or has nearly its name, and such values do not contradict;
     - a ``copy`` if it repeats, record by record, a known column that the file has;
-    - otherwise ``new``.
+    - otherwise ``new``. That values merely look alike, as all dates or amounts do, counts for nothing.
     """
     reports = reports.routed().stored()
     known = _known_columns(reports.manifest)
-    reports = reports.map_files(lambda files: files.withColumn("known", known))
+    reports = reports.with_columns(known=known)
     odd = materialize(_odd_columns(reports), "odd-columns")
-    identity, column = file_identity(odd), ["kind", "column_name", "known_column"]
+    identity = file_identity(odd)
 
     options = odd.withColumn("known_column", F.explode("absent"))
-    options = spread_join(options, _value_similarity(reports), column, FILE_KEY, "left").withColumn(
+    options = options.join(_agreements(reports, key), [*FILE_KEY, "column_name", "known_column"], "left").withColumn(
         "name_similarity", _name_similarity(F.col("column_name"), F.col("known_column"))
     )
-    by_name = F.col("name_similarity") >= MIN_NAME_SIMILARITY
-    by_values = (F.col("value_similarity") >= MIN_VALUE_SIMILARITY) & F.col("twin").isNull()
+    agreement = F.when(F.col("n_compared") >= MIN_COMPARED, F.col("value_similarity"))
+    by_name = (F.col("name_similarity") >= MIN_NAME_SIMILARITY) & F.coalesce(agreement >= CONTRADICTION, F.lit(True))
+    by_values = (agreement >= MIN_AGREEMENT) & F.col("twin").isNull()
     score = F.col("name_similarity") + F.coalesce("value_similarity", F.lit(0.0))
     renames = options.where(by_name | by_values)
     for chooser, rival in (("column_name", "known_column"), ("known_column", "column_name")):
@@ -118,30 +123,42 @@ def _odd_columns(reports: Reports) -> DataFrame:
     return agreements.groupBy(*column).agg(F.max(twin).alias("twin"))
 
 
-def _value_similarity(reports: Reports) -> DataFrame:
-    """How alike the values of each unusual and each known column of a kind are, from 0 to 1.
+def _agreements(reports: Reports, key: str) -> DataFrame:
+    """Per file, unusual column and absent known one: for how many keys the site knows that, and the share that agree.
 
-    Values are cut into words, with every digit read as 9 so that ids, dates and amounts show their
-    shape. The measure is the Bhattacharyya coefficient of the hashed words' frequencies.
+    If the key itself is absent, a column's values are tried as keys. Only sites that ask something are parsed.
     """
-    text = F.mask(F.lower(F.array_join("cells", " ")), lowerChar=F.lit(None), digitChar=F.lit("9"))
-    columns = by_column(null_missing_cells(reports.blocks())).select(
-        "kind",
-        "column_name",
-        F.array_contains("known", F.col("column_name")).alias("is_known"),
-        F.regexp_extract_all(text, F.lit(r"[^\s\p{Z},;]+"), 0).alias("tokens"),
-    )
-    bucket = F.pmod(F.xxhash64("token"), F.lit(TOKEN_BUCKETS)).alias("bucket")
-    counts = unnest(columns, "tokens", "token").groupBy("kind", "column_name", "is_known", bucket).count()
-    weight = F.sqrt(F.col("count") / F.sum("count").over(Window.partitionBy("kind", "column_name")))
-    profiles = materialize(counts.withColumn("weight", weight), "value-profiles")
-    known = profiles.where("is_known").select(
-        "kind", "bucket", F.col("column_name").alias("known_column"), F.col("weight").alias("known_weight")
+    absent, group = F.array_except("known", "columns"), ["site_id", "kind"]
+    asking = reports.where((F.size(absent) > 0) & (F.size(F.array_except("columns", "known")) > 0))
+    wanted = asking.manifest.select(*group, F.explode(absent).alias("name")).groupBy(*group)
+    wanted = wanted.agg(F.collect_set("name").alias("wanted"))
+    answering = reports.choose(spread_join(reports.manifest, wanted, group, FILE_KEY))
+
+    name, is_key = F.col("column_name"), F.col("known_column") == key
+    known = (
+        _keyed_values(answering, key, F.array_contains("wanted", name))
+        .groupBy(*group, name.alias("known_column"), "key")
+        .agg(F.collect_set(F.xxhash64("value")).alias("values"))
     )
-    shared = profiles.where("NOT is_known").join(known, ["kind", "bucket"])
-    return shared.groupBy("kind", "column_name", "known_column").agg(
-        F.sum(F.col("weight") * F.col("known_weight")).alias("value_similarity")
+    asked = (
+        _keyed_values(asking.with_columns(absent=absent), key, ~F.array_contains("known", name))
+        .withColumn("known_column", F.explode("absent"))
+        .withColumn("key", F.when(is_key, F.col("value")).otherwise(F.col("key")))
+        .select(*FILE_KEY, "kind", name, "known_column", "key", F.xxhash64("value").alias("value"))
+        .dropna(subset="key")
+        .distinct()
     )
+    agrees = F.coalesce(F.array_contains("values", F.col("value")), F.when(is_key, False))
+    compared = asked.join(known, [*group, "known_column", "key"], "left").groupBy(*FILE_KEY, name, "known_column")
+    return compared.agg(F.count(agrees).alias("n_compared"), F.avg(agrees.cast("int")).alias("value_similarity"))
+
+
+def _keyed_values(reports: Reports, key: str, is_wanted: Column) -> DataFrame:
+    """One row per filled cell of the wanted columns, with its tidied ``value`` and its record's ``key``."""
+    blocks = evaluate_once(reports.blocks(), records=F.col("records"), key_position=cell_positions([key])[0])
+    columns = by_column(evaluate_once(blocks, keys=values_at(F.col("records"), F.col("key_position")))).where(is_wanted)
+    cells = F.zip_with("keys", "cells", lambda own, cell: F.struct(tidy(own).alias("key"), tidy(cell).alias("value")))
+    return columns.select("*", F.inline_outer(cells)).drop("keys", "cells").dropna(subset="value")
 
 
 def _name_similarity(one: Column, other: Column) -> Column:

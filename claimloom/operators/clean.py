@@ -69,9 +69,9 @@ def kept_records(reports: Reports, together: Sequence[str] = ()) -> DataFrame:
     return dedup_within_file(null_missing_cells(reports.blocks(together)), reports.any_split)
 
 
-def cleaned_blocks(reports: Reports) -> DataFrame:
+def cleaned_blocks(reports: Reports, together: Sequence[str] = ()) -> DataFrame:
     """Blocks of the cleaned records."""
-    return kept_records(reports).withColumn("records", records.stripped(F.col("records")))
+    return kept_records(reports, together).withColumn("records", records.stripped(F.col("records")))
 
 
 def count_cleaned_rows(reports: Reports) -> DataFrame:

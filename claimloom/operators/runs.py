@@ -35,7 +35,7 @@ def files_of_newest_runs(files: DataFrame) -> DataFrame:
 
 
 def reports_of_runs(reports: Reports, runs: DataFrame) -> Reports:
-    """The stored reports of the given runs. The runs' other columns are joined per file, before any is parsed."""
+    """The stored reports of the given runs. The runs' other columns are joined per file, not per record."""
     return reports.choose(files_of_runs(reports.manifest, runs))
 
 
@@ -53,11 +53,14 @@ def lacking_kinds(kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> Column:
     return F.array_except(kind_names(kinds), F.collect_set(F.when(is_routed(), F.col("kind"))))
 
 
-def missing_kinds(reports: Reports, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
-    """One row per run and ``kind`` of which the run has no routed file."""
-    files = reports.manifest.unionByName(reports.runs(), allowMissingColumns=True)
-    runs = files.groupBy(*RUN_KEY).agg(lacking_kinds(kinds).alias("lacking"))
-    return runs.select(*RUN_KEY, F.explode("lacking").alias("kind"))
+def missing_kinds(
+    reports: Reports, kinds: Sequence[ReportKind] = DEFAULT_KINDS, runs: DataFrame | None = None
+) -> DataFrame:
+    """One row per run and ``kind`` of which it has no routed file. The runs are by default those with a report file."""
+    expected = reports.runs() if runs is None else runs.select(*RUN_KEY)
+    files = reports.manifest.unionByName(expected, allowMissingColumns=True)
+    lacking = files.groupBy(*RUN_KEY).agg(lacking_kinds(kinds).alias("lacking"))
+    return lacking.select(*RUN_KEY, F.explode("lacking").alias("kind"))
 
 
 def runs_with_all_kinds(manifest: DataFrame, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.config import FILE_KEY
@@ -36,19 +36,31 @@ def infer_column_types(blocks: DataFrame) -> DataFrame:
 def print_by_inferred_type(reports: Reports) -> DataFrame:
     """The blocks of readable files, with each cell as the type inferred for its column in that file prints it.
 
-    A small file's types are found in the same pass. Only large files are read twice.
+    A column with a number too large for a double stays text. A small file's types are found in the same
+    pass. Only large files are read twice.
     """
     records = F.col("records")
-    types = F.transform("columns", lambda _, position: let(values_at(records, position), inference.type_of_array))
+    judged = F.transform(records, lambda record: F.transform(record, _overflow_as_text))
+
+    def type_at(_: Column, position: Column) -> Column:
+        return let(F.transform(values_at(records, position), _overflow_as_text), inference.type_of_array)
+
+    types = F.transform("columns", type_at)
     if reports.any_split:
+        reports = reports.stored()
         in_order = F.sort_array(F.collect_list(F.struct("position", "column_type"))).column_type
-        large = infer_column_types(reports.blocks().where("is_split")).groupBy(*FILE_KEY).agg(in_order.alias("types"))
+        columns = infer_column_types(reports.blocks().where("is_split").withColumn("records", judged))
+        large = columns.groupBy(*FILE_KEY).agg(in_order.alias("types"))
         reports = reports.choose(reports.manifest.join(large, list(FILE_KEY), "left"))
         types = F.coalesce("types", types)
     printed = F.transform(records, lambda record: F.zip_with(record, F.col("types"), inference.print_typed))
     return evaluate_once(null_missing_cells(reports.blocks()), types=types).withColumn("records", printed).drop("types")
 
 
+def _overflow_as_text(cell: Column) -> Column:
+    return F.when(inference.overflows(cell), "too large").otherwise(cell)
+
+
 def scan_typed_csv(reports: Reports) -> DataFrame:
     """The uncleaned rows of the readable files as one table, each column in the type that all its cells fit."""
     readable = reports.readable().stored()

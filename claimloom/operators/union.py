@@ -11,51 +11,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from claimloom.config import FILE_KEY, RUN_KEY, ReportKind
+from claimloom.config import FILE_KEY, RUN_KEY, USUAL_COLUMNS, ReportKind
 from claimloom.functions.columns import named, unnest
-from claimloom.functions.records import values_at
-
-# More columns than this mean that data rows were taken for headers; no table should be built on them.
-MAX_COLUMNS = 10_000
+from claimloom.functions.records import cell_positions, values_at
+from claimloom.functions.text import total_length
 
 _HEADER_NAME = "header_name"
 
 
+def stored_names(
+    names: Sequence[str], keys: Iterable[str], settled: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """The name under which each header name is stored beside ``keys``, given those that are ``settled``.
+
+    Names compare exactly, but Spark and most warehouses cannot store two that differ only in case. Of
+    such names a usual column keeps its own, or else the first by code point. The others, and one that a key
+    has taken, are stored as ``name (2)``, ``name (3)`` and so on. The order of the files plays no part.
+    """
+    stored = dict(settled or {})
+    taken = {name.lower() for name in (*keys, *stored.values())}
+    waiting = sorted(set(names) - stored.keys(), key=lambda name: (name not in USUAL_COLUMNS, name))
+    for number in count(1):
+        if not waiting:
+            return {name: stored[name] for name in names}
+        for name in waiting:
+            option = name if number == 1 else f"{name} ({number})"
+            if option.lower() not in taken:
+                stored[name] = option
+                taken.add(option.lower())
+        waiting = [name for name in waiting if name not in stored]
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns of a dataset: ``keys`` that describe a row's file, then the reports' own ``names``.
 
-    Names compare exactly, but Spark and most warehouses cannot store two that differ only in case.
-    The later of such names, and one that a key has taken, is stored as ``name (2)``; the field's
-    metadata keeps the name from the header.
+    A field is named as ``stored_names`` says, and its metadata keeps the name from the header.
     """
 
     names: tuple[str, ...]
     keys: tuple[str, ...] = RUN_KEY
+    settled: Mapping[str, str] | None = None
 
     @cached_property
     def stored_names(self) -> dict[str, str]:
-        taken = {key.lower() for key in self.keys}
-        stored = {}
-        for name in self.names:
-            options = (name if number == 1 else f"{name} ({number})" for number in count(1))
-            stored[name] = next(option for option in options if option.lower() not in taken)
-            taken.add(stored[name].lower())
-        return stored
+        return stored_names(self.names, self.keys, self.settled)
 
     def column(self, name: str) -> Column:
         """The dataset's column for a header name; all null if no file brought it."""
         return named(self.stored_names[name]) if name in self.stored_names else F.lit(None).cast("string")
 
     def extended(self, names: Iterable[str]) -> Layout:
-        """This layout with new names at its end. Stored names do not change."""
-        return Layout(tuple(dict.fromkeys((*self.names, *names))), self.keys)
+        """This layout with new names at its end. Stored names do not change, so the usual ones are kept free."""
+        settled = {name: name for name in USUAL_COLUMNS.difference(self.keys)} | self.stored_names
+        return Layout(tuple(dict.fromkeys((*self.names, *names))), self.keys, settled)
 
     @classmethod
     def of(cls, schema: StructType) -> Layout:
         """The layout of a dataset that ``union_reports`` made."""
-        names = tuple(field.metadata[_HEADER_NAME] for field in schema if _HEADER_NAME in field.metadata)
-        return cls(names, tuple(field.name for field in schema if _HEADER_NAME not in field.metadata))
+        stored = {field.metadata[_HEADER_NAME]: field.name for field in schema if _HEADER_NAME in field.metadata}
+        return cls(tuple(stored), tuple(field.name for field in schema if _HEADER_NAME not in field.metadata), stored)
 
 
 def report_columns(dataset: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -64,6 +79,18 @@ def report_columns(dataset: DataFrame, names: Iterable[str]) -> DataFrame:
     return dataset.select(*layout.keys, *(layout.column(name).alias(name) for name in names))
 
 
+def with_standard_names(dataset: DataFrame) -> DataFrame:
+    """A dataset whose layout was ``extended`` over time, named as if all its columns had come at once."""
+    grown = Layout.of(dataset.schema)
+    return dataset.toDF(*grown.keys, *stored_names(grown.names, grown.keys).values())
+
+
+def text_per_row(dataset: DataFrame) -> DataFrame:
+    """The keys of each row of a dataset, and the total length of its report cells as ``n_chars``."""
+    layout = Layout.of(dataset.schema)
+    return dataset.select(*layout.keys, total_length(map(layout.column, layout.names)).alias("n_chars"))
+
+
 def header_name(field: StructField) -> str:
     """The name that a dataset's column had in the files' headers."""
     return field.metadata.get(_HEADER_NAME, field.name)
@@ -75,15 +102,22 @@ def union_names(manifest: DataFrame, file_order: Sequence[str] = FILE_KEY) -> tu
 
 
 def union_names_by_kind(manifest: DataFrame, file_order: Sequence[str] = FILE_KEY) -> dict[str, tuple[str, ...]]:
-    """``union_names`` for each kind that has a file. Only the different names are fetched, ``MAX_COLUMNS`` at most."""
-    headers = manifest.select("kind", *file_order, F.posexplode("columns").alias("position", "name"))
-    first_seen = headers.groupBy("kind", "name").agg(F.min(F.struct(*file_order, "position")).alias("first"))
-    found = first_seen.orderBy("first").select("kind", "name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files bring more than {MAX_COLUMNS} different column names")
+    """``union_names`` for each kind that has a file. Only the different names are fetched, which make the schema."""
+    found = sorted(_first_appearances(manifest, ["kind"], file_order).collect(), key=lambda row: row.first)
     return {kind: tuple(row.name for row in found if row.kind == kind) for kind in {row.kind for row in found}}
 
 
+def union_names_per_group(manifest: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per ``group`` of files, their ``union_names`` as ``names``. There may be any number of groups."""
+    in_order = F.sort_array(F.collect_list(F.struct("first", "name")))["name"]
+    return _first_appearances(manifest, group, FILE_KEY).groupBy(*group).agg(in_order.alias("names"))
+
+
+def _first_appearances(manifest: DataFrame, group: Sequence[str], file_order: Sequence[str]) -> DataFrame:
+    headers = manifest.select("*", F.posexplode("columns").alias("position", "name"))
+    return headers.groupBy(*group, "name").agg(F.min(F.struct(*file_order, "position")).alias("first"))
+
+
 def union_reports(
     blocks: DataFrame, layout: Layout, finish: Callable[[Column], Column] = lambda cell: cell
 ) -> DataFrame:
@@ -115,9 +149,3 @@ def by_column(blocks: DataFrame) -> DataFrame:
         ),
     )
     return blocks.select("*", F.inline_outer(columns)).drop("columns", "records")
-
-
-def cell_positions(names: Sequence[str]) -> Column:
-    """Where a file has each of the named columns, counted from 0; -1 for one that it lacks."""
-    wanted = F.lit(list(names)).cast("array<string>")
-    return F.transform(wanted, lambda name: (F.array_position("columns", name) - 1).cast("int"))

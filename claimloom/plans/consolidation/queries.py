@@ -17,7 +17,7 @@ from claimloom.config import (
     ReportKind,
 )
 from claimloom.functions.columns import unnest
-from claimloom.jobs import consolidate, incremental, merge, repair, typed
+from claimloom.jobs import consolidate, incremental, merge, repair, run_folders, typed
 from claimloom.operators.clean import null_missing_cells
 from claimloom.operators.typed import CLAIM_PARSERS
 from claimloom.operators.union import report_columns, stack_kinds
@@ -90,6 +90,16 @@ def consolidate_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate.consolidate_one_day(spark, archive(spark, data_dir), new_folder(spark, "output"), SINGLE_DAY)
 
 
+def consolidate_run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every dated folder into datasets beside its files; the columns, rows and text of each.
+
+    A site that keeps its own download folder needs no landing area.
+    """
+    path = F.concat_ws("/", F.lit(restored_folder(spark, data_dir)), "site_id")
+    bases = archive(spark, data_dir).listing().select("site_id").distinct().withColumn("path", path)
+    return run_folders.consolidate_run_folders(spark, bases).datasets
+
+
 def replace_run_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each day from the files that came on time, then redo one day with its late files; the stored rows.
 

@@ -9,11 +9,12 @@ WITH winners AS (
     SELECT *, try_cast(trim(nulled, $WHITESPACE) AS DOUBLE)::VARCHAR AS shortest,
            regexp_extract(shortest, '^-?') AS sign,
            regexp_replace(shortest, '^-|\.|e.*', '', 'g') AS digits,
-           try_cast(regexp_extract(shortest, 'e(.*)', 1) AS INT) AS exponent
+           try_cast(regexp_extract(shortest, 'e(.*)', 1) AS INT) AS exponent,
+           bool_or(shortest IN ('inf', '-inf')) OVER (PARTITION BY file_id, position) AS overflows
     FROM winners JOIN data_cells USING (file_id) JOIN column_types USING (file_id, position)
 )
 SELECT site_id, run_date, report AS kind, file_id,
-       list(CASE WHEN column_type = 'string' OR nulled IS NULL THEN nulled
+       list(CASE WHEN column_type = 'string' OR overflows OR nulled IS NULL THEN nulled
                  WHEN column_type = 'integer' THEN trim(nulled, $WHITESPACE)::BIGINT::VARCHAR
                  WHEN column_type = 'boolean' THEN upper(nulled[1]) || lower(nulled[2:])
                  WHEN exponent IS NULL THEN shortest

@@ -9,13 +9,16 @@ from pyspark.sql.types import StringType
 from claimloom.config import CLAIMS, DENIALS, ReportKind
 from claimloom.functions.text import total_length
 from claimloom.functions.values import MONEY_TOTAL
-from claimloom.jobs import daily, distribute
-from claimloom.operators.union import stack_kinds
+from claimloom.jobs import backfill, daily, distribute
+from claimloom.operators.runs import newest_runs
+from claimloom.operators.union import stack_kinds, text_per_row
 from claimloom.plans.inputs import AS_OF, HISTORY, WINDOWS, archive, restored_folder
 from claimloom.sources.landing import open_site_files
 from claimloom.sources.published import read_record_texts
+from claimloom.sources.reports import runs_of
 from claimloom.sources.tables import read_table, read_tables
-from claimloom.storage.scratch import new_folder
+from claimloom.storage.hadoop import mounted
+from claimloom.storage.scratch import materialize, new_folder
 
 
 def daily_refresh_landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +84,30 @@ def publish_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("practice_id", "practice_name", "n_sites", "n_rows", "oldest_run", "newest_run")
 
 
+def publish_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each site's newest full run from and to a store of the session's settings; each object as it reads back.
+
+    Exports and datasets usually live in a container, not on a disk.
+    """
+    with mounted(spark, landing=restored_folder(spark, data_dir), container=new_folder(spark, "container")) as store:
+        return materialize(distribute.publish_to_store(spark, f"{store}/landing", f"{store}/container"), "objects")
+
+
+def fill_lost_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each export from the newest run that has it; per site and export, that run, its rows and its age.
+
+    One failed download should not take half a year of claims away from readers.
+    """
+    files = archive(spark, data_dir)
+    published = backfill.fill_lost_exports(spark, files, new_folder(spark, "target"), WINDOWS)
+    rows = stack_kinds({kind: text_per_row(dataset) for kind, dataset in published.items()})
+    exports = rows.groupBy("site_id", "kind", "window_start", "source_run").agg(
+        F.count("*").alias("n_rows"), F.sum("n_chars").alias("n_chars")
+    )
+    aged = exports.join(newest_runs(runs_of(files)), "site_id")
+    return aged.withColumn("days_stale", F.datediff("run_date", "source_run")).drop("run_date")
+
+
 def publish_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each site's denials as one CSV file; the exact text of every record in those files.
 

@@ -11,5 +11,5 @@ WITH delivered AS (
 SELECT site_id, newest AS run_date, report_name, strftime(window_start, '%m%d%Y') AS start_text,
        strftime(least(window_end, newest - 1), '%m%d%Y') AS end_text, last_delivered
 FROM (SELECT * EXCLUDE (run_date), max(run_date) AS last_delivered FROM delivered GROUP BY ALL)
-JOIN (SELECT site_id, max(run_date) AS newest FROM report_files GROUP BY site_id) USING (site_id)
+JOIN (SELECT site_id, max(run_date) AS newest FROM run_files GROUP BY site_id) USING (site_id)
 WHERE last_delivered < newest AND window_start < newest

@@ -71,7 +71,7 @@ def exports_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The request log looks fine when a file is lost later on.
     """
-    return deliveries.exports_to_repeat(landed_reports(spark, data_dir), WINDOWS)
+    return deliveries.exports_to_repeat(archive(spark, data_dir), WINDOWS)
 
 
 def run_volume_change(spark: SparkSession, data_dir: str) -> DataFrame:

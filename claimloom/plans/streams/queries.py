@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.config import DEFAULT_KINDS, FILE_KEY
-from claimloom.functions.text import total_length
-from claimloom.operators.union import Layout, stack_kinds
+from claimloom.operators.union import stack_kinds, text_per_row
 from claimloom.plans.inputs import archive, with_file_ids
 from claimloom.sinks.files import restore_archive
 from claimloom.sources.files import FileArchive
 from claimloom.sources.tables import read_table, read_tables
 from claimloom.storage.scratch import new_folder
+from claimloom.streaming.base import StreamJob
 from claimloom.streaming.billing import DailyDenialStream, FirstSubmissionStream
 from claimloom.streaming.downloads import BatchGateStream, FinishedDownloadStream
 from claimloom.streaming.reports import LatestDatasetStream, ReportFileStream
@@ -27,19 +27,18 @@ def stream_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are usable without waiting for the slowest export.
     """
-    files, landing = archive(spark, data_dir), new_folder(spark, "landing")
-    job = ReportFileStream(spark, new_folder(spark, "output"))
-    for delivery in deliveries(files.files, "modified_at"):
-        restore_archive(FileArchive(delivery), landing)
-        job.catch_up(watch_folder(spark, landing))
-    rows = stack_kinds({kind: _text_per_row(job.dataset(kind)) for kind in DEFAULT_KINDS})
+    files, job = archive(spark, data_dir), ReportFileStream(spark, new_folder(spark, "output"))
+    _watch_while_landing(job, files)
+    rows = stack_kinds({kind: text_per_row(job.dataset(kind)) for kind in DEFAULT_KINDS})
     totals = rows.groupBy(*FILE_KEY, "kind").agg(F.count("*").alias("n_rows"), F.sum("n_chars").alias("n_chars"))
     return with_file_ids(totals, files).drop("file_name")
 
 
-def _text_per_row(dataset: DataFrame) -> DataFrame:
-    layout = Layout.of(dataset.schema)
-    return dataset.select(*layout.keys, total_length(map(layout.column, layout.names)).alias("n_chars"))
+def _watch_while_landing(job: StreamJob, files: FileArchive) -> None:
+    landing = new_folder(job.spark, "landing")
+    for delivery in deliveries(files.files, "modified_at"):
+        restore_archive(FileArchive(delivery), landing)
+        job.catch_up(watch_folder(job.spark, landing))
 
 
 def stream_latest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +47,7 @@ def stream_latest_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     A delayed old file must not turn a publication back.
     """
     job = LatestDatasetStream(spark, new_folder(spark, "output"))
-    for files in replay(read_table(spark, data_dir, "landed_files"), "modified_at"):
-        job.catch_up(files)
+    _watch_while_landing(job, archive(spark, data_dir))
     return job.published()
 
 

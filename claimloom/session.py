@@ -41,6 +41,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(task_slots(rows.sparkSession), *by)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """What Spark's planner takes the size of a table to be, without reading it; very large if it has no idea."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def run_together[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the Spark jobs of ``action`` for a few items at once, so that one's tail overlaps the others.
 

@@ -20,12 +20,12 @@ from claimloom.sinks.retry import RetryPolicy
 from claimloom.sources.files import FileArchive
 from claimloom.storage.distributed import after_calling, for_each
 from claimloom.storage.hadoop import HadoopFiles
-from claimloom.storage.tasks import TaskFiles
+from claimloom.storage.tasks import STAGING_PREFIX, TaskFiles
 
 
 def restore_archive(archive: FileArchive, root: str) -> None:
     """Lay archived files out at their paths under an existing folder, with their modification times."""
-    path = _path_under(HadoopFiles(archive.spark).require(root), archive.path_columns)
+    path = _path_under(HadoopFiles(archive.spark).require_reachable(root), archive.path_columns)
     arguments = [path, F.col("raw_content")]
     if "modified_at" in archive.files.columns:
         since_epoch = F.col("modified_at") - F.lit("1970-01-01").cast("timestamp_ntz")
@@ -38,12 +38,12 @@ def publish_blocks(
 ) -> None:
     """Publish each file's blocks, in order and under its header, as CSV at the path that ``path_columns`` spell."""
     files = HadoopFiles(blocks.sparkSession)
-    target = files.require(target)
+    target = files.require_reachable(target)
     header = F.when(F.col("block_no") == 0, print_record(F.col("columns")))
     text = F.concat_ws("\n", header, F.transform("records", print_record), F.lit("")).cast("binary")
 
     def attempt() -> None:
-        with files.temporary_folder(target, "_staging") as staging:
+        with files.temporary_folder(target, STAGING_PREFIX) as staging:
             parts = F.concat(F.lit(f"{staging}/"), F.sha2("destination", 256))
             part = F.concat(parts, F.format_string("/part-%010d", "block_no"))
             written = after_calling(
@@ -64,13 +64,13 @@ def publish_single_csv(
 ) -> None:
     """Publish the rows as exactly one CSV file, or as one in ``target/<id>/`` per value of the id column ``owner``."""
     files = HadoopFiles(rows.sparkSession)
-    target = files.require(target)
+    target = files.require_reachable(target)
     names = [name for name in rows.columns if name != owner]
     record = print_record(F.array(*(named(name).cast("string") for name in names))).alias("record")
     header = F.concat(print_record(F.lit(names)), F.lit("\n"))
 
     def attempt() -> None:
-        with files.temporary_folder(target, "_staging") as staging:
+        with files.temporary_folder(target, STAGING_PREFIX) as staging:
             parts = f"{staging}/parts"
             if owner is None:
                 rows.select(record).write.text(parts, compression="none")

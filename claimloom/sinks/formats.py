@@ -31,6 +31,8 @@ CSV_READ_OPTIONS = {
     # No column has this name, whereas a report may have one with the default name.
     "columnNameOfCorruptRecord": "",
 }
+# Spark's reader refuses a record of more cells than this, unless it is told of a wider schema.
+_SPARE_COLUMNS = 20_480
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
@@ -64,7 +66,7 @@ def read_dataset(
     """The dataset at ``path``, or only its folders that match ``pattern``, in the given columns."""
     nested = _nested(schema) if file_format == "csv" else []
     stored = StructType([StructField(field.name, StringType()) if field in nested else field for field in schema])
-    options = CSV_READ_OPTIONS if file_format == "csv" else {}
+    options = {**CSV_READ_OPTIONS, "maxColumns": len(schema) + _SPARE_COLUMNS} if file_format == "csv" else {}
     reader = spark.read.format(file_format).schema(stored).options(**options)
     if pattern is None:
         rows = reader.load(literal_path(path))

@@ -1,8 +1,8 @@
 """Replacing published datasets safely.
 
 Each dataset is written to a staging folder inside the target, read back in full and compared with
-what was written. Only when all datasets of a call have passed are they renamed into place, so a
-failed or stopped write leaves the earlier publication as it was. That publication is never
+what was written. Only when all datasets of a call have passed are they committed, as one unit, so a
+failure or a stop leaves the earlier publication as it was. That publication is never
 deleted: it is kept under ``_replaced/`` in the target, from where it can be put back.
 """
 
@@ -13,21 +13,19 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from claimloom.session import run_together, spread
+from claimloom.session import run_together
 from claimloom.sinks.formats import read_dataset, write_dataset
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.verify import VerificationError, fingerprint
-from claimloom.storage.distributed import for_each
+from claimloom.storage import commits
 from claimloom.storage.hadoop import HadoopFiles
-from claimloom.storage.scratch import materialize
-from claimloom.storage.tasks import TaskFiles, swap_in
+from claimloom.storage.tasks import STAGING_PREFIX
 
 # Tasks commit their own files, instead of one process moving them all at the end. That is safe here,
 # since nobody reads a staging folder before it is verified.
@@ -45,28 +43,8 @@ class Dataset:
     def fingerprint(self) -> list[Column]:
         return fingerprint(self.rows.schema, self.file_format)
 
-    def read(self, path: str, pattern: str | None = None) -> DataFrame:
-        return read_dataset(self.rows.sparkSession, path, self.file_format, self.rows.schema, pattern)
-
-
-@dataclass(frozen=True)
-class OwnedDataset(Dataset):
-    """Rows to divide among folders by an id column, such as ``site_id``. An owner's rows should lie together.
-
-    ``owners`` lists every folder to replace, also those that get no rows. Its last column is the
-    id; any before that name the folders above.
-    """
-
-    owners: DataFrame
-
-    @property
-    def owner(self) -> str:
-        return self.owners.columns[-1]
-
-
-def partition_path(*names: str) -> Column:
-    """``name=value/...`` for a row's ids or dates."""
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in names))
+    def read(self, path: str) -> DataFrame:
+        return read_dataset(self.rows.sparkSession, path, self.file_format, self.rows.schema)
 
 
 def publish_dataset(
@@ -82,108 +60,38 @@ def publish_datasets(
     """Replace several datasets together and return their published rows. One that has not changed is left alone."""
     files = HadoopFiles(spark)
     target = files.require(target)
-    retired = _retirement_folder(target)
-    with files.temporary_folder(target, "_staging") as staging:
+    record, retired = f"{target}/{commits.PENDING_FOLDER}/datasets", f"{target}/{retirement_name()}"
+    commits.undo(files, record)
+    with files.temporary_folder(target, STAGING_PREFIX) as staging:
 
-        def stage(dataset: Dataset) -> str | None:
-            return retry.run(lambda: _stage_whole(dataset, staging, target), f"publishing {dataset.name}")
+        def stage(dataset: Dataset) -> commits.Swap | None:
+            staged = retry.run(lambda: _stage(dataset, staging, target), f"publishing {dataset.name}")
+            return staged and commits.Swap(staged, f"{target}/{dataset.name}", f"{retired}/{dataset.name}")
 
-        for dataset, staged in zip(datasets, run_together(spark, stage, datasets), strict=True):
-            if staged is not None:
-                swap = partial(swap_in, files, staged, f"{target}/{dataset.name}", f"{retired}/{dataset.name}")
-                retry.run(swap, f"renaming {dataset.name}")
+        if swaps := list(filter(None, run_together(spark, stage, datasets))):
+            retry.run(partial(commits.commit, files, record, swaps), "committing")
     return [dataset.read(f"{target}/{dataset.name}") for dataset in datasets]
 
 
-def publish_per_owner(
-    spark: SparkSession, datasets: Sequence[OwnedDataset], target: str, retry: RetryPolicy = RetryPolicy()
-) -> list[DataFrame]:
-    """Replace ``target/<owner>=<id>/<name>`` for each listed owner, and leave all other folders alone.
-
-    Returns, per dataset, its owners with their ``n_rows`` as counted in the written copy.
-    """
-    files = HadoopFiles(spark)
-    target = files.require(target)
-    with files.temporary_folder(target, "_staging") as staging:
-
-        def stage(dataset: OwnedDataset) -> DataFrame:
-            return retry.run(lambda: _stage_per_owner(dataset, staging), f"publishing {dataset.name}")
-
-        receipts = run_together(spark, stage, datasets)
-        if receipts:
-            _swap_in_all(reduce(DataFrame.union, (each.select("staged", "name") for each in receipts)), target, retry)
-    return [each.drop("staged", "name") for each in receipts]
-
+def retirement_name() -> str:
+    """A new folder, relative to a target, for the datasets that are being replaced."""
+    return f"{commits.RETIRED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-def upload_folders(
-    folders: DataFrame, target: str, single_files: bool = False, retry: RetryPolicy = RetryPolicy()
-) -> None:
-    """Replace each ``target/<name>`` by a verified copy of the dataset in the folder ``source``.
 
-    With ``single_files`` each copy is one file, which one task has to stream, instead of a folder of parts.
-    """
-    files, copy = HadoopFiles(folders.sparkSession), TaskFiles.merge_parts if single_files else TaskFiles.copy_parts
-    target = files.require(target)
-    with files.temporary_folder(target, "_staging") as staging:
-        copies = folders.withColumn("staged", _inside(staging, F.sha2("name", 256)))
-        retry.run(lambda: for_each(spread(copies, "name"), copy, "source", "staged"), "uploading")
-        _swap_in_all(copies, target, retry)
-
-
-def _swap_in_all(folders: DataFrame, target: str, retry: RetryPolicy) -> None:
-    """Tasks do the renaming, so the number of folders is not limited by a loop."""
-    live, retired = _inside(target, F.col("name")), _inside(_retirement_folder(target), F.col("name"))
-    retry.run(lambda: for_each(spread(folders, "name"), TaskFiles.swap_in, "staged", live, retired), "renaming")
-
-
-def _stage_whole(dataset: Dataset, staging: str, target: str) -> str | None:
+def _stage(dataset: Dataset, staging: str, target: str) -> str | None:
     """The folder of a verified copy; None if the published dataset already holds just these rows."""
     files, live = HadoopFiles(dataset.rows.sparkSession), f"{target}/{dataset.name}"
-    aggregates = dataset.fingerprint()
-    path, written, copy = _write_observed(dataset, aggregates, staging)
+    path, observation, aggregates = f"{staging}/{uuid.uuid4().hex}", Observation(), dataset.fingerprint()
+    copy = write_dataset(dataset.rows.observe(observation, *aggregates), path, dataset.file_format, **_TASKS_COMMIT)
+    written = observation.get
     marker = _content_marker(dataset, written)
     if files.exists(f"{live}/{marker}") and _still_holds(dataset, live, written):
         return None
-    _require_equal(dataset, written, copy.agg(*aggregates).first().asDict())
-    files.touch(f"{path}/{marker}")
-    return path
-
-
-def _stage_per_owner(dataset: OwnedDataset, staging: str) -> DataFrame:
-    """Each owner with its ``n_rows``, the folder where they are ``staged`` and verified, and their final ``name``."""
-    owner, aggregates = dataset.owner, dataset.fingerprint()
-    path, written, copy = _write_observed(dataset, aggregates, staging, [owner])
-    found = dataset.owners.distinct().join(copy.groupBy(owner).agg(*aggregates), owner, "full")
-    observation = Observation()
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in written]
-    receipts = found.observe(observation, *totals, F.count_if(F.col("n_rows").isNull()).alias("n_empty")).select(
-        *dataset.owners.columns,
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        _inside(path, partition_path(owner)).alias("staged"),
-        F.concat(partition_path(*dataset.owners.columns), F.lit(f"/{dataset.name}")).alias("name"),
-    )
-    receipts, measured = materialize(receipts, "receipts"), observation.get
-    _require_equal(dataset, written, {name: measured[name] for name in written})
-    if measured["n_empty"]:
-        template = f"{path}-empty"
-        write_dataset(copy.drop(owner).limit(0), template, dataset.file_format)
-        for_each(receipts.where(F.col("n_rows") == 0), TaskFiles.copy_parts, F.lit(template), "staged")
-    return receipts
-
-
-def _write_observed(
-    dataset: Dataset, aggregates: Sequence[Column], staging: str, partition_by: Sequence[str] = ()
-) -> tuple[str, dict, DataFrame]:
-    """Write into a new folder. Returns it, the aggregates of the rows that reached the writer, and the copy."""
-    path, observation = f"{staging}/{uuid.uuid4().hex}", Observation()
-    observed = dataset.rows.observe(observation, *aggregates)
-    copy = write_dataset(observed, path, dataset.file_format, partition_by, **_TASKS_COMMIT)
-    return path, observation.get, copy
-
-
-def _require_equal(dataset: Dataset, written: dict, found: dict) -> None:
+    found = copy.agg(*aggregates).first().asDict()
     if written != found:
         raise VerificationError(f"{dataset.name}: wrote {written} but read back {found}")
+    files.touch(f"{path}/{marker}")
+    return path
 
 
 def _content_marker(dataset: Dataset, written: dict) -> str:
@@ -197,11 +105,3 @@ def _still_holds(dataset: Dataset, live: str, written: dict) -> bool:
         return dataset.read(live).agg(*dataset.fingerprint()).first().asDict() == written
     except (Py4JJavaError, PySparkException):
         return False
-
-
-def _inside(folder: str, relative: Column) -> Column:
-    return F.concat(F.lit(f"{folder}/"), relative)
-
-
-def _retirement_folder(target: str) -> str:
-    return f"{target}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -18,16 +18,16 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def write_run_snapshot(rows: DataFrame, path: str, run_date: date | None = None) -> DataFrame:
+def write_run_snapshot(rows: DataFrame, path: str, *run_dates: date) -> DataFrame:
     """Replace the days that the rows belong to, and return these days as stored.
 
-    With ``run_date``, that day is replaced even if it has no rows any more.
+    The days ``run_dates`` are replaced even if they have no rows any more.
     """
     spark, observation = rows.sparkSession, Observation()
     replace_partitions(rows.observe(observation, F.collect_set("run_date").alias("days")), path, ["run_date"])
     days = list(observation.get["days"])
-    if run_date is not None and run_date not in days:
-        write_parquet(rows.drop("run_date").limit(0), _day_folder(path, run_date))
+    for day in set(run_dates).difference(days):
+        write_parquet(rows.drop("run_date").limit(0), _day_folder(path, day))
     return read_dataset(spark, path, "parquet", rows.schema).where(F.col("run_date").isin(days))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from claimloom.operators.skew import spread_join
 from claimloom.sinks.formats import write_parquet
 from claimloom.sources.tables import empty_table
+from claimloom.storage.commits import RETIRED_FOLDER
 from claimloom.storage.hadoop import HadoopFiles, literal_path
 
 
@@ -49,6 +51,12 @@ class StepTable:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self._scan(StructType([*fields, StructField("step", LongType())]), steps, basePath=self.path)
 
+    def retire(self, steps: Iterable[int]) -> None:
+        """Move steps that later ones stand for to ``_replaced/``, so that readers no longer list them."""
+        files = HadoopFiles(self.spark)
+        for step in steps:
+            files.move(self._folder(step), f"{self.path}/{RETIRED_FOLDER}/step={step}")
+
     def schema_of(self, step: int) -> StructType:
         return self.spark.read.parquet(literal_path(self._folder(step))).schema
 
@@ -62,6 +70,49 @@ class StepTable:
         return f"{self.path}/step={step}"
 
 
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table that micro-batches add rows and columns to, in a number of steps that grows only logarithmically.
+
+    Batch ``n`` is step ``2n + 1``, at level 0. Whenever a level has ``fan_in`` steps, they are first merged
+    with the lower ones into step ``2n`` of the next level. Only earlier batches are merged, as the current
+    one may still be repeated with other rows. A step's label is its level and the first step it stands for.
+    """
+
+    steps: StepTable
+    first_schema: str
+    fan_in: int = 16
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch whose rows have at least the columns of ``schema(before=batch_id)``."""
+        levels = self._levels(before=batch_id)
+        full = [level for level, n_steps in Counter(levels.values()).items() if n_steps >= self.fan_in]
+        if full and 2 * batch_id not in levels:
+            merged = [step for step, level in levels.items() if level <= max(full)]
+            label = f"{max(full) + 1}-{merged[0]}"
+            self.steps.write(2 * batch_id, self.steps.read(self.schema(batch_id), merged), label)
+            levels = self._levels(before=batch_id)
+        self.steps.retire(step for step in self.steps.finished() if step < 2 * batch_id and step not in levels)
+        self.steps.write(2 * batch_id + 1, rows, f"0-{2 * batch_id + 1}")
+
+    def read(self) -> DataFrame:
+        return self.steps.read(self.schema(), self._levels())
+
+    def schema(self, before: int | None = None) -> StructType:
+        """Each step has all columns of the one before it, so the last step's schema fits them all."""
+        steps = list(self._levels(before))
+        return self.steps.schema_of(steps[-1]) if steps else StructType.fromDDL(self.first_schema)
+
+    def _levels(self, before: int | None = None) -> dict[int, int]:
+        """The level of each step that no later one stands for."""
+        levels: dict[int, int] = {}
+        for step, label in self.steps.finished().items():
+            if before is None or step <= 2 * before:
+                level, first = map(int, label.split("-"))
+                levels = {earlier: own for earlier, own in levels.items() if earlier < first} | {step: level}
+        return levels
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, updated by upserts.
@@ -78,6 +129,8 @@ class KeyedTable:
     def upsert(self, step: int, changed: DataFrame) -> None:
         """Insert or overwrite the changed rows. Repeating a step has the same result."""
         earlier = self._current_steps(before=step)
+        if earlier:
+            self.steps.retire(old for old in self.steps.finished() if old < earlier[0])
         if len(earlier) < self.full_every:
             self.steps.write(step, changed, "changes" if earlier else "full")
         else:
@@ -101,15 +154,34 @@ class KeyedTable:
         return versions.groupBy(*self.keys).agg(*values).select(*names)
 
 
-@dataclass(frozen=True, kw_only=True)
-class GroupedTable(KeyedTable):
-    """A ``KeyedTable`` with many rows per key, told apart by ``row_id``. An upsert replaces all rows of its keys.
+@dataclass(frozen=True)
+class GroupedTable:
+    """A table with many rows per key, told apart by ``row_id``. An upsert replaces all rows of its keys.
 
     It does what a folder per key would do, for keys that are too many and too small to have one each.
+    Rows are written once. An index names each key's step, and steps that it no longer names are not read.
     """
 
+    steps: StepTable
+    schema: StructType
+    keys: Sequence[str]
     row_id: str
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy(*self.keys).agg(F.max("step").alias("step"))
-        return spread_join(versions, newest, [*self.keys, "step"], [self.row_id]).select(versions.drop("step").columns)
+    def upsert(self, step: int, changed: DataFrame) -> None:
+        """The step counts once it is in the index. Repeating it has the same result."""
+        self.steps.write(step, changed)
+        written = self.steps.read_with_step(self.schema, [step])
+        self._index.upsert(step, written.select(*self.keys, F.col("step").alias("home")).distinct())
+
+    def last_step(self) -> int | None:
+        return max(self._index.steps.finished(), default=None)
+
+    def read(self) -> DataFrame:
+        homes = self._index.read().withColumnRenamed("home", "step")
+        versions = self.steps.read_with_step(self.schema, homes.agg(F.collect_set("step")).first()[0])
+        return spread_join(versions, homes, [*self.keys, "step"], [self.row_id]).select(self.schema.names)
+
+    @property
+    def _index(self) -> KeyedTable:
+        schema = StructType([*(self.schema[key] for key in self.keys), StructField("home", LongType())])
+        return KeyedTable(StepTable(self.steps.spark, f"{self.steps.path}/_index"), schema, self.keys)

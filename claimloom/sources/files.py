@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from copy import copy
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -21,17 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.skew import spread_join
-from claimloom.session import task_slots
-from claimloom.storage.distributed import after_calling, read_bytes, with_result
+from claimloom.session import estimated_bytes, spread, task_slots
+from claimloom.storage.distributed import put_bytes, read_bytes, with_result
 from claimloom.storage.scratch import materialize, new_folder
 from claimloom.storage.tasks import TaskFiles
 
 SMALL_FILE_SETTING = "spark.claimloom.smallFileBytes"
 DEFAULT_SMALL_FILE_BYTES = 4 << 20
 
-# No task holds more of one file at a time. A file with a longer record is refused, and reported so.
-MAX_BLOCK_BYTES = 64 << 20
-
 BYTES_PER_TASK = 128 << 20
 # A group of files is divided into shares, of which a task takes about this many. That evens out the tasks.
 SHARES_PER_TASK = 4
@@ -42,6 +38,10 @@ def small_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_FILE_SETTING, str(DEFAULT_SMALL_FILE_BYTES)))
 
 
+def is_small(spark: SparkSession) -> Column:
+    return F.col("size_bytes") <= small_file_bytes(spark)
+
+
 class Sizes(NamedTuple):
     """The bytes in small files and in large ones."""
 
@@ -52,6 +52,9 @@ class Sizes(NamedTuple):
 class FileSource(ABC):
     """A fixed collection of exported files."""
 
+    # The ``name`` of each folder of a landing area that was not listed, because it names no site.
+    stray_folders: DataFrame | None = None
+
     def __init__(self, files: DataFrame) -> None:
         self.files = files
         self.spark = files.sparkSession
@@ -65,13 +68,9 @@ class FileSource(ABC):
         """The files whose listing meets a condition. The others are never opened."""
         return type(self)(self.files.where(wanted))
 
-    def only(self, chosen: DataFrame) -> Self:
-        """The files that have a row in ``chosen``. The others are never opened."""
-        return type(self)(self.files.join(chosen.select(self.path_columns), self.path_columns, "left_semi"))
-
-    def expecting(self, content: Column) -> Self:
-        """The same source, told that only files whose ``raw_content`` meets a condition will be chosen from it."""
-        return self
+    @abstractmethod
+    def only(self, chosen: DataFrame) -> ListedFiles:
+        """The files that have a row in the stored table ``chosen``. The others are never inspected."""
 
     @cached_property
     def sizes(self) -> Sizes:
@@ -80,25 +79,44 @@ class FileSource(ABC):
     @cached_property
     def large_files(self) -> DataFrame | None:
         """The listing of the large files, each with a ``path`` at which tasks can read it; None if all are small."""
-        return self._with_paths(self.files.where(~self._is_small())) if self.sizes.large else None
+        if not self.sizes.large:
+            return None
+        return materialize(self.addressed(self.files.where(~is_small(self.spark))), "large-files")
 
-    def read_small(self, chosen: DataFrame | None = None, together: Sequence[str] = ()) -> DataFrame:
-        """The small files with their ``raw_content``: all, or those in ``chosen`` with the columns they have there.
+    @abstractmethod
+    def scan(self, together: Sequence[str] = ()) -> DataFrame:
+        """The small files with their ``raw_content``, and perhaps the large ones without."""
+
+    def read_small(self) -> DataFrame:
+        """The small files with their ``raw_content``."""
+        return self.scan().where(is_small(self.spark))
+
+    @abstractmethod
+    def addressed(self, files: DataFrame) -> DataFrame:
+        """Scanned files with the address of their bytes in place of these, for ``read_chosen``."""
+
+    def note_sizes(self, scanned: DataFrame) -> None:
+        """Take ``sizes`` from a stored result of ``scan`` that has kept its large files, if that saves a scan."""
+
+    def read_chosen(self, chosen: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+        """The small ones of these ``addressed`` files, with their ``raw_content``. No bytes are joined or shuffled.
 
         Files that agree in the columns ``together`` go to as few tasks as balance allows, so a
-        write that is partitioned by these columns makes few files without shuffling any record.
+        write that is partitioned by these columns makes few files.
         """
-        files = (self.files if chosen is None else chosen).where(self._is_small())
+        files = chosen.where(is_small(self.spark))
         # Files that add up to a single share cannot overload a task, so they need no weighing.
         is_light = self.sizes.small <= BYTES_PER_TASK // SHARES_PER_TASK
-        n_bytes = self.sizes.small if is_light or chosen is None else self._measure(files).small
+        n_bytes = self.sizes.small if is_light or chosen is self.files else self._measure(files).small
         n_tasks = self.task_count(n_bytes)
         if not together:
-            return self._read_anywhere(files, n_tasks)
-        if is_light:
-            return self._read(files, lambda rows: rows.repartitionByRange(n_tasks, *together, *self.path_columns))
-        assigned = self._assign_tasks(files, together, n_tasks, max(n_bytes / n_tasks / SHARES_PER_TASK, 1))
-        return self._read(assigned, lambda rows: rows.repartitionById(n_tasks, "_task").drop("_task"))
+            divided = files.repartition(n_tasks, *self.path_columns)
+        elif is_light:
+            divided = files.repartitionByRange(n_tasks, *together, *self.path_columns)
+        else:
+            assigned = self._assign_tasks(files, together, n_tasks, max(n_bytes / n_tasks / SHARES_PER_TASK, 1))
+            divided = assigned.repartitionById(n_tasks, "_task").drop("_task")
+        return read_bytes(divided, _start_byte(files), "size_bytes")
 
     @abstractmethod
     def read_first_lines(self) -> DataFrame:
@@ -108,13 +126,10 @@ class FileSource(ABC):
         """How many tasks should share this many bytes."""
         return max(task_slots(self.spark), math.ceil(n_bytes / BYTES_PER_TASK))
 
-    def _is_small(self) -> Column:
-        return F.col("size_bytes") <= small_file_bytes(self.spark)
-
     def _measure(self, files: DataFrame) -> Sizes:
-        size, is_small = F.col("size_bytes"), self._is_small()
-        small, large = files.agg(F.sum(F.when(is_small, size)), F.sum(F.when(~is_small, size))).first()
-        return Sizes(small or 0, large or 0)
+        size, small = F.col("size_bytes"), is_small(self.spark)
+        totals = files.agg(F.sum(F.when(small, size)), F.sum(F.when(~small, size))).first()
+        return Sizes(*(total or 0 for total in totals))
 
     def _assign_tasks(self, files: DataFrame, together: Sequence[str], n_tasks: int, share_bytes: float) -> DataFrame:
         """Add ``_task``. A group takes as many consecutive tasks as it has shares, from one that its key picks."""
@@ -124,69 +139,60 @@ class FileSource(ABC):
         task = F.pmod(F.hash(*together) + share, F.lit(n_tasks)).cast("int")
         return spread_join(files, groups, together, self.path_columns).withColumn("_task", task).drop("_n_shares")
 
-    def _read_anywhere(self, files: DataFrame, n_tasks: int) -> DataFrame:
-        return self._read(files, lambda rows: rows.repartition(n_tasks, *self.path_columns))
 
-    @abstractmethod
-    def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The files with their bytes, in the tasks that ``divide`` puts them in."""
+class ListedFiles(FileSource):
+    """Files on a file system, named by rows with ``path`` and ``size_bytes``. Bytes added since are not read."""
 
-    @abstractmethod
-    def _with_paths(self, files: DataFrame) -> DataFrame:
-        """The listing of the files, with a ``path`` on a file system."""
+    def only(self, chosen: DataFrame) -> ListedFiles:
+        return ListedFiles(self.files.join(chosen.select(self.path_columns), self.path_columns, "left_semi"))
 
+    def scan(self, together: Sequence[str] = ()) -> DataFrame:
+        return self.read_chosen(self.files, together)
 
-class ListedFiles(FileSource):
-    """Files on a file system, named by rows with ``path`` and ``size_bytes``. Bytes added since are not read."""
+    def addressed(self, files: DataFrame) -> DataFrame:
+        return files.drop("raw_content")
 
     def read_first_lines(self) -> DataFrame:
-        files = self.files.repartition(self.task_count(sum(self.sizes)), "path")
+        files = self.files.repartition(self.task_count(sum(self.sizes)), *self.path_columns)
         line = pa.field("raw_content", pa.binary())
-        return with_result(files, line, TaskFiles.read_first_line, "path", "size_bytes", F.lit(MAX_BLOCK_BYTES))
-
-    def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return read_bytes(divide(files), F.lit(0), "size_bytes")
-
-    def _with_paths(self, files: DataFrame) -> DataFrame:
-        return files
+        return with_result(files, line, TaskFiles.read_first_line, "path", _start_byte(files), "size_bytes")
 
 
 class FileArchive(FileSource):
-    """Files kept as rows of a table, with their bytes in ``raw_content``. A stored ``size_bytes`` saves a scan."""
+    """Files kept as rows of a table, with their bytes in ``raw_content``.
+
+    A job that stores what it has inspected scans the table once, and once more only if that scan met a
+    large file. A query that stores nothing has to look for those first, unless the table has ``size_bytes``.
+    """
 
     def __init__(self, table: DataFrame) -> None:
         size = F.octet_length("raw_content").cast("bigint")
         super().__init__(table if "size_bytes" in table.columns else table.withColumn("size_bytes", size))
-        self._candidates = self.files
 
-    def expecting(self, content: Column) -> Self:
-        """Chosen files are fetched by a join, which the bytes of other files then need not enter."""
-        narrowed = copy(self)
-        narrowed._candidates = self._candidates.where(content)
-        return narrowed
+    def only(self, chosen: DataFrame) -> ListedFiles:
+        """Chosen files lie in runs, so their folders are no more than the days of history."""
+        days = self.where(F.col("folder").isin(chosen.agg(F.collect_set("folder")).first()[0]))
+        return ListedFiles(materialize(days.addressed(days.files), "listing")).only(chosen)
 
     def read_all(self) -> DataFrame:
-        """Every file, also a large one, with all its bytes."""
-        return self._read_anywhere(self.files, self.task_count(sum(self.sizes)))
+        """Every file, also a large one, with all its bytes. Only an archive too small for all cores is shuffled."""
+        is_little = estimated_bytes(self.files) < task_slots(self.spark) * BYTES_PER_TASK // SHARES_PER_TASK
+        return spread(self.files, *self.path_columns) if is_little else self.files
+
+    def scan(self, together: Sequence[str] = ()) -> DataFrame:
+        """The files stay in the table's splits, since bringing them together would shuffle their bytes."""
+        return self.read_all().withColumn("raw_content", F.when(is_small(self.spark), F.col("raw_content")))
+
+    def addressed(self, files: DataFrame) -> DataFrame:
+        """A cell of a table cannot be fetched alone or shared by tasks, so the bytes are put in the working folder."""
+        return put_bytes(files, new_folder(self.spark, "archived"), small_file_bytes(self.spark))
+
+    def note_sizes(self, scanned: DataFrame) -> None:
+        self.sizes = self._measure(scanned)
 
     def read_first_lines(self) -> DataFrame:
         return self.files
 
-    def _read_anywhere(self, files: DataFrame, n_tasks: int) -> DataFrame:
-        """An archive with work for every core is read in its own splits. Only a smaller one is shuffled."""
-        if n_tasks > task_slots(self.spark):
-            return self._read(files, lambda rows: rows)
-        return super()._read_anywhere(files, n_tasks)
-
-    def _read(self, files: DataFrame, divide: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if "raw_content" not in files.columns:
-            contents = self._candidates.where(self._is_small()).select(*self.path_columns, "raw_content")
-            files = contents.join(files, self.path_columns)
-        return divide(files)
-
-    def _with_paths(self, files: DataFrame) -> DataFrame:
-        """Tasks cannot share one cell of a table, so a large file is first copied to the working folder."""
-        name = F.sha2(F.concat_ws("/", *self.path_columns), 256)
-        placed = files.withColumn("path", F.concat(F.lit(f"{new_folder(self.spark, 'large-files')}/"), name))
-        listed = placed.drop("raw_content").columns
-        return materialize(after_calling(placed, TaskFiles.write, "path", "raw_content", keep=listed), "large-files")
+
+def _start_byte(files: DataFrame) -> Column:
+    return F.col("start_byte") if "start_byte" in files.columns else F.lit(0)

@@ -1,4 +1,4 @@
-"""Listing a landing area, whose files lie at ``root/<site_id>/<folder>/<name>``.
+"""Listing a landing area, whose files lie at ``root/<site_id>/<folder>/<name>``, or plain folders of runs.
 
 Tasks list one level of the tree at a time and share out what they found, so neither the number of
 sites nor one very large site is a bottleneck. A listing is taken whenever a row of ``ticks`` is
@@ -7,60 +7,99 @@ processed: once for a table of one row, and again and again for a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.functions.values import as_date, compact_date
+from claimloom.functions.values import as_date, compact_date, parse_compact_date
 from claimloom.session import spread
 from claimloom.sources.files import FileSource, ListedFiles
+from claimloom.sources.naming import folder_date
 from claimloom.storage.distributed import list_entries
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.scratch import materialize
 
 
 def open_files(spark: SparkSession, landing: str | FileSource, run_date: date | str | None = None) -> FileSource:
-    """The files of a landing area, or of any other source; with ``run_date``, those of that day alone."""
+    """The files of a landing area, or of any other source; with ``run_date``, those of that day alone.
+
+    A folder in which no site has a run, but which holds runs itself or is one, is taken for site 0.
+    """
+    day = None if run_date is None else F.col("folder") == compact_date(as_date(run_date))
     if isinstance(landing, FileSource):
-        return landing if run_date is None else landing.where(F.col("folder") == compact_date(as_date(run_date)))
-    return _stored(list_files(list_folders(one_tick(spark), landing, run_date)))
+        return landing if day is None else landing.where(day)
+    by_site = _stored(list_files(list_folders(one_tick(spark), landing, run_date)))
+    if not _has_runs(by_site):
+        folders = list_run_folders(number_bases(spark, [landing]))
+        plain = _stored(list_files(folders if day is None else folders.where(day)))
+        if _has_runs(plain):
+            return plain
+    by_site.stray_folders = _list_top(one_tick(spark), landing).where(F.col("site_id").isNull()).select("name")
+    return by_site
 
 
 def open_site_files(spark: SparkSession, root: str | FileSource) -> FileSource:
     """The files that lie directly in the sites' folders, at ``root/<site_id>/<name>``, or any other source."""
-    if isinstance(root, FileSource):
-        return root
-    return _stored(_files_in(_list_sites(one_tick(spark), root), _site_id(-2)))
+    return root if isinstance(root, FileSource) else _stored(_files_in(_list_sites(one_tick(spark), root), ["site_id"]))
+
+
+def open_folders(folders: DataFrame) -> FileSource:
+    """The files of the folders from ``list_folders`` or ``list_run_folders``."""
+    return _stored(list_files(folders))
 
 
 def one_tick(spark: SparkSession) -> DataFrame:
-    return spark.range(1, numPartitions=1)
+    return spark.range(1, numPartitions=1).toDF("tick")
+
+
+def number_bases(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Existing folders, each with its ``path`` and with its position as ``site_id``."""
+    qualified = [HadoopFiles(spark).require_reachable(str(path)) for path in paths]
+    bases = one_tick(spark).select(F.posexplode(F.lit(qualified).cast("array<string>")).alias("site_id", "path"))
+    return bases.withColumn("site_id", F.col("site_id").cast("bigint"))
+
+
+def list_run_folders(bases: DataFrame) -> DataFrame:
+    """``site_id``, ``folder`` and ``path`` of the folders in each base, and of a base that is named as a date."""
+    inner = list_entries(spread(bases, "path"), keep=["site_id"]).where("is_folder")
+    itself = bases.withColumn("name", F.substring_index("path", "/", -1))
+    itself = itself.where(parse_compact_date(F.col("name")).isNotNull())
+    return itself.unionByName(inner.select(itself.columns)).select("site_id", F.col("name").alias("folder"), "path")
 
 
 def list_folders(ticks: DataFrame, root: str, run_date: date | str | None = None) -> DataFrame:
-    """``site_id``, ``folder`` and ``path`` of every site's folders, or of its one for ``run_date``, there or not."""
+    """``site_id``, ``folder`` and ``path`` of every site's folders, or of its one for ``run_date``, there or not.
+
+    Listed folders also have their ``modified_at`` and the ``tick`` of the listing.
+    """
     sites = _list_sites(ticks, root)
-    if run_date is None:
-        folders = list_entries(spread(sites, "path")).where("is_folder")
-    else:
-        folders = sites.withColumn("path", F.concat("path", F.lit(f"/{compact_date(as_date(run_date))}")))
-    return folders.select(_site_id(-2), _path_part(-1).alias("folder"), "path")
+    if run_date is not None:
+        folder = compact_date(as_date(run_date))
+        path = F.concat("path", F.lit(f"/{folder}"))
+        return sites.select("site_id", F.lit(folder).alias("folder"), path.alias("path"))
+    folders = list_entries(spread(sites, "path"), keep=["tick", "site_id"]).where("is_folder")
+    return folders.select("site_id", F.col("name").alias("folder"), "path", "modified_at", "tick")
 
 
 def list_files(folders: DataFrame) -> DataFrame:
     """The files that lie directly in the folders from ``list_folders``."""
-    return _files_in(folders, _site_id(-3), _path_part(-2).alias("folder"))
+    return _files_in(folders, ["site_id", "folder"])
 
 
 def _list_sites(ticks: DataFrame, root: str) -> DataFrame:
-    top = ticks.select(F.lit(HadoopFiles(ticks.sparkSession).require(str(root))).alias("path"))
-    return list_entries(top).where(F.col("is_folder") & (_site_id(-1).cast("string") == _path_part(-1)))
+    return _list_top(ticks, root).dropna(subset="site_id")
+
+
+def _list_top(ticks: DataFrame, root: str) -> DataFrame:
+    top = ticks.withColumn("path", F.lit(HadoopFiles(ticks.sparkSession).require_reachable(str(root))))
+    return list_entries(top, keep=["tick"]).where("is_folder").withColumn("site_id", _site_id(F.col("name")))
 
 
-def _files_in(folders: DataFrame, *location: Column) -> DataFrame:
-    files = list_entries(spread(folders, "path")).where(~F.col("is_folder"))
-    return files.select(*location, _path_part(-1).alias("file_name"), "modified_at", "size_bytes", "path")
+def _files_in(folders: DataFrame, location: list[str]) -> DataFrame:
+    files = list_entries(spread(folders, "path"), keep=location).where(~F.col("is_folder"))
+    return files.select(*location, F.col("name").alias("file_name"), "modified_at", "size_bytes", "path")
 
 
 def _stored(listing: DataFrame) -> ListedFiles:
@@ -68,9 +107,11 @@ def _stored(listing: DataFrame) -> ListedFiles:
     return ListedFiles(materialize(listing, "listing"))
 
 
-def _site_id(position: int) -> Column:
-    return _path_part(position).try_cast("bigint").alias("site_id")
+def _has_runs(source: FileSource) -> bool:
+    return not source.listing().where(folder_date().isNotNull()).isEmpty()
 
 
-def _path_part(position: int) -> Column:
-    return F.split_part("path", F.lit("/"), F.lit(position))
+def _site_id(name: Column) -> Column:
+    """Only a plain integer names a site, or ``007`` and ``7`` would be one."""
+    number = name.try_cast("bigint")
+    return F.when(number.cast("string") == name, number)

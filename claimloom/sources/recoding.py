@@ -19,18 +19,16 @@ _COPY = pa.field("copy", pa.struct({"encoding": pa.string(), "size_bytes": pa.in
 
 def as_utf8(reports: Reports) -> list[FileSource]:
     """Sources that together hold the same files in UTF-8, each with the ``encoding`` that it came in."""
-    listed = reports.source.listing().drop("size_bytes", "path").columns
-    if reports.source.large_files is None:
-        return [_recode_small(reports, listed)]
+    listed = reports.source.listing().drop("size_bytes", "path", "start_byte").columns
     reports = reports.stored()
-    return [_recode_small(reports, listed), _recode_large(reports, listed)]
+    return [_recode_small(reports, listed), *([_recode_large(reports, listed)] if reports.any_split else [])]
 
 
 def _recode_small(reports: Reports, listed: list[str]) -> FileArchive:
     content = F.col("raw_content")
     files = evaluate_once(reports.read_small(), encoding=encodings.detect_encoding(content))
-    text = encodings.decode_as(content, F.col("encoding"))
-    return FileArchive(materialize(files.select(*listed, "encoding", text.cast("binary").alias("raw_content")), "utf8"))
+    recoded = evaluate_once(files, raw_content=encodings.decode_as(content, F.col("encoding")).cast("binary"))
+    return FileArchive(materialize(FileArchive(recoded.select(*listed, "encoding", content)).files, "utf8"))
 
 
 def _recode_large(reports: Reports, listed: list[str]) -> ListedFiles:

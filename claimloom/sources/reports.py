@@ -12,8 +12,10 @@ Each row carries its own header, so files of any number of layouts go through a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, cached_property, partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,14 @@ from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
 from claimloom.functions import banners, csv_text
 from claimloom.functions.columns import built_once, evaluate_once, let
 from claimloom.functions.header_names import column_names
-from claimloom.functions.records import pad
-from claimloom.sources.files import FileSource
+from claimloom.functions.records import cell_positions, pad
+from claimloom.sources.files import FileSource, Sizes, is_small
 from claimloom.sources.naming import file_identity, folder_date, has_csv_suffix, is_report_file, with_run_date
 from claimloom.sources.splits import read_ranges, split_at_records, sum_of_earlier
 from claimloom.storage.scratch import materialize
 
 # Why a file is unreadable. Of several reasons, the earliest here is given.
-FAULTS = ("empty", "encoding", "oversized_record", "open_quote", "no_header", "long_row")
+FAULTS = ("empty", "encoding", "open_quote", "no_header", "long_row")
 
 
 def is_readable() -> Column:
@@ -41,104 +43,174 @@ def is_routed() -> Column:
     return is_readable() & F.col("kind").isNotNull()
 
 
+class LargeFiles(NamedTuple):
+    manifest: DataFrame
+    # The byte ranges of their blocks.
+    blocks: DataFrame
+
+
 @dataclass(frozen=True, eq=False)
 class Reports:
     """Inspected files: their ``manifest``, and the way to their records.
 
     As long as files are only filtered, inspecting and parsing a small file is one pass over it. A job
-    that has to compare files first calls ``stored``, chooses among them, and parses only the chosen.
+    that needs the manifest first calls ``parsed`` if it goes on to use all files, or ``stored`` if it
+    chooses a few among them. Either way no file is inspected or parsed twice.
     """
 
-    manifest: DataFrame
     source: FileSource
     has_banner: bool
-    # The small files with their bytes, until the manifest is stored.
-    small_files: DataFrame | None
-    # The byte ranges of the large files, if there are any.
-    large_blocks: DataFrame | None
-    # How a file's kind follows from its bytes, if the files have kinds.
-    kind_of_content: Column | None = None
+    # The small files with their ``raw_content`` or, once parsed, their ``records``; None if they are read by address.
+    # Large files that the scan brings pass every filter, so that storing it tells whether there are any.
+    scanned: DataFrame | None
+    # Inspects the large files when that is first needed, and gives None if there are none.
+    large: Callable[[], LargeFiles | None]
+    stored_manifest: DataFrame | None = None
+
+    @cached_property
+    def manifest(self) -> DataFrame:
+        if self.stored_manifest is not None:
+            return self.stored_manifest
+        return self._with_large(self.scanned.drop("raw_content", "records"))
 
     @property
     def any_split(self) -> bool:
-        return self.large_blocks is not None
+        return self.large() is not None
 
     def where(self, wanted: Column) -> Reports:
-        return self.map_files(lambda files: files.where(wanted))
+        or_large = wanted | ~is_small(self.source.spark)
+        return self._changed(lambda files: files.where(or_large if "raw_content" in files.columns else wanted))
 
     def readable(self) -> Reports:
         return self.where(is_readable())
 
     def routed(self, kind: ReportKind | None = None) -> Reports:
-        """The files that go into a dataset, or into that of one kind."""
-        if kind is None:
-            return self.where(is_routed())
-        of_kind = self.where(is_readable() & (F.col("kind") == kind.name))
-        return replace(of_kind, source=self.source.expecting(self.kind_of_content == kind.name))
+        """The files that go into a dataset, or into that of one kind. Those of other kinds are not even checked."""
+        return self.where(F.col("kind").isNotNull() if kind is None else F.col("kind") == kind.name).readable()
 
-    def map_files(self, change: Callable[[DataFrame], DataFrame]) -> Reports:
-        """Filter files or add columns to them, each by its own row of the manifest."""
-        small_files = None if self.small_files is None else change(self.small_files)
-        return replace(self, manifest=change(self.manifest), small_files=small_files)
+    def with_columns(self, **columns: Column) -> Reports:
+        """Add columns to the files, each from its own row of the manifest."""
+        return self._changed(lambda files: files.withColumns(columns))
 
     def stored(self) -> Reports:
-        """Compute the manifest now and keep it, so that it is cheap to use many times."""
-        return self.choose(self.manifest)
+        """Compute the manifest now and keep it, so that it is cheap to use many times and to ``choose`` from."""
+        if self.scanned is None or "records" in self.scanned.columns:
+            return self
+        scanned = materialize(self.source.addressed(self.scanned), "manifest")
+        self.source.note_sizes(scanned)
+        return replace(self, scanned=None, stored_manifest=self._with_large(scanned))
+
+    def parsed(self, names: Sequence[str] | None = None) -> Reports:
+        """``stored``, with the records of the small, readable files taken in the same pass and kept too.
+
+        With ``names``, only the cells of these columns are kept; repeats can then no longer be told.
+        """
+        records = _records(self.has_banner)
+        files = evaluate_once(self.scanned.withColumn("block_no", F.lit(0)), records=F.when(is_readable(), records))
+        if names is not None:
+            files = evaluate_once(files, positions=cell_positions(names))
+            narrow = F.transform("records", lambda record: F.transform("positions", lambda at: F.get(record, at)))
+            files = files.withColumns({"records": narrow, "columns": F.lit(list(names))})
+        scanned = materialize(files.drop("raw_content", "block_no", "positions"), "records", ["kind"])
+        self.source.note_sizes(scanned)
+        return replace(self, scanned=scanned)
 
     def choose(self, manifest: DataFrame) -> Reports:
-        """The files of a manifest that was derived from this one, which is stored. Their blocks get its columns."""
-        return replace(self, manifest=materialize(manifest, "manifest"), small_files=None)
+        """The files of a manifest that was derived from this stored or parsed one. Their blocks get its columns."""
+        manifest, key = materialize(manifest, "manifest"), self.source.path_columns
+        scanned = None if self.scanned is None else self.scanned.select(*key, "records").join(manifest, key)
+        return replace(self, scanned=scanned, stored_manifest=manifest)
 
     def runs(self) -> DataFrame:
         """Every run that has a file, whatever has been filtered out since. It takes only the listing."""
-        return with_run_date(self.source.listing().select("site_id", "folder").distinct()).select(*RUN_KEY)
+        return runs_of(self.source)
 
     def blocks(self, together: Sequence[str] = ()) -> DataFrame:
         """The files' records, with quoting undone and nothing else changed. See ``FileSource`` for ``together``."""
-        return self.record_texts(together).withColumn("records", _cells_of_texts()).drop("texts")
 
-    def record_texts(self, together: Sequence[str] = (), with_header: bool = False) -> DataFrame:
-        """Blocks that have ``texts``, the exact text of each record, instead of ``records``."""
-        # Since is_split is a constant on each side, Spark drops from a plan the side that a filter excludes.
-        whole = {"block_no": 0, "n_blocks": 1, "first_row": 1, "is_split": False}
-        blocks = self.read_small(together).withColumns({name: F.lit(value) for name, value in whole.items()})
-        if self.large_blocks is not None:
-            large = read_ranges(self.source, self.large_blocks.join(self.manifest, "path"))
-            blocks = blocks.unionByName(large.withColumn("is_split", F.lit(True)), allowMissingColumns=True)
+        def with_records(blocks: DataFrame) -> DataFrame:
+            is_parsed = "records" in blocks.columns
+            return blocks if is_parsed else blocks.withColumn("records", _records(self.has_banner)).drop("raw_content")
+
+        return _stacked(map(with_records, self._contents(together)))
+
+    def record_texts(self, with_header: bool = False) -> DataFrame:
+        """Blocks that have ``texts``, the exact text of each record, instead of ``records``. Not for parsed files."""
         texts = _record_texts(self.has_banner, with_header)
-        return blocks.withColumn("texts", texts).drop("raw_content", "offset", "n_bytes")
+        return _stacked(self._contents()).withColumn("texts", texts).drop("raw_content")
 
     def read_small(self, together: Sequence[str] = ()) -> DataFrame:
-        """The manifest of the small files, with their bytes."""
-        return self.source.read_small(self.manifest, together) if self.small_files is None else self.small_files
+        """The manifest of the small files, with their bytes or their records."""
+        if self.scanned is None:
+            return self.source.read_chosen(self.manifest, together)
+        return self.scanned.where(is_small(self.source.spark))
+
+    def _contents(self, together: Sequence[str] = ()) -> list[DataFrame]:
+        # Since is_split is a constant on each side, Spark drops from a plan the side that a filter excludes.
+        whole = {"block_no": 0, "n_blocks": 1, "first_row": 1, "is_split": False}
+        sides = [self.read_small(together).withColumns({name: F.lit(value) for name, value in whole.items()})]
+        if large := self.large():
+            files = large.manifest if self.stored_manifest is None else self.stored_manifest
+            ranges = read_ranges(self.source, large.blocks.join(files, "path"))
+            sides.append(ranges.withColumn("is_split", F.lit(True)).drop("offset", "n_bytes"))
+        return sides
 
+    def _with_large(self, scanned: DataFrame) -> DataFrame:
+        small, large = scanned.where(is_small(self.source.spark)), self.large()
+        return _stacked([small, large.manifest]) if large else small
 
-def inspect_files(source: FileSource, has_banner: bool = True) -> Reports:
-    """Find every file's banner, columns and fault. Bodies are checked in full but not split into cells."""
-    small = evaluate_once(_with_heads(source.read_small(), has_banner), fault=_fault(has_banner))
-    if source.large_files is None:
-        return Reports(small.drop("raw_content"), source, has_banner, small, None)
-    large, blocks = _inspect_large_files(source, has_banner)
-    manifest = small.drop("raw_content").unionByName(large, allowMissingColumns=True)
-    return Reports(manifest, source, has_banner, small, blocks)
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> Reports:
+        def large() -> LargeFiles | None:
+            found = self.large()
+            return found and found._replace(manifest=change(found.manifest))
 
+        scanned = None if self.scanned is None else change(self.scanned)
+        if self.stored_manifest is None:
+            return replace(self, scanned=scanned, large=cache(large))
+        return replace(self, scanned=scanned, stored_manifest=change(self.stored_manifest))
 
-def _inspect_large_files(source: FileSource, has_banner: bool) -> tuple[DataFrame, DataFrame]:
-    """The manifest and the blocks of large files. Each block is checked alone, against its file's header."""
+
+def combined(stored: Sequence[Reports]) -> Reports:
+    """Stored reports on different files as one."""
+    source = type(stored[0].source)(_stacked(reports.source.files for reports in stored))
+    source.sizes = Sizes(*map(sum, zip(*(reports.source.sizes for reports in stored))))
+    found = [large for reports in stored if (large := reports.large())]
+    large = LargeFiles(*map(_stacked, zip(*found))) if found else None
+    return Reports(source, stored[0].has_banner, None, lambda: large, _stacked(reports.manifest for reports in stored))
+
+
+def runs_of(source: FileSource) -> DataFrame:
+    """Every run in which the source has a file of any name."""
+    return with_run_date(source.listing().select("site_id", "folder").distinct()).select(*RUN_KEY)
+
+
+def inspect_files(source: FileSource, has_banner: bool = True, together: Sequence[str] = ()) -> Reports:
+    """Find every file's banner, columns and fault. Bodies are checked in full but not split into cells.
+
+    ``together`` is as for ``FileSource.read_chosen``, and applies until the reports are stored.
+    """
+    scanned = evaluate_once(_with_heads(source.scan(together), has_banner), fault=_fault(has_banner))
+    return Reports(source, has_banner, scanned, cache(partial(_inspect_large_files, source, has_banner)))
+
+
+def _inspect_large_files(source: FileSource, has_banner: bool) -> LargeFiles | None:
+    """Each block is checked alone, against its file's header."""
+    if source.large_files is None:
+        return None
     blocks = split_at_records(source, has_banner)
     first_blocks = source.large_files.join(blocks.where(F.col("block_no") == 0), "path")
-    heads = _with_heads(read_ranges(source, first_blocks), has_banner)
+    heads = _with_heads(read_ranges(source, first_blocks, "n_head_bytes"), has_banner)
     heads = materialize(heads.select(*source.large_files.columns, "banner", "columns"), "large-heads")
 
-    checked = read_ranges(source, blocks.join(heads.select("path", "columns"), "path")).select(
-        *blocks.columns,
-        _fault(has_banner).alias("fault"),
+    checked = read_ranges(source, blocks.join(heads.select("path", "columns"), "path"), "n_head_bytes").select(
+        *blocks.drop("known_fault", "n_head_bytes").columns,
+        F.coalesce("known_fault", _fault(has_banner)).alias("fault"),
         F.array_size(_record_texts(has_banner, with_header=False)).alias("n_records"),
     )
     checked = materialize(checked.withColumn("first_row", sum_of_earlier(F.col("n_records")) + 1), "checked-blocks")
     gravest = F.min_by("fault", F.array_position(F.lit(list(FAULTS)), F.col("fault")))
     manifest = heads.join(checked.groupBy("path").agg(gravest.alias("fault")), "path")
-    return manifest, checked.drop("fault", "n_records")
+    return LargeFiles(materialize(manifest, "large-manifest"), checked.drop("fault", "n_records"))
 
 
 def inspect_reports(
@@ -148,6 +220,7 @@ def inspect_reports(
     reading: Callable[[Column], Column] = banners.title,
     exact: bool = False,
     any_case: bool = False,
+    together: Sequence[str] = (),
 ) -> Reports:
     """Inspect the report files of all runs, and add their ``run_date``, ``title`` and ``kind``.
 
@@ -156,9 +229,8 @@ def inspect_reports(
     """
     title = reading(F.col("banner"))
     added = {"run_date": folder_date(), "title": title, "kind": banners.kind_of(title, kinds, exact)}
-    reports = inspect_files(source.where(is_report_file(any_case)))
-    titled = reports.map_files(lambda files: files.withColumns(added).drop("banner"))
-    return replace(titled, kind_of_content=banners.kind_of(reading(_banner()), kinds, exact))
+    reports = inspect_files(source.where(is_report_file(any_case)), together=together)
+    return reports._changed(lambda files: files.withColumns(added).drop("banner"))
 
 
 def report_manifest(source: FileSource, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> DataFrame:
@@ -191,6 +263,10 @@ def skipped_files(manifest: DataFrame) -> DataFrame:
     return manifest.where(~is_routed()).select(*file_identity(manifest), reason.alias("reason"))
 
 
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
 def _with_heads(files: DataFrame, has_banner: bool) -> DataFrame:
     """The banner is a step of its own, so that a filter on titles runs before the costly steps."""
     return evaluate_once(evaluate_once(files, banner=_banner()), columns=_column_names(has_banner))
@@ -216,8 +292,7 @@ def _column_names(has_banner: bool) -> Column:
 def _fault(has_banner: bool) -> Column:
     text, columns = _text(), F.col("columns")
     return (
-        F.when(text.isNull(), "oversized_record")
-        .when(text == "", "empty")
+        F.when(text == "", "empty")
         .when(~F.is_valid_utf8(text), "encoding")
         .when(columns.isNull(), "no_header")
         .when(csv_text.records_are_sound(text, has_banner, max_cells=F.array_size(columns)), None)
@@ -233,5 +308,5 @@ def _record_texts(has_banner: bool, with_header: bool) -> Column:
 
 
 @built_once
-def _cells_of_texts() -> Column:
-    return F.transform("texts", csv_text.split_cells)
+def _records(has_banner: bool) -> Column:
+    return F.transform(_record_texts(has_banner, with_header=False), csv_text.split_cells)

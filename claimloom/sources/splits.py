@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions import csv_text
 from claimloom.functions.columns import evaluate_once, let
-from claimloom.sources.files import MAX_BLOCK_BYTES, FileSource, small_file_bytes
+from claimloom.sources.files import FileSource, small_file_bytes
 from claimloom.storage.distributed import read_bytes, with_result
 from claimloom.storage.scratch import materialize
 from claimloom.storage.tasks import TaskFiles
@@ -31,10 +31,9 @@ def even_ranges(files: DataFrame) -> DataFrame:
     return ranges.withColumn("n_bytes", F.least(step, size - F.col("offset")))
 
 
-def read_ranges(source: FileSource, ranges: DataFrame) -> DataFrame:
-    """Add ``raw_content`` to ranges of the source's large files; null to one longer than ``MAX_BLOCK_BYTES``."""
-    n_bytes = F.col("n_bytes")
-    return read_bytes(_shared_out(source, ranges), "offset", F.when(n_bytes <= MAX_BLOCK_BYTES, n_bytes))
+def read_ranges(source: FileSource, ranges: DataFrame, n_bytes: str = "n_bytes") -> DataFrame:
+    """Add ``raw_content`` to ranges of the source's large files."""
+    return read_bytes(_shared_out(source, ranges), "offset", n_bytes)
 
 
 def in_file_order() -> WindowSpec:
@@ -52,6 +51,9 @@ def split_at_records(source: FileSource, has_banner: bool) -> DataFrame:
 
     Block 0 holds the banner and the header. Every other block begins with the line end before its
     first record, so it reads like a file whose line 1 is blank.
+
+    A quote that never closes makes one record of all the rest of its file. The fault of such a block is
+    given as ``known_fault``, and its ``n_head_bytes`` reach only past line 1; other blocks' cover them whole.
     """
     content = read_ranges(source, _split_at_lines(source))
     decoded = evaluate_once(content, text=F.decode(csv_text.without_mark(F.col("raw_content")), "ISO-8859-1"))
@@ -59,6 +61,7 @@ def split_at_records(source: FileSource, has_banner: bool) -> DataFrame:
         decoded,
         if_outside=_ending(F.col("text"), has_banner),
         if_inside=_ending(F.concat(F.lit('"'), "text"), has_banner=False),
+        is_utf8=F.is_valid_utf8(F.col("raw_content").cast("string")),
     ).drop("raw_content", "text")
 
     # A piece keeps the state, flips it, or forces it whatever it was. So the state at its start is
@@ -69,18 +72,30 @@ def split_at_records(source: FileSource, has_banner: bool) -> DataFrame:
     n_forgotten = F.coalesce(F.max(F.when(forces, F.col("n_opened"))).over(earlier), F.lit(0))
     ending = F.when((F.col("n_opened") - n_forgotten) % 2 == 1, F.col("if_inside")).otherwise(F.col("if_outside"))
 
-    piece_end = F.col("offset") + F.col("n_bytes")
-    block_end = F.when(piece_end == F.col("size_bytes"), piece_end).otherwise(piece_end - ending.n_left_over)
+    piece_end, whole_file = F.col("offset") + F.col("n_bytes"), Window.partitionBy("path")
+    is_last = piece_end == F.col("size_bytes")
+    fault = F.when(F.bool_and("is_utf8").over(whole_file), "open_quote").otherwise("encoding")
+    ends = {
+        "end": F.when(is_last, piece_end).otherwise(piece_end - ending.n_left_over),
+        "known_fault": F.when(is_last & ending.is_open & ending.n_left_over.isNull(), fault),
+        "n_first_bytes": F.min_by("n_bytes", "offset").over(whole_file),
+    }
     block_start = F.lag("end", default=0).over(in_file_order())
+    n_bytes = F.col("end") - block_start
     blocks = (
-        pieces.withColumn("end", block_end)
+        pieces.withColumns(ends)
         .where(F.col("end").isNotNull())
         .select(
             "path",
             (F.row_number().over(in_file_order()) - 1).alias("block_no"),
-            F.count("*").over(Window.partitionBy("path")).cast("int").alias("n_blocks"),
+            F.count("*").over(whole_file).cast("int").alias("n_blocks"),
             block_start.alias("start"),
-            (F.col("end") - block_start).alias("n_bytes"),
+            n_bytes.alias("n_bytes"),
+            "known_fault",
+            F.when(F.col("known_fault").isNull(), n_bytes)
+            .when(block_start == 0, F.col("n_first_bytes"))
+            .otherwise(0)
+            .alias("n_head_bytes"),
         )
     )
     return materialize(blocks.withColumnRenamed("start", "offset"), "blocks")

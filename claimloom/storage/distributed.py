@@ -7,35 +7,41 @@ outputs allow none of that. Only paths and uninterpreted bytes pass through Pyth
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, chain
+from itertools import accumulate, batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from claimloom.storage.tasks import TaskFiles
-
-# Remote storage is slow to answer but answers many calls at once, so a task keeps this many in flight.
-CONCURRENT_CALLS = 16
+from claimloom.storage.hadoop import HadoopFiles
+from claimloom.storage.tasks import CONCURRENT_CALLS, TaskFiles
 
 _ENTRIES_PER_BATCH = 10_000
-_ENTRY = pa.schema(
-    {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+_ENTRY = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("name", StringType()),
+        StructField("is_folder", BooleanType()),
+        StructField("size_bytes", LongType()),
+        StructField("modified_at", TimestampNTZType()),
+    ]
 )
 
 
 def with_result(
     rows: DataFrame, result: pa.Field, operation: Callable, *arguments: Column | str, keep: Sequence[str] | None = None
 ) -> DataFrame:
-    """Call an operation of ``TaskFiles`` with each row's ``arguments``; adds its ``result`` to the columns kept."""
+    """Call ``operation`` with a ``TaskFiles`` and each row's ``arguments``; adds its ``result`` to the columns kept."""
     kept = list(rows.columns if keep is None else keep)
+    settings = HadoopFiles(rows.sparkSession).settings()
 
     def call_for_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFiles()
+        files = TaskFiles(settings)
         with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, CONCURRENT_CALLS):
@@ -54,24 +60,58 @@ def after_calling(rows: DataFrame, operation: Callable, *arguments: Column | str
 
 
 def for_each(rows: DataFrame, operation: Callable, *arguments: Column | str) -> None:
-    """Call an operation of ``TaskFiles`` with each row's ``arguments``, now."""
+    """Call ``operation`` with a ``TaskFiles`` and each row's ``arguments``, now."""
     after_calling(rows, operation, *arguments, keep=()).write.format("noop").mode("append").save()
 
 
-def list_entries(folders: DataFrame) -> DataFrame:
-    """For each ``path`` of a folder, its entries: ``path``, ``is_folder``, ``size_bytes`` and ``modified_at``."""
+def list_entries(folders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The entries of the folder at each ``path``, after that row's columns ``keep``.
+
+    An entry has ``path``, ``name``, ``is_folder``, ``size_bytes`` and ``modified_at``.
+    """
+    settings = HadoopFiles(folders.sparkSession).settings()
+    schema = StructType([*folders.select(*keep).schema, *_ENTRY])
+    arrow_schema = to_arrow_schema(schema)
 
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFiles()
-        paths = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+        files = TaskFiles(settings)
+
+        def entries_of(folder: dict) -> list[dict]:
+            return [folder | entry for entry in files.entries(folder["path"])]
+
+        given = chain.from_iterable(batch.to_pylist() for batch in batches)
         with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
-            listings = chain.from_iterable(pool.map(files.entries, some) for some in batched(paths, CONCURRENT_CALLS))
+            listings = chain.from_iterable(pool.map(entries_of, some) for some in batched(given, CONCURRENT_CALLS))
             for entries in batched(chain.from_iterable(listings), _ENTRIES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(entries), _ENTRY)
+                yield pa.RecordBatch.from_pylist(list(entries), arrow_schema)
 
-    return folders.select("path").mapInArrow(list_each, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
+    return folders.select(*keep, "path").mapInArrow(list_each, schema)
 
 
 def read_bytes(rows: DataFrame, offset: Column | str, n_bytes: Column | str) -> DataFrame:
-    """Add ``raw_content``, the given bytes of the file at each ``path``; null where ``n_bytes`` is."""
+    """Add ``raw_content``, the given bytes of the file at each ``path``."""
     return with_result(rows, pa.field("raw_content", pa.binary()), TaskFiles.read, "path", offset, n_bytes)
+
+
+def put_bytes(rows: DataFrame, folder: str, max_shared_bytes: int) -> DataFrame:
+    """Replace each row's ``raw_content`` by the ``path`` and ``start_byte`` of a copy in ``folder``.
+
+    The rows of a batch share one file, except that longer contents than ``max_shared_bytes`` get their own.
+    """
+    settings = HadoopFiles(rows.sparkSession).settings()
+
+    def put_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles(settings)
+        for batch in batches:
+            contents = [content or b"" for content in batch["raw_content"].to_pylist()]
+            shared = [row for row, content in enumerate(contents) if len(content) <= max_shared_bytes]
+            alone = [[row] for row, content in enumerate(contents) if len(content) > max_shared_bytes]
+            for group in filter(None, (shared, *alone)):
+                path = f"{folder}/{uuid.uuid4().hex}"
+                files.write(path, b"".join(contents[row] for row in group))
+                starts = list(accumulate((len(contents[row]) for row in group[:-1]), initial=0))
+                described = batch.drop_columns("raw_content").take(group)
+                yield described.append_column("path", [path] * len(group)).append_column("start_byte", starts)
+
+    address = StructType.fromDDL("path string, start_byte bigint")
+    return rows.mapInArrow(put_each, StructType([*rows.drop("raw_content").schema, *address]))

@@ -6,25 +6,52 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from claimloom.storage.stores import SETTING_NAMES, UnusableStoreError
+from claimloom.storage.tasks import TaskFiles
+
 
 def literal_path(path: str) -> str:
     """The path with wildcard characters escaped, for Spark's readers, which treat paths as patterns."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+@contextmanager
+def mounted(spark: SparkSession, **folders: str) -> Iterator[str]:
+    """The URI of a new ``viewfs`` store that has these qualified folders under their names, while the block lasts."""
+    table = f"store-{uuid.uuid4().hex}"
+    links = {f"fs.viewfs.mounttable.{table}.link./{name}": quote(path, safe=":/@") for name, path in folders.items()}
+    for setting, path in links.items():
+        spark.conf.set(setting, path)
+    try:
+        yield f"viewfs://{table}"
+    finally:
+        for setting in links:
+            spark.conf.unset(setting)
+
+
 class HadoopFiles:
     """The few operations that jobs need on their own folders. Work per data file belongs in tasks."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._configuration = spark._jsc.hadoopConfiguration()
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
         location = self._path_class(path)
-        return location.getFileSystem(self._configuration), location
+        try:
+            return location.getFileSystem(self._configuration), location
+        except Py4JJavaError as error:
+            raise UnusableStoreError(f"the session cannot open {path}: {error.java_exception.getMessage()}") from None
+
+    def settings(self) -> dict[str, str]:
+        """The session's mount tables, endpoints and credentials, with which tasks reach the same stores."""
+        found = self._configuration.getValByRegex(SETTING_NAMES)
+        return {name: found.get(name) for name in found.keySet().toArray()}
 
     def qualify(self, path: str) -> str:
         """The absolute path with its scheme, which means the same place on every machine."""
@@ -41,6 +68,17 @@ class HadoopFiles:
             raise FileNotFoundError(f"{path} does not exist")
         return self.qualify(path)
 
+    def require_reachable(self, path: str) -> str:
+        """``require`` for a folder that tasks will open themselves, outside Spark's readers and writers."""
+        qualified = self.require(path).rstrip("/")
+        try:
+            is_seen = TaskFiles(self.settings()).exists(qualified)
+        except OSError as error:
+            raise UnusableStoreError(f"tasks cannot open {path}: {error}") from error
+        if not is_seen:
+            raise UnusableStoreError(f"tasks do not see {path}")
+        return qualified
+
     def make_folder(self, path: str) -> None:
         filesystem, location = self._resolve(path)
         if not filesystem.mkdirs(location):
@@ -50,6 +88,28 @@ class HadoopFiles:
         filesystem, location = self._resolve(path)
         filesystem.create(location, True).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file, which appears only when it is complete."""
+        folder, _, name = path.rpartition("/")
+        filesystem, partial = self._resolve(f"{folder}/.{name}.{uuid.uuid4().hex}")
+        stream = filesystem.create(partial, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+        self.move(partial.toString(), path)
+
+    def read_whole(self, path: str) -> bytes | None:
+        """All bytes of a small file; nothing if there is no such file."""
+        filesystem, location = self._resolve(path)
+        if not filesystem.exists(location):
+            return None
+        stream = filesystem.open(location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move(self, source: str, destination: str) -> None:
         """Rename to a path that is still free, creating its parent folders."""
         filesystem, location = self._resolve(destination)

@@ -10,131 +10,102 @@ import codecs
 import os
 import posixpath
 import re
-import sys
 import uuid
-import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
-from itertools import chain, starmap
-from typing import Protocol
+from itertools import chain
 
-from pyarrow import NativeFile, RecordBatch, parquet
-from pyarrow import fs as arrow_fs
-from pyspark import cloudpickle
+from pyarrow import NativeFile
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
-# Tasks carry this module with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from claimloom.storage.stores import Settings, behind_mounts, connect, split_uri
+
+# Remote storage is slow to answer but answers many calls at once, so a task keeps this many in flight.
+CONCURRENT_CALLS = 16
+STAGING_PREFIX = "_staging"
 
 _COPY_BYTES = 8 << 20
 _SEARCH_BYTES = 16 << 10
-_ARROW_SCHEMES = {"s3a": "s3"}
 _RENAMES_FOLDERS = ("local", "hdfs")
 # The name of a file that is being written. A task that is killed leaves one behind.
 _PARTIAL_NAME = re.compile(r"\.[0-9a-f]{32}\.partial")
-
-
-class Movable(Protocol):
-    def exists(self, path: str) -> bool: ...
-
-    def move(self, source: str, destination: str) -> None: ...
-
-
-def swap_in(files: Movable, staged: str, live: str, retired: str) -> None:
-    """Put a staged file or folder in the live one's place. That is kept as ``retired``, or put back on failure."""
-    if not files.exists(staged):
-        if files.exists(live):
-            return
-        raise FileNotFoundError(f"neither {staged} nor {live} exists")
-    if files.exists(live):
-        files.move(live, retired)
-    try:
-        files.move(staged, live)
-    except BaseException:
-        if files.exists(retired) and not files.exists(live):
-            files.move(retired, live)
-        raise
+_STAGING_NAME = re.compile(rf"{STAGING_PREFIX}-[0-9a-f]{{32}}-[0-9a-f]{{64}}")
 
 
 class TaskFiles:
-    """One task's connections to the file systems that its paths name."""
+    """One task's connections to the stores that its paths name, made with the session's ``settings``."""
 
-    def __init__(self) -> None:
-        self._connections = {("file", ""): (arrow_fs.LocalFileSystem(), "")}
+    def __init__(self, settings: Settings | None = None) -> None:
+        self._settings = settings or {}
+        self._connections = {("file", ""): connect("file", "", self._settings)}
 
     def exists(self, path: str) -> bool:
         filesystem, location = self._resolve(path)
-        return filesystem.get_file_info(location).type != arrow_fs.FileType.NotFound
+        return filesystem.get_file_info(location).type != FileType.NotFound
 
     def entries(self, folder: str) -> list[dict]:
         """What lies directly in a folder, with modification times in UTC; nothing if there is no such folder."""
         filesystem, location = self._resolve(folder)
         try:
-            found = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True))
+            found = filesystem.get_file_info(FileSelector(location, allow_not_found=True))
         except NotADirectoryError:
             return []
         return [
             {
                 "path": f"{folder}/{info.base_name}",
+                "name": info.base_name,
                 "is_folder": not info.is_file,
                 "size_bytes": info.size,
                 "modified_at": (info.mtime_ns or 0) // 1000,
             }
             for info in found
-            if info.type != arrow_fs.FileType.NotFound and not _PARTIAL_NAME.fullmatch(info.base_name)
+            if info.type != FileType.NotFound and not _PARTIAL_NAME.fullmatch(info.base_name)
         ]
 
-    def read(self, path: str, offset: int, n_bytes: int | None) -> bytes | None:
-        """Exactly these bytes of a file; nothing is read without a length."""
-        if n_bytes is None:
-            return None
+    def read(self, path: str, offset: int, n_bytes: int) -> bytes:
+        """Exactly these bytes of a file."""
         with self._open(path) as file:
             content = file.read_at(n_bytes, offset)
         if len(content) != n_bytes:
             raise OSError(f"{path} shrank after it was listed")
         return content
 
+    def read_whole(self, path: str) -> bytes | None:
+        """All bytes of a file of bounded size; nothing if there is no such file."""
+        try:
+            with self._open(path) as file:
+                return file.read()
+        except (FileNotFoundError, NotADirectoryError):
+            return None
+
     def find_line_end(self, path: str, offset: int, n_bytes: int) -> int | None:
-        """The offset of the first CR or LF among these bytes of a file, which is read no further."""
-        for start in range(offset, offset + n_bytes, _SEARCH_BYTES):
-            found = re.search(rb"[\r\n]", self.read(path, start, min(_SEARCH_BYTES, offset + n_bytes - start)))
+        """The offset of the first CR or LF among these bytes of a file, which is read little further."""
+        start, end = offset, offset + n_bytes
+        while start < end:
+            step = min(max(start - offset, _SEARCH_BYTES), _COPY_BYTES, end - start)
+            found = re.search(rb"[\r\n]", self.read(path, start, step))
             if found:
                 return start + found.start()
+            start += step
         return None
 
-    def read_first_line(self, path: str, size_bytes: int, max_bytes: int) -> bytes | None:
-        """Line 1 with its end; nothing if it is longer than ``max_bytes``."""
-        end = self.find_line_end(path, 0, min(size_bytes, max_bytes))
-        n_bytes = size_bytes if end is None else end + 1
-        return self.read(path, 0, n_bytes if n_bytes <= max_bytes else None)
+    def read_first_line(self, path: str, offset: int, size_bytes: int) -> bytes:
+        """Line 1, with its end, of the file of this size that begins at ``offset``."""
+        end = self.find_line_end(path, offset, size_bytes)
+        return self.read(path, offset, size_bytes if end is None else end + 1 - offset)
 
     def write(self, path: str, content: bytes, modified_micros: int | None = None) -> None:
         """Replace a file. Only a mounted file system lets its modification time be set."""
         self._replace(path, [content])
-        if modified_micros is not None and path.startswith("file:"):
+        if modified_micros is not None and behind_mounts(path, self._settings).startswith("file:"):
             os.utime(self._resolve(path)[1], ns=(modified_micros * 1000,) * 2)
 
     def join_parts(self, folder: str, destination: str, header: str = "") -> None:
         """Replace a file by ``header`` and then the bytes of the folder's part files, in name order."""
-        parts = chain.from_iterable(map(self._chunks, self._part_files(folder)))
+        parts = chain.from_iterable(map(self._chunks, self.part_files(folder)))
         self._replace(destination, chain([header.encode()], parts))
 
-    def copy_parts(self, folder: str, destination: str) -> None:
-        """Copy a folder's part files into another, and read each copy back to compare it."""
-        for part in self._part_files(folder):
-            self._copy_checked([(part, 0)], f"{destination}/{posixpath.basename(part)}")
-
-    def merge_parts(self, folder: str, destination: str) -> None:
-        """Copy a CSV or Parquet dataset into a single file, and read that back to check it."""
-        first, *others = self._part_files(folder)
-        if not others:
-            self._copy_checked([(first, 0)], destination)
-        elif first.endswith(".parquet"):
-            self._merge_parquet([first, *others], destination)
-        else:
-            header = re.match(rb'(?:"[^"]*"|[^"\n])*\n', next(self._chunks(first)))[0]
-            self._copy_checked([(first, 0), *((part, len(header)) for part in others)], destination)
-
     def recode(self, path: str, destination: str) -> dict:
         """Copy a file that is not UTF-8 into UTF-8: from UTF-16 if it is marked so and valid, else from Latin-1."""
 
@@ -150,37 +121,36 @@ class TaskFiles:
                 return copy_from("latin-1", 0)
         return copy_from("latin-1", len(codecs.BOM_UTF8) if head.startswith(codecs.BOM_UTF8) else 0)
 
-    def swap_in(self, staged: str, live: str, retired: str) -> None:
-        """``swap_in`` for any storage. Object stores cannot rename a folder, so there it goes file by file."""
-        filesystem, location = self._resolve(live)
-        parts = [] if filesystem.type_name in _RENAMES_FOLDERS else self._part_files(staged)
-        if not parts:
-            swap_in(self, staged, live, retired)
-            return
-        new_parts = {posixpath.basename(part): part for part in parts}
-        filesystem.create_dir(location)
-        for name, part in new_parts.items():
-            filesystem.copy_file(self._resolve(part)[1], f"{location}/{name}")
-        for name in set(map(posixpath.basename, self._part_files(live))) - new_parts.keys():
-            self.move(f"{live}/{name}", f"{retired}/{name}")
+    def part_files(self, folder: str) -> list[str]:
+        """The files of a dataset in name order, without its markers."""
+        return sorted(entry["path"] for entry in self.entries(folder) if not entry["name"].startswith((".", "_")))
 
     def move(self, source: str, destination: str) -> None:
-        """Rename a file or folder, creating its parents."""
+        """Rename a file or folder, creating its parents. An object store moves a folder file by file."""
         filesystem, location = self._resolve(destination)
-        filesystem.create_dir(posixpath.dirname(location))
-        filesystem.move(self._resolve(source)[1], location)
+        origin = self._resolve(source)[1]
+        if filesystem.type_name in _RENAMES_FOLDERS or filesystem.get_file_info(origin).type != FileType.Directory:
+            filesystem.create_dir(posixpath.dirname(location))
+            filesystem.move(origin, location)
+            return
+        names = [entry["name"] for entry in self.entries(source)]
+        with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
+            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{destination}/{name}"), names))
+
+    def discard_staging(self, folder: str) -> None:
+        """Remove a staging folder that this run made up a name for. No other path is accepted."""
+        if not _STAGING_NAME.fullmatch(posixpath.basename(folder)):
+            raise ValueError(f"{folder} is no staging folder")
+        filesystem, location = self._resolve(folder)
+        if self.exists(folder):
+            filesystem.delete_dir(location)
 
-    def _resolve(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
-        scheme, authority, rest = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", path).groups("")
+    def _resolve(self, path: str) -> tuple[FileSystem, str]:
+        scheme, authority, rest = split_uri(behind_mounts(path, self._settings))
         if (scheme, authority) not in self._connections:
-            root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-            self._connections[scheme, authority] = arrow_fs.FileSystem.from_uri(root)
+            self._connections[scheme, authority] = connect(scheme, authority, self._settings)
         filesystem, base = self._connections[scheme, authority]
-        return filesystem, base.rstrip("/") + rest
-
-    def _part_files(self, folder: str) -> list[str]:
-        paths = (entry["path"] for entry in self.entries(folder))
-        return sorted(path for path in paths if not posixpath.basename(path).startswith((".", "_")))
+        return filesystem, base + rest
 
     def _open(self, path: str) -> NativeFile:
         filesystem, location = self._resolve(path)
@@ -192,31 +162,6 @@ class TaskFiles:
             while chunk := file.read(min(_COPY_BYTES, file.size() - file.tell())):
                 yield chunk
 
-    def _copy_checked(self, sources: list[tuple[str, int]], destination: str) -> None:
-        """Join the files, each from its offset on."""
-        sent = 0
-        with self._replacing(destination) as stream:
-            for chunk in chain.from_iterable(starmap(self._chunks, sources)):
-                stream.write(chunk)
-                sent = zlib.crc32(chunk, sent)
-        if reduce(lambda checksum, chunk: zlib.crc32(chunk, checksum), self._chunks(destination), 0) != sent:
-            raise OSError(f"{destination} does not read back as it was written")
-
-    def _merge_parquet(self, parts: list[str], destination: str) -> None:
-        def batches(path: str) -> Iterator[RecordBatch]:
-            with self._open(path) as file:
-                yield from parquet.ParquetFile(file, page_checksum_verification=True).iter_batches()
-
-        with self._open(parts[0]) as file:
-            schema, n_rows = parquet.read_schema(file), 0
-        with self._replacing(destination) as stream:
-            with parquet.ParquetWriter(stream, schema, write_page_checksum=True) as writer:
-                for batch in chain.from_iterable(map(batches, parts)):
-                    writer.write_batch(batch)
-                    n_rows += batch.num_rows
-        if sum(batch.num_rows for batch in batches(destination)) != n_rows:
-            raise OSError(f"{destination} does not read back as it was written")
-
     def _replace(self, path: str, chunks: Iterable[bytes]) -> int:
         with self._replacing(path) as stream:
             return sum(map(stream.write, chunks))

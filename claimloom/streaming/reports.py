@@ -6,24 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimloom.config import DEFAULT_KINDS, RUN_KEY, ReportKind
 from claimloom.jobs.distribute import publish_site_datasets
 from claimloom.operators.clean import cleaned_rows
 from claimloom.operators.skew import spread_join
-from claimloom.operators.union import Layout, union_names_by_kind
+from claimloom.operators.union import Layout, union_names_by_kind, with_standard_names
 from claimloom.session import run_together
+from claimloom.sinks.owned import open_target
 from claimloom.sinks.retry import RetryPolicy
-from claimloom.sinks.steps import KeyedTable
+from claimloom.sinks.steps import GrowingTable, KeyedTable
+from claimloom.sources.files import FileArchive, ListedFiles, small_file_bytes
 from claimloom.sources.naming import is_report_file
 from claimloom.sources.reports import inspect_reports, skipped_files
+from claimloom.storage.distributed import put_bytes
 from claimloom.storage.scratch import materialize
 from claimloom.streaming.base import StreamJob
-from claimloom.streaming.sources import as_files, files_of_batch
+from claimloom.streaming.sources import files_of_batch
 
 _FILE_SCHEMA = "site_id bigint, run_date date, file_name string"
-_ROUTED_SCHEMA = f"{_FILE_SCHEMA}, folder string, kind string"
+_ROUTED_SCHEMA = f"{_FILE_SCHEMA}, folder string, kind string, path string, size_bytes bigint"
 
 
 class ReportFileStream(StreamJob):
@@ -35,6 +37,8 @@ class ReportFileStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, kinds: Sequence[ReportKind] = DEFAULT_KINDS) -> None:
         super().__init__(spark, output)
         self.kinds = kinds
+        self._datasets = {kind: GrowingTable(self.table(kind.dataset), _FILE_SCHEMA) for kind in kinds}
+        self._skipped = GrowingTable(self.table("skipped_files"), f"{_FILE_SCHEMA}, reason string")
 
     def transform(self, files: DataFrame) -> DataFrame:
         return files.where(is_report_file())
@@ -43,28 +47,24 @@ class ReportFileStream(StreamJob):
         source = files_of_batch(self.spark, batch)
         if source.listing().isEmpty():
             return
-        reports = inspect_reports(source, self.kinds).stored()
-        self.table("skipped_files").write(batch_id, skipped_files(reports.manifest))
+        reports = inspect_reports(source, self.kinds).parsed()
         names = union_names_by_kind(reports.routed().manifest)
 
-        def add(kind: ReportKind) -> None:
-            layout = Layout.of(self._schema(kind, before=batch_id)).extended(names[kind.name])
-            self.table(kind.dataset).write(batch_id, cleaned_rows(reports.routed(kind), layout))
+        def add(kind: ReportKind | None) -> None:
+            if kind is None:
+                self._skipped.add(batch_id, skipped_files(reports.manifest).drop("file_id"))
+            elif kind.name in names:
+                layout = Layout.of(self._datasets[kind].schema(before=batch_id)).extended(names[kind.name])
+                self._datasets[kind].add(batch_id, cleaned_rows(reports.routed(kind), layout))
 
-        run_together(self.spark, add, [kind for kind in self.kinds if kind.name in names])
+        run_together(self.spark, add, [*self.kinds, None])
 
     def dataset(self, kind: ReportKind) -> DataFrame:
         """All rows of a kind so far, in all columns seen so far."""
-        return self.table(kind.dataset).read(self._schema(kind))
+        return with_standard_names(self._datasets[kind].read())
 
     def skipped_files(self) -> DataFrame:
-        return self.table("skipped_files").read(f"{_FILE_SCHEMA}, reason string")
-
-    def _schema(self, kind: ReportKind, before: int | None = None) -> StructType:
-        """Each step has all columns of the one before it, so the last step's schema fits them all."""
-        table = self.table(kind.dataset)
-        steps = [step for step in table.finished() if before is None or step < before]
-        return table.schema_of(steps[-1]) if steps else StructType.fromDDL(_FILE_SCHEMA)
+        return self._skipped.read()
 
 
 class LatestDatasetStream(StreamJob):
@@ -72,6 +72,7 @@ class LatestDatasetStream(StreamJob):
 
     A file of a newer run replaces its dataset, one of the same run adds to it, and an older one is
     never parsed. A changed dataset is rebuilt from all files of its run, so a repeated batch adds nothing twice.
+    Of a watched folder's files only the paths are kept. Files that arrive as bytes have none, so these are stored.
     """
 
     def __init__(
@@ -83,10 +84,10 @@ class LatestDatasetStream(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.kinds, self.retry = kinds, retry
-        self._arrivals, self._routed = self.table("arrivals"), self.table("routed_files")
+        self._routed = GrowingTable(self.table("routed_files"), _ROUTED_SCHEMA)
         self._published = KeyedTable(
             self.table("published"),
-            "site_id bigint, run_date date, kind string, n_files bigint, n_rows bigint, since_step bigint",
+            "site_id bigint, run_date date, kind string, n_files bigint, n_rows bigint",
             ["site_id", "kind"],
         )
 
@@ -97,41 +98,32 @@ class LatestDatasetStream(StreamJob):
         source = files_of_batch(self.spark, batch)
         if source.listing().isEmpty():
             return
-        routed = inspect_reports(source, self.kinds).routed().manifest
-        steps = {self._arrivals: source.files, self._routed: routed.select(*RUN_KEY, "file_name", "folder", "kind")}
-        run_together(self.spark, lambda table: table.write(batch_id, steps[table]), steps)
-
-        due = self._datasets_due(batch_id)
-        since_step = due.agg(F.min("since_step")).first()[0]
-        if since_step is None:
+        output = open_target(self.spark, self.output)
+        if isinstance(source, FileArchive):
+            kept = put_bytes(source.files, f"{output}/arrivals", small_file_bytes(self.spark))
+            source = ListedFiles(materialize(kept, "arrivals"))
+        routed = inspect_reports(source, self.kinds).routed().manifest.select(*source.files.columns, "run_date", "kind")
+        arrived = materialize(routed, "routed")
+        self._routed.add(batch_id, arrived)
+
+        due = self._datasets_due(arrived, batch_id)
+        days = due.agg(F.collect_set("run_date")).first()[0]
+        if not days:
             return
-        recent = [step for step in self._routed.finished() if since_step <= step <= batch_id]
-        files = spread_join(self._routed.read(_ROUTED_SCHEMA, recent), due, [*RUN_KEY, "kind"], ["file_name"])
-        arrivals = as_files(self._arrivals.read(source.files.schema, recent))
-        reports = inspect_reports(arrivals.only(materialize(files, "files-due")), self.kinds).stored()
-        receipts = publish_site_datasets(reports, self.output, self.kinds, self.retry)
-        self._published.upsert(batch_id, due.join(receipts, ["site_id", "kind"]))
+        of_those_days = self._routed.read().where(F.col("run_date").isin(days))
+        files = materialize(spread_join(of_those_days, due, [*RUN_KEY, "kind"], ["file_name"]), "files-due")
+        reports = inspect_reports(ListedFiles(files.drop("run_date", "kind")), self.kinds).stored()
+        receipts = publish_site_datasets(reports, output, self.kinds, self.retry)
+        counts = files.groupBy(*RUN_KEY, "kind").agg(F.count("*").alias("n_files"))
+        self._published.upsert(batch_id, counts.join(receipts, ["site_id", "kind"]))
 
     def published(self) -> DataFrame:
         """Per site and kind, the published run with its files and its verified rows."""
-        return self._published.read().drop("since_step")
-
-    def _datasets_due(self, batch_id: int) -> DataFrame:
-        """The datasets that this batch changes: their run, its files so far, and the first step that holds one."""
-        arrived = (
-            self._routed.read(_ROUTED_SCHEMA, [batch_id])
-            .groupBy(*RUN_KEY, "kind")
-            .count()
-            .groupBy("site_id", "kind")
-            .agg(F.max("run_date").alias("arrived_run"), F.max_by("count", "run_date").alias("n_arrived"))
-        )
-        run, published_run = F.col("arrived_run"), F.col("run_date")
-        compared = arrived.join(self._published.read(before=batch_id), ["site_id", "kind"], "left")
-        due = compared.where(published_run.isNull() | (run >= published_run)).select(
-            "site_id",
-            run.alias("run_date"),
-            "kind",
-            (F.col("n_arrived") + F.when(run == published_run, F.col("n_files")).otherwise(0)).alias("n_files"),
-            F.when(run == published_run, F.col("since_step")).otherwise(batch_id).alias("since_step"),
-        )
-        return materialize(due, "datasets-due")
+        return self._published.read()
+
+    def _datasets_due(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The site, kind and run of each dataset that this batch changes."""
+        newest = arrived.groupBy("site_id", "kind").agg(F.max("run_date").alias("run_date"))
+        published = self._published.read(before=batch_id).select("site_id", "kind", F.col("run_date").alias("current"))
+        is_due = F.col("current").isNull() | (F.col("run_date") >= F.col("current"))
+        return materialize(newest.join(published, ["site_id", "kind"], "left").where(is_due).drop("current"), "due")

@@ -5,36 +5,60 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import evaluate_once
 from claimloom.functions.values import utc_now
+from claimloom.operators.polls import DOWNLOAD_TIMEOUT_SECONDS
+from claimloom.session import spread
 from claimloom.sinks.formats import read_dataset, write_parquet
 from claimloom.sources.files import FileArchive, FileSource, ListedFiles
 from claimloom.sources.landing import list_files, list_folders
-from claimloom.sources.naming import is_report_file
+from claimloom.sources.naming import folder_date, is_report_file
 from claimloom.storage.hadoop import literal_path
 from claimloom.storage.scratch import new_folder
 
+SWEEP_TRIGGERS = 120
+# A folder's time may be rounded, and the store's clock may differ from the cluster's.
+CLOCK_SLACK_SECONDS = 10
+# Where folders have no times, as in object stores, runs up to this many days old count as changing.
+RECENT_DAYS = 2
 
-def watch_folder(spark: SparkSession, landing: str, quiet_seconds: int = 0) -> DataFrame:
+
+def watch_folder(
+    spark: SparkSession, landing: str, quiet_seconds: int = 0, sweep_triggers: int = SWEEP_TRIGGERS
+) -> DataFrame:
     """A stream with one row for each CSV file of a run, when it is first seen in the landing folder.
 
     Spark's file source would miss empty files and names that start with ``_``, and it remembers all
-    paths in one process. Here tasks list the folder once per micro-batch and the state store
-    remembers. If files are written in place rather than renamed when done, set ``quiet_seconds``:
+    paths in one process. Here tasks list and the state store remembers. A micro-batch looks into a run's
+    folder only if that is new or has changed. Besides, each has its turn once in ``sweep_triggers``
+    micro-batches, so a late file counts even if its folder's time does not show it.
+
+    If files are written in place rather than renamed when done, set ``quiet_seconds``:
     a file is then taken only once it has not changed for that long.
     """
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    files = list_files(list_folders(ticks, landing)).where(is_report_file(any_case=True))
+    runs = list_folders(ticks.select(F.col("value").alias("tick")), landing).where(folder_date().isNotNull())
+
+    unsettled_seconds = CLOCK_SLACK_SECONDS + (quiet_seconds and quiet_seconds + DOWNLOAD_TIMEOUT_SECONDS)
+    is_recent = F.when(F.year("modified_at") > 1970, F.col("modified_at") > _ago(unsettled_seconds)).otherwise(
+        folder_date() >= F.date_sub(F.current_date(), RECENT_DAYS)
+    )
+    has_turn = F.pmod(F.hash("path") + F.col("tick"), F.lit(sweep_triggers)) == 0
+    # Both branches read this one shuffle, so the sites are listed once.
+    folders = evaluate_once(spread(runs, "path"), is_due=is_recent | has_turn).drop("tick")
+    changed = folders.where("NOT is_due").dropDuplicates(["path", "modified_at"])
+
+    files = list_files(folders.where("is_due").union(changed)).where(is_report_file(any_case=True))
     if quiet_seconds:
-        files = files.where(F.col("modified_at") <= utc_now() - F.make_dt_interval(secs=F.lit(quiet_seconds)))
+        files = files.where(F.col("modified_at") <= _ago(quiet_seconds))
     return files.dropDuplicates(["path"])
 
 
-def as_files(rows: DataFrame) -> FileSource:
-    """Rows about files as a source, whether they carry the bytes or, like those of ``watch_folder``, a path."""
-    return FileArchive(rows) if "raw_content" in rows.columns else ListedFiles(rows)
+def _ago(seconds: int) -> Column:
+    return utc_now() - F.make_dt_interval(secs=F.lit(seconds))
 
 
 def files_of_batch(spark: SparkSession, batch: DataFrame) -> FileSource:

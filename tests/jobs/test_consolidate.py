@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from claimloom.config import CLAIMS, DENIALS, SUBMISSIONS, ReportKind
 from claimloom.jobs.consolidate import MissingKindsError, consolidate_one_day, consolidate_reports
+from claimloom.jobs.run_folders import consolidate_run_folders
+from claimloom.operators.union import union_names
 from claimloom.sinks.snapshots import scan_run
 from claimloom.sources.files import ListedFiles
 from claimloom.sources.landing import open_files
+from claimloom.sources.reports import inspect_reports
+from claimloom.storage.commits import PENDING_FOLDER, RETIRED_FOLDER
 from tests.support.compare import assert_rows
 from tests.support.landing import JAN_2, JAN_3, as_folder, claims_file, denials_file, full_run, stored_files
 
@@ -35,7 +40,7 @@ def test_a_mixed_folder_becomes_three_datasets(spark, tmp_path, any_file_size):
     assert_rows(result.datasets[SUBMISSIONS], [(2, JAN_3, "5")])
     assert_rows(result.skipped_files, [(1, JAN_2, "s.csv", "open_quote"), (1, JAN_2, "aging.csv", "unknown_title")])
     assert_rows(result.missing_kinds, [(1, JAN_2, "submissions")])
-    published = {path.name for path in (output / "published").iterdir()}
+    published = {path.name for path in (output / "published").iterdir()} - {PENDING_FOLDER, RETIRED_FOLDER}
     assert published == {"full_data_claims.parquet", "denials_report.csv", "claim_submission_date.csv"}
     assert scan_run(spark, f"{output}/snapshots/full_data_claims", JAN_2).count() == 3
 
@@ -73,3 +78,68 @@ def test_one_day_opens_no_file_of_another(spark, tmp_path):
 def test_a_run_date_that_is_no_date_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="not a date"):
         consolidate_one_day(spark, str(tmp_path), str(tmp_path), "02302026")
+
+
+def test_stored_names_do_not_depend_on_the_order_of_the_files(spark, tmp_path):
+    for first, second in ("ab", "ba"):
+        files = {
+            f"1/01022026/{first}.csv": denials_file("Reason,x", "odd,1"),
+            f"1/01022026/{second}.csv": denials_file("reason,X", "usual,2"),
+        }
+        result = consolidate_reports(spark, as_folder(tmp_path / first, files), str(tmp_path / f"out {first}"))
+        stored = result.datasets[DENIALS].select("reason", "Reason (2)", "X", "x (2)")
+        assert_rows(stored, [("usual", None, "2", None), (None, "odd", None, "1")])
+
+
+def test_a_redone_day_that_lost_a_kind_loses_its_snapshot(spark, tmp_path):
+    for name, files in (("full", full_run("1/01022026", "1")), ("poor", {"1/01022026/c.csv": claims_file("a", "1")})):
+        consolidate_reports(spark, as_folder(tmp_path / name, files), str(tmp_path), run_date=JAN_2)
+    assert scan_run(spark, f"{tmp_path}/snapshots/denials_report", JAN_2).isEmpty()
+
+
+def test_a_folder_that_names_no_site_is_reported(spark, tmp_path):
+    landing = as_folder(tmp_path / "in", full_run("7/01022026", "1") | full_run("007/01022026", "2"))
+    assert_rows(consolidate_reports(spark, landing, str(tmp_path)).skipped_files, [(None, None, "007", "not_a_site")])
+
+
+@pytest.mark.parametrize("inner", ["", "/01022026"])
+def test_a_plain_folder_of_runs_or_a_single_run_is_one_site(spark, tmp_path, inner):
+    result = consolidate_reports(spark, as_folder(tmp_path / "in", full_run("01022026", "1")) + inner, str(tmp_path))
+    assert_rows(result.datasets[CLAIMS], [(0, JAN_2, "1")])
+
+
+def test_run_folders_get_their_own_datasets_beside_their_files(spark, tmp_path, any_file_size):
+    files = {path.split("/", 1)[1]: content for path, content in MIXED.items()}
+    base = as_folder(tmp_path / "My Downloads", files | {"notes/a.csv": "x", "01012026/a.csv.crdownload": ""})
+    before = stored_files(tmp_path)
+    result = consolidate_run_folders(spark, base)
+    written = stored_files(tmp_path)
+
+    claims = (JAN_2, CLAIMS.object_name, ["claim_id", "note", "status"], 3, 17)
+    denials = (JAN_2, DENIALS.object_name, ["claim_id", "reason"], 2, 13)
+    newer = [(JAN_3, kind.object_name, ["claim_id"], 1, 1) for kind in (CLAIMS, DENIALS, SUBMISSIONS)]
+    assert_rows(result.datasets.drop("site_id"), [claims, denials, *newer])
+    [part] = tmp_path.glob("*/01022026/cleaned/denials_report.csv/part-*")
+    assert_rows(pd.read_csv(part, dtype=str).fillna("").values.tolist(), [("7", "late, again"), ("8", "")])
+    assert_rows(result.skipped_files.select("reason"), [("open_quote",), ("unknown_title",)])
+    assert_rows(result.other_folders.select("folder"), [("notes",)])
+    assert result.missing_kinds.count() == 1 + 3
+
+    assert_rows(consolidate_run_folders(spark, f"{base}/01032026").datasets.drop("site_id"), newer)
+    assert before.items() <= written.items() and stored_files(tmp_path) == written
+
+
+def test_a_cell_of_65_mebibytes_is_consolidated_whole(spark, tmp_path):
+    note = "x" * (65 << 20)
+    landing = as_folder(tmp_path / "in", {"1/01022026/a.csv": claims_file("id,note", "1,a", f'2,"{note}"', "3,b")})
+    result = consolidate_reports(spark, landing, str(tmp_path), only=[CLAIMS], keep_snapshots=False)
+    assert_rows(result.datasets[CLAIMS].select("id", F.length("note")), [("1", 1), ("2", len(note)), ("3", 1)])
+
+
+def test_a_file_of_ten_thousand_and_one_columns_stops_no_site(spark, tmp_path):
+    names = ",".join(f"c{number}" for number in range(10_001))
+    files = {"1/01022026/a.csv": denials_file("c0", "narrow"), "2/01022026/a.csv": denials_file(names, names)}
+    landing = as_folder(tmp_path, files)
+    assert len(union_names(inspect_reports(open_files(spark, landing)).manifest)) == 10_001
+    datasets = consolidate_run_folders(spark, [f"{landing}/1", f"{landing}/2"]).datasets
+    assert_rows(datasets.select(F.size("column_names"), "n_rows"), [(1, 1), (10_001, 1)])

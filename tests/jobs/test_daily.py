@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from claimloom.config import CLAIMS
 from claimloom.jobs.daily import daily_refresh_landed, daily_refresh_source
 from claimloom.jobs.distribute import publish_by_practice, resume_publication
 from claimloom.jobs.polling import PollLog
 from claimloom.operators.polls import batch_completeness, new_files
-from claimloom.sinks import publish
 from claimloom.sinks.retry import RetryPolicy
+from claimloom.sources.files import ListedFiles
+from claimloom.sources.landing import open_files
 from tests.support.compare import assert_rows
+from tests.support.faults import damaging_uploads, refusing_to_install, task_files
 from tests.support.landing import (
     JAN_1,
     JAN_2,
     JAN_3,
+    NO_WAIT,
     as_archive,
     as_folder,
     claims_file,
-    denials_file,
     full_run,
     steady_polls,
     stored_files,
-    submissions_file,
     table,
 )
 
@@ -50,35 +51,24 @@ def test_a_site_stays_at_its_last_complete_run(spark, tmp_path):
     assert claim_ids(spark, tmp_path / "snapshots/run_date=2026-01-02/*") == ["1 old", "2 old"]
 
 
-def test_single_files_hold_the_rows_of_all_parts_under_one_header(spark, tmp_path):
-    header, numbers = 'id,"two\nlines"', [str(number) for number in range(6)]
-    files = {f"1/01022026/c{number}.csv": claims_file(header, f"{number},x") for number in numbers}
-    files |= {f"1/01022026/d{number}.csv": denials_file(header, f"{number},x") for number in numbers}
-    files["1/01022026/s.csv"] = submissions_file("id,sent")
-    archive, polls = as_archive(spark, files), steady_polls(spark, files)
-    for single_files in (False, True):
-        daily_refresh_landed(spark, archive, polls, str(tmp_path), len(files), single_files=single_files)
-
-    site = tmp_path / "site_id=1"
-    assert len(list(tmp_path.glob("snapshots/*/*/*/part-*"))) > 3 == len(stored_files(site))
-    expected = {"id": numbers, "two\nlines": ["x"] * 6}
-    assert pd.read_parquet(site / "full_data_claims.parquet").sort_values("id").to_dict("list") == expected
-    assert pd.read_csv(site / "denials_report.csv", dtype=str).sort_values("id").to_dict("list") == expected
-    assert (site / "claim_submission_date.csv").read_text() == "id,sent\n"
+def test_older_runs_are_opened_only_where_the_newest_fails(spark, tmp_path, any_file_size):
+    files = {
+        path: text for site in "12" for day in "123" for path, text in full_run(f"{site}/010{day}2026", day).items()
+    }
+    files |= {"2/01032026/d.csv": "", "2/01012026/extra.csv": ""}
+    listing = open_files(spark, as_folder(tmp_path / "in", files)).listing()
+    is_needed = (F.col("folder") == "01032026") | ((F.col("folder") == "01022026") & (F.col("site_id") == 2))
+    source = ListedFiles(
+        listing.withColumn("path", F.when(is_needed, F.col("path")).otherwise(f"file:{tmp_path}/absent"))
+    )
+    found = daily_refresh_landed(spark, source, steady_polls(spark, files), str(tmp_path), 3)
+    assert_rows(found, [(1, JAN_3, 1, 1, 1, 0), (2, JAN_2, 1, 1, 1, 1)])
 
 
 def test_a_failing_upload_is_tried_three_times_and_replaces_nothing(spark, tmp_path, monkeypatch):
     refresh(spark, full_run("1/01022026", "old"), tmp_path)
     before, waits = stored_files(tmp_path / "site_id=1"), []
-    working = publish.for_each
-
-    def fail_to_copy(rows, operation, *arguments):
-        if operation.__name__ == "copy_parts":
-            raise OSError("storage is down")
-        working(rows, operation, *arguments)
-
-    monkeypatch.setattr(publish, "for_each", fail_to_copy)
-    with pytest.raises(OSError, match="storage is down"):
+    with task_files(damaging_uploads()), pytest.raises(Exception, match="does not read back"):
         refresh(spark, full_run("1/01032026", "new"), tmp_path, retry=RetryPolicy(sleep=waits.append))
     assert waits == [5, 10] and stored_files(tmp_path / "site_id=1") == before
 
@@ -128,6 +118,17 @@ def test_a_restart_publishes_only_what_is_not_verified_and_only_once(spark, tmp_
     assert claim_ids(spark, tmp_path / "site_id=1") == ["new"]
 
 
+def test_a_restart_after_a_failed_commit_keeps_what_went_live(spark, tmp_path):
+    archive = as_archive(spark, full_run("1/01022026", "1") | full_run("2/01022026", "2"))
+
+    def resume():
+        return resume_publication(spark, archive, table(spark, [], ATTEMPTS), str(tmp_path), retry=NO_WAIT)
+
+    with task_files(refusing_to_install("site_id=2/denials_report.csv")), pytest.raises(Exception, match="is down"):
+        resume()
+    assert_rows(resume().select("site_id", "action"), [(1, "kept"), (2, "published")] * 3)
+
+
 def test_each_practice_gets_the_newest_claims_of_its_own_sites(spark, tmp_path):
     runs = {"1/01022026": "1 old", "1/01032026": "1 new", "2/01022026": "2", "3/01022026": "3"}
     landing = as_folder(tmp_path / "in", {f"{run}/c.csv": claims_file("claim_id", each) for run, each in runs.items()})

@@ -33,8 +33,8 @@ def dying_workers(monkeypatch, tmp_path) -> Path:
             return getattr(self._storage, name)
 
     class DyingFiles(TaskFiles):
-        def __init__(self) -> None:
-            super().__init__()
+        def __init__(self, settings) -> None:
+            super().__init__(settings)
             task, (storage, root) = TaskContext.get(), self._connections["file", ""]
             if task.attemptNumber() == 0:
                 self._connections["file", ""] = DyingStorage(storage, task), root

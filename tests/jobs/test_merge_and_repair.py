@@ -49,6 +49,11 @@ def test_the_newest_readable_report_is_rewritten_in_order_with_types(spark, tmp_
     assert_rows(skipped.select("file_id", "reason"), [(2, "open_quote"), (3, "empty")])
 
 
+def test_a_column_with_a_number_too_large_for_a_double_stays_text(spark, tmp_path, any_file_size):
+    rewrite_typed_reports(spark, one_run(spark, [denials_file("a,b", *["007,007"] * 5, "-1e999,1e2")]), str(tmp_path))
+    assert (tmp_path / "1/01022026/denials_report.csv").read_text() == "a,b\n" + "007,7.0\n" * 5 + "-1e999,100.0\n"
+
+
 def test_a_malformed_claim_is_quarantined_with_its_text_and_file(spark, tmp_path):
     files = one_run(spark, [claims_file("claim_id,total_charge,x", "007,,a", "8,$5,b")])
     load_typed_claims(spark, files, str(tmp_path))

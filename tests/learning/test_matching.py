@@ -43,6 +43,17 @@ def test_reasons_are_grouped_by_their_cause(spark):
     assert found[long_reason].root_cause == "invoice is missing"
 
 
+def test_causes_of_any_length_are_grouped_and_corrected_alike(spark):
+    random, expected = Random(1), {}
+    for n_words in (12, 13, 90):
+        cause = " ".join("".join(random.choices("bcdfghjklm", k=7)) for _ in range(n_words))
+        # The second wording has a deliberate typo: a space inside its last word.
+        expected |= dict.fromkeys((cause, f"Denied: {cause}", f"{cause[:-3]} {cause[-3:]}"), cause)
+    reasons = [*expected, *expected.values(), *expected.values()]
+    found = group_denial_reasons(table(spark, [(*row, 1) for row in enumerate(reasons)], DENIALS_SCHEMA))
+    assert_rows(found.select("reason", "root_cause"), expected.items())
+
+
 def files_with_odd_columns(spark):
     def export(header: str, *extra: str) -> str:
         lines = (",".join([f"{100 + n}", f"01/{10 + n}/2025", ["open", "closed"][n % 2], *extra]) for n in range(8))
@@ -74,3 +85,30 @@ def test_matched_columns_are_not_split_by_the_union(spark, tmp_path):
     claims = result.datasets[CLAIMS]
     assert claims.columns == ["site_id", "run_date", "claim_id", "created", "status", "status.1", "colour"]
     assert claims.select("created", "status").dropna().count() == claims.count() == 64
+
+
+def test_only_equal_values_of_the_same_claims_prove_a_renaming(spark):
+    values = {
+        "id": [f"10{n}" for n in range(6)],
+        "service": [f"01/1{n}/2025" for n in range(6)],
+        "birth": [f"03/2{n}/1970" for n in range(6)],
+        "charge": [f"1{n}0.00" for n in range(6)],
+        "copay": [f"1{(n + 1) % 6}0.00" for n in range(6)],
+        "note": [f"call {n}" for n in range(6)],
+    }
+
+    def export(header: str, *columns: str) -> str:
+        return claims_file(header, *map(",".join, zip(*(values[column] for column in columns))))
+
+    odd = [
+        export("claim_id,patient_birth_date,copay,claim memo", "id", "birth", "copay", "note"),
+        export("claim_id,", "id", "service"),
+        export("claim_id,", "id", "charge"),
+        export("number,note", "id", "note"),
+    ]
+    usual = [export("claim_id,date_of_service,total_charge,note", "id", "service", "charge", "note")] * 4
+    matches = match_renamed_columns(inspect_reports(one_run(spark, odd + usual)))
+    found = matches.select("file_id", "column_name", "known_column")
+    unrelated = [(0, "patient_birth_date", None), (0, "copay", None)]
+    unnamed = [(1, "Unnamed: 1", "date_of_service"), (2, "Unnamed: 1", "total_charge")]
+    assert_rows(found, [*unrelated, (0, "claim memo", "note"), *unnamed, (3, "number", "claim_id")])

@@ -5,7 +5,6 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from claimloom.operators import union
 from claimloom.operators.clean import clean_table, cleaned_rows, kept_records, merged_rows
 from claimloom.operators.typed import scan_typed_csv
 from claimloom.operators.union import Layout, report_columns, union_names
@@ -72,16 +71,10 @@ def test_names_that_differ_only_in_case_stay_apart_when_stored(spark, tmp_path,
     names = ("id", "ID", "site_id", "id (2)", "x.y`z")
     rows = cleaned_rows(reports_of(spark, claims_file(",".join(names), "a,b,c,d,e")), Layout(names, ("site_id",)))
     stored = write_dataset(rows, str(tmp_path), file_format)
-    assert stored.columns == ["site_id", "id", "ID (2)", "site_id (2)", "id (2) (2)", "x.y`z"]
+    assert stored.columns == ["site_id", "id (3)", "ID", "site_id (2)", "id (2)", "x.y`z"]
     assert_rows(report_columns(stored, ["ID", "id (2)", "absent"]), [(1, "b", "d", None)])
 
 
-def test_runaway_headers_stop_the_union(spark, monkeypatch):
-    monkeypatch.setattr(union, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        union_names(reports_of(spark, claims_file("a,b,c")).manifest)
-
-
 def test_a_typed_scan_gives_each_column_the_type_that_all_files_fit(spark):
     reports = reports_of(spark, claims_file("n,x,flag,day", "007,1,true,01/02/2026"), claims_file("n,flag", " 8,FALSE"))
     typed = scan_typed_csv(reports).drop("site_id", "run_date")

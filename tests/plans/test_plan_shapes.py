@@ -54,6 +54,41 @@ def test_cleaning_a_large_archive_is_one_scan_without_shuffle_or_python(spark, s
     assert plan.rindex("Scale_data_report") > plan.rindex("long_row"), "other kinds are dropped before they are checked"
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "claim_lifecycle",
+        "consolidate_matched_columns",
+        "consolidate_one_day",
+        "diff_consecutive_runs",
+        "late_claims",
+        "publish_by_practice",
+        "reconcile_export_to_source",
+        "remove_surviving_duplicates",
+        "resume_publication",
+        "rewrite_typed_reports",
+        "upsert_current_claims",
+        "validate_merged_parquet",
+    ],
+)
+def test_archived_bytes_are_scanned_once_and_never_shuffled(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(files, "estimated_bytes", lambda rows: 1 << 60)
+    session, store = spark.newSession(), spark._jsparkSession.sharedState().statusStore()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+
+    def executions() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList().takeRight(80)
+        return {latest.apply(index).executionId(): latest.apply(index) for index in range(latest.size())}
+
+    earlier = max(executions(), default=-1)
+    QUERIES[name](session, awkward_tables).collect()
+    plans = "\n\n".join(run.physicalPlanDescription() for number, run in executions().items() if number > earlier)
+    steps = re.findall(r"^\(\d+\) (Scan|Exchange).*\n(?:Output|Input).*raw_content", plans, re.MULTILINE)
+    assert steps == ["Scan"]
+
+
 def test_only_the_records_of_large_files_are_shuffled(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(files.SMALL_FILE_SETTING, 100)

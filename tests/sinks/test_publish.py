@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from claimloom.sinks import publish
 from claimloom.sinks.formats import write_dataset, write_parquet
-from claimloom.sinks.publish import Dataset, OwnedDataset, publish_dataset, publish_datasets, publish_per_owner
+from claimloom.sinks.publish import Dataset, publish_dataset, publish_datasets
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sinks.verify import VerificationError, validate_parquet, verify_published
+from claimloom.storage.hadoop import HadoopFiles
 from tests.support.compare import assert_rows
 from tests.support.landing import NO_WAIT, stored_files, table
 
@@ -73,28 +74,23 @@ def test_no_dataset_is_replaced_unless_all_can_be(spark, tmp_path):
     assert not (tmp_path / "good").exists()
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_only_listed_owners_are_replaced_even_by_no_rows(spark, tmp_path, file_format):
-    def publish_sites(rows, sites):
-        owners = table(spark, [(site,) for site in sites], "site_id bigint")
-        dataset = OwnedDataset(table(spark, rows, SCHEMA), "out", file_format, owners)
-        return publish_per_owner(spark, [dataset], str(tmp_path))[0], dataset.read(str(tmp_path), "site_id=*/out")
+def test_a_failure_of_the_second_swap_brings_all_earlier_datasets_back(spark, tmp_path, monkeypatch):
+    def publish_three(n_rows: int) -> None:
+        publish_datasets(
+            spark, [Dataset(spark.range(n_rows), name, "parquet") for name in "abc"], str(tmp_path), NO_WAIT
+        )
 
-    publish_sites([(site, "old", "x") for site in (1, 2, 3)], [1, 2, 3])
-    untouched = stored_files(tmp_path / "site_id=3")
-    receipts, published = publish_sites([(1, "new", "x")] * 2, [1, 2, 2])
-    assert_rows(receipts, [(1, 2), (2, 0)])
-    assert_rows(published, [(1, "new", "x"), (1, "new", "x"), (3, "old", "x")])
-    assert stored_files(tmp_path / "site_id=3") == untouched
-    assert spark.read.load(str(tmp_path / "site_id=2/out"), file_format, header=True).columns == ["a", "b"]
+    def refuse_b(files, source, destination, move=HadoopFiles.move):
+        if "_staging" in source and destination.endswith("/b"):
+            raise OSError("storage is down")
+        move(files, source, destination)
 
-
-def test_a_bad_copy_reaches_no_owner(spark, tmp_path, monkeypatch):
-    lose_a_row(monkeypatch, n_times=3)
-    rows = table(spark, [(1, "a", "b"), (2, "a", "b")], SCHEMA)
-    with pytest.raises(VerificationError):
-        publish_per_owner(spark, [OwnedDataset(rows, "out", "csv", rows.select("site_id"))], str(tmp_path), NO_WAIT)
-    assert stored_files(tmp_path) == {}
+    publish_three(1)
+    before = [stored_files(tmp_path / name) for name in "abc"]
+    monkeypatch.setattr(HadoopFiles, "move", refuse_b)
+    with pytest.raises(OSError, match="storage is down"):
+        publish_three(2)
+    assert [stored_files(tmp_path / name) for name in "abc"] == before
 
 
 def test_verification_finds_lost_added_and_altered_rows(spark):

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.types import StructType
 
 from claimloom.sinks.formats import write_parquet
 from claimloom.sinks.snapshots import scan_run, write_run_snapshot
-from claimloom.sinks.steps import GroupedTable, KeyedTable, StepTable
+from claimloom.sinks.steps import GroupedTable, GrowingTable, KeyedTable, StepTable
 from tests.support.compare import assert_rows
 from tests.support.landing import JAN_1, JAN_2, JAN_3, stored_files, table
 
@@ -53,13 +54,26 @@ def test_upserts_behave_like_a_dictionary_also_when_repeated(spark, tmp_path):
         assert_rows(keyed.read(before=step), expected.items())
         expected |= changes
         assert_rows(keyed.read(), expected.items())
-    assert list(keyed.steps.finished().values()) == ["full", "changes", "full", "changes", "full"]
+    assert keyed.steps.finished() == {2: "full", 3: "changes", 4: "full"}
+    assert len(list(tmp_path.glob("_replaced/step=*"))) == 2
 
 
 def test_an_upsert_replaces_all_rows_of_a_group(spark, tmp_path):
     schema, expected = "id int, key int", {}
-    grouped = GroupedTable(StepTable(spark, str(tmp_path), ("key",)), schema, ["key"], full_every=2, row_id="id")
+    grouped = GroupedTable(StepTable(spark, str(tmp_path), ("key",)), StructType.fromDDL(schema), ["key"], row_id="id")
     for step, changes in enumerate([{1: [1, 2], 2: [3]}, {1: [4]}, {2: [5, 6], 3: [7]}, {}]):
         grouped.upsert(step, table(spark, [(each, key) for key in changes for each in changes[key]], schema))
         expected |= changes
         assert_rows(grouped.read(), [(each, key) for key in expected for each in expected[key]])
+    assert {path.split("/")[-3] for path in grouped.read().inputFiles() if "_index" not in path} == {"step=1", "step=2"}
+
+
+def test_a_growing_table_merges_its_steps_and_takes_a_repeated_batch_once(spark, tmp_path):
+    growing = GrowingTable(StepTable(spark, str(tmp_path)), "id bigint", fan_in=3)
+    for batch_id in range(11):
+        if batch_id % 3 == 0:
+            growing.add(batch_id, spark.range(-1, 0))
+        growing.add(batch_id, spark.range(batch_id, batch_id + 1))
+    assert_rows(growing.read(), spark.range(11))
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("step"), spark.range(11))
+    assert len(growing.steps.finished()) == 2

@@ -10,7 +10,7 @@ from claimloom.sinks.files import restore_archive
 from claimloom.sources import files as file_sources
 from claimloom.sources.landing import open_files, open_site_files
 from claimloom.sources.naming import list_report_files
-from claimloom.sources.reports import report_manifest
+from claimloom.sources.reports import inspect_files, report_manifest
 from tests.support.compare import assert_rows
 from tests.support.landing import JAN_2, as_archive, as_folder, claims_file
 
@@ -78,7 +78,8 @@ def test_a_dominant_site_is_divided_while_small_ones_stay_together(spark, tmp_pa
     files |= {f"{site}/01022026/{number}.csv": "x" * 100 for site in range(1, 101) for number in range(8)}
     source = open_files(spark, as_folder(tmp_path, files)) if kind == "folder" else as_archive(spark, files)
 
-    read = source.read_small(together=["site_id"]).select("site_id", F.spark_partition_id(), "size_bytes").collect()
+    together = inspect_files(source).stored().read_small(together=["site_id"])
+    read = together.select("site_id", F.spark_partition_id(), "size_bytes").collect()
     n_tasks = Counter(site for site, _ in {(site, task) for site, task, _ in read})
     loads = Counter()
     for _, task, size in read:

@@ -82,11 +82,17 @@ def test_one_large_file_is_parsed_by_all_tasks(spark, tiny_blocks):
     assert sum(loads) == 3000 and len(loads) == 3 and max(loads) < 1500
 
 
-def test_a_record_too_long_to_hold_refuses_its_file_alone(spark, tiny_blocks, monkeypatch):
-    monkeypatch.setattr(splits, "MAX_BLOCK_BYTES", 500)
-    contents = [b"\0" * 900, claims_file("a", '"' + "x\n" * 450 + '"'), claims_file("a", *"x" * 450)]
-    found = inspect_reports(one_run(spark, contents)).manifest.select("file_id", "fault")
-    assert_rows(found, [(0, "oversized_record"), (1, "oversized_record"), (2, None)])
+def test_a_record_may_be_far_longer_than_a_block(spark, tiny_blocks):
+    reports = inspect_reports(one_run(spark, [claims_file("a", "1", '"' + "x\n" * 4500 + '"', "2")]))
+    assert_rows(numbered_records(reports).select("cells"), [([cell],) for cell in ("a", "1", "x\n" * 4500, "2")])
+
+
+def test_a_quote_that_never_closes_is_found_without_reading_the_rest_at_once(spark, tiny_blocks):
+    rest = '"' + "x\n" * 4500
+    source = one_run(spark, [claims_file("a", "1", rest), claims_file(rest), claims_file("a", rest).encode() + b"\xff"])
+    found = inspect_reports(source).manifest.select("file_id", "kind", "fault")
+    assert_rows(found, [(0, "claims", "open_quote"), (1, "claims", "open_quote"), (2, "claims", "encoding")])
+    assert splits.split_at_records(source, has_banner=True).agg(F.max("n_head_bytes")).first()[0] < 2 * tiny_blocks
 
 
 def test_digests_are_equal_only_for_equal_bytes(spark, any_file_size):

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import codecs
+from itertools import count
 
 import pytest
 from pyarrow import fs as arrow_fs
 
 from claimloom.storage import tasks
+from claimloom.storage.commits import Swap, commit, undo
 from claimloom.storage.tasks import TaskFiles
 from tests.support import model
 from tests.support.landing import as_folder, stored_files
@@ -21,34 +23,49 @@ def storage(request, tmp_path) -> tuple[TaskFiles, str]:
     return files, "store://bucket"
 
 
-def test_a_repeated_swap_changes_nothing(storage, tmp_path):
-    files, root = storage
-    as_folder(tmp_path, {"staged/part-new": "new", "live/part-old": "old"})
-    for _ in range(2):
-        files.swap_in(f"{root}/staged", f"{root}/live", f"{root}/kept/live")
-        assert list(stored_files(tmp_path / "live")) == ["part-new"]
-        assert list(stored_files(tmp_path / "kept")) == ["live/part-old"]
+class Stop(BaseException):
+    """Stands for a process that is killed: nothing is tidied up."""
+
+
+def failing_move(files: TaskFiles, number: int, error: type[BaseException]) -> None:
+    move, calls = files.move, count()
+
+    def move_or_fail(source: str, destination: str) -> None:
+        if next(calls) == number:
+            raise error
+        move(source, destination)
+
+    files.move = move_or_fail
 
 
-def test_a_single_file_is_swapped_in_too(storage, tmp_path):
+@pytest.mark.parametrize("error", [OSError, Stop])
+@pytest.mark.parametrize("number", range(7))
+def test_a_commit_that_fails_or_stops_at_any_move_leaves_the_earlier_datasets(storage, tmp_path, number, error):
     files, root = storage
-    as_folder(tmp_path, {"staged": "new", "live": "old"})
-    for _ in range(2):
-        files.swap_in(f"{root}/staged", f"{root}/live", f"{root}/kept/live")
-    assert [(tmp_path / name).read_text() for name in ("live", "kept/live")] == ["new", "old"]
-
-
-def test_a_failed_swap_puts_the_live_folder_back(tmp_path):
-    class FailingFiles(TaskFiles):
-        def move(self, source: str, destination: str) -> None:
-            if source.endswith("staged"):
-                raise OSError("storage is down")
-            super().move(source, destination)
-
-    as_folder(tmp_path, {"staged/part-new": "new", "live/part-old": "old"})
-    with pytest.raises(OSError, match="storage is down"):
-        FailingFiles().swap_in(*(f"file:{tmp_path}/{name}" for name in ("staged", "live", "kept")))
-    assert list(stored_files(tmp_path / "live")) == ["part-old"]
+    earlier = {f"{name}/part-{part}-old": "old" for name in "ab" for part in "01"}
+    newer = {f"{name}/part-new": "new" for name in "abc"}
+    as_folder(tmp_path / "live", earlier)
+    as_folder(tmp_path / "staged", newer)
+    record = f"{root}/_pending/unit"
+    swaps = [Swap(*(f"{root}/{folder}/{name}" for folder in ("staged", "live", "kept"))) for name in "abc"]
+
+    failing_move(files, number, error)
+    with pytest.raises(error):
+        commit(files, record, swaps)
+    assert len({content for content, _ in stored_files(tmp_path / "live").values()}) <= 1, "old and new never mix"
+    if error is Stop:
+        undo(files, record)
+    assert stored_files(tmp_path / "live").keys() == earlier.keys()
+
+    commit(files, record, swaps)
+    undo(files, record)
+    assert stored_files(tmp_path / "live").keys() == newer.keys()
+    assert stored_files(tmp_path / "kept").keys() == earlier.keys()
+
+
+def test_nothing_but_a_staging_folder_can_be_discarded(tmp_path):
+    with pytest.raises(ValueError, match="no staging folder"):
+        TaskFiles().discard_staging(f"file:{tmp_path}")
 
 
 def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(storage, tmp_path):

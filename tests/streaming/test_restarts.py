@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from claimloom.config import CLAIMS
 from claimloom.plans.sql import stated_results
 from claimloom.sources.tables import read_table
+from claimloom.storage.tasks import TaskFiles
 from claimloom.streaming.billing import DailyDenialStream, FirstSubmissionStream
 from claimloom.streaming.downloads import BatchGateStream, FinishedDownloadStream
 from claimloom.streaming.reports import LatestDatasetStream, ReportFileStream
 from claimloom.streaming.sources import replay, watch_folder
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.faults import task_files
 from tests.support.landing import JAN_2, JAN_3, as_folder, claims_file
 
 
@@ -102,6 +104,32 @@ def test_a_file_written_in_place_waits_until_it_is_quiet(spark, tmp_path):
     assert job.dataset(CLAIMS).count() == 1
 
 
+def test_an_unchanged_run_is_listed_again_only_in_its_turn(spark, tmp_path):
+    landing, log = as_folder(tmp_path / "in", {"1/01022026/a.csv": claims_file("id", "a")}), tmp_path / "listed"
+    job, run = ReportFileStream(spark, str(tmp_path / "out")), tmp_path / "in/1/01022026"
+
+    class LoggingFiles(TaskFiles):
+        def entries(self, folder: str) -> list[dict]:
+            with log.open("a") as file:
+                print(folder.rpartition("/")[2], file=file)
+            return super().entries(folder)
+
+    def listed_in_one_trigger(name: str | None, folder_time: int, sweep_triggers: int = 10**9) -> list[str]:
+        if name:
+            (run / f"{name}.csv").write_text(claims_file("id", name))
+        os.utime(run, (folder_time, folder_time))
+        log.write_text("")
+        with task_files(LoggingFiles):
+            job.catch_up(watch_folder(spark, landing, sweep_triggers=sweep_triggers))
+        return log.read_text().split()
+
+    assert listed_in_one_trigger(None, 10**9) == ["in", "1", "01022026"]
+    assert listed_in_one_trigger(None, 10**9) == ["in", "1"]
+    listed_in_one_trigger("late", 10**9 + 1)
+    listed_in_one_trigger("unannounced", 10**9 + 1, sweep_triggers=1)
+    assert_rows(job.dataset(CLAIMS).select("id"), [("a",), ("late",), ("unannounced",)])
+
+
 def test_a_run_is_released_once_when_its_count_is_reached(spark, tmp_path):
     released, counts = [], []
     for name in ("a.csv", "b.CSV", "notes.txt", "c.csv"):

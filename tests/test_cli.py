@@ -24,6 +24,9 @@ FILES = {
         ("split-claims {tables} {out} --as-of 05012023 --months 3", "claims_by_window/window_start=2023-04-01"),
         ("poll {landing} {out}", "step=0"),
         ("consolidate {landing} {out} --run-date 01022026", "published/denials_report.csv"),
+        ("clean-folders {landing}/1 {landing}/2/01022026", "../in/2/01022026/cleaned/full_data_claims.parquet"),
+        ("publish-store {landing} {out}", "1/denials_report.csv"),
+        ("fill-lost {landing} {out}", "denials_report.csv"),
         ("refresh-landed {landing} {out} --expected 3", "site_id=1/claim_submission_date.csv"),
         ("refresh-source {tables} {out} --as-of 01042026", "full_data_claims.parquet"),
         ("resume {landing} {tables}/upload_attempts.parquet {out}", "site_id=2/full_data_claims.parquet"),
@@ -33,7 +36,7 @@ FILES = {
         ("salvage {landing} {out}", "saved_records"),
         ("upsert-claims {landing} {out}", "versions/step=0"),
         ("append-denials {landing} {out}", "step=0"),
-        ("watch {landing} {out}", "full_data_claims/step=0"),
+        ("watch {landing} {out}", "full_data_claims/step=1"),
         ("query extract_claims {tables} --save {out}/result", "result"),
     ],
 )
