@@ -7,10 +7,3 @@ Nothing else in the library depends on this subpackage. Its operators share thes
   An operator that returns the input's rows keeps all their columns, whatever those are named.
 * Intermediate tables go to the session's checkpoint folder, so a lost executor costs only its tasks.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code they need with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

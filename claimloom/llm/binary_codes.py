@@ -83,7 +83,7 @@ def fit_index(sample: np.ndarray, n_vectors: int, threshold: float, recall: floa
 
 
 def _trial_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, and each turned towards another one: real neighbours differ in the directions that the data do."""
+    """Sample vectors, and each turned towards another: real neighbours differ in the directions that the data do."""
     first = random.choice(sample, _TRIAL_PAIRS)
     towards = random.choice(sample, _TRIAL_PAIRS) + random.normal(scale=1e-6, size=first.shape)
     across = towards - first * np.vecdot(first, towards)[:, None]

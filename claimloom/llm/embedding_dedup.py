@@ -53,14 +53,15 @@ def near_duplicate_vectors(
     group = F.col(label) if label else F.lit(0)
     # Equal vectors become one node before the search, so any number of copies costs one comparison.
     identity = F.when(group.isNotNull() & _has_direction(F.col(vector)), _digest(group, F.col(vector)))
-    rows = vectors.select(F.col(key).alias("id"), identity.alias("identity"), group.alias("label"), F.col(vector).alias("vector"))
+    rows = vectors.select(key, identity, group, vector).toDF("id", "identity", "label", "vector")
     merged = rows.dropna(subset="identity").groupBy("identity").agg(
         F.min("id").alias("first_id"),
         F.count("*").alias("n_copies"),
         F.first("label").alias("label"),
         F.first("vector").alias("vector"),
     )
-    nodes = materialize(merged.withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("vector")}), "vectors")
+    numbered = merged.withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("vector")})
+    nodes = materialize(numbered, "vectors")
 
     searches = [empty_table(vectors.sparkSession, _FINDINGS)]
     largest_groups = nodes.groupBy("dimension", "label").count().groupBy("dimension").agg(F.max("count").alias("n"))
@@ -99,7 +100,8 @@ def _search(nodes: DataFrame, index: HammingIndex, threshold: float, block_rows:
     codes = materialize(nodes.select("node", "label", keys_of("vector").alias("keys")), "codes")
     # The table's number stays readable in the bucket's lowest bits.
     bucket = F.shiftleft(F.xxhash64("label", "key"), _TABLE_BITS).bitwiseOR(F.col("table"))
-    entries = codes.select("*", F.posexplode("keys").alias("table", "key")).select("node", "keys", bucket.alias("bucket"))
+    in_tables = codes.select("*", F.posexplode("keys").alias("table", "key"))
+    entries = in_tables.select("node", "keys", bucket.alias("bucket"))
     schema = f"node long, keys array<int>, {TILE_SCHEMA}"
     promising = map_tiles(into_tiles(entries, block_rows), partial(_with_candidates, index.radius), schema)
     fetched = promising.join(nodes.select("node", "label", "n_copies", "vector"), "node")

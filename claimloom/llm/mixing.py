@@ -85,9 +85,8 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
 
     def add_term(state: Column, count: Column) -> Column:
         cumulative = state["cumulative"] + F.exp(state["log_term"])
-        return _state(
-            state["log_term"] + F.log(mean / (count + 1)), cumulative, state["n"] + (cumulative < probability).cast("int")
-        )
+        n_below = state["n"] + (cumulative < probability).cast("int")
+        return _state(state["log_term"] + F.log(mean / (count + 1)), cumulative, n_below)
 
     counts = F.sequence(F.lit(0), F.ceil(mean + 10 * F.sqrt(mean) + 10))
     summed = F.aggregate(counts, _state(-mean, F.lit(0.0), F.lit(0)), add_term)

@@ -20,7 +20,7 @@ class Span(NamedTuple):
 
 # Per kind of secret: the pattern, whose last group is the secret, and the least length of that group.
 RULES = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
+    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
 }
@@ -35,8 +35,10 @@ CANDIDATES = {
 
 def rule_spans(text: str) -> list[Span]:
     """The leftmost matches of each rule that do not overlap, without those that are too short."""
-    matches = ((kind, match, least) for kind, (rule, least) in RULES.items() for match in rule.finditer(text))
-    found = (Span(kind, *match.span(match.lastindex)) for kind, match, least in matches if len(match.groups()[-1]) >= least)
+    found = []
+    for kind, (rule, least) in RULES.items():
+        spans = (Span(kind, *match.span(rule.groups)) for match in rule.finditer(text))
+        found += [span for span in spans if span.end - span.start >= least]
     return sorted(found, key=reading_order)
 
 

@@ -50,7 +50,9 @@ class SecretModel:
         return sigmoid(self.slope * logits(self.weights, findings) + self.intercept)
 
 
-def fit_secret_model(findings: DataFrame, recall: float = RECALL, max_findings: int = MAX_FINDINGS) -> SecretModel | None:
+def fit_secret_model(
+    findings: DataFrame, recall: float = RECALL, max_findings: int = MAX_FINDINGS
+) -> SecretModel | None:
     """Train on rows of ``family``, ``before``, ``candidate``, ``after`` and ``is_secret``.
 
     At most ``max_findings`` different rows are used, picked by hash. A quarter is held out of the training,

@@ -13,7 +13,20 @@ from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.compare import assert_rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE = ("<turn>", "</turn>", "<|im_end|>", "<|im_start|>", "<|endoftext|>", "\\", "<", "/turn>", "\n", "$0", "a", "😀")
+HOSTILE = (
+    "<turn>",
+    "</turn>",
+    "<|im_end|>",
+    "<|im_start|>",
+    "<|endoftext|>",
+    "\\",
+    "<",
+    "/turn>",
+    "\n",
+    "$0",
+    "a",
+    "😀",
+)
 
 
 def formatted(spark, rows, template=DEFAULT_TEMPLATE) -> dict:
@@ -67,7 +80,13 @@ def test_no_text_or_role_can_forge_a_marker(spark, template):
 def test_odd_rows_and_a_very_long_conversation_read_back_whole(spark):
     long_chat = [(1, turn, ("user", "assistant")[turn % 2], f"say \\{turn}") for turn in range(3000)]
     odd = [(None, number // 3, "assistant", text) for number, text in enumerate(ODD_TEXTS)]
-    ties = [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, 0, None, None)]
+    ties = [
+        (2, None, "user", "last"),
+        (2, 0, "user", "b"),
+        (2, 0, "user", "a"),
+        (2, 0, "user", "a"),
+        (2, 0, None, None),
+    ]
     expected = []
     for rows in (long_chat, odd, ties):
         turns = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, role, text in rows)
@@ -83,7 +102,9 @@ def test_an_empty_table_has_no_conversations(spark):
     assert read_back(format_chats(documents(spark, [], SCHEMA))).collect() == []
 
 
-@pytest.mark.parametrize("fields", [{"turn_end": "|"}, {"turn_start": "###"}, {"reserved": ("\\x",)}, {"role_end": "x"}])
+@pytest.mark.parametrize(
+    "fields", [{"turn_end": "|"}, {"turn_start": "###"}, {"reserved": ("\\x",)}, {"role_end": "x"}]
+)
 def test_templates_that_cannot_be_read_back_are_refused(fields):
     with pytest.raises(ValueError):
         ChatTemplate(**fields)

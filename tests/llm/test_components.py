@@ -17,7 +17,11 @@ from tests.support.compare import assert_rows
 def test_a_long_path_a_star_and_a_ring_in_many_partitions(spark):
     nodes = list(range(900))
     Random(1).shuffle(nodes)
-    links = [*pairwise(nodes[:600]), *((nodes[600], leaf) for leaf in nodes[601:800]), *pairwise(nodes[800:] + nodes[800:801])]
+    links = [
+        *pairwise(nodes[:600]),
+        *((nodes[600], leaf) for leaf in nodes[601:800]),
+        *pairwise(nodes[800:] + nodes[800:801]),
+    ]
     edges = spark.createDataFrame([(max(link), min(link)) for link in links * 2], LINK_SCHEMA).repartition(7)
     roots = smallest_reachable(list(range(900)), links)
     assert_rows(connected_components(edges), [(node, root) for node, root in enumerate(roots) if node != root])

@@ -41,11 +41,28 @@ def test_links_are_never_false_and_nearly_all_found(spark):
 def test_odd_vectors_labels_and_ids(spark, no_broadcasts):
     unusable = [None, [], [0.0, 0.0, -0.0], [1.0, None, 0.0], [math.nan, 1.0, 0.0], [-math.inf, 1.0, 0.0]] * 2
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable)]
-    rows += [(1, [1.0, 2.0, 3.0], 1), (1, [1.0, 2.0, 3.0], 1), (2, [1e300, 2e300, 3e300], 1), (None, [2.0, 4.0, 6.0], 1)]
-    rows += [(3, [1.0, 2.0, 3.0], 2), (4, [1.0, 2.0, 3.0], None), (5, [1.0, 2.0, 3.0], None), (6, [-1.0, -2.0, -3.0], 1)]
+    rows += [
+        (1, [1.0, 2.0, 3.0], 1),
+        (1, [1.0, 2.0, 3.0], 1),
+        (2, [1e300, 2e300, 3e300], 1),
+        (None, [2.0, 4.0, 6.0], 1),
+    ]
+    rows += [
+        (3, [1.0, 2.0, 3.0], 2),
+        (4, [1.0, 2.0, 3.0], None),
+        (5, [1.0, 2.0, 3.0], None),
+        (6, [-1.0, -2.0, -3.0], 1),
+    ]
     rows += [(7, [1.0, 2.0, 3.0, 0.0], 1), (8, [5.0], 1), (9, [0.5], 1)]
     alone = [(key, 0, key, True) for key in (3, 4, 5, 6, 7, *range(100, 112))]
-    linked = [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (None, 3, 1, False), (8, 1, 8, True), (9, 1, 8, False)]
+    linked = [
+        (1, 3, 1, True),
+        (1, 3, 1, True),
+        (2, 3, 1, False),
+        (None, 3, 1, False),
+        (8, 1, 8, True),
+        (9, 1, 8, False),
+    ]
     assert_rows(near_duplicate_vectors(documents(spark, rows, SCHEMA)), alone + linked)
 
 

@@ -31,7 +31,8 @@ def labelled_texts(seed: int, n_texts: int) -> list[tuple[str, int]]:
 def model(spark):
     examples = labelled_texts(0, 500)
     docs = documents(spark, [(key, text) for key, (text, _) in enumerate(examples)] + [(None, "no id"), (900, None)])
-    labels = [(key, label) for key, (_, label) in enumerate(examples)] + [(None, 1), (1, None), (2, 7), (900, 0), (999, 0)]
+    labels = [(key, label) for key, (_, label) in enumerate(examples)]
+    labels += [(None, 1), (1, None), (2, 7), (900, 0), (999, 0)]
     return fit_quality_model(docs, documents(spark, labels + labels[:9], LABELS), max_examples=400)
 
 

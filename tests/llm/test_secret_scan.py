@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from claimloom.llm import char_cnn
 from claimloom.llm.secret_labels import bootstrap_findings
 from claimloom.llm.secret_rules import rule_spans
-from claimloom.llm.secret_scan import calibrate, find_secrets, fit_secret_model, recall_threshold, redacted, scan_secrets
+from claimloom.llm.secret_scan import (
+    calibrate,
+    find_secrets,
+    fit_secret_model,
+    recall_threshold,
+    redacted,
+    scan_secrets,
+)
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.compare import assert_rows
 
@@ -45,7 +52,9 @@ def test_the_rules(text, spans):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: values + random.normal(0, 0.05, values.shape) for name, values in char_cnn.initial_weights(random).items()}
+    weights = {
+        name: values + random.normal(0, 0.05, values.shape) for name, values in char_cnn.initial_weights(random).items()
+    }
     characters, _ = char_cnn.windows([("pwd=", "aB3$xY9q", " é"), ("the ", "plain" * 6, "")])
     labels = np.array([1.0, 0.0])
 
@@ -62,7 +71,8 @@ def test_gradients_match_finite_differences():
 def test_calibration_recovers_true_probabilities():
     random = np.random.default_rng(0)
     raw = random.normal(0, 6, 20_000)
-    assert calibrate(raw, random.random(len(raw)) < char_cnn.sigmoid(0.4 * raw - 1)) == pytest.approx((0.4, -1), abs=0.05)
+    is_secret = random.random(len(raw)) < char_cnn.sigmoid(0.4 * raw - 1)
+    assert calibrate(raw, is_secret) == pytest.approx((0.4, -1), abs=0.05)
 
 
 def test_a_threshold_is_lowered_only_as_far_as_recall_needs():
@@ -75,11 +85,19 @@ def test_the_network_finds_unseen_secrets_that_no_rule_does_and_spares_prose(mod
     random = Random(11)
     forms = ("{}", "ghp_{}", "Bearer {}", "db_pass = '{}'", "mysql://app:{}@db.example/x")
     clean = [prose(random, 60) for _ in range(400)]
-    planted = [f"{text} {random.choice(forms).format(made_up_key(random, random.randint(22, 60)))} end" for text in clean]
+    planted = [
+        f"{text} {random.choice(forms).format(made_up_key(random, random.randint(22, 60)))} end" for text in clean
+    ]
     assert not any(map(rule_spans, planted))
     assert np.mean([bool(spans) for spans in find_secrets(planted, model)]) >= 0.95
-    harmless = ("4111111111111111", "https://docs.example/getting-started/install", "status: finished", "License: Apache-2.0")
-    assert np.mean([bool(spans) for spans in find_secrets([f"{text} {random.choice(harmless)} end" for text in clean], model)]) <= 0.01
+    harmless = (
+        "4111111111111111",
+        "https://docs.example/getting-started/install",
+        "status: finished",
+        "License: Apache-2.0",
+    )
+    decoys = [f"{text} {random.choice(harmless)} end" for text in clean]
+    assert np.mean([bool(spans) for spans in find_secrets(decoys, model)]) <= 0.01
 
 
 def test_a_secret_is_found_at_the_end_of_a_very_long_candidate(model):
@@ -93,7 +111,9 @@ def test_scanning_keeps_all_rows_and_redacts_what_it_found(spark, model):
     scanned = scan_secrets(docs, model)
     assert_rows(scanned.drop("spans"), docs.drop("spans"))
     changed = scanned.withColumn("clean", redacted(F.col("text"), F.col("spans"))).where("NOT clean <=> text")
-    assert_rows(changed.select("spans.kind", "clean"), [(["assign", "hex", "model"], "é token = [SECRET] and [SECRET] here")])
+    assert_rows(
+        changed.select("spans.kind", "clean"), [(["assign", "hex", "model"], "é token = [SECRET] and [SECRET] here")]
+    )
 
 
 def test_without_findings_only_the_rules_apply(spark):

@@ -23,7 +23,11 @@ def test_shards_fill_by_weight(spark):
 
 @pytest.mark.parametrize(
     ("changed", "shard", "share"),
-    [(9, 8, 1 / 9), (dict.fromkeys(range(1, 8), 1), 0, 1 / 8), ({**dict.fromkeys(range(8), 1), 3: 3}, 3, 3 / 10 - 1 / 8)],
+    [
+        (9, 8, 1 / 9),
+        (dict.fromkeys(range(1, 8), 1), 0, 1 / 8),
+        ({**dict.fromkeys(range(8), 1), 3: 3}, 3, 3 / 10 - 1 / 8),
+    ],
 )
 def test_only_the_records_of_a_changed_shard_move(spark, changed, shard, share):
     shards = spark.range(40_000).select(shard_of("id", 8).alias("old"), shard_of("id", changed).alias("new"))
