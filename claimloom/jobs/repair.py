@@ -32,7 +32,7 @@ def salvage_damaged_files(
     Records that are too long or unfinished go to ``output/lost_records`` with their file. Returns,
     per file that has a kind and a complete header, its encoding and both counts.
     """
-    damaged = inspect_reports(open_files(spark, landing), kinds).where(~is_readable())
+    damaged = inspect_reports(open_files(spark, landing), kinds).where(~is_readable()).stored()
     identity = [*file_identity(damaged.manifest), "kind", "encoding"]
     sorted_out = (_sort_out_records(inspect_reports(copies, kinds), identity) for copies in as_utf8(damaged))
     records = materialize(reduce(DataFrame.unionByName, sorted_out), "salvage")

@@ -25,7 +25,7 @@ from claimloom.functions import banners, csv_text
 from claimloom.functions.columns import built_once, evaluate_once, let
 from claimloom.functions.header_names import column_names
 from claimloom.functions.records import cell_positions, pad
-from claimloom.sources.files import FileSource, Sizes, is_small
+from claimloom.sources.files import FileSource, ListedFiles, Sizes, is_small
 from claimloom.sources.naming import file_identity, folder_date, has_csv_suffix, is_report_file, with_run_date
 from claimloom.sources.splits import read_ranges, split_at_records, sum_of_earlier
 from claimloom.storage.scratch import materialize
@@ -171,8 +171,8 @@ class Reports:
 
 
 def combined(stored: Sequence[Reports]) -> Reports:
-    """Stored reports on different files as one."""
-    source = type(stored[0].source)(_stacked(reports.source.files for reports in stored))
+    """Stored reports on different listed files as one."""
+    source = ListedFiles(_stacked(reports.source.files for reports in stored))
     source.sizes = Sizes(*map(sum, zip(*(reports.source.sizes for reports in stored))))
     found = [large for reports in stored if (large := reports.large())]
     large = LargeFiles(*map(_stacked, zip(*found))) if found else None
