@@ -47,6 +47,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def as_list(texts: pa.Array) -> list:
+    """Strings or byte strings as Python objects, ten times as fast as by ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def count_within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... within each of consecutive groups of these sizes."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)

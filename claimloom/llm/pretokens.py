@@ -11,14 +11,14 @@ import json
 import os
 import re
 import string
-from itertools import pairwise
+from collections.abc import Collection
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from claimloom.llm.batches import cut_bytes, text_bytes
+from claimloom.llm.batches import as_list, cut_bytes, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -41,7 +41,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     if tokenizer.normalizer or any(splitting.get(option) != value for option, value in standard.items()):
         raise ValueError("only byte-level tokenizers with the standard split and no normalizer are supported")
     for token in tokenizer.get_added_tokens_decoder().values():
-        if token.lstrip or token.rstrip or token.single_word or " " in token.content:
+        if token.lstrip or token.rstrip or token.single_word or re.search(r"\s", token.content):
             raise ValueError(f"the added token {token.content!r} reaches across words")
     return tokenizer
 
@@ -66,25 +66,25 @@ class WordTokenizer:
         # A leading space marks an added token, as no pre-token in byte-level spelling holds one.
         self._added_ids = {f" {content}": number for content, number in added.items()}
 
-        self._cut_between = np.zeros((256, 256), bool)
-        self._cut_between[np.ix_(list(string.ascii_letters.encode()), list(f"{string.punctuation}\n".encode()))] = True
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[_SPACE_STARTS] = False
-        for content in map(str.encode, added):
-            self._starts_word[content[0]] = False
-            for pair in pairwise(content):
-                self._cut_between[pair] = False
+        # No cut may fall inside an added token, or part one from the white space before it.
+        inside_added = {byte for content in added for byte in content.encode()}
+        self._is_letter = _byte_test(string.ascii_letters.encode())
+        self._ends_letters = _byte_test(set(f"{string.punctuation}\n".encode()) - inside_added)
+        self._starts_word = _byte_test(set(range(256)) - {*_SPACE_STARTS, *(content.encode()[0] for content in added)})
 
     def words(self, texts: pa.Array) -> Words:
-        """Cut texts before each space that leads a word, and between a letter and a punctuation mark."""
+        """Cut texts before a space that leads a word, after letters, and after a line that ends in a full stop."""
         data, offsets = text_bytes(texts)
+        content, tests = data.tobytes(), (self._is_letter, self._ends_letters, self._starts_word)
+        is_letter, ends_letters, starts_word = (np.frombuffer(content.translate(test), bool) for test in tests)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cut_between[data[:-1], data[1:]]
-        is_cut[:-2] |= (data[:-1] == 0x20) & self._starts_word[data[1:]]
+        is_cut[1:-1] = is_letter[:-1] & ends_letters[1:]
+        is_cut[:-2] |= (data[:-1] == ord(" ")) & starts_word[1:]
+        is_cut[2:-1] |= (data[:-2] == ord(".")) & (data[1:-1] == ord("\n")) & starts_word[2:]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = cut_bytes(data, cuts).dictionary_encode()
-        return Words(encoded.dictionary.to_pylist(), encoded.indices, np.searchsorted(cuts, offsets))
+        return Words(as_list(encoded.dictionary), encoded.indices, np.searchsorted(cuts, offsets))
 
     def pre_tokens(self, word: bytes) -> list[str]:
         """The pre-tokens of a word, in the vocabulary's spelling."""
@@ -103,3 +103,8 @@ class WordTokenizer:
         if pre_token in self._added_ids:
             return [self._added_ids[pre_token]]
         return [piece.id for piece in self._pieces(pre_token)]
+
+
+def _byte_test(passing: Collection[int]) -> bytes:
+    """A table for ``bytes.translate`` that gives 1 for these bytes and 0 for the others."""
+    return bytes(byte in passing for byte in range(256))
