@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimloom.llm.frames import text_of
+from claimloom.llm.frames import look_up, text_of
+from claimloom.storage.scratch import materialize
 
 # The state of the machine before the first turn. Every other state is the role that spoke last.
 START = None
@@ -108,57 +109,41 @@ def format_chats(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """One row per segment: ``key``, ``position`` (of its turn, from 0), ``segment``, ``text``, ``loss`` and ``fault``.
+    """One row per turn: ``key``, ``turn``, ``role``, ``segments`` (each with ``text`` and ``loss``) and ``fault``.
 
-    Joined in that order, the texts are the formatted conversation. ``fault`` is ``unexpected_role`` on a
-    turn that the machine does not allow, else ``unfinished`` on a last turn that may not be last, else null.
-    Such turns are formatted all the same, and the machine goes on from their role.
+    Joined in the ``turn_order``, the segments' texts are the formatted conversation. ``fault`` is
+    ``unexpected_role`` on a turn that the machine does not allow, else ``unfinished`` on a last turn that may
+    not be last, else null. Such turns are formatted all the same, and the machine goes on from their role.
 
-    Null texts and roles are empty. Rows go by ``turn`` with null last, then by role and text; repeated rows
-    stay. Rows with a null key form one conversation. A conversation of any length is shared among tasks
-    in blocks of turn numbers, each of which starts from the state that the block before it ends in.
+    Null texts and roles are empty, and rows with a null key form one conversation. Rows that repeat a turn
+    number and role all stay and share their fault. The machine runs on roles alone; texts
+    are shuffled only if there are too many faults to broadcast.
     """
-    rows = turns.select(
-        F.struct(F.col(key).alias("id")).alias("chat"),
-        F.coalesce(F.floor(F.col(turn) / TURNS_PER_BLOCK), F.lit(2**63 - 1)).alias("block"),
-        F.col(turn).alias("turn"),
-        text_of(role).alias("role"),
-        text_of(text).alias("text"),
+    step = F.struct(F.col(key).alias("id"), F.col(turn).alias("turn"), F.xxhash64(text_of(role)).alias("role"))
+    rows = turns.select(step.alias("step"), text_of(role).alias("role"), text_of(text).alias("text"))
+    faults = materialize(_faults(rows, template), "chat-faults")
+    return look_up(rows, faults, "step", spread_by="text").select(
+        F.col("step.id").alias(key),
+        "step.turn",
+        "role",
+        template.segments(F.col("role"), F.col("text")).alias("segments"),
+        "fault",
     )
-    blocks = rows.groupBy("chat", "block").agg(F.count("*").alias("n"), F.max(F.struct("turn", "role")).alias("last"))
-    in_chat = Window.partitionBy("chat").orderBy("block")
-    entered = blocks.select(
-        "chat",
-        "block",
-        "n",
-        (F.sum("n").over(in_chat) - F.col("n")).alias("n_before"),
-        F.lag("last.role").over(in_chat).alias("entry_state"),
-        F.lead("block").over(in_chat).isNull().alias("is_last_block"),
-    )
-    in_block = Window.partitionBy("chat", "block").orderBy("turn", "role", "text")
-    stepped = rows.withColumns({"number": F.row_number().over(in_block), "state": F.lag("role").over(in_block)})
-    is_last = F.col("is_last_block") & (F.col("number") == F.col("n"))
-    fault = F.when(~template.allows(F.coalesce("state", "entry_state"), F.col("role")), "unexpected_role").when(
-        is_last & ~F.col("role").isin(list(template.final_roles)), "unfinished"
-    )
-    segments = stepped.join(entered, ["chat", "block"]).select(
-        F.col("chat.id").alias(key),
-        (F.col("n_before") + F.col("number") - 1).alias("position"),
-        fault.alias("fault"),
-        F.posexplode(template.segments(F.col("role"), F.col("text"))).alias("segment", "part"),
-    )
-    return segments.select(key, "position", "segment", "part.text", "part.loss", "fault")
 
 
-def read_back(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, key: str = "conv_id") -> DataFrame:
+def turn_order() -> list[Column]:
+    """The order of a conversation's formatted turns: by number with null last, then by role and by text."""
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("segments")[1]["text"]]
+
+
+def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, key: str = "conv_id") -> DataFrame:
     """Parse the output of ``format_chats`` again and digest it, to prove that nothing was lost or forged.
 
     Per conversation: ``n_turns``, ``turns_sha256`` (of role, LF, text, LF per turn), ``loss_chars`` and
     ``loss_sha256`` (of the unescaped text under the loss), ``formatted_chars``, and ``valid`` (no turn has a fault).
     A SHA-256 cannot be computed in parts, so one task streams through a conversation, holding one turn at a time.
     """
-    rows = segments.select(key, "position", "segment", "text", "loss", "fault")
-    schema = StructType([rows.schema[0], *StructType.fromDDL(_DIGESTS)])
+    schema = StructType([formatted.schema[key], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
 
     def digest_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,21 +152,47 @@ def read_back(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *,
         for some in batched(digests, 10_000):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    return rows.repartition(key).sortWithinPartitions(key, "position", "segment").mapInArrow(digest_each, schema)
+    ordered = formatted.repartition(key).sortWithinPartitions(key, *turn_order())
+    return ordered.select(key, "segments", "fault").mapInArrow(digest_each, schema)
+
+
+def _faults(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Run the machine, and give each ``step`` at which it objects with its ``fault``.
+
+    A conversation of any length is shared among tasks in blocks of turn numbers, each of which starts from
+    the state that the block before it ends in.
+    """
+    block = F.coalesce(F.floor(F.col("step.turn") / TURNS_PER_BLOCK), F.lit(2**63 - 1))
+    placed = rows.select(F.struct("step.id").alias("chat"), block.alias("block"), "step", "role")
+    steps = placed.groupBy(*placed.columns).count()
+    in_chat = Window.partitionBy("chat").orderBy("block")
+    blocks = placed.groupBy("chat", "block").agg(F.max(F.struct("step.turn", "role")).alias("last"))
+    entered = blocks.withColumns(
+        {"entry_state": F.lag("last.role").over(in_chat), "next_block": F.lead("block").over(in_chat)}
+    )
+    in_block = Window.partitionBy("chat", "block").orderBy("step.turn", "role")
+    stepped = steps.withColumns({"state": F.lag("role").over(in_block), "next_role": F.lead("role").over(in_block)})
+
+    role = F.col("role")
+    may_repeat = (F.col("count") == 1) | template.allows(role, role)
+    is_last = F.col("next_role").isNull() & F.col("next_block").isNull()
+    fault = F.when(~(template.allows(F.coalesce("state", "entry_state"), role) & may_repeat), "unexpected_role").when(
+        is_last & ~role.isin(list(template.final_roles)), "unfinished"
+    )
+    return stepped.join(entered, ["chat", "block"]).select("step", fault.alias("fault")).dropna(subset="fault")
 
 
-def _digest(segments: Iterable[dict], template: ChatTemplate) -> dict:
+def _digest(formatted_turns: Iterable[dict], template: ChatTemplate) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "valid": True}
-    for _, of_turn in groupby(segments, itemgetter("position")):
-        parts = list(of_turn)
-        formatted = "".join(part["text"] for part in parts)
+    for turn in formatted_turns:
+        formatted = "".join(segment["text"] for segment in turn["segments"])
         for role, text in template.parse(formatted):
             turns.update(f"{role}\n{text}\n".encode())
             totals["n_turns"] += 1
-        trained = unescape("".join(part["text"] for part in parts if part["loss"]))
+        trained = unescape("".join(segment["text"] for segment in turn["segments"] if segment["loss"]))
         loss.update(trained.encode())
         totals["loss_chars"] += len(trained)
         totals["formatted_chars"] += len(formatted)
-        totals["valid"] &= parts[0]["fault"] is None
+        totals["valid"] &= turn["fault"] is None
     return {**totals, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}

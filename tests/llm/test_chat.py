@@ -7,8 +7,9 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import Row
 
-from claimloom.llm.chat import CHATML, DEFAULT_TEMPLATE, START, ChatTemplate, format_chats, read_back
+from claimloom.llm.chat import CHATML, DEFAULT_TEMPLATE, START, ChatTemplate, format_chats, read_back, turn_order
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support.compare import assert_rows
 
@@ -31,8 +32,9 @@ HOSTILE = (
 
 def formatted(spark, rows, template=DEFAULT_TEMPLATE) -> dict:
     chats = defaultdict(list)
-    for row in sorted(format_chats(documents(spark, rows, SCHEMA), template).collect(), key=lambda row: row[1:3]):
-        chats[row.conv_id].append(row)
+    for turn in format_chats(documents(spark, rows, SCHEMA), template).orderBy(turn_order()).collect():
+        position = len(chats[turn.conv_id]) // 3
+        chats[turn.conv_id] += [Row(position=position, **part.asDict(), fault=turn.fault) for part in turn.segments]
     return chats
 
 
