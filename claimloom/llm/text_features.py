@@ -8,12 +8,15 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from claimloom.llm.batches import cut_bytes, text_bytes
+from claimloom.llm.batches import BLOCK_BYTES, as_list, count_within, cut_bytes, ranges_of_size, text_bytes
 
 WORD_TERMS = 1024
 SHAPE_TERMS = 509
 GAP_TERMS = 16
-N_TERMS = WORD_TERMS + SHAPE_TERMS + 2 * GAP_TERMS
+FAMILIES = (WORD_TERMS, SHAPE_TERMS, GAP_TERMS, GAP_TERMS)
+N_TERMS = sum(FAMILIES)
+# A longer text is counted stretch by stretch, which bounds the memory that it takes.
+STRETCH_BYTES = 1 << 20
 
 # A byte's shape is itself, except that all digits, all capitals and all other letters share one each.
 _SHAPE = np.arange(256, dtype=np.int32)
@@ -30,24 +33,39 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     three words last occurred. Each has length 1, or 0 in a text that is too short for it.
     """
     data, offsets = text_bytes(texts)
+    n_stretches = -(-np.diff(offsets) // STRETCH_BYTES)
+    owner = np.repeat(np.arange(len(texts)), n_stretches)
+    bounds = np.append(offsets[owner] + count_within(n_stretches) * STRETCH_BYTES, len(data))
+    counts = np.zeros((len(texts), N_TERMS), np.float32)
+    for first, last in ranges_of_size(np.diff(bounds), BLOCK_BYTES):
+        rows, starts = np.unique(owner[first:last], return_index=True)
+        of_stretches = _term_counts(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+        counts[rows] += np.add.reduceat(of_stretches, starts)
+    families = np.hsplit(counts, np.cumsum(FAMILIES[:-1]))
+    return np.hstack([np.sqrt(family / np.maximum(family.sum(axis=1, keepdims=True), 1)) for family in families])
+
+
+def _term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    rows = np.arange(len(offsets) - 1, dtype=np.int32)
     is_cut = np.append(data <= 0x20, True)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = cut_bytes(data, cuts).dictionary_encode()
-    hashes = np.fromiter((zlib.crc32(word.strip()) for word in words.dictionary.to_pylist()), np.uint64)
+    hashes = np.fromiter((zlib.crc32(word.strip()) for word in as_list(words.dictionary)), np.uint64)
     word = hashes[words.indices.to_numpy()]
-    word_row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(cuts, offsets)))
-    byte_row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
+    word_row = np.repeat(rows, np.diff(np.searchsorted(cuts, offsets)))
+    byte_row = np.repeat(rows, np.diff(offsets))
 
     shape_row, shapes = _triples(byte_row, _SHAPE[data], np.int32(131))
     phrase_row, phrases = _triples(word_row, word, _MIXER)
-    families = (
-        (word_row, (word % WORD_TERMS).astype(np.int32), WORD_TERMS),
-        (shape_row, shapes % SHAPE_TERMS, SHAPE_TERMS),
-        (word_row, _gap_classes(word_row, word), GAP_TERMS),
-        (phrase_row, _gap_classes(phrase_row, phrases), GAP_TERMS),
+    occurrences = (
+        word_row * WORD_TERMS + (word % WORD_TERMS).astype(np.int32),
+        shape_row * SHAPE_TERMS + shapes % SHAPE_TERMS,
+        word_row * GAP_TERMS + _gap_classes(word_row, word),
+        phrase_row * GAP_TERMS + _gap_classes(phrase_row, phrases),
     )
-    return np.hstack([_root_frequencies(row, term, len(texts), n_terms) for row, term, n_terms in families])
+    counts = (np.bincount(cells, minlength=len(rows) * size) for cells, size in zip(occurrences, FAMILIES))
+    return np.hstack([family.reshape(len(rows), -1) for family in counts], dtype=np.float32)
 
 
 def _triples(row: np.ndarray, values: np.ndarray, factor: np.integer) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +80,3 @@ def _gap_classes(row: np.ndarray, values: np.ndarray) -> np.ndarray:
     gaps = np.zeros(len(values))
     gaps[later] = (later - earlier) * ((values[earlier] == values[later]) & (row[earlier] == row[later]))
     return np.minimum(np.frexp(gaps)[1], GAP_TERMS - 1)
-
-
-def _root_frequencies(row: np.ndarray, term: np.ndarray, n_rows: int, n_terms: int) -> np.ndarray:
-    counts = np.bincount(row * n_terms + term, minlength=n_rows * n_terms).reshape(n_rows, n_terms).astype(np.float32)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from claimloom.llm.quality import fit_quality_model, keep_good_documents, score_documents
-from claimloom.llm.text_features import term_vectors
+from claimloom.llm.text_features import SHAPE_TERMS, WORD_TERMS, term_vectors
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, physical_plan, prose
 from tests.support.compare import assert_rows
 
@@ -60,6 +60,12 @@ def test_the_end_of_a_long_text_counts(model):
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_a_text_of_many_stretches_is_counted_whole():
+    part = prose(Random(3), 100_000)
+    once, often = term_vectors(pa.array([f"{part} {part.upper()}", f"{part} " * 7 + f"{part.upper()} " * 7]))
+    assert np.allclose(once[: WORD_TERMS + SHAPE_TERMS], often[: WORD_TERMS + SHAPE_TERMS], atol=0.002)
+
+
 def test_texts_do_not_affect_their_neighbours_in_a_block():
     texts = [text or "" for text in ODD_TEXTS] * 2
     assert np.array_equal(term_vectors(pa.array(texts)), np.vstack([term_vectors(pa.array([text])) for text in texts]))
