@@ -33,6 +33,14 @@ from claimloom.storage.scratch import materialize
 # Why a file is unreadable. Of several reasons, the earliest here is given.
 FAULTS = ("empty", "encoding", "open_quote", "no_header", "long_row")
 
+# A row holds a whole file, and a reader decodes up to a row group at once.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2 << 20,
+    "parquet.block.row.count.limit": 64,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 def is_readable() -> Column:
     return F.col("fault").isNull()
@@ -111,7 +119,8 @@ class Reports:
             files = evaluate_once(files, positions=cell_positions(names))
             narrow = F.transform("records", lambda record: F.transform("positions", lambda at: F.get(record, at)))
             files = files.withColumns({"records": narrow, "columns": F.lit(list(names))})
-        scanned = materialize(files.drop("raw_content", "block_no", "positions"), "records", ["kind"])
+        files = files.drop("raw_content", "block_no", "positions")
+        scanned = materialize(files, "records", ["kind"], **_SMALL_ROW_GROUPS)
         self.source.note_sizes(scanned)
         return replace(self, scanned=scanned)
 

@@ -49,7 +49,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = (), **options: int) -> DataFrame:
     """Compute the frame now, store it as Parquet and return the stored table.
 
     Unlike a cache, the table outlives lost executors. Its users read only the columns they need,
@@ -57,7 +57,7 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     """
     spark = frame.sparkSession
     path = _unused_path(spark, label)
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.partitionBy(*partition_by).options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
