@@ -110,9 +110,13 @@ def publish_parts(parts: DataFrame, root: Column, folder: Column, retry: RetryPo
             F.to_json(receipt).alias("receipt"), F.count("*").alias("n_parts"), F.bool_and("is_live").alias("is_live")
         )
         units = spread(datasets, "record").groupBy("record", "staging")
+        grouped = units.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("datasets"))
+        error = pa.field("error", pa.string())
+        outcomes = with_result(grouped, error, commit_datasets, "record", "staging", "datasets", keep=())
         try:
-            grouped = units.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("datasets"))
-            for_each(grouped, commit_datasets, "record", "staging", "datasets")
+            n_failed, example = outcomes.agg(F.count("error"), F.min("error")).collect()[0]
+            if n_failed:
+                raise OSError(f"{n_failed} folders could not be replaced, such as {example}")
         except Exception:
             _tidy_up(placed.select("record", "staging").distinct())
             raise
@@ -151,7 +155,7 @@ def describe_datasets(datasets: DataFrame, path: Column) -> DataFrame:
 
 
 def _tidy_up(units: DataFrame) -> None:
-    """A failed job kills its other tasks, perhaps in the middle of their commits."""
+    """After a failure, undo the commits that were cut short and remove what was staged."""
 
     def restore(files: TaskFiles, record: str, staging: str) -> None:
         commits.undo(files, record)

@@ -43,9 +43,22 @@ def upload_part(files: TaskFiles, part: str, staged: str, live: str) -> bool:
     return _is_intact(files, f"{live}/{name}")
 
 
-def commit_datasets(files: TaskFiles, record: str, staging: str, datasets: Sequence[Mapping]) -> None:
-    """Make one owner's staged datasets live together, each with its ``receipt``. An unchanged one is left alone."""
-    undo(files, record)
+def commit_datasets(files: TaskFiles, record: str, staging: str, datasets: Sequence[Mapping]) -> str | None:
+    """Make one owner's staged datasets live together, each with its ``receipt``. An unchanged one is left alone.
+
+    A failure of the storage is returned instead of raised, or Spark would kill other tasks in their commits.
+    """
+    try:
+        undo(files, record)
+        if swaps := _prepare_changed(files, datasets):
+            commit(files, record, swaps)
+        files.discard_staging(staging)
+    except OSError as error:
+        return f"{posixpath.dirname(datasets[0]['live'])}: {error}"
+    return None
+
+
+def _prepare_changed(files: TaskFiles, datasets: Sequence[Mapping]) -> list[Swap]:
     swaps = []
     for dataset in datasets:
         swap, receipt = Swap(*(dataset[name] for name in Swap._fields)), dataset["receipt"].encode()
@@ -56,9 +69,7 @@ def commit_datasets(files: TaskFiles, record: str, staging: str, datasets: Seque
                 raise OSError(f"{swap.staged} has lost parts since they were uploaded")
             files.write(f"{swap.staged}/{RECEIPT}", receipt)
             swaps.append(swap)
-    if swaps:
-        commit(files, record, swaps)
-    files.discard_staging(staging)
+    return swaps
 
 
 def describe_part(files: TaskFiles, part: str) -> dict:
