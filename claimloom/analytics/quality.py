@@ -18,6 +18,8 @@ from claimloom.sources.reports import Reports
 
 # A frequent-items sketch of this many entries miscounts by less than 0.2% of a column's cells.
 TRACKED_VALUES = 1500
+# Spark plans thousands of aggregates very slowly, so a wider dataset is summed by cell. The result is the same.
+AGGREGATED_COLUMNS = 200
 
 
 def cleaning_ledger(reports: Reports) -> DataFrame:
@@ -107,9 +109,27 @@ def approx_frequent_values(reports: Reports, min_share: float = 0.015) -> DataFr
 def filled_columns(dataset: DataFrame) -> DataFrame:
     """Per key of a dataset and report column with any text: the rows, the filled cells and their total length."""
     layout = Layout.of(dataset.schema)
+    totals = (_totals_by_column if len(layout.names) <= AGGREGATED_COLUMNS else _totals_by_cell)(dataset, layout)
+    name = F.get(string_array(layout.names), F.col("position")).alias("column_name")
+    return totals.select(*layout.keys, name, "n_rows", "n_filled", "n_chars")
+
+
+def _totals_by_column(dataset: DataFrame, layout: Layout) -> DataFrame:
     totals = (F.struct(F.count_if(cell != ""), F.sum(F.length(cell))) for cell in map(layout.column, layout.names))
     per_column = F.array(*totals).cast("array<struct<n_filled: bigint, n_chars: bigint>>")
     counts = dataset.groupBy(*layout.keys).agg(F.count("*").alias("n_rows"), per_column.alias("totals"))
     columns = counts.select(*layout.keys, "n_rows", F.posexplode("totals").alias("position", "total"))
-    name = F.get(string_array(layout.names), F.col("position")).alias("column_name")
-    return columns.select(*layout.keys, name, "n_rows", "total.*").where(F.col("n_filled") > 0)
+    return columns.select("*", "total.*").where(F.col("n_filled") > 0)
+
+
+def _totals_by_cell(dataset: DataFrame, layout: Layout) -> DataFrame:
+    """Only filled cells become rows. Position -1 stands for the row itself."""
+    cells = F.array(F.lit("row"), *map(layout.column, layout.names))
+    placed = F.transform(cells, lambda cell, at: F.when(cell != "", F.struct(at - 1, F.length(cell))))
+    counts = (
+        dataset.select(*layout.keys, F.inline_outer(F.array_compact(placed)).alias("position", "length"))
+        .groupBy(*layout.keys, "position")
+        .agg(F.count("*").alias("n_filled"), F.sum("length").alias("n_chars"))
+    )
+    n_rows = F.max("n_filled").over(Window.partitionBy(*layout.keys))
+    return counts.withColumn("n_rows", n_rows).where(F.col("position") >= 0)

@@ -10,6 +10,8 @@ import pytest
 from claimloom.analytics import deliveries, headers, quality
 from claimloom.config import CLAIMS, DENIALS
 from claimloom.jobs.backfill import fill_lost_exports
+from claimloom.operators.clean import cleaned_rows
+from claimloom.operators.union import Layout
 from claimloom.sources.reports import inspect_reports
 from tests.support.compare import assert_rows
 from tests.support.landing import JAN_1, JAN_2, JAN_3, as_archive, claims_file, denials_file, table
@@ -63,6 +65,13 @@ def test_a_profile_counts_the_rows_of_files_that_lack_the_column_as_null(reports
     assert_rows(quality.column_profile(reports), expected)
 
 
+@pytest.mark.parametrize("aggregated_columns", [0, 200])
+def test_filled_columns_are_the_same_for_wide_and_narrow_datasets(reports, monkeypatch, aggregated_columns):
+    monkeypatch.setattr(quality, "AGGREGATED_COLUMNS", aggregated_columns)
+    found = quality.filled_columns(cleaned_rows(reports.routed(CLAIMS), Layout(("a", "b", "c", "A"))))
+    assert_rows(found, [(1, JAN_1, "a", 4, 4, 5), (1, JAN_1, "b", 4, 1, 4), (1, JAN_1, "c", 4, 1, 1)])
+
+
 def test_windows_are_covered_by_none_one_or_several_files(spark):
     files = {
         "1/01022026/a.csv": claims_file(CREATED, "12/31/2022", "01/01/2023", "06/30/2023", "07/01/2023", "1/1/2024"),
