@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.skew import spread_join
+from claimloom.session import estimated_bytes, spread, task_slots
 from claimloom.storage.scratch import materialize
 
 # A table of a few numbers per row is broadcast up to this many rows, which take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 _FRACTION_BITS = 52
+_LEAST_SPLIT_BYTES = 4 << 20
 _SLICES_PER_PARTITION = 4
 
 
@@ -48,9 +50,18 @@ def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: s
     return spread_join(rows, stored, [key], [spread_by], how)
 
 
-def hash_sample(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
-    """At most ``n_rows`` rows, picked by a hash of ``keys``: at random, but alike in every run and layout."""
-    return rows.orderBy(F.xxhash64(*keys)).limit(n_rows)
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Spread a table that is so small that Spark would read it in fewer tasks than there are cores."""
+    return spread(docs) if estimated_bytes(docs) < task_slots(docs.sparkSession) * _LEAST_SPLIT_BYTES else docs
+
+
+def hash_sample(stored: DataFrame, n_rows: int, *keys: Column | str) -> DataFrame:
+    """At most ``n_rows`` rows, picked by a hash of their unique ``keys``: at random, but alike in every run and layout.
+
+    The table is thinned to about twice as many first, so the task that picks gets no more from a larger one.
+    """
+    order, share = uniform(F.xxhash64(*keys)), (2 * n_rows + 100) / max(stored.count(), 1)
+    return stored.where(order < share).orderBy(order).limit(n_rows)
 
 
 def with_rank(rows: DataFrame, group: str, order_hash: str, rank: str, *tie_breakers: Column | str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import text_blocks
-from claimloom.llm.frames import text_of
+from claimloom.llm.batches import as_list, text_blocks
+from claimloom.llm.frames import on_all_cores, text_of
 from claimloom.llm.pretokens import Words, WordTokenizer, load_tokenizer
 from claimloom.storage.scratch import materialize
 
@@ -34,15 +35,15 @@ def count_tokens(
 
     Pieces are counted once per distinct pre-token of the corpus. These counts are joined to each
     document's pre-token frequencies and summed. The join has two parts, so that no word is a hot key:
-    the ``n_frequent`` most frequent pre-tokens are broadcast and summed where the text is read, and
-    all others go through a shuffle. The result does not depend on where that line is drawn.
+    up to ``n_frequent`` of the most frequent pre-tokens are broadcast and summed where the text is read,
+    and all others go through a shuffle. The result does not depend on where that line is drawn.
 
     A null or empty text has 0 tokens. A special token's string in a text counts as that one token.
     Rows with a null or repeated key are counted each on its own.
     """
     context = docs.sparkSession.sparkContext
     tokenizer = context.broadcast(load_tokenizer(tokenizer_path))
-    texts = docs.select(F.col(key).alias("id"), text_of(text).alias("text"))
+    texts = on_all_cores(docs).select(F.col(key).alias("id"), text_of(text).alias("text"))
     vocabulary = materialize(piece_counts(texts, tokenizer), "piece-counts")
     frequent = context.broadcast(_most_frequent(vocabulary, n_frequent))
 
@@ -72,7 +73,7 @@ def piece_counts(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_pieces = WordTokenizer(tokenizer.value).n_pieces
         for batch in batches:
-            yield batch.append_column("n_pieces", pa.array(map(n_pieces, batch["pre_token"].to_pylist()), pa.int64()))
+            yield batch.append_column("n_pieces", pa.array(map(n_pieces, as_list(batch["pre_token"])), pa.int64()))
 
     found = texts.select("text").mapInArrow(of_blocks, "pre_token string, n long")
     distinct = found.groupBy("pre_token").agg(F.sum("n").alias("n_occurrences"))
@@ -80,8 +81,13 @@ def piece_counts(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _most_frequent(vocabulary: DataFrame, n_rows: int) -> pa.Table:
+    """As many whole classes of frequency, from the top, as have at most ``n_rows`` pre-tokens. Nothing is sorted."""
     short = vocabulary.where((F.octet_length("pre_token") <= FREQUENT_PRE_TOKEN_BYTES) & (F.col("n_occurrences") > 1))
-    return short.orderBy(F.desc("n_occurrences")).limit(n_rows).select("pre_token", "n_pieces").toArrow()
+    frequency_class = F.floor(4 * F.log2("n_occurrences"))
+    sizes = sorted(short.groupBy(frequency_class).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [number for (number, _), total in zip(sizes, totals) if total <= n_rows]
+    return short.where(frequency_class.isin(fitting)).select("pre_token", "n_pieces").toArrow()
 
 
 def _pre_tokens_of(words: Words, splitter: WordTokenizer) -> tuple[pa.Array, pa.ListArray]:
