@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import cut_bytes, text_bytes
-from claimloom.llm.frames import broadcast_if_few, content_hash, keep_chosen, look_up, text_of
+from claimloom.llm.frames import broadcast_if_few, content_hash, keep_chosen, look_up, on_all_cores, text_of
 from claimloom.session import task_slots
 from claimloom.storage.scratch import materialize
 
@@ -60,7 +60,8 @@ def exact_duplicates(
     Every merge of two entries is verified by a second hash. With ``compare_texts`` the members of each
     group are also compared byte by byte, which reads the texts again. A mismatch raises ``DigestCollision``.
     """
-    plain = docs.select(F.col(key).alias("id"), content_hash(text), normalized(text_of(text)).alias("text"))
+    columns = F.col(key).alias("id"), content_hash(text), normalized(text_of(text)).alias("text")
+    plain = on_all_cores(docs).select(*columns)
     hashed = plain.withColumns({"digest": digest_of(F.col("text")), "witness": witness_of(F.col("text"))})
     digests = materialize(hashed.drop("text"), "digests")
     groups = materialize(merge_digests(digests, run_entries), "duplicate-groups")

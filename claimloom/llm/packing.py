@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.batches import count_within, cut_bytes, text_blocks, text_bytes
-from claimloom.llm.frames import boxed, text_of, unboxed, with_rank
+from claimloom.llm.frames import boxed, on_all_cores, text_of, unboxed, with_rank
 from claimloom.llm.packing_plan import Configuration, plan_sequences
 from claimloom.llm.pretokens import WordTokenizer, load_tokenizer
 from claimloom.storage.scratch import materialize
@@ -59,7 +59,7 @@ def cut_pieces(
             ids = np.insert(encoded.view(np.uint32), bounds[1:], end_id).astype(ID_TYPE, copy=False)
             yield _pieces(block["id"], ids, np.diff(bounds) + 1, capacity)
 
-    texts = docs.select(F.col(key).alias("id"), text_of(text).alias("text"))
+    texts = on_all_cores(docs).select(F.col(key).alias("id"), text_of(text).alias("text"))
     schema = f"{texts.schema[:1].toDDL()}, piece int, start long, length long, ids binary"
     return texts.mapInArrow(cut, schema).withColumnRenamed("id", key)
 

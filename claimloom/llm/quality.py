@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.columns import evaluate_once
 from claimloom.llm.batches import text_blocks, text_bytes, text_ranges
-from claimloom.llm.frames import boxed, hash_sample, text_of, unboxed
+from claimloom.llm.frames import boxed, hash_sample, on_all_cores, text_of, unboxed
 from claimloom.llm.text_features import N_TERMS, term_vectors
 from claimloom.storage.scratch import materialize
 
@@ -72,7 +73,7 @@ def fit_quality_model(
     marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).alias("label"))
     texts = docs.select(F.col(key).alias("id"), text_of(text).alias("text"))
     usable = marks.groupBy("id").agg(F.avg("label").alias("label")).join(texts.select("id").distinct(), "id")
-    chosen = texts.join(F.broadcast(hash_sample(usable, max_examples, "id")), "id")
+    chosen = texts.join(F.broadcast(hash_sample(materialize(usable, "labels"), max_examples, "id")), "id")
     vectors = chosen.select(F.xxhash64("id", "text").alias("order"), "label", "text").mapInArrow(
         _with_terms, "order long, label double, terms binary"
     )
@@ -87,14 +88,15 @@ def fit_quality_model(
 
 def score_documents(docs: DataFrame, model: QualityModel, *, text: str = "text") -> DataFrame:
     """All rows with their ``score``, from 0 (junk) to 1 (good), which replaces a column of that name."""
-    return unboxed(boxed(docs, score=_score(docs, model, text)), "score")
+    return unboxed(boxed(on_all_cores(docs), score=_score(docs, model, text)), "score")
 
 
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, min_score: float = ACCEPTED_SCORE, *, text: str = "text"
 ) -> DataFrame:
-    """The rows that score at least ``min_score``, unchanged. Nothing is shuffled."""
-    return docs.where(_score(docs, model, text) >= min_score)
+    """The rows that score at least ``min_score``, unchanged. Each is judged in the task that reads it."""
+    scored = evaluate_once(boxed(on_all_cores(docs)), score=_score(docs, model, f"row.{text}"))
+    return unboxed(scored.where(F.col("score") >= min_score))
 
 
 def _score(docs: DataFrame, model: QualityModel, text: str) -> Column:

@@ -48,8 +48,9 @@ def bootstrap_findings(
     texts are picked, by their hash.
     """
     texts = docs.select(text_of(text).alias("text")).withColumn("seed", F.xxhash64("text"))
-    seeds = materialize(hash_sample(texts.select("seed").distinct(), n_hosts, "seed"), "hosts")
-    per_host = -(-n_examples // max(seeds.count(), 1))
+    different = materialize(texts.select("seed").distinct(), "text-hashes")
+    seeds = hash_sample(different, n_hosts, "seed")
+    per_host = -(-n_examples // max(min(different.count(), n_hosts), 1))
 
     def label_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from claimloom.llm.batches import text_ranges
 from claimloom.llm.char_cnn import INSIDE, Weights, logits, sigmoid, train
-from claimloom.llm.frames import boxed, hash_sample, text_of, unboxed
+from claimloom.llm.frames import boxed, hash_sample, on_all_cores, text_of, unboxed
 from claimloom.llm.secret_rules import (
     CANDIDATES,
     CONTEXT_CHARS,
@@ -26,6 +26,7 @@ from claimloom.llm.secret_rules import (
     reading_order,
     rule_spans,
 )
+from claimloom.storage.scratch import materialize
 
 MAX_FINDINGS = 8_000
 RECALL = 0.95
@@ -65,7 +66,7 @@ def fit_secret_model(
         F.left(text_of("after"), F.lit(CONTEXT_CHARS)).alias("after"),
     )
     labelled = findings.dropna(subset="is_secret").select(*parts, "family", "is_secret").distinct()
-    rows = hash_sample(labelled, max_findings, *labelled.columns).collect()
+    rows = hash_sample(materialize(labelled, "findings"), max_findings, *labelled.columns).collect()
     held_out, taught = rows[::_HELD_OUT_EVERY], [row for number, row in enumerate(rows) if number % _HELD_OUT_EVERY]
     if any(len({row.is_secret for row in part}) < 2 for part in (held_out, taught)):
         return None
@@ -92,7 +93,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None, *, text: str = "tex
         blocks = (texts[start:end].to_pylist() for start, end in text_ranges(texts))
         return pa.concat_arrays([pa.array(find_secrets(block, model), _SPANS) for block in blocks])
 
-    return unboxed(boxed(docs, spans=spans_of(text_of(text))), "spans")
+    return unboxed(boxed(on_all_cores(docs), spans=spans_of(text_of(text))), "spans")
 
 
 def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:

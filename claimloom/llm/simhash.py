@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from claimloom.llm.components import LINK_SCHEMA, Forest, smallest_ids
-from claimloom.llm.frames import content_hash, keep_chosen, look_up, text_of
+from claimloom.llm.frames import content_hash, keep_chosen, look_up, on_all_cores, text_of
 from claimloom.llm.tiles import BLOCK_ROWS, into_tiles, map_tiles, tile_pairs
 from claimloom.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def near_duplicates(
     ``component_id`` is the smallest key that links lead to; the rows with that key are ``kept``. Null and
     blank texts have fingerprint 0 and link like any other. A null key counts as greater than all others.
     """
-    hashed = docs.select(
+    hashed = on_all_cores(docs).select(
         F.col(key).alias("id"), fingerprint(text_of(text), shingle_words).alias("node"), content_hash(text)
     )
     rows = materialize(hashed, "fingerprints")
