@@ -67,7 +67,7 @@ def exact_duplicates(
     groups = materialize(merge_digests(digests, run_entries), "duplicate-groups")
     grouped = look_up(digests, groups, "digest", spread_by="id")
     if compare_texts:
-        _compare_members(docs, text, grouped.where(F.col("group_size") > 1))
+        _compare_members(docs, key, text, grouped.where(F.col("group_size") > 1))
     keep_id = F.coalesce("keep_id", "id")
     return grouped.select(
         F.col("id").alias(key),
@@ -155,11 +155,13 @@ def _repeated(runs: pa.Table) -> pa.Table:
     )
 
 
-def _compare_members(docs: DataFrame, text: str, members: DataFrame) -> None:
+def _compare_members(docs: DataFrame, key: str, text: str, members: DataFrame) -> None:
     """Copies fold into one text per task before the shuffle, so a large group costs no more than a small one."""
-    wanted = materialize(members.select("content_hash").distinct(), "duplicate-members")
-    texts = docs.select(content_hash(text), text_of(text).alias("text"))
-    theirs = texts.join(broadcast_if_few(wanted), "content_hash", "left_semi")
+    # With the id in it, the join's key differs from copy to copy.
+    member = F.xxhash64("id", "content_hash").alias("member")
+    wanted = materialize(members.select(member).distinct(), "duplicate-members")
+    texts = docs.select(F.col(key).alias("id"), content_hash(text), text_of(text).alias("text")).select(member, "text")
+    theirs = texts.join(broadcast_if_few(wanted), "member", "left_semi")
     different = theirs.select(normalized(F.col("text")).alias("text")).distinct()
     if not different.groupBy(digest_of(F.col("text"))).count().where(F.col("count") > 1).isEmpty():
         raise DigestCollision("two different texts have one digest")
