@@ -76,6 +76,7 @@ def test_archived_bytes_are_scanned_once_and_never_shuffled(spark, awkward_table
     session, store = spark.newSession(), spark._jsparkSession.sharedState().statusStore()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.ui.explainMode", "formatted")
 
     def executions() -> dict[int, object]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
