@@ -23,7 +23,10 @@ def ranges_of_size(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
 
 def text_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """The index ranges of the blocks of these texts. A text is never divided."""
-    return ranges_of_size(pc.binary_length(texts).to_numpy() + _ROW_BYTES, BLOCK_BYTES)
+    for block in ranges_of_size(pc.binary_length(texts).to_numpy() + _ROW_BYTES, BLOCK_BYTES):
+        yield block
+        # Arrow would keep what a block has freed, and workers live on between tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,21 +5,21 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import count_within, cut_bytes, text_blocks, text_bytes
+from claimloom.llm.batches import as_list, count_within, cut_bytes, text_blocks, text_bytes
 from claimloom.llm.frames import boxed, on_all_cores, text_of, unboxed, with_rank
 from claimloom.llm.packing_plan import Configuration, plan_sequences
 from claimloom.llm.pretokens import WordTokenizer, load_tokenizer
 from claimloom.storage.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
-_CACHED_WORDS = 400_000
+_CACHE_BYTES = 7 << 20
 _PLACES = pa.schema(
     dict.fromkeys(("of_length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset"), pa.int64())
 )
@@ -47,14 +47,10 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordTokenizer(tokenizer.value)
-
-        @lru_cache(_CACHED_WORDS)
-        def encode(word: bytes) -> bytes:
-            return array("I", [number for part in splitter.pre_tokens(word) for number in splitter.ids(part)]).tobytes()
-
+        encoder = _WordEncoder(splitter)
         for block in text_blocks(batches):
             words = splitter.words(block["text"])
-            encoded, offsets = text_bytes(pa.array(map(encode, words.distinct), pa.large_binary()).take(words.indices))
+            encoded, offsets = text_bytes(encoder.ids(words.distinct).take(words.indices))
             bounds = offsets[words.bounds] // ID_TYPE.itemsize
             ids = np.insert(encoded.view(np.uint32), bounds[1:], end_id).astype(ID_TYPE, copy=False)
             yield _pieces(block["id"], ids, np.diff(bounds) + 1, capacity)
@@ -96,6 +92,28 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+class _WordEncoder:
+    """Remembers the ids of the first words that a task meets. The frequent ones are among them."""
+
+    def __init__(self, splitter: WordTokenizer) -> None:
+        self._splitter = splitter
+        self._words = self._ids = pa.array([], pa.large_binary())
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these different words, as bytes."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, pa.array(map(self._encode, as_list(new)), pa.large_binary())])
+        if ids.nbytes <= _CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode(self, word: bytes) -> bytes:
+        parts = self._splitter.pre_tokens(word)
+        return array("I", [number for part in parts for number in self._splitter.ids(part)]).tobytes()
+
+
 def _pieces(keys: pa.Array, ids: np.ndarray, n_ids: np.ndarray, capacity: int) -> pa.RecordBatch:
     n_pieces = -(-n_ids // capacity)
     row, piece = np.repeat(np.arange(len(keys)), n_pieces), count_within(n_pieces)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from claimloom.llm.batches import as_list, cut_bytes, text_bytes
+from claimloom.llm.batches import cut_bytes, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -49,7 +49,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 class Words(NamedTuple):
     """The words of a block of texts. Text ``i`` is ``distinct[j] for j in indices[bounds[i]:bounds[i + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     indices: pa.Array
     bounds: np.ndarray
 
@@ -84,7 +84,7 @@ class WordTokenizer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = cut_bytes(data, cuts).dictionary_encode()
-        return Words(as_list(encoded.dictionary), encoded.indices, np.searchsorted(cuts, offsets))
+        return Words(encoded.dictionary, encoded.indices, np.searchsorted(cuts, offsets))
 
     def pre_tokens(self, word: bytes) -> list[str]:
         """The pre-tokens of a word, in the vocabulary's spelling."""

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from claimloom.llm.batches import BLOCK_BYTES, as_list, count_within, cut_bytes, ranges_of_size, text_bytes
+from claimloom.llm.batches import as_list, count_within, cut_bytes, ranges_of_size, text_bytes
 
 WORD_TERMS = 1024
 SHAPE_TERMS = 509
@@ -37,7 +37,7 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     owner = np.repeat(np.arange(len(texts)), n_stretches)
     bounds = np.append(offsets[owner] + count_within(n_stretches) * STRETCH_BYTES, len(data))
     counts = np.zeros((len(texts), N_TERMS), np.float32)
-    for first, last in ranges_of_size(np.diff(bounds), BLOCK_BYTES):
+    for first, last in ranges_of_size(np.diff(bounds), STRETCH_BYTES):
         rows, starts = np.unique(owner[first:last], return_index=True)
         of_stretches = _term_counts(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
         counts[rows] += np.add.reduceat(of_stretches, starts)

@@ -92,7 +92,7 @@ def _most_frequent(vocabulary: DataFrame, n_rows: int) -> pa.Table:
 
 def _pre_tokens_of(words: Words, splitter: WordTokenizer) -> tuple[pa.Array, pa.ListArray]:
     """A block's distinct pre-tokens, and for each distinct word the positions of its own among them."""
-    split = pa.array(map(splitter.pre_tokens, words.distinct), pa.list_(pa.string()))
+    split = pa.array(map(splitter.pre_tokens, as_list(words.distinct)), pa.list_(pa.string()))
     encoded = split.flatten().dictionary_encode()
     return encoded.dictionary, pa.ListArray.from_arrays(split.offsets, encoded.indices)
 

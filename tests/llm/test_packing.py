@@ -4,12 +4,15 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimloom.llm import packing
 from claimloom.llm.packing import ID_TYPE, assemble_sequences, cut_pieces, pack_pieces
 from claimloom.llm.packing_plan import best_configurations, place_by_best_fit, plan_sequences
+from claimloom.llm.pretokens import WordTokenizer
 from tests.llm.corpus import documents, odd_rows
 from tests.support.compare import assert_rows
 
@@ -74,6 +77,14 @@ def test_pieces_hold_every_documents_ids_and_fill_sequences_without_gaps(spark,
         assert piece.offset in sequence.offsets and sequence.ids[4 * piece.offset :].startswith(piece.ids)
 
 
+def test_words_get_their_ids_also_when_the_cache_is_full(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "_CACHE_BYTES", 60)
+    encoder = packing._WordEncoder(WordTokenizer(tokenizer))
+    for words in ([" a", " the"], [" kalomi", " a", " nerusta", " thé"], [], [" thé", " the", " new"]):
+        found = encoder.ids(pa.array(words, pa.large_binary())).to_pylist()
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in found] == [tokenizer.encode(w).ids for w in words]
+
+
 def test_repeated_rows_get_places_of_their_own_and_keep_their_columns(spark):
     pieces = documents(spark, [(3, -1)] * 900 + [(1, -1)] * 300, "length long, offset long")
     packed = pack_pieces(pieces, 10)

@@ -22,7 +22,7 @@ def test_words_tokenize_as_whole_texts_do(tokenizer, texts):
     splitter = WordTokenizer(tokenizer)
     words = splitter.words(pa.array(["before", *texts])[1:])
     for text, start, end in zip(texts, words.bounds, words.bounds[1:]):
-        own = [words.distinct[index] for index in words.indices[start:end].to_pylist()]
+        own = words.distinct.take(words.indices[start:end]).to_pylist()
         ids = [number for word in own for part in splitter.pre_tokens(word) for number in splitter.ids(part)]
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
