@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.binary_codes import HammingIndex, fit_index, unit_vectors
 from claimloom.llm.components import Forest, smallest_ids
 from claimloom.llm.frames import hash_sample, look_up
-from claimloom.llm.tiles import BLOCK_ROWS, TILE_SCHEMA, into_tiles, map_tiles, tile_pairs
+from claimloom.llm.tiles import BLOCK_ROWS, TILE_SCHEMA, into_tiles, large_buckets, map_tiles, tile_pairs
 from claimloom.sources.tables import empty_table
 from claimloom.storage.scratch import materialize
 
@@ -102,8 +102,8 @@ def _search(nodes: DataFrame, index: HammingIndex, threshold: float, block_rows:
     bucket = F.shiftleft(F.xxhash64("label", "key"), _TABLE_BITS).bitwiseOR(F.col("table"))
     in_tables = codes.select("*", F.posexplode("keys").alias("table", "key"))
     entries = in_tables.select("node", "keys", bucket.alias("bucket"))
-    schema = f"node long, keys array<int>, {TILE_SCHEMA}"
-    promising = map_tiles(into_tiles(entries, block_rows), partial(_with_candidates, index.radius), schema)
+    tiled = into_tiles(entries, large_buckets(entries, block_rows))
+    promising = map_tiles(tiled, partial(_with_candidates, index.radius), f"node long, keys array<int>, {TILE_SCHEMA}")
     fetched = promising.join(nodes.select("node", "label", "n_copies", "vector"), "node")
     return map_tiles(fetched, partial(_rerank, index.radius, threshold), _FINDINGS)
 

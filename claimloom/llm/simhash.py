@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,8 @@ from xxhash import xxh64_intdigest
 
 from claimloom.llm.components import LINK_SCHEMA, Forest, smallest_ids
 from claimloom.llm.frames import content_hash, keep_chosen, look_up, on_all_cores, text_of
-from claimloom.llm.tiles import BLOCK_ROWS, into_tiles, map_tiles, tile_pairs
+from claimloom.llm.hamming_buckets import fingerprint_tiles
+from claimloom.llm.tiles import BLOCK_ROWS, map_tiles, tile_pairs
 from claimloom.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -23,9 +24,6 @@ HASH_SEED = 42
 N_PIVOTS = 32
 
 _SHINGLES_AT_ONCE = 1 << 15
-# More and longer bucket keys are used until a bucket expects no more unrelated fingerprints than this.
-_STRANGERS_PER_BUCKET = 64
-_MAX_TABLES = 256
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -88,49 +86,40 @@ def close_fingerprints(nodes: DataFrame, max_distance: int, block_rows: int = BL
     coordinate are too far apart; only the pairs that survive are verified.
 
     Distances to pivots crowd around 32, so they cannot also say which fingerprints should meet in a task.
-    For that, every close pair is brought together by agreeing under at least one of the ``bucket_masks``.
+    For that, ``fingerprint_tiles`` brings every close pair together.
     """
-    masks = np.array(bucket_masks(nodes.count(), max_distance), np.uint64).view(np.int64).tolist()
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks))
-    tiled = into_tiles(nodes.select("node", F.explode(buckets).alias("bucket")), block_rows)
+    tiled = fingerprint_tiles(nodes, max_distance, block_rows)
     return map_tiles(tiled, partial(_link_close, max_distance), LINK_SCHEMA)
 
 
-def bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
-    """Bit masks such that two fingerprints within ``max_distance`` are equal under at least one.
-
-    The bits are dealt into groups, of which the differing bits can spoil only ``max_distance``;
-    each mask covers one choice of the remaining number of groups.
-    """
-    if not 0 <= max_distance < 64:
-        raise ValueError("the distance must be between 0 and 63 bits")
-    masks: list[int] = []
-    for n_groups in range(max_distance + 1, 65):
-        groups = [sum(1 << bit for bit in range(first, 64, n_groups)) for first in range(n_groups)]
-        finer = [sum(chosen) for chosen in combinations(groups, n_groups - max_distance)]
-        if len(finer) > _MAX_TABLES:
-            break
-        masks = finer
-        if n_fingerprints >> min(mask.bit_count() for mask in masks) <= _STRANGERS_PER_BUCKET:
-            break
-    return masks
-
-
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
     """The Hamming distance of each fingerprint (row) to each reference fingerprint (column)."""
     pivots = np.array([xxh64_intdigest(b"pivot", number) for number in range(N_PIVOTS)], np.uint64)
     return np.bitwise_count(fingerprints[:, None] ^ pivots).astype(np.int8)
 
 
+def surviving_pairs(
+    table: np.ndarray, left: np.ndarray, right: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of a ``pivot_table`` that differ by at most ``max_distance`` in every coordinate.
+
+    Eight coordinates are fetched as one machine word, and a pair that they rule out is not looked at again.
+    """
+    for words in table.view(np.uint64).T:
+        is_apart = np.abs(words[left].view(np.int8) - words[right].view(np.int8)) > max_distance
+        survivors = np.flatnonzero(is_apart.view(np.uint64) == 0)
+        left, right = left[survivors], right[survivors]
+    return left, right
+
+
 def _link_close(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     forest = Forest()
     for batch in batches:
         nodes = batch["node"].to_numpy()
         bits = nodes.view(np.uint64)
         table = pivot_table(bits)
-        for left, right in tile_pairs(batch):
-            survives = np.abs(table[left] - table[right]).max(axis=1) <= max_distance
-            left, right = left[survives], right[survives]
+        for pairs in tile_pairs(batch):
+            left, right = surviving_pairs(table, *pairs, max_distance)
             is_close = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
             yield from forest.add(nodes[left[is_close]], nodes[right[is_close]])
     yield from forest.drain()

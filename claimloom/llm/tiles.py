@@ -25,10 +25,14 @@ TILE = ("bucket", "low_block", "high_block")
 TILE_SCHEMA = "bucket long, low_block int, high_block int, side byte"
 
 
-def into_tiles(entries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Copy rows with a ``bucket`` and a ``node`` into their tiles; once if the bucket is small. They are read twice."""
+def large_buckets(entries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """A stored table of each ``bucket`` that has more rows than one block holds, with its ``n_blocks``."""
     sizes = entries.groupBy("bucket").count().where(F.col("count") > block_rows)
-    large = materialize(sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("n_blocks")), "large-buckets")
+    return materialize(sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("n_blocks")), "large-buckets")
+
+
+def into_tiles(entries: DataFrame, large: DataFrame) -> DataFrame:
+    """Copy rows with a ``bucket`` and a ``node`` into their tiles; once unless the bucket is among the ``large``."""
     n_blocks = F.coalesce("n_blocks", F.lit(1)).cast("int")
     blocked = look_up(entries, large, "bucket", spread_by="node").select(
         *entries.columns,
