@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.frames import boxed, unboxed, uniform
+from claimloom.operators.skew import spread_join
 from claimloom.storage.scratch import materialize
 
-# The rates are broadcast up to this size; a table of more or longer source names is joined by a shuffle.
+# The rates are broadcast up to this size; a table of more or longer source names is joined by a salted shuffle.
 BROADCAST_BYTES = 16 << 20
 _BYTES_PER_RATE = 64
 
@@ -62,13 +63,7 @@ def mix_sources(
     With ``number_copies``, ``copy`` (from 0) and ``shuffle_key`` are added, in place of columns so named.
     Every partition is a uniform sample of the mix, sorted by that key.
     """
-    rates = rates.select(F.col("source").alias("rated_source"), "rate")
-    n_bytes = F.sum(F.coalesce(F.octet_length(F.col("rated_source").cast("string")), F.lit(0)) + _BYTES_PER_RATE)
-    if (rates.agg(n_bytes).first()[0] or 0) <= BROADCAST_BYTES:
-        rates = F.broadcast(rates)
-
-    rows = boxed(docs, source=F.col(source), hash=F.xxhash64(F.lit("mix"), F.lit(seed), *keys))
-    rated = rows.join(rates, F.col("source").eqNullSafe(F.col("rated_source")))
+    rated = _with_rates(boxed(docs, source=F.col(source), hash=F.xxhash64(F.lit("mix"), F.lit(seed), *keys)), rates)
     drawn = rated.select("row", "hash", poisson_quantile(uniform(F.col("hash")), F.col("rate")).alias("n_copies"))
     copy = F.explode(F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1)))
     copies = drawn.withColumn("copy", copy).select("row", "copy", F.xxhash64("hash", "copy").alias("shuffle_key"))
@@ -93,6 +88,15 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.when(mean > 0, summed["n"]).otherwise(0)
 
 
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Join by broadcast if the rates are small enough, else with each source's rows spread by their ``hash``."""
+    n_bytes = F.sum(F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0)) + _BYTES_PER_RATE)
+    is_small = (rates.agg(n_bytes).first()[0] or 0) <= BROADCAST_BYTES
+    # Inside a struct, null equals null.
+    rows, rates = (table.withColumn("source", F.struct("source")) for table in (rows, rates.select("source", "rate")))
+    return rows.join(F.broadcast(rates), "source") if is_small else spread_join(rows, rates, ["source"], ["hash"])
+
+
 def _state(log_term: Column, cumulative: Column, n: Column) -> Column:
     return F.struct(log_term.alias("log_term"), cumulative.alias("cumulative"), n.alias("n"))
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import accumulate, count
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm import mixing
 from claimloom.llm.mixing import mix_sources, poisson_quantile, repetition_rates
-from tests.llm.corpus import documents, is_native, odd_rows
+from tests.llm.corpus import documents, is_native, odd_rows, physical_plan
 from tests.support.compare import assert_rows
 
 SCHEMA = "doc_id long, text string, source string"
@@ -57,6 +58,19 @@ def test_only_the_seed_changes_the_draw(lopsided, monkeypatch):
     assert_rows(mix_sources(lopsided.repartition(5), rates), drawn)
 
 
+def test_rates_too_many_to_broadcast_send_no_source_to_one_task(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = session.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2900, "web").alias("source"))
+    rates = repetition_rates(docs)
+    by_broadcast = mix_sources(docs, rates).collect()
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    by_shuffle = mix_sources(docs, rates)
+    assert re.search(r"Join \[source#\d+, _shard#", physical_plan(by_shuffle))
+    assert {row.source for row in by_broadcast} == {"web", None}
+    assert_rows(by_shuffle, by_broadcast)
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     docs = documents(spark, [(*row, (None, "", "a")[number % 3]) for number, row in enumerate(odd_rows(5))], SCHEMA)
     mixed = mix_sources(docs, repetition_rates(docs, epochs=20), number_copies=False)
