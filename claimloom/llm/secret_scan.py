@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from claimloom.llm.batches import text_ranges
+from claimloom.llm.batches import as_list, text_ranges
 from claimloom.llm.char_cnn import INSIDE, Weights, logits, sigmoid, train
 from claimloom.llm.frames import boxed, hash_sample, on_all_cores, text_of, unboxed
 from claimloom.llm.secret_rules import (
@@ -33,6 +33,7 @@ RECALL = 0.95
 
 _HELD_OUT_EVERY = 4
 _CANDIDATES_AT_ONCE = 4096
+_LOGIT_RANGE, _LOGIT_STEP = (-128, 128), 1 / 32
 # One-sided 95% quantile of the normal distribution: the recall must hold with that confidence.
 _CONFIDENCE_Z = 1.645
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}))
@@ -56,27 +57,31 @@ def fit_secret_model(
 ) -> SecretModel | None:
     """Train on rows of ``family``, ``before``, ``candidate``, ``after`` and ``is_secret``.
 
-    At most ``max_findings`` different rows are used, picked by hash. A quarter is held out of the training,
-    to calibrate the probabilities (Platt scaling) and to set each family's ``recall_threshold``.
-    Rows without a label are ignored. There is no model unless both parts have both labels.
+    The network learns from at most ``max_findings`` different rows, picked by hash from three quarters of them.
+    All the others, however many, calibrate its probabilities (Platt scaling) and set each family's
+    ``recall_threshold``. Rows without a label are ignored. There is no model unless both parts have both labels.
     """
     parts = (
         F.right(text_of("before"), F.lit(CONTEXT_CHARS)).alias("before"),
-        _random_stretch(text_of("candidate"), 4 * INSIDE).alias("candidate"),
+        text_of("candidate").alias("candidate"),
         F.left(text_of("after"), F.lit(CONTEXT_CHARS)).alias("after"),
     )
-    labelled = findings.dropna(subset="is_secret").select(*parts, "family", "is_secret").distinct()
-    rows = hash_sample(materialize(labelled, "findings"), max_findings, *labelled.columns).collect()
-    held_out, taught = rows[::_HELD_OUT_EVERY], [row for number, row in enumerate(rows) if number % _HELD_OUT_EVERY]
-    if any(len({row.is_secret for row in part}) < 2 for part in (held_out, taught)):
+    different = findings.dropna(subset="is_secret").select(*parts, "family", "is_secret").distinct()
+    labelled = materialize(different.withColumn("id", F.xxhash64(*different.columns)), "findings")
+    sample = hash_sample(labelled.where(F.col("id") % _HELD_OUT_EVERY != 0), max_findings, "id")
+    taught = sample.select("before", _random_stretch(F.col("candidate"), 4 * INSIDE), "after", "is_secret").collect()
+    if len({row.is_secret for row in taught}) < 2:
         return None
     weights = train([row[:3] for row in taught], np.array([row.is_secret for row in taught]))
 
-    raw = logits(weights, [row[:3] for row in held_out])
-    is_secret, family = np.array([row.is_secret for row in held_out]), np.array([row.family for row in held_out])
-    slope, intercept = calibrate(raw, is_secret)
+    held_out = labelled.join(F.broadcast(sample.select("id")), "id", "left_anti")
+    family, is_secret, raw, counts = (column.to_numpy() for column in _logit_histogram(held_out, weights).columns)
+    if is_secret.all() or not is_secret.any():
+        return None
+    slope, intercept = calibrate(raw, is_secret, counts)
     calibrated = sigmoid(slope * raw + intercept)
-    thresholds = {name: recall_threshold(calibrated[is_secret & (family == name)], recall) for name in CANDIDATES}
+    secrets = {name: is_secret & (family == name) for name in CANDIDATES}
+    thresholds = {name: recall_threshold(calibrated[own], counts[own], recall) for name, own in secrets.items()}
     return SecretModel(weights, slope, intercept, thresholds)
 
 
@@ -125,25 +130,40 @@ def find_secrets(texts: list[str], model: SecretModel | None) -> list[list[tuple
     return [sorted(_combined(rule_spans(text), own), key=reading_order) for text, own in zip(texts, accepted)]
 
 
-def calibrate(raw: np.ndarray, is_secret: np.ndarray) -> tuple[float, float]:
-    """Platt's slope and intercept. His softened targets keep them finite when the labels separate perfectly."""
-    n_secret, n_other = is_secret.sum(), (~is_secret).sum()
+def calibrate(raw: np.ndarray, is_secret: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Platt's slope and intercept for counted logits. Softened targets keep them finite if the labels separate."""
+    n_secret, n_other = counts[is_secret].sum(), counts[~is_secret].sum()
     targets = np.where(is_secret, (n_secret + 1) / (n_secret + 2), 1 / (n_other + 2))
     inputs, line = np.column_stack([raw, np.ones(len(raw))]), np.zeros(2)
     for _ in range(25):
         predicted = sigmoid(inputs @ line)
-        curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (predicted - targets))
+        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
+        line -= np.linalg.solve(curvature, inputs.T @ (counts * (predicted - targets)))
     return float(line[0]), float(line[1])
 
 
-def recall_threshold(of_secrets: np.ndarray, recall: float) -> float:
-    """0.5, or less if that is needed to find ``recall`` of secrets like these, allowing for the size of the sample."""
+def recall_threshold(of_secrets: np.ndarray, counts: np.ndarray, recall: float) -> float:
+    """0.5, or less if that is needed to find ``recall`` of secrets like the counted ones, allowing for their number."""
     if not len(of_secrets):
         return 0.5
-    expected_misses = len(of_secrets) * (1 - recall)
+    expected_misses = counts.sum() * (1 - recall)
     allowed_misses = max(0, int(expected_misses - _CONFIDENCE_Z * (expected_misses * recall) ** 0.5))
-    return min(0.5, float(np.sort(of_secrets)[min(allowed_misses, len(of_secrets) - 1)]))
+    order = np.argsort(of_secrets)
+    n_below = np.cumsum(counts[order]) - counts[order]
+    return min(0.5, float(of_secrets[order][n_below <= allowed_misses][-1]))
+
+
+def _logit_histogram(findings: DataFrame, weights: Weights) -> pa.Table:
+    """The number of findings per family, label and logit, rounded down. Its size does not grow with theirs."""
+
+    @F.arrow_udf("double")
+    def logit_of(before: pa.Array, candidate: pa.Array, after: pa.Array) -> pa.Array:
+        return pa.array(logits(weights, list(zip(*map(as_list, (before, candidate, after))))).clip(*_LOGIT_RANGE))
+
+    family = F.when(F.col("family").isin(list(CANDIDATES)), F.col("family"))
+    logit = F.floor(logit_of("before", "candidate", "after") / _LOGIT_STEP) * _LOGIT_STEP
+    binned = findings.select(family.alias("family"), F.col("is_secret").cast("boolean"), logit.alias("logit"))
+    return binned.groupBy(*binned.columns).count().toArrow()
 
 
 def _combined(by_rule: list[Span], by_model: list[tuple[int, int, float]]) -> Iterator[tuple]:

@@ -8,9 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimloom.llm import char_cnn
-from claimloom.llm.secret_labels import bootstrap_findings
+from claimloom.llm.secret_labels import FINDINGS, bootstrap_findings
 from claimloom.llm.secret_rules import rule_spans
 from claimloom.llm.secret_scan import (
     calibrate,
@@ -72,13 +73,33 @@ def test_calibration_recovers_true_probabilities():
     random = np.random.default_rng(0)
     raw = random.normal(0, 6, 20_000)
     is_secret = random.random(len(raw)) < char_cnn.sigmoid(0.4 * raw - 1)
-    assert calibrate(raw, is_secret) == pytest.approx((0.4, -1), abs=0.05)
+    assert calibrate(raw, is_secret, np.ones(len(raw))) == pytest.approx((0.4, -1), abs=0.05)
 
 
 def test_a_threshold_is_lowered_only_as_far_as_recall_needs():
     spread = np.linspace(0, 1, 1000)
-    assert 0.9 < (spread >= recall_threshold(spread, 0.9)).mean() < 0.93
-    assert recall_threshold(np.full(50, 0.99), 0.9) == 0.5
+    assert 0.9 < (spread >= recall_threshold(spread, np.ones(1000), 0.9)).mean() < 0.93
+    assert recall_threshold(np.full(50, 0.99), np.ones(50), 0.9) == 0.5
+
+
+def test_counted_findings_weigh_as_repeated_ones_do():
+    random = np.random.default_rng(0)
+    values, counts = random.random(200), random.integers(1, 50, 200)
+    is_secret, once = random.random(200) < values, np.ones(counts.sum())
+    repeated = np.repeat(values, counts), np.repeat(is_secret, counts)
+    assert calibrate(values, is_secret, counts) == pytest.approx(calibrate(*repeated, once))
+    assert recall_threshold(values, counts, 0.9) == recall_threshold(repeated[0], once, 0.9)
+
+
+def test_the_recall_holds_over_all_findings_however_few_are_trained_on(spark):
+    random = Random(5)
+    secrets = [("pwd=", made_up_key(random, 12) if number % 5 else prose(random, 2), "") for number in range(4000)]
+    others = [("pwd=", prose(random, 2), "") for _ in range(4000)]
+    rows = [("value", *finding, True) for finding in secrets] + [("value", *finding, False) for finding in others]
+    rows += [(None, None, None, None, True), ("unknown", "", "x" * 70_000, "", False), ("value", "", "", "", None)]
+    findings = spark.createDataFrame(rows, from_arrow_schema(FINDINGS))
+    fitted = fit_secret_model(findings, recall=0.9, max_findings=200)
+    assert 0.9 <= (fitted.probabilities(list(set(secrets))) >= fitted.thresholds["value"]).mean() < 0.95
 
 
 def test_the_network_finds_unseen_secrets_that_no_rule_does_and_spares_prose(model):
