@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from claimloom.llm import components
 from claimloom.llm.components import LINK_SCHEMA, Forest, connected_components
-from claimloom.llm.tiles import TILE, into_tiles, map_tiles, tile_pairs
+from claimloom.llm.tiles import TILE, into_tiles, large_buckets, map_tiles, tile_pairs
 from tests.llm.corpus import smallest_reachable
 from tests.support.compare import assert_rows
 
@@ -42,8 +42,9 @@ def test_tiles_are_small_and_hold_each_pair_of_a_bucket_once(spark):
     buckets = {1: range(100), 2: range(95, 104), 3: [7], 4: [1, 2]}
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    entries = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
-    tiled = into_tiles(session.createDataFrame(entries, "bucket long, node long"), block_rows=10)
+    rows = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
+    entries = session.createDataFrame(rows, "bucket long, node long")
+    tiled = into_tiles(entries, large_buckets(entries, block_rows=10))
 
     def all_pairs(batches):
         for batch in batches:
