@@ -39,7 +39,7 @@ from claimloom.storage.hadoop import literal_path
 from claimloom.storage.scratch import new_folder, scratch_space
 from claimloom.streaming.downloads import BatchGateStream
 from claimloom.streaming.reports import LatestDatasetStream, ReportFileStream
-from claimloom.streaming.sources import watch_folder
+from claimloom.streaming.sources import SWEEP_TRIGGERS, watch_folder
 
 EXTRACTS = {"claims": extract_claims, "submissions": extract_submissions, "denials": extract_denials}
 STREAM_JOBS = {"clean": ReportFileStream, "latest": LatestDatasetStream, "gate": BatchGateStream}
@@ -163,7 +163,7 @@ def append_denials(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Act on files as they arrive, going on from where the last start stopped."""
-    files = watch_folder(spark, args.landing, args.quiet_seconds)
+    files = watch_folder(spark, args.landing, args.quiet_seconds, SWEEP_TRIGGERS if args.interval else 1)
     STREAM_JOBS[args.job](spark, args.output).start(files, interval=args.interval).awaitTermination()
 
 

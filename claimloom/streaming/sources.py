@@ -19,6 +19,7 @@ from claimloom.sources.naming import folder_date, is_report_file
 from claimloom.storage.hadoop import literal_path
 from claimloom.storage.scratch import new_folder
 
+# A stream that keeps running looks into an unchanged run once in so many micro-batches.
 SWEEP_TRIGGERS = 120
 # A folder's time may be rounded, and the store's clock may differ from the cluster's.
 CLOCK_SLACK_SECONDS = 10
@@ -26,15 +27,16 @@ CLOCK_SLACK_SECONDS = 10
 RECENT_DAYS = 2
 
 
-def watch_folder(
-    spark: SparkSession, landing: str, quiet_seconds: int = 0, sweep_triggers: int = SWEEP_TRIGGERS
-) -> DataFrame:
+def watch_folder(spark: SparkSession, landing: str, quiet_seconds: int = 0, sweep_triggers: int = 1) -> DataFrame:
     """A stream with one row for each CSV file of a run, when it is first seen in the landing folder.
 
     Spark's file source would miss empty files and names that start with ``_``, and it remembers all
-    paths in one process. Here tasks list and the state store remembers. A micro-batch looks into a run's
-    folder only if that is new or has changed. Besides, each has its turn once in ``sweep_triggers``
-    micro-batches, so a late file counts even if its folder's time does not show it.
+    paths in one process. Here tasks list and the state store remembers. By default a micro-batch looks
+    into every run's folder. A catch-up needs that, as it is a single micro-batch.
+
+    A stream that keeps running may raise ``sweep_triggers``. A micro-batch then looks into the folders that
+    are new or have changed, and each of the others has its turn once in that many micro-batches,
+    so a late file counts even if its folder's time does not show it.
 
     If files are written in place rather than renamed when done, set ``quiet_seconds``:
     a file is then taken only once it has not changed for that long.
