@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 import string
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from random import Random
 
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimloom.llm.frames import hash_sample, text_of
+from claimloom.llm.batches import as_list, text_blocks
+from claimloom.llm.frames import hash_sample, on_all_cores, text_of
 from claimloom.llm.secret_rules import CONTEXT_CHARS, candidate_spans, in_context, rule_spans
 from claimloom.storage.scratch import materialize
 
@@ -33,6 +35,7 @@ KEY_PREFIXES = ("", "", "", "", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live
 SECRET_NAMES = ("pwd", "pass", "passphrase", "password", "auth", "credential", "private_key", "access_key", "secret")
 PLAIN_NAMES = ("name", "title", "path", "host", "user", "version", "license", "date", "status", "type", "note", "see")
 
+_FINDINGS_AT_ONCE = 4096
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _KEY_ALPHABETS = (_ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_", string.ascii_uppercase + string.digits)
 _PLAINLY_HARMLESS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?:[^A-Za-z0-9]++|\Z))++")
@@ -42,24 +45,36 @@ _WORD = re.compile(r"[A-Za-z]{3,12}")
 def bootstrap_findings(
     docs: DataFrame, n_examples: int = EXAMPLES, n_hosts: int = HOST_DOCUMENTS, *, text: str = "text"
 ) -> DataFrame:
-    """Findings from ``n_examples`` generated snippets, and the evident ones of the texts that host them.
+    """The evident findings of all texts, and those of ``n_examples`` generated snippets.
 
-    Columns: ``family``, ``before``, ``candidate``, ``after`` and ``is_secret``. At most ``n_hosts`` different
-    texts are picked, by their hash.
+    Columns: ``family``, ``before``, ``candidate``, ``after``, ``is_secret`` and ``trainable``. At most ``n_hosts``
+    different texts, picked by their hash, host the snippets. Only their findings are ``trainable``,
+    or a large corpus would crowd the generated ones out of the network's examples.
     """
     texts = docs.select(text_of(text).alias("text")).withColumn("seed", F.xxhash64("text"))
     different = materialize(texts.select("seed").distinct(), "text-hashes")
     seeds = hash_sample(different, n_hosts, "seed")
     per_host = -(-n_examples // max(min(different.count(), n_hosts), 1))
 
+    def of_host(host: str, seed: int) -> Iterator[tuple]:
+        yield from _evident(host)
+        yield from _generated(host, Random(seed), per_host)
+
+    hosts = texts.join(F.broadcast(seeds), "seed").distinct().select("text", "seed")
+    others = on_all_cores(texts).join(F.broadcast(seeds), "seed", "left_anti").select("text")
+    return _findings(hosts, of_host, trainable=True).union(_findings(others, _evident, trainable=False))
+
+
+def _findings(texts: DataFrame, label: Callable[..., Iterator[tuple]], *, trainable: bool) -> DataFrame:
+    """What ``label`` finds when it is given the columns of each row."""
+
     def label_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for host in batch.to_pylist():
-                found += [*_evident(host["text"]), *_generated(host["text"], Random(host["seed"]), per_host)]
-            yield pa.RecordBatch.from_pylist([dict(zip(FINDINGS.names, finding)) for finding in found], FINDINGS)
+        for block in text_blocks(batches):
+            found = (finding for row in zip(*map(as_list, block.columns)) for finding in label(*row))
+            for some in batched(found, _FINDINGS_AT_ONCE):
+                yield pa.record_batch(list(map(list, zip(*some))), schema=FINDINGS)
 
-    return texts.join(F.broadcast(seeds), "seed").distinct().mapInArrow(label_each, from_arrow_schema(FINDINGS))
+    return texts.mapInArrow(label_each, from_arrow_schema(FINDINGS)).withColumn("trainable", F.lit(trainable))
 
 
 def _evident(text: str) -> Iterator[tuple]:

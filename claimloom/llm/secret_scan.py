@@ -60,28 +60,38 @@ def fit_secret_model(
     The network learns from at most ``max_findings`` different rows, picked by hash from three quarters of them.
     All the others, however many, calibrate its probabilities (Platt scaling) and set each family's
     ``recall_threshold``. Rows without a label are ignored. There is no model unless both parts have both labels.
+
+    If there is a column ``trainable``, the network learns only from the rows that it marks. The recall then
+    holds over all findings and over the marked ones alone, however far the rest outnumber them.
     """
     parts = (
         F.right(text_of("before"), F.lit(CONTEXT_CHARS)).alias("before"),
         text_of("candidate").alias("candidate"),
         F.left(text_of("after"), F.lit(CONTEXT_CHARS)).alias("after"),
     )
-    different = findings.dropna(subset="is_secret").select(*parts, "family", "is_secret").distinct()
-    labelled = materialize(different.withColumn("id", F.xxhash64(*different.columns)), "findings")
-    sample = hash_sample(labelled.where(F.col("id") % _HELD_OUT_EVERY != 0), max_findings, "id")
+    is_marked = F.col("trainable").eqNullSafe(True) if "trainable" in findings.columns else F.lit(True)
+    rows = findings.dropna(subset="is_secret").select(*parts, "family", "is_secret", is_marked.alias("trainable"))
+    content = rows.drop("trainable").columns
+    different = rows.groupBy(*content).agg(F.bool_or("trainable").alias("trainable"))
+    labelled = materialize(different.withColumn("id", F.xxhash64(*content)), "findings")
+    sample = hash_sample(labelled.where(F.col("trainable") & (F.col("id") % _HELD_OUT_EVERY != 0)), max_findings, "id")
     taught = sample.select("before", _random_stretch(F.col("candidate"), 4 * INSIDE), "after", "is_secret").collect()
     if len({row.is_secret for row in taught}) < 2:
         return None
     weights = train([row[:3] for row in taught], np.array([row.is_secret for row in taught]))
 
     held_out = labelled.join(F.broadcast(sample.select("id")), "id", "left_anti")
-    family, is_secret, raw, counts = (column.to_numpy() for column in _logit_histogram(held_out, weights).columns)
+    histogram = _logit_histogram(held_out, weights)
+    family, is_secret, trainable, raw, counts = (column.to_numpy() for column in histogram.columns)
     if is_secret.all() or not is_secret.any():
         return None
     slope, intercept = calibrate(raw, is_secret, counts)
     calibrated = sigmoid(slope * raw + intercept)
     secrets = {name: is_secret & (family == name) for name in CANDIDATES}
-    thresholds = {name: recall_threshold(calibrated[own], counts[own], recall) for name, own in secrets.items()}
+    thresholds = {
+        name: min(recall_threshold(calibrated[among], counts[among], recall) for among in (own, own & trainable))
+        for name, own in secrets.items()
+    }
     return SecretModel(weights, slope, intercept, thresholds)
 
 
@@ -154,7 +164,7 @@ def recall_threshold(of_secrets: np.ndarray, counts: np.ndarray, recall: float)
 
 
 def _logit_histogram(findings: DataFrame, weights: Weights) -> pa.Table:
-    """The number of findings per family, label and logit, rounded down. Its size does not grow with theirs."""
+    """The number of findings per family, label, mark and logit, rounded down. Its size does not grow with theirs."""
 
     @F.arrow_udf("double")
     def logit_of(before: pa.Array, candidate: pa.Array, after: pa.Array) -> pa.Array:
@@ -162,7 +172,8 @@ def _logit_histogram(findings: DataFrame, weights: Weights) -> pa.Table:
 
     family = F.when(F.col("family").isin(list(CANDIDATES)), F.col("family"))
     logit = F.floor(logit_of("before", "candidate", "after") / _LOGIT_STEP) * _LOGIT_STEP
-    binned = findings.select(family.alias("family"), F.col("is_secret").cast("boolean"), logit.alias("logit"))
+    is_secret = F.col("is_secret").cast("boolean")
+    binned = findings.select(family.alias("family"), is_secret, "trainable", logit.alias("logit"))
     return binned.groupBy(*binned.columns).count().toArrow()
 
 

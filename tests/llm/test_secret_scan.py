@@ -102,6 +102,36 @@ def test_the_recall_holds_over_all_findings_however_few_are_trained_on(spark):
     assert 0.9 <= (fitted.probabilities(list(set(secrets))) >= fitted.thresholds["value"]).mean() < 0.95
 
 
+def test_every_text_gives_its_evident_findings_however_few_are_hosts(spark):
+    docs = documents(spark, [(number, f"token=k{number:07}x and row: {number:08}") for number in range(50)])
+    found = bootstrap_findings(docs, n_examples=0, n_hosts=5)
+    expected = [row for number in range(50) for row in ((f"k{number:07}x", True), (f"{number:08}", False))]
+    assert_rows(found.select("candidate", "is_secret"), expected)
+    assert found.where("trainable").count() == 2 * 5
+
+
+def test_findings_that_are_not_trainable_set_thresholds_and_leave_the_network_alone(spark):
+    random = Random(7)
+
+    def labelled(findings: list[tuple], is_secret: bool, trainable: bool):
+        rows = [("value", *finding, is_secret) for finding in findings]
+        return spark.createDataFrame(rows, from_arrow_schema(FINDINGS)).withColumn("trainable", F.lit(trainable))
+
+    def recall_of(fitted, secrets: list[tuple]) -> float:
+        return (fitted.probabilities(list(set(secrets))) >= fitted.thresholds["value"]).mean()
+
+    keys = [("pwd=", made_up_key(random, 12), "") for _ in range(10_000)]
+    phrases = [("pwd=", prose(random, 2), "") for _ in range(2400)]
+    base = labelled(keys[:800], True, True).union(labelled(phrases[400:], False, True))
+    alone = fit_secret_model(base, 0.9, 200)
+    widened = fit_secret_model(base.union(labelled(phrases[:400], True, False)), 0.9, 200)
+    assert all(np.array_equal(alone.weights[name], widened.weights[name]) for name in alone.weights)
+    assert recall_of(alone, keys[:800] + phrases[:400]) < 0.9 <= recall_of(widened, keys[:800] + phrases[:400])
+
+    outnumbered = base.union(labelled(phrases[:400], True, True)).union(labelled(keys[800:], True, False))
+    assert recall_of(fit_secret_model(outnumbered, 0.9, 200), keys[:800] + phrases[:400]) >= 0.9
+
+
 def test_the_network_finds_unseen_secrets_that_no_rule_does_and_spares_prose(model):
     random = Random(11)
     forms = ("{}", "ghp_{}", "Bearer {}", "db_pass = '{}'", "mysql://app:{}@db.example/x")
