@@ -32,9 +32,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of secrets per rule, a digest of those, and all its spans as ``kind:start:end``."""
+    """Each document's number of secrets per rule, a digest of those, and all its spans as ``kind:start:end``.
+
+    A rule's span is its whole match, so that of an assignment begins at the name.
+    """
     docs = read_table(spark, data_dir, "documents")
-    scanned = scan_secrets(docs, fit_secret_model(bootstrap_findings(docs)))
+    scanned = scan_secrets(docs, fit_secret_model(bootstrap_findings(docs)), whole_matches=True)
     by_rule = F.filter("spans", lambda span: span["kind"] != MODEL_KIND)
     counts = (F.size("spans") - F.size(F.array_remove("spans.kind", kind)) for kind in RULES)
     return scanned.select(

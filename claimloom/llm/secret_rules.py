@@ -33,12 +33,15 @@ CANDIDATES = {
 }
 
 
-def rule_spans(text: str) -> list[Span]:
-    """The leftmost matches of each rule that do not overlap, without those that are too short."""
+def rule_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """The leftmost matches of each rule that do not overlap, without those whose secret is too short.
+
+    A span covers the secret alone or, with ``whole_matches``, also the name that it is assigned to.
+    """
     found = []
     for kind, (rule, least) in RULES.items():
-        spans = (Span(kind, *match.span(rule.groups)) for match in rule.finditer(text))
-        found += [span for span in spans if span.end - span.start >= least]
+        matches = (match for match in rule.finditer(text) if len(match[rule.groups]) >= least)
+        found += [Span(kind, *match.span(0 if whole_matches else rule.groups)) for match in matches]
     return sorted(found, key=reading_order)
 
 

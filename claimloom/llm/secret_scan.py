@@ -95,18 +95,22 @@ def fit_secret_model(
     return SecretModel(weights, slope, intercept, thresholds)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel | None, *, text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretModel | None, *, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """All rows with ``spans``: the ``kind``, ``start``, ``end`` and ``probability`` of each secret, in text order.
 
     Positions count code points from 0, without ``end``. What the rules find always stays, with probability 1.
     The model, if there is one, judges every candidate and adds spans of kind ``model`` where they cover
     something that no rule's span does. A null or empty text has none. A column ``spans`` is replaced.
+
+    The span of an assignment is its value, which is what to redact. With ``whole_matches`` it begins at the name.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def spans_of(texts: pa.Array) -> pa.Array:
         blocks = (texts[start:end].to_pylist() for start, end in text_ranges(texts))
-        return pa.concat_arrays([pa.array(find_secrets(block, model), _SPANS) for block in blocks])
+        return pa.concat_arrays([pa.array(find_secrets(block, model, whole_matches), _SPANS) for block in blocks])
 
     return unboxed(boxed(on_all_cores(docs), spans=spans_of(text_of(text))), "spans")
 
@@ -128,7 +132,7 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return without_secrets(text, spans)
 
 
-def find_secrets(texts: list[str], model: SecretModel | None) -> list[list[tuple]]:
+def find_secrets(texts: list[str], model: SecretModel | None, whole_matches: bool = False) -> list[list[tuple]]:
     """The spans of a block of texts."""
     accepted: list[list[tuple[int, int, float]]] = [[] for _ in texts]
     candidates = ((row, span) for row, text in enumerate(texts) for span in candidate_spans(text)) if model else ()
@@ -137,7 +141,8 @@ def find_secrets(texts: list[str], model: SecretModel | None) -> list[list[tuple
         for (row, span), probability in zip(some, probabilities.tolist()):
             if probability >= model.thresholds[span.kind]:
                 accepted[row].append((span.start, span.end, probability))
-    return [sorted(_combined(rule_spans(text), own), key=reading_order) for text, own in zip(texts, accepted)]
+    by_rule = (rule_spans(text, whole_matches) for text in texts)
+    return [sorted(spans, key=reading_order) for spans in map(_combined, by_rule, accepted)]
 
 
 def calibrate(raw: np.ndarray, is_secret: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

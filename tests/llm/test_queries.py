@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from claimloom.llm import queries
 from claimloom.llm.stated_results import EXACT_DUPLICATES_SQL, SECRET_COUNTS_SQL
 from claimloom.sources.tables import read_table
+from tests.llm.corpus import documents
 from tests.llm.test_packing import assert_gapless
 from tests.support.compare import assert_matches_sql, assert_rows
 
@@ -49,6 +51,21 @@ def test_secret_counts_equal_their_statement_and_clean_documents_stay_clean(spar
     assert found.where("sha2(spans, 256) != base_sha256").count() <= 2
 
 
+def test_the_digest_of_secrets_lists_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    listed = {
+        f'😀 Token" = "{"0a" * 12}"': "assign:2:36,hex:12:36",
+        f"my_API_KEY:AKIA{'X' * 16} passwd=abcdef": "assign:3:31,access:11:31,assign:32:45",
+        "password = abcde": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(listed))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    for row, spans in zip(rows, listed.values(), strict=True):
+        assert row[1:5] == (*map(spans.count, ("assign", "access", "hex")), sha256(spans.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("model")) == spans
+
+
 def test_shards_grow_only_into_the_new_one(spark, sample_tables, texts):
     rows = queries.sharded_documents(spark, sample_tables).collect()
     expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode()), "key") for key, text in texts.items()]
