@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ from claimloom.sinks.publish import retirement_name
 from claimloom.sinks.retry import RetryPolicy
 from claimloom.sources.reports import Reports
 from claimloom.storage import commits
-from claimloom.storage.distributed import for_each, list_entries, with_result
+from claimloom.storage.distributed import ROWS_PER_BATCH, for_each, list_entries, map_small_batches, with_result
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.parts import RECEIPT, commit_datasets, describe_part, upload_part, write_part
 from claimloom.storage.scratch import materialize, new_folder
@@ -64,8 +64,8 @@ def write_parts(reports: Reports, owner: Sequence[str], keys: Sequence[str], kin
     written = pa.schema({"part": pa.string(), "n_rows": pa.int64(), "newest_run": pa.date32()})
     schema = pa.schema([*to_arrow_schema(blocks.select(*dataset).schema), *written])
 
-    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, parts = TaskFiles(settings), []
+    def written_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        files = TaskFiles(settings)
         tables = _block_tables(batches, key_fields, reserved=[*owner, *keys] if keys else None)
         for _, of_dataset in groupby(tables, lambda item: [item[0][name] for name in dataset]):
             for members, rows in _gathered(of_dataset):
@@ -74,10 +74,13 @@ def write_parts(reports: Reports, owner: Sequence[str], keys: Sequence[str], kin
                 part = write_part(files, rows, folder, label, formats[first["kind"]])
                 newest_run = max(block["run_date"] for block in members)
                 facts = {"part": part, "n_rows": len(rows), "newest_run": newest_run}
-                parts.append({name: first[name] for name in dataset} | facts)
-        yield pa.RecordBatch.from_pylist(parts, schema)
+                yield {name: first[name] for name in dataset} | facts
+
+    def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(written_parts(batches), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    parts = ordered.mapInArrow(write_each, from_arrow_schema(schema))
+    parts = map_small_batches(ordered, write_each, from_arrow_schema(schema))
     return materialize(parts.withColumn("object_name", object_name_of(kinds)), "part-list")
 
 

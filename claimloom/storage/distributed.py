@@ -21,7 +21,11 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from claimloom.storage.hadoop import HadoopFiles
 from claimloom.storage.tasks import CONCURRENT_CALLS, TaskFiles
 
-_ENTRIES_PER_BATCH = 10_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+# So many rows that a task has made as Python objects are sent on together.
+ROWS_PER_BATCH = 1_000
+
 _ENTRY = StructType(
     [
         StructField("path", StringType()),
@@ -33,6 +37,17 @@ _ENTRY = StructType(
 )
 
 
+def map_small_batches(rows: DataFrame, function: Callable, schema: StructType) -> DataFrame:
+    """``mapInArrow`` for rows that may each hold a file. Limits the session's batches, unless it has its own limit.
+
+    By default a batch has up to 64 MB. A worker holds several copies of one, and keeps that memory while it is idle.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def with_result(
     rows: DataFrame, result: pa.Field, operation: Callable, *arguments: Column | str, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -51,7 +66,8 @@ def with_result(
 
     given = (F.col(argument) if isinstance(argument, str) else argument for argument in arguments)
     work = rows.select(*kept, F.struct(*(column.alias(f"_{i}") for i, column in enumerate(given))).alias("_given"))
-    return work.mapInArrow(call_for_each, StructType([*work.schema[:-1], *from_arrow_schema(pa.schema([result]))]))
+    schema = StructType([*work.schema[:-1], *from_arrow_schema(pa.schema([result]))])
+    return map_small_batches(work, call_for_each, schema)
 
 
 def after_calling(rows: DataFrame, operation: Callable, *arguments: Column | str, keep: Sequence[str]) -> DataFrame:
@@ -82,7 +98,7 @@ def list_entries(folders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         given = chain.from_iterable(batch.to_pylist() for batch in batches)
         with ThreadPoolExecutor(CONCURRENT_CALLS) as pool:
             listings = chain.from_iterable(pool.map(entries_of, some) for some in batched(given, CONCURRENT_CALLS))
-            for entries in batched(chain.from_iterable(listings), _ENTRIES_PER_BATCH):
+            for entries in batched(chain.from_iterable(listings), ROWS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(entries), arrow_schema)
 
     return folders.select(*keep, "path").mapInArrow(list_each, schema)
