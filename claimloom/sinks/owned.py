@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,17 +29,22 @@ from claimloom.sources.reports import Reports
 from claimloom.storage import commits
 from claimloom.storage.distributed import ROWS_PER_BATCH, for_each, list_entries, map_small_batches, with_result
 from claimloom.storage.hadoop import HadoopFiles
-from claimloom.storage.parts import RECEIPT, commit_datasets, describe_part, upload_part, write_part
+from claimloom.storage.parts import RECEIPT, commit_datasets, describe_part, upload_part, write_pieces
 from claimloom.storage.scratch import materialize, new_folder
 from claimloom.storage.tasks import STAGING_PREFIX, TaskFiles
 
 log = logging.getLogger(__name__)
 
-# A part is closed when its rows take this much memory.
+# A part is closed when its rows would take this much memory. They are encoded piece by piece.
 PART_BYTES = 64 << 20
+PIECE_BYTES = 2 << 20
 
+# What each column of a block takes besides its cells, which bounds a piece of very short files.
+_COLUMN_BYTES = 512
 _DESCRIPTION = pa.struct({"column_names": pa.list_(pa.string()), "n_rows": pa.int64(), "n_chars": pa.int64()})
 
+type Block = tuple[dict, pa.Table]
+
 
 def partition_path(*names: str) -> Column:
     """``name=value/...`` for a row's ids or dates."""
@@ -68,13 +73,8 @@ def write_parts(reports: Reports, owner: Sequence[str], keys: Sequence[str], kin
         files = TaskFiles(settings)
         tables = _block_tables(batches, key_fields, reserved=[*owner, *keys] if keys else None)
         for _, of_dataset in groupby(tables, lambda item: [item[0][name] for name in dataset]):
-            for members, rows in _gathered(of_dataset):
-                first = members[0]
-                label = repr([first[name] for name in (*FILE_KEY, "block_no")])
-                part = write_part(files, rows, folder, label, formats[first["kind"]])
-                newest_run = max(block["run_date"] for block in members)
-                facts = {"part": part, "n_rows": len(rows), "newest_run": newest_run}
-                yield {name: first[name] for name in dataset} | facts
+            for of_part in _gathered(of_dataset, PART_BYTES):
+                yield _write_blocks(files, of_part, folder, formats)
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(written_parts(batches), ROWS_PER_BATCH):
@@ -172,7 +172,7 @@ def _tidy_up(units: DataFrame) -> None:
 
 def _block_tables(
     batches: Iterator[pa.RecordBatch], keys: pa.Schema, reserved: Sequence[str] | None
-) -> Iterator[tuple[dict, pa.Table]]:
+) -> Iterator[Block]:
     """Each block's description, and its records as a table in the columns of its dataset."""
     for batch in batches:
         for block, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
@@ -184,13 +184,32 @@ def _block_tables(
             yield block, pa.table(columns, [*keys.names, *names])
 
 
-def _gathered(blocks: Iterator[tuple[dict, pa.Table]]) -> Iterator[tuple[list[dict], pa.Table]]:
-    members, tables, n_bytes = [], [], 0
-    for block, rows in blocks:
-        if n_bytes >= PART_BYTES:
-            yield members, pa.concat_tables(tables)
-            members, tables, n_bytes = [], [], 0
-        members.append(block)
-        tables.append(rows)
-        n_bytes += rows.nbytes
-    yield members, pa.concat_tables(tables)
+def _write_blocks(files: TaskFiles, blocks: Iterator[Block], folder: str, formats: Mapping[str, str]) -> dict:
+    """Store blocks as one part. Returns the first one's description with ``part``, ``n_rows`` and ``newest_run``."""
+    first, rows = next(blocks)
+    facts = {"n_rows": 0, "newest_run": first["run_date"]}
+
+    def pieces() -> Iterator[pa.Table]:
+        for of_piece in _gathered(chain([(first, rows)], blocks), PIECE_BYTES, _COLUMN_BYTES * rows.num_columns):
+            members, tables = zip(*of_piece)
+            facts["n_rows"] += sum(map(len, tables))
+            facts["newest_run"] = max(facts["newest_run"], *(block["run_date"] for block in members))
+            yield pa.concat_tables(tables)
+
+    label = repr([first[name] for name in (*FILE_KEY, "block_no")])
+    facts["part"] = write_pieces(files, pieces(), folder, label, formats[first["kind"]])
+    return first | facts
+
+
+def _gathered(blocks: Iterator[Block], max_bytes: int, overhead: int = 0) -> Iterator[Iterator[Block]]:
+    """Groups of consecutive blocks, each ended once it has ``max_bytes``. Blocks are fetched as their group is read."""
+
+    def group_from(first: Block) -> Iterator[Block]:
+        n_bytes = 0
+        for block, rows in chain([first], blocks):
+            yield block, rows
+            n_bytes += rows.nbytes + overhead
+            if n_bytes >= max_bytes:
+                return
+
+    return map(group_from, blocks)

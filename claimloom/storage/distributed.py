@@ -130,4 +130,4 @@ def put_bytes(rows: DataFrame, folder: str, max_shared_bytes: int) -> DataFrame:
                 yield described.append_column("path", [path] * len(group)).append_column("start_byte", starts)
 
     address = StructType.fromDDL("path string, start_byte bigint")
-    return rows.mapInArrow(put_each, StructType([*rows.drop("raw_content").schema, *address]))
+    return map_small_batches(rows, put_each, StructType([*rows.drop("raw_content").schema, *address]))

@@ -10,7 +10,9 @@ import hashlib
 import io
 import posixpath
 import sys
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,22 +24,61 @@ from claimloom.storage.tasks import TaskFiles
 
 RECEIPT = "_RECEIPT.json"
 
+_HASH_DIGITS = 24
+
 
 def write_part(files: TaskFiles, rows: pa.Table, folder: str, label: str, file_format: str) -> str:
     """Store rows as one file, once its bytes are known to decode to just these rows. Returns its path."""
-    # In one chunk, since Arrow's CSV writer goes wrong on an empty one.
-    content = _encode(rows.combine_chunks(), file_format)
-    if not _decode(content, file_format).equals(_as_text(rows) if file_format == "csv" else rows):
-        raise OSError(f"rows do not read back from {file_format} as they were written")
-    path = f"{folder}/part-{_hash(label.encode())}-{_hash(content)}.{file_format}"
+    content = _verified(rows, file_format)
+    path = _part_path(folder, label, _hash([content]), file_format)
     files.write(path, content)
     return path
 
 
+def write_pieces(files: TaskFiles, pieces: Iterator[pa.Table], folder: str, label: str, file_format: str) -> str:
+    """``write_part`` for rows that come in one or more pieces. However many these are, only a few are held at once."""
+    head = list(islice(pieces, 2))
+    if len(head) == 1:
+        return write_part(files, head[0], folder, label, file_format)
+    draft, pieces = f"{folder}/_draft-{uuid.uuid4().hex}", chain(head, pieces)
+    if file_format == "parquet":
+        content_hash = _write_row_groups(files, pieces, draft, head[0].schema)
+    else:
+        content_hash = _write_lines(files, pieces, draft, _encode(head[0].schema.empty_table(), file_format))
+    path = _part_path(folder, label, content_hash, file_format)
+    files.move(draft, path)
+    return path
+
+
+def _write_row_groups(files: TaskFiles, pieces: Iterator[pa.Table], path: str, schema: pa.Schema) -> str:
+    """Store pieces as Parquet and compare each with its row group. Returns the hash of the file."""
+    sent = []
+    with files.replacing(path) as stream, parquet.ParquetWriter(stream, schema, store_schema=False) as writer:
+        for rows in filter(len, pieces):
+            writer.write_table(rows.combine_chunks(), row_group_size=len(rows))
+            sent.append(_hash_of_rows(rows))
+    with files.open(path) as file:
+        stored = parquet.ParquetFile(file)
+        groups = (stored.read_row_group(number, use_threads=False) for number in range(stored.num_row_groups))
+        if stored.schema_arrow != schema or list(map(_hash_of_rows, groups)) != sent:
+            raise OSError("rows do not read back from parquet as they were written")
+    return _hash(files.chunks(path))
+
+
+def _write_lines(files: TaskFiles, pieces: Iterator[pa.Table], path: str, header: bytes) -> str:
+    """Store verified pieces as CSV under a single header. Returns the hash of the file."""
+    digest = hashlib.sha256()
+    with files.replacing(path) as stream:
+        for lines in chain([header], (_verified(rows, "csv").removeprefix(header) for rows in pieces)):
+            stream.write(lines)
+            digest.update(lines)
+    return digest.hexdigest()[:_HASH_DIGITS]
+
+
 def upload_part(files: TaskFiles, part: str, staged: str, live: str) -> bool:
     """Copy a part into a staged folder and read it back. Returns whether the live folder has it too, undamaged."""
     name = posixpath.basename(part)
-    files.write(f"{staged}/{name}", files.read_whole(part))
+    files.copy(part, f"{staged}/{name}")
     if not _is_intact(files, f"{staged}/{name}"):
         raise OSError(f"{staged}/{name} does not read back as it was written")
     return _is_intact(files, f"{live}/{name}")
@@ -79,8 +120,20 @@ def describe_part(files: TaskFiles, part: str) -> dict:
     return {"column_names": rows.column_names, "n_rows": len(rows), "n_chars": n_chars}
 
 
+def _part_path(folder: str, label: str, content_hash: str, file_format: str) -> str:
+    return f"{folder}/part-{_hash([label.encode()])}-{content_hash}.{file_format}"
+
+
+def _verified(rows: pa.Table, file_format: str) -> bytes:
+    content = _encode(rows, file_format)
+    if not _decode(content, file_format).equals(_as_text(rows) if file_format == "csv" else rows):
+        raise OSError(f"rows do not read back from {file_format} as they were written")
+    return content
+
+
 def _encode(rows: pa.Table, file_format: str) -> bytes:
-    sink = io.BytesIO()
+    # In one chunk, since Arrow's CSV writer goes wrong on an empty one.
+    rows, sink = rows.combine_chunks(), io.BytesIO()
     if file_format == "parquet":
         parquet.write_table(rows, sink, store_schema=False)
     elif file_format == "csv":
@@ -109,9 +162,21 @@ def _as_text(rows: pa.Table) -> pa.Table:
 
 
 def _is_intact(files: TaskFiles, part: str) -> bool:
-    content = files.read_whole(part)
-    return content is not None and posixpath.splitext(part)[0].endswith(_hash(content))
+    try:
+        return posixpath.splitext(part)[0].endswith(_hash(files.chunks(part)))
+    except (FileNotFoundError, NotADirectoryError):
+        return False
+
+
+def _hash_of_rows(rows: pa.Table) -> str:
+    """Equal rows may differ in memory, but not as CSV, where an empty text has quotes and a null has none."""
+    sink = io.BytesIO()
+    arrow_csv.write_csv(rows.combine_chunks(), sink)
+    return _hash([sink.getvalue()])
 
 
-def _hash(content: bytes) -> str:
-    return hashlib.sha256(content).hexdigest()[:24]
+def _hash(chunks: Iterable[bytes]) -> str:
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.hexdigest()[:_HASH_DIGITS]

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, islice
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -25,7 +25,8 @@ from claimloom.storage.stores import Settings, behind_mounts, connect, split_uri
 CONCURRENT_CALLS = 16
 STAGING_PREFIX = "_staging"
 
-_COPY_BYTES = 8 << 20
+# Each of the concurrent calls holds a few buffers of this size.
+_COPY_BYTES = 1 << 20
 _SEARCH_BYTES = 16 << 10
 _RENAMES_FOLDERS = ("local", "hdfs")
 # The name of a file that is being written. A task that is killed leaves one behind.
@@ -65,7 +66,7 @@ class TaskFiles:
 
     def read(self, path: str, offset: int, n_bytes: int) -> bytes:
         """Exactly these bytes of a file."""
-        with self._open(path) as file:
+        with self.open(path) as file:
             content = file.read_at(n_bytes, offset)
         if len(content) != n_bytes:
             raise OSError(f"{path} shrank after it was listed")
@@ -74,7 +75,7 @@ class TaskFiles:
     def read_whole(self, path: str) -> bytes | None:
         """All bytes of a file of bounded size; nothing if there is no such file."""
         try:
-            with self._open(path) as file:
+            with self.open(path) as file:
                 return file.read()
         except (FileNotFoundError, NotADirectoryError):
             return None
@@ -101,19 +102,28 @@ class TaskFiles:
         if modified_micros is not None and behind_mounts(path, self._settings).startswith("file:"):
             os.utime(self._resolve(path)[1], ns=(modified_micros * 1000,) * 2)
 
+    def copy(self, source: str, destination: str) -> None:
+        """Replace a file by a copy of another: a short one in a single write, a longer one buffer by buffer."""
+        chunks = self.chunks(source)
+        head = list(islice(chunks, 2))
+        if len(head) < 2:
+            self.write(destination, b"".join(head))
+        else:
+            self._replace(destination, chain(head, chunks))
+
     def join_parts(self, folder: str, destination: str, header: str = "") -> None:
         """Replace a file by ``header`` and then the bytes of the folder's part files, in name order."""
-        parts = chain.from_iterable(map(self._chunks, self.part_files(folder)))
+        parts = chain.from_iterable(map(self.chunks, self.part_files(folder)))
         self._replace(destination, chain([header.encode()], parts))
 
     def recode(self, path: str, destination: str) -> dict:
         """Copy a file that is not UTF-8 into UTF-8: from UTF-16 if it is marked so and valid, else from Latin-1."""
 
         def copy_from(encoding: str, offset: int) -> dict:
-            text = codecs.iterdecode(self._chunks(path, offset), encoding)
+            text = codecs.iterdecode(self.chunks(path, offset), encoding)
             return {"encoding": encoding, "size_bytes": self._replace(destination, map(str.encode, text))}
 
-        head = next(self._chunks(path), b"")
+        head = next(self.chunks(path), b"")
         if head.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
             try:
                 return copy_from("utf-16", 0)
@@ -152,22 +162,22 @@ class TaskFiles:
         filesystem, base = self._connections[scheme, authority]
         return filesystem, base + rest
 
-    def _open(self, path: str) -> NativeFile:
+    def open(self, path: str) -> NativeFile:
         filesystem, location = self._resolve(path)
         return filesystem.open_input_file(location)
 
-    def _chunks(self, path: str, offset: int = 0) -> Iterator[bytes]:
-        with self._open(path) as file:
+    def chunks(self, path: str, offset: int = 0) -> Iterator[bytes]:
+        with self.open(path) as file:
             file.seek(offset)
             while chunk := file.read(min(_COPY_BYTES, file.size() - file.tell())):
                 yield chunk
 
     def _replace(self, path: str, chunks: Iterable[bytes]) -> int:
-        with self._replacing(path) as stream:
+        with self.replacing(path) as stream:
             return sum(map(stream.write, chunks))
 
     @contextmanager
-    def _replacing(self, path: str) -> Iterator[NativeFile]:
+    def replacing(self, path: str) -> Iterator[NativeFile]:
         """Write a file under a hidden name, check its stored size, and only then give it its name."""
         filesystem, location = self._resolve(path)
         folder = posixpath.dirname(location)

@@ -3,8 +3,9 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
+from pyarrow import parquet
 
-from claimloom.storage.parts import describe_part, write_part
+from claimloom.storage.parts import describe_part, upload_part, write_part, write_pieces
 from claimloom.storage.tasks import TaskFiles
 from tests.support.examples import examples
 
@@ -30,3 +31,25 @@ def test_any_names_and_cells_read_back(tmp_path, file_format):
             "n_rows": len(rows),
             "n_chars": n_chars,
         }
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_pieces_make_the_part_that_their_rows_make_whole(tmp_path, file_format):
+    files, folder = TaskFiles(), f"file:{tmp_path}"
+    for rows in examples(tables(), 400):
+        part = write_pieces(files, iter([rows[:0], rows[:1], rows[:0], rows[1:]]), folder, "label", file_format)
+        assert upload_part(files, part, f"{folder}/staged", folder)
+        if file_format == "csv":
+            assert part == write_part(files, rows, folder, "label", file_format)
+        else:
+            assert parquet.ParquetFile(part.removeprefix("file:")).read().equals(rows)
+
+
+def test_pieces_that_are_stored_wrongly_make_no_part(tmp_path, monkeypatch):
+    rows, emptied = pa.table({"a": ["x", None]}), pa.table({"a": ["x", ""]})
+    write_table = parquet.ParquetWriter.write_table
+    # The writer is deliberately made to turn a null into an empty text.
+    monkeypatch.setattr(parquet.ParquetWriter, "write_table", lambda writer, _, **options: write_table(writer, emptied))
+    with pytest.raises(OSError, match="do not read back"):
+        write_pieces(TaskFiles(), iter([rows, rows]), f"file:{tmp_path}", "label", "parquet")
+    assert not list(tmp_path.glob("part-*"))

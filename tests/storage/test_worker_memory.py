@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections.abc import Callable
 
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from claimloom.config import DEFAULT_KINDS
+from claimloom.sinks import owned
 from claimloom.sinks.files import restore_archive
 from claimloom.sinks.owned import write_parts
 from claimloom.sources.reports import inspect_reports
-from tests.support.landing import as_archive, claims_file
+from claimloom.storage.parts import upload_part, write_part
+from claimloom.storage.tasks import TaskFiles
+from tests.support.landing import JAN_2, as_archive, claims_file
 
 MEGABYTE = 1 << 20
 N_FILES, ROWS_PER_FILE = 240, 100
@@ -60,3 +66,31 @@ def test_records_reach_the_part_writer_a_few_files_at_a_time(spark, archive):
         assert parts.agg(F.sum("n_rows")).first()[0] == N_FILES * ROWS_PER_FILE
 
     assert 0 < largest_batch(spark, write) < 3 * MEGABYTE
+
+
+def test_archived_files_are_copied_out_a_few_at_a_time(spark, archive):
+    assert 0 < largest_batch(spark, lambda: inspect_reports(archive).stored()) < 3 * MEGABYTE
+
+
+def test_parts_are_filled_piece_by_piece_up_to_their_size(archive, monkeypatch):
+    monkeypatch.setattr(owned, "PART_BYTES", 6 * MEGABYTE)
+    parts = write_parts(inspect_reports(archive).stored(), ["site_id"], [], DEFAULT_KINDS).collect()
+    stored = [parquet.ParquetFile(part.part.removeprefix("file:")) for part in parts]
+    groups = [file.read_row_group(number) for file in stored for number in range(file.num_row_groups)]
+    assert 5 * MEGABYTE < max(file.read().nbytes for file in stored) < 7 * MEGABYTE
+    assert max(group.nbytes for group in groups) < 3 * MEGABYTE
+    assert [(part.n_rows, part.newest_run) for part in parts] == [(file.metadata.num_rows, JAN_2) for file in stored]
+    ids = pa.concat_tables(groups)["claim_id"].to_pylist()
+    assert sorted(map(int, ids)) == sorted([*range(ROWS_PER_FILE)] * N_FILES)
+
+
+def test_a_part_is_uploaded_and_compared_without_being_read_whole(tmp_path):
+    files, root = TaskFiles(), f"file:{tmp_path}"
+    part = write_part(files, pa.table({"note": ["x" * 1000] * 20_000}), root, "label", "csv")
+    assert not upload_part(files, part, f"{root}/live", f"{root}/absent")
+    tracemalloc.start()
+    try:
+        assert upload_part(files, part, f"{root}/staged", f"{root}/live")
+        assert tracemalloc.get_traced_memory()[1] < 6 * MEGABYTE
+    finally:
+        tracemalloc.stop()
